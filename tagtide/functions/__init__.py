@@ -1,5 +1,7 @@
 """Column expressions. They work alike on tables and on streams."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def is_share_of(part: ColumnOrName, whole: ColumnOrName, share: Fraction) -> Column:
+    """Whether one count is at least a share of another, compared without rounding."""
+    return as_column(part) * share.denominator >= as_column(whole) * share.numerator

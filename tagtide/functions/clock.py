@@ -1,5 +1,6 @@
 """Time arithmetic in epoch seconds, so that no result depends on the session's time zone."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -23,6 +24,18 @@ def period_start(ts: ColumnOrName, seconds: int) -> Column:
     return floor_to(F.unix_seconds(ts), seconds)
 
 
+def periods(epoch_seconds: ColumnOrName, grains: Mapping[str, int]) -> Column:
+    """Array of a moment's `grain` and `period_start` at each named length, and at 'all' and 0."""
+    starts = {grain: floor_to(epoch_seconds, seconds) for grain, seconds in grains.items()}
+    starts["all"] = F.lit(0).cast("bigint")
+    return F.array(
+        *(
+            F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+            for grain, start in starts.items()
+        )
+    )
+
+
 def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Microseconds from one timestamp to another."""
     return F.unix_micros(later) - F.unix_micros(earlier)
@@ -73,10 +86,6 @@ class Windowing:
         """Array with the ends of all windows that hold a pane."""
         return F.array(*(as_column(pane_end) + age for age in range(0, self.size, self.slide)))
 
-    def event_time_window(self, ts: ColumnOrName) -> Column:
-        """The same windows as a grouping column whose state a watermark can evict."""
-        return F.window(ts, f"{self.size} seconds", f"{self.slide} seconds")
-
 
 # Trends look at the last 30 seconds every 10 seconds; a topic is counted in 2-second batches.
 TREND_WINDOWS = Windowing(size=30, slide=10)

@@ -1,11 +1,10 @@
 """How the text of a post is cut into lines, words and hashtags.
 
 The plain rules change nothing: case and punctuation stay, only U+0020 separates words, and the
-empty piece between two spaces is a word like any other. `strict_hashtags` and `content_words`
-are the tidy alternatives.
+empty piece between two spaces is a word like any other. `strict_hashtags` and `prose_words` are
+the tidy alternatives.
 """
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +15,10 @@ UNKNOWN_LANGUAGE = "und"
 # The plain, small and full-width number signs: every character that NFKC turns into '#'.
 NUMBER_SIGNS = "#﹟＃"
 
+_LINE_ENDS = ("\r\n", "\r", "\n")
 _TAG_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
 _STRICT_HASHTAG = rf"#(?<![{_TAG_CHARACTERS}]#)[\p{{M}}\p{{Nd}}_]*+\p{{L}}[{_TAG_CHARACTERS}]*+"
-_NOT_CONTENT = ("#", "@", "://")
+_HASHTAG_MENTION_OR_LINK = r"(?<![^ \r\n])[^ \r\n]*?(?:#|@|://)[^ \r\n]*+"
 
 
 def lines(text: ColumnOrName) -> Column:
@@ -26,7 +26,7 @@ def lines(text: ColumnOrName) -> Column:
 
     CRLF, CR and LF each end a line, so a final CR pairs up with the added LF.
     """
-    return F.split(F.regexp_replace(text, r"\r\z", ""), r"\r\n|\r|\n")
+    return F.split(_without_final_return(text), "|".join(_LINE_ENDS))
 
 
 def words(text: ColumnOrName) -> Column:
@@ -34,15 +34,17 @@ def words(text: ColumnOrName) -> Column:
     return F.split(text, " ")
 
 
-def has_line_break(text: ColumnOrName) -> Column:
-    """Whether the text holds a CR or an LF."""
-    return as_column(text).contains("\n") | as_column(text).contains("\r")
+def unfolded(text: ColumnOrName) -> Column:
+    """The text's `lines` joined by single spaces, found without regular expressions."""
+    joined = _without_final_return(text)
+    for line_end in _LINE_ENDS:
+        joined = F.replace(joined, F.lit(line_end), F.lit(" "))
+    return joined
 
 
 def framed_words(text: ColumnOrName) -> Column:
-    """The words of all the text's `lines`. One-line texts skip the regular expressions."""
-    unfolded = F.array_join(lines(text), " ")
-    return words(F.when(has_line_break(text), unfolded).otherwise(as_column(text)))
+    """The words of all the text's `lines`."""
+    return words(unfolded(text))
 
 
 def has_number_sign(text: ColumnOrName) -> Column:
@@ -67,17 +69,11 @@ def language(lang: ColumnOrName) -> Column:
 
 
 def nfkc(text: ColumnOrName) -> Column:
-    """Unicode form NFKC.
-
-    Spark has no built-in for it, so this is the library's only Python function on executors.
-    ASCII is in that form already and is not sent to Python.
-    """
-
-    @F.pandas_udf("string")
-    def normalize(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFKC")
-
-    return F.coalesce(normalize(F.when(~is_ascii(text), as_column(text))), text)
+    """Unicode form NFKC, by the ICU library that ships with Spark. ASCII is in it already."""
+    method = (F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"))
+    with_compatibility = F.lit(True)
+    composed = F.java_method(*method, as_column(text), with_compatibility)
+    return F.when(~is_ascii(text), composed).otherwise(as_column(text))
 
 
 def strict_hashtags(text: ColumnOrName) -> Column:
@@ -88,8 +84,17 @@ def strict_hashtags(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(_STRICT_HASHTAG), 0)
 
 
-def content_words(text: ColumnOrName) -> Column:
-    """Runs of letters and marks in lower case, outside hashtags, mentions and links."""
-    not_content = rf"(?<![^ \r\n])[^ \r\n]*?(?:{'|'.join(_NOT_CONTENT)})[^ \r\n]*+"
-    prose = F.regexp_replace(text, not_content, "")
-    return F.transform(F.regexp_extract_all(prose, F.lit(r"[\p{L}\p{M}]++"), 0), F.lower)
+def prose_words(text: ColumnOrName) -> Column:
+    """The runs of letters and marks outside hashtags, mentions and links."""
+    prose = F.regexp_replace(text, _HASHTAG_MENTION_OR_LINK, "")
+    return F.regexp_extract_all(prose, F.lit(r"[\p{L}\p{M}]++"), 0)
+
+
+def vocabulary(text: ColumnOrName) -> Column:
+    """The distinct `prose_words` of the text, in lower case."""
+    return F.array_distinct(F.transform(prose_words(text), F.lower))
+
+
+def _without_final_return(text: ColumnOrName) -> Column:
+    text = as_column(text)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

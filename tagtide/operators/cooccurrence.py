@@ -17,12 +17,14 @@ TILE_SIZE = 32
 
 @dataclass(frozen=True)
 class TagSets:
-    """The distinct sets of hashtags that posts carry: `set_id`, sorted `tags` and `posts`.
+    """The distinct `sets` of hashtags that posts carry: `set_id`, sorted `tags` and `posts`.
 
     Copies of a post, however many, are one weighted row here, so they are paired up only once.
+    `usage` has the `post_count` of every `hashtag`.
     """
 
     sets: DataFrame
+    usage: DataFrame
 
     @classmethod
     def of(cls, posts: DataFrame) -> "TagSets":
@@ -34,12 +36,11 @@ class TagSets:
             .groupBy("tags")
             .agg(F.min("post_id").alias("set_id"), F.count("*").alias("posts"))
         )
-        return cls(materialize(sets, "tag-sets"))
-
-    def usage(self) -> DataFrame:
-        """The `post_count` of every `hashtag`."""
-        each = self.sets.select(F.explode("tags").alias("hashtag"), "posts")
-        return each.groupBy("hashtag").agg(F.sum("posts").alias("post_count"))
+        sets = materialize(sets, "tag-sets")
+        each = sets.select(F.explode("tags").alias("hashtag"), "posts")
+        usage = each.groupBy("hashtag").agg(F.sum("posts").alias("post_count"))
+        # As a plain table, it lets adaptive execution split a hub hashtag in every join with it.
+        return cls(sets, materialize(usage, "tag-usage"))
 
     def pairs(self, min_posts: int = MIN_SHARED_POSTS, tile_size: int = TILE_SIZE) -> DataFrame:
         """`posts_both` for every `hashtag_a` < `hashtag_b` that share at least `min_posts`."""
@@ -67,7 +68,7 @@ class TagSets:
         )
 
     def _common(self, min_posts: int) -> DataFrame:
-        return self.usage().where(F.col("post_count") >= min_posts)
+        return self.usage.where(F.col("post_count") >= min_posts)
 
     def _tile_pairs(self, min_posts: int, tile_size: int) -> DataFrame:
         """The long sets as pairs of tiles, spread evenly over the cluster.

@@ -1,12 +1,19 @@
-"""Token counts over tumbling and sliding windows of a table.
+"""Token counts over tumbling and sliding windows of `ts`.
 
 `token` names the column to count, such as "word" or "hashtag". Its count is `<token>_count`.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import Windowing
+from tagtide.functions.clock import Windowing, floor_to
+
+# Builds one window's aggregate from "this window holds the row" and the window's end.
+Measure = Callable[[Column, Column], Column]
+
+WINDOWS_PER_BLOCK = 12
 
 
 def count_of(token: str) -> str:
@@ -14,6 +21,71 @@ def count_of(token: str) -> str:
     return f"{token}_count"
 
 
+def occurrences(held: Column, window_end: Column) -> Column:
+    """The measure that counts a window's rows."""
+    return F.count(F.when(held, True))
+
+
+def window_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Measure],
+    windowing: Windowing,
+    max_lateness: int | None = None,
+) -> DataFrame:
+    """`measures` per `window_end` and `keys`, wherever the first measure is not zero.
+
+    Grouping by a sliding window would copy every row to each of its windows. Here the group is a
+    block of consecutive windows with one counter for each, so most rows are hashed once, and a
+    key is shuffled, and kept as stream state, once per block.
+
+    On a stream, use the update mode. A row counts however late it is, unless `max_lateness`
+    allows the state to be dropped that many seconds behind the newest row.
+    """
+    slide = windowing.slide
+    block_length = slide * (WINDOWS_PER_BLOCK if windowing.panes > 1 else 1)
+    first_window = F.col("_first_window")
+    last_window = first_window + (windowing.size - slide)
+    reached = F.sequence(floor_to(first_window, block_length), last_window, F.lit(block_length))
+    block = F.col("_block")
+    placed = (
+        rows.withColumn("_first_window", windowing.pane_end("ts"))
+        .withColumn("_block", F.explode(reached))
+        .withColumns({"_entry": first_window - block, "_block_time": F.timestamp_seconds(block)})
+    )
+    if max_lateness is not None:
+        delay = max_lateness + block_length + windowing.size
+        placed = placed.withWatermark("_block_time", f"{delay} seconds")
+
+    windows = [
+        (F.col("_entry").between(offset - windowing.size + slide, offset), block + offset)
+        for offset in range(0, block_length, slide)
+    ]
+    counters = [
+        F.array(*(measure(*window) for window in windows)).alias(name)
+        for name, measure in measures.items()
+    ]
+    place = F.col("_place")
+    return (
+        placed.groupBy("_block_time", *keys)
+        .agg(*counters)
+        .select("*", F.posexplode(next(iter(measures))).alias("_place", "_amount"))
+        .where(F.col("_amount") != 0)
+        .select(
+            (F.unix_seconds("_block_time") + place * slide).alias("window_end"),
+            *keys,
+            *(F.col(name)[place].alias(name) for name in measures),
+        )
+    )
+
+
+def window_counts(
+    tokens: DataFrame, token: str, windowing: Windowing, max_lateness: int | None = None
+) -> DataFrame:
+    """Occurrences per `window_end` and token, in a table or a stream."""
+    return window_totals(tokens, [token], {count_of(token): occurrences}, windowing, max_lateness)
+
+
 def pane_counts(tokens: DataFrame, token: str, windowing: Windowing) -> DataFrame:
     """Occurrences per `pane_end` and token. After this step no token is more than a row a pane."""
     panes = tokens.groupBy(windowing.pane_end("ts").alias("pane_end"), token)
@@ -25,23 +97,6 @@ def spread_over_windows(panes: DataFrame, windowing: Windowing) -> DataFrame:
     return panes.withColumn("window_end", F.explode(windowing.window_ends("pane_end")))
 
 
-def sum_panes(panes: DataFrame, token: str, windowing: Windowing) -> DataFrame:
-    """Add `pane_counts` up to counts per `window_end` and token."""
-    windows = spread_over_windows(panes, windowing).groupBy("window_end", token)
-    return windows.agg(F.sum(count_of(token)).alias(count_of(token)))
-
-
-def window_counts(tokens: DataFrame, token: str, windowing: Windowing) -> DataFrame:
-    """Occurrences per `window_end` and token.
-
-    Panes are counted first, so overlapping windows multiply counts and not raw occurrences.
-    """
-    panes = pane_counts(tokens, token, windowing)
-    if windowing.panes == 1:
-        return panes.withColumnRenamed("pane_end", "window_end")
-    return sum_panes(panes, token, windowing)
-
-
 def running_counts(tokens: DataFrame, token: str, windowing: Windowing) -> DataFrame:
     """Per token and `pane_end` in which it occurs: its `pane_count`, and its count since start."""
     count = count_of(token)

@@ -1,11 +1,12 @@
 """Distinct counts per window and since start, from summaries that merge."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import ColumnOrName, registers
 from tagtide.functions.clock import DAY
-from tagtide.operators.counts import count_of
 from tagtide.operators.running import with_running
 
 # 2**14 registers: 8 kB at most per sketch, and a standard error of 0.8%.
@@ -13,21 +14,21 @@ HLL_PRECISION = 14
 
 
 def hll_sketch(value: ColumnOrName) -> Column:
-    """Aggregate: a HyperLogLog sketch of the values, ignoring nulls and empty strings."""
+    """Aggregate: a HyperLogLog sketch of the values. It ignores nulls and empty strings."""
     return F.hll_sketch_agg(value, HLL_PRECISION)
 
 
-def window_registers(counts: DataFrame, token: str) -> DataFrame:
-    """The greatest `register` per `window_end` among the tokens that are counted in it."""
-    present = F.when(F.col(count_of(token)) > 0, F.col(token))
-    each = counts.select("window_end", registers.hash32(present).alias("hash"))
-    return each.groupBy("window_end").agg(F.max(registers.trailing_zeros("hash")).alias("register"))
+def greatest_registers(tokens: DataFrame, keys: Sequence[ColumnOrName], token: str) -> DataFrame:
+    """The greatest `register` among the tokens of each group."""
+    hashed = tokens.select(*keys, registers.hash32(token).alias("hash"))
+    groups = hashed.groupBy(*hashed.columns[:-1])
+    return groups.agg(F.max(registers.trailing_zeros("hash")).alias("register"))
 
 
-def register_estimates(counts: DataFrame, token: str) -> DataFrame:
-    """Per `window_end`: the one-register `window_estimate` and `lifetime_estimate`."""
+def register_estimates(window_registers: DataFrame) -> DataFrame:
+    """From one `register` per `window_end`: its `window_estimate` and `lifetime_estimate`."""
     lifetime = {"lifetime_register": (F.max, "register")}
-    return with_running(window_registers(counts, token), lifetime, "window_end", DAY).select(
+    return with_running(window_registers, lifetime, "window_end", DAY).select(
         "window_end",
         registers.estimate("register").alias("window_estimate"),
         registers.estimate("lifetime_register").alias("lifetime_estimate"),

@@ -7,9 +7,10 @@ a very popular hashtag costs no more than one that is merely always present.
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.functions import is_share_of
 from tagtide.functions.clock import MICROS_PER_SECOND, micros_between, period_start
 
 
@@ -72,9 +73,10 @@ class AlertRule:
 
         `opened_at` is the `window_end` if it is also enough to open one, else null.
         """
-        opens = _has_share(self.open_share) & (F.col("hashtag_count") >= self.min_count)
+        count, total = F.col("hashtag_count"), F.col("window_total")
+        opens = is_share_of(count, total, self.open_share) & (count >= self.min_count)
         opened_at = F.when(opens, F.col("window_end")).alias("opened_at")
-        holding = shares.where(_has_share(self.hold_share))
+        holding = shares.where(is_share_of(count, total, self.hold_share))
         return holding.select("window_end", "hashtag", "hashtag_count", opened_at)
 
 
@@ -95,7 +97,3 @@ def alerts(alerting: DataFrame, slide: int) -> DataFrame:
         (F.max("window_end") + slide).alias("closed_at"),
         F.max("hashtag_count").alias("peak_count"),
     )
-
-
-def _has_share(share: Fraction) -> Column:
-    return F.col("hashtag_count") * share.denominator >= F.col("window_total") * share.numerator

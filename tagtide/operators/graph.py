@@ -35,8 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while True:
         step = F.lit(len(merges))
-        ends = (F.struct(F.xxhash64(step, end).alias("hash"), F.col(end).alias("node"))
-                for end in ("src", "dst"))
+        ends = (
+            F.struct(F.xxhash64(step, end).alias("hash"), F.col(end).alias("node"))
+            for end in ("src", "dst")
+        )
         merge = (
             edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("to"))
             .groupBy("node")
@@ -117,4 +119,4 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
         reached = reached.unionByName(frontier)
         if found and hops % _STEPS_PER_CUT == 0:
             reached = materialize(reached, "reached")
-    return reached
+    return reached.withColumn("hops", F.col("hops").cast("bigint"))

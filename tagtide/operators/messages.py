@@ -1,10 +1,9 @@
 """Messages of a topic: a post's text in UTF-8, with line breaks kept and the key unused."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import ColumnOrName, as_column
-from tagtide.functions.clock import TOPIC_BATCHES, Windowing
 from tagtide.operators.ranking import first_k
 
 POSTS_TOPIC = "posts"
@@ -16,6 +15,11 @@ def decoded(value: ColumnOrName = "msg_value") -> Column:
     return F.try_validate_utf8(as_column(value).cast("string"))
 
 
+def encoded(text: ColumnOrName) -> Column:
+    """The bytes of a text in UTF-8."""
+    return as_column(text).cast("binary")
+
+
 def topic_texts(messages: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     """The readable messages of one topic: `partition_no`, `msg_offset`, `ts` and `text`."""
     return (
@@ -25,32 +29,6 @@ def topic_texts(messages: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     )
 
 
-def keyless_messages(texts: DataFrame, topic: Column) -> DataFrame:
-    """The reverse of `topic_texts`: one message without a key for each text."""
-    return texts.select(
-        "partition_no",
-        "msg_offset",
-        "ts",
-        F.lit(None).cast("binary").alias("msg_key"),
-        F.col("text").cast("binary").alias("msg_value"),
-        topic.alias("topic"),
-    )
-
-
-def preview(rows: DataFrame, order: list[str], k: int = PREVIEW_ROWS) -> DataFrame:
-    """The first `k` rows per `batch_end`, numbered in `preview_no`, and whether it `has_more`."""
-    one_extra = first_k(rows, ["batch_end"], order, k + 1)
-    return (
-        one_extra.withColumn("has_more", F.max("rank").over(Window.partitionBy("batch_end")) > k)
-        .where(F.col("rank") <= k)
-        .withColumnRenamed("rank", "preview_no")
-    )
-
-
-def preview_texts(
-    texts: DataFrame, batches: Windowing = TOPIC_BATCHES, k: int = PREVIEW_ROWS
-) -> DataFrame:
-    """The `preview` of `topic_texts`, in the order of partition and offset."""
-    batched = texts.withColumn("batch_end", batches.pane_end("ts"))
-    first = preview(batched, ["partition_no", "msg_offset"], k)
-    return first.select("batch_end", "preview_no", "text", "has_more")
+def first_texts(texts: DataFrame, batch: str, k: int = PREVIEW_ROWS) -> DataFrame:
+    """The first `k` of each batch's `topic_texts` by partition and offset, numbered in `rank`."""
+    return first_k(texts, [batch], ["partition_no", "msg_offset"], k)

@@ -12,7 +12,7 @@ from tagtide.operators.counts import count_of
 
 TOP = 10
 
-_TICKS_PER_BLOCK = 64
+_TICKS_PER_BLOCK = 160
 
 
 def first_k(
@@ -36,10 +36,10 @@ def top_k(
     return first_k(counts, within, [F.desc(by or count_of(token)), token], k)
 
 
-def overall_top_k(tokens: DataFrame, token: str, k: int) -> list[tuple[str, int]]:
+def overall_top_k(tokens: DataFrame, token: str, k: int) -> dict[str, int]:
     """The `k` most frequent tokens of a whole table with their counts, best first."""
     counts = tokens.groupBy(token).count()
-    return [tuple(row) for row in counts.orderBy(F.desc("count"), token).limit(k).collect()]
+    return dict(counts.orderBy(F.desc("count"), token).limit(k).collect())
 
 
 def top_k_of_long_windows(
@@ -48,57 +48,46 @@ def top_k_of_long_windows(
     """The exact top `k` per window from `pane_counts`, for windows of hundreds of panes.
 
     Copying every count to every window would multiply the vocabulary by the number of panes.
-    Instead, consecutive windows form blocks. All windows of a block share most of their panes,
-    so a token's count in any of them lies between its count in the shared panes and its count
-    in all their panes. A token whose upper bound is below the block's k-th lower bound cannot
-    rank, and only the others are worked out window by window.
+    But a token's count changes only when one of its panes enters or leaves, so it is a few
+    *plateaus* from a `first` to a `last` window. Among plateaus with the same ends only the `k`
+    highest can ever rank. That cut is made on whole plateaus and again on their parts in blocks
+    of windows; what is left to spell out no longer depends on the vocabulary.
     """
-    count = count_of(token)
-    divisors = (n for n in range(1, 2 * math.isqrt(windowing.panes) + 1) if not windowing.panes % n)
-    step = max(divisors) * windowing.slide
-    panes = panes.withColumn("home", floor_to("pane_end", step))
-
-    shared = (F.col("block") > F.col("home")) & (F.col("block") < F.col("home") + windowing.size)
-    reached = F.sequence("home", F.col("home") + windowing.size, F.lit(step))
-    bounds = (
-        panes.groupBy("home", token)
-        .agg(F.sum(count).alias(count))
-        .withColumn("block", F.explode(reached))
-        .groupBy("block", token)
-        .agg(
-            F.sum(F.when(shared, F.col(count)).otherwise(0)).alias("at_least"),
-            F.sum(count).alias("at_most"),
-        )
+    count, slide = count_of(token), windowing.slide
+    enters = F.struct(F.col("pane_end").alias("first"), F.col(count).alias("change"))
+    leaves = F.struct(
+        (F.col("pane_end") + windowing.size).alias("first"), (-F.col(count)).alias("change")
     )
-    bars = top_k(bounds, ["block"], token, k, by="at_least").where(F.col("rank") == k)
-    contenders = (
-        bounds.join(bars.select("block", F.col("at_least").alias("bar")), "block", "left")
-        .where(F.col("at_most") >= F.coalesce("bar", F.lit(0)))
-        .select("block", token, F.col("at_least").alias(count))
+    so_far = Window.partitionBy(token).orderBy("first")
+    plateaus = (
+        panes.select(token, F.inline(F.array(enters, leaves)))
+        .select(
+            "first",
+            (F.lead("first").over(so_far) - slide).alias("last"),
+            token,
+            F.sum("change").over(so_far).alias(count),
+        )
+        .where((F.col("first") <= F.col("last")) & (F.col(count) > 0))
     )
 
-    # A pane enters the windows in its home block and leaves them one window length later.
-    edges = panes.withColumn("block", F.explode(F.array("home", F.col("home") + windowing.size)))
-    parts = contenders.unionByName(
-        edges.join(contenders, ["block", token], "left_semi"), allowMissingColumns=True
-    )
-    ends = F.sequence("block", F.col("block") + step - 1, F.lit(windowing.slide))
-    age = F.col("window_end") - F.col("pane_end")
-    counts = (
-        parts.where(F.col(count) > 0)
-        .withColumn("window_end", F.explode(ends))
-        .where(age.isNull() | age.between(0, windowing.size - 1))
-        .groupBy("window_end", token)
-        .agg(F.sum(count).alias(count))
+    block_length = math.isqrt(windowing.panes) * slide
+    blocks = F.sequence(floor_to("first", block_length), "last", F.lit(block_length))
+    parts = (
+        top_k(plateaus, ["first", "last"], token, k)
+        .withColumn("block", F.explode(blocks))
+        .withColumn("first", F.greatest("first", "block"))
+        .withColumn("last", F.least("last", F.col("block") + (block_length - slide)))
     )
-    return top_k(counts, ["window_end"], token, k)
+    window_end = F.explode(F.sequence("first", "last", F.lit(slide))).alias("window_end")
+    contenders = top_k(parts, ["first", "last"], token, k).select(window_end, token, count)
+    return top_k(contenders, ["window_end"], token, k)
 
 
 def standings(totals: DataFrame, time: str, token: str, times: range, k: int = TOP) -> DataFrame:
     """The top `k` at every `time` in `totals`, where a total stands until a greater one follows.
 
     `times` covers the possible values of `time`. Only a time's own top `k` can ever rank, so
-    `totals` should be cut to those and cached. The leaders of a prefix are found among the
+    `totals` should be cut to those and stored. The leaders of a prefix are found among the
     leaders of its parts, which lets blocks of times, and blocks of blocks, run in parallel.
     """
     tick = ((F.col(time) - times.start) / times.step).cast("bigint")

@@ -1,4 +1,4 @@
-"""Running aggregates over a sequence that is too long for one task."""
+"""Steps along a sequence, such as time or offsets, that is too long for one task or one array."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -10,6 +10,8 @@ from tagtide.functions.clock import floor_to
 # An aggregate function that can also merge its own results, such as F.sum or F.max.
 Merge = Callable[[str], Column]
 
+_STEPS_PER_ROW = 10_000
+
 
 def with_running(
     rows: DataFrame,
@@ -29,13 +31,15 @@ def with_running(
     blocked = blocked.withColumns({name: F.col(source) for name, (_, source) in aggregates.items()})
     merged = {name: merge(name) for name, (merge, _) in aggregates.items()}
 
-    blocks_before = (
-        Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    blocks_so_far = Window.partitionBy(*within).orderBy("_block")
     carried = (
         blocked.groupBy(*within, "_block")
         .agg(*(value.alias(name) for name, value in merged.items()))
-        .withColumns({name: value.over(blocks_before) for name, value in merged.items()})
+        .select(
+            *within,
+            F.lead("_block").over(blocks_so_far).alias("_block"),
+            *(value.over(blocks_so_far).alias(name) for name, value in merged.items()),
+        )
     )
 
     rows_before = (
@@ -49,3 +53,12 @@ def with_running(
         .where(F.col(order).isNotNull())
         .drop("_block")
     )
+
+
+def every_step(rows: DataFrame, column: str, step: int) -> DataFrame:
+    """One row for each value from the least to the greatest of an integer column, `step` apart."""
+    stride = step * _STEPS_PER_ROW
+    ends = rows.agg(F.min(column).alias("first"), F.max(column).alias("last"))
+    strides = ends.withColumn("first", F.explode(F.sequence("first", "last", F.lit(stride))))
+    last = F.least("last", F.col("first") + (stride - step))
+    return strides.select(F.explode(F.sequence("first", last, F.lit(step))).alias(column))

@@ -1,5 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -47,3 +49,23 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"another writer has published {self._path.toString()}")
+
+
+class Journal:
+    """A small JSON `record` that changes atomically: each version is a new, numbered file."""
+
+    def __init__(self, spark: SparkSession, folder: str, initial: dict):
+        self._spark = spark
+        self._folder = folder
+        names = [name for name in Location(spark, folder).names() if name.endswith(".json")]
+        self.version = int(names[-1].removesuffix(".json")) if names else 0
+        self.record = json.loads(self._file(self.version).read_text()) if names else initial
+
+    def update(self, **changes: object) -> None:
+        """Publish the record with these entries changed. Fails if another writer was faster."""
+        record = self.record | changes
+        self._file(self.version + 1).publish_text(json.dumps(record))
+        self.version, self.record = self.version + 1, record
+
+    def _file(self, version: int) -> Location:
+        return Location(self._spark, f"{self._folder}/{version:010d}.json")

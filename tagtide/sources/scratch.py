@@ -16,15 +16,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/tagtide/{label}-{uuid.uuid4().hex}"
 
 
+def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write `rows` as a new Parquet table and read them from there. `path` must not exist."""
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 
     This cuts the lineage and shows the optimizer their true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store(rows, new_folder(rows.sparkSession, label))
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:

@@ -6,10 +6,14 @@ A *data folder* holds each table as `<name>.parquet`, either one file or a folde
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.sources.files import Location
 
+# A stream takes its backlog in steps of about this size and saves its progress after each.
+BATCH_BYTES = 1 << 40
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column, or holds it with another type."""
@@ -44,12 +48,9 @@ class Table:
             raise SchemaMismatch(f"{path} is not a {self.name} table: {'; '.join(faults)}")
         return rows.select(*declared)
 
-    def follow(self, spark: SparkSession, path: str, **options: object) -> DataFrame:
-        """A stream of the Parquet files at `path`, now and as they land.
-
-        `options` go to the file source, for example `maxBytesPerTrigger="64g"`.
-        """
-        reader = spark.readStream.schema(self.schema).options(**options)
+    def follow(self, spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A stream of the Parquet files at `path`, now and as they land."""
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(streamable(spark, path))
 
     def replay(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,13 @@ class Table:
         return self.follow(spark, self.path(data_dir))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def streamable(spark: SparkSession, path: str) -> str:
     """`path` in a form for file streams, which take a folder or a pattern but not one file."""
     if not Location(spark, path).is_file():
@@ -74,6 +82,7 @@ FEED_LINES = Table(
     "feed_lines", "line_id BIGINT, connection_id BIGINT, received_at TIMESTAMP, raw STRING"
 )
 SOCKET_LINES = Table("socket_lines", "ts TIMESTAMP, line STRING")
+# `topic` comes last because that is where a file stream puts a column read from folder names.
 TOPIC_MESSAGES = Table(
     "topic_messages",
     "partition_no INT, msg_offset BIGINT, ts TIMESTAMP, msg_key BINARY, msg_value BINARY,"

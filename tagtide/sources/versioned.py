@@ -1,244 +1,88 @@
-"""Result tables that a job can change atomically.
+"""A Parquet table that a batch job can change without ever leaving it half written.
 
-Plain Parquet can only be changed by overwriting it, which loses the table if the job stops half
-way. Here every write goes to a new *piece* folder, and then one small commit file lists the
-pieces that make up each partition:
+Overwriting a folder loses the table if the job stops at the wrong moment. Here each write goes
+to a new folder, and a journal entry then says which folder holds each partition:
 
-    <table>/piece=0000000007-9f2c41d0/hour_start=1710025200/part-....parquet
-    <table>/_commits/0000000007.json
+    <table>/version=7-9f2c41d0/hour_start=1710025200/part-....parquet
+    <table>/_journal/0000000007.json
 
-Readers follow the newest commit, so they never see an unfinished write. A commit also carries
-the writer's `notes`, such as the last batch applied. A table has one writer at a time.
+A table has one writer at a time. Nothing is ever deleted; see `folders_in_use`.
 """
 
-import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tagtide.functions.clock import HOUR, floor_to
-from tagtide.sources.files import Location
-
-_VERSION_DIGITS = 10
-_UNPARTITIONED = ""
-_COMPACT_EVERY = 16
-
-# Partition value, as it stands in the folder name, to its pieces from oldest to newest.
-_Contents = dict[str, list[str]]
+from tagtide.sources.files import Journal, Location
+from tagtide.sources.tables import no_rows
 
 
 class VersionedTable:
-    """A Parquet table with atomic `replace` and `upsert`. The constructor opens an existing one."""
+    """The table at `path` as it was when opened or last changed through this object."""
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.version = _newest_version(spark, self.path) if version is None else version
-        if self.version is None:
-            raise FileNotFoundError(f"there is no table at {path}")
-        self._commit = json.loads(_commit_file(spark, self.path, self.version).read_text())
-        self._schema = StructType.fromJson(self._commit["schema"])
-        self._partition_by = self._commit["partition_by"]
-        self._key = self._commit["key"]
-
-    @classmethod
-    def open_or_create(
-        cls,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: str | None = None,
-        key: Sequence[str] = (),
-    ) -> "VersionedTable":
-        """The table at `path`, empty if it is new. `key` names a row within its partition."""
-        _create_if_missing(spark, path.rstrip("/"), schema, partition_by, key)
-        return VersionedTable(spark, path)
+        empty = {"schema": None, "partition_by": partition_by, "versions": {}, "notes": {}}
+        self._journal = Journal(spark, f"{self.path}/_journal", empty)
+        self._partition_by = self._journal.record["partition_by"]
 
     @property
-    def notes(self) -> dict:
-        """What the writer has recorded along with the data."""
-        return self._commit["notes"]
+    def exists(self) -> bool:
+        """Whether the table has been written at least once."""
+        return self._journal.version > 0
 
-    def partitions(self, changed_after: int = 0) -> list[str]:
-        """The partitions that hold rows written after a version."""
-        contents = self._commit["contents"]
-        return [value for value in contents if _version_of(contents[value][-1]) > changed_after]
+    @property
+    def notes(self) -> dict:
+        """What the writer has recorded along with the rows, such as the loads applied."""
+        return self._journal.record["notes"]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows. Only the files of the given `partitions` are listed and read."""
-        contents = self._commit["contents"]
-        if partitions is not None:
-            contents = {value: contents.get(value, []) for value in map(str, partitions)}
-        return self._read(contents)
+        if not self.exists:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        schema = StructType.fromJson(self._journal.record["schema"])
+        folders = self.folders_in_use(partitions)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.names)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[object] | None = None, **notes: object
     ) -> None:
-        """Make `rows` the whole table, or else the whole of `partitions` and of their own."""
-        kept = {}
-        if partitions is not None:
-            dropped = set(map(str, partitions))
-            kept = {v: pieces for v, pieces in self._commit["contents"].items() if v not in dropped}
-        self._publish(kept | self._write(rows), notes)
-
-    def upsert(self, rows: DataFrame, **notes: object) -> DataFrame:
-        """Add `rows`, which hide stored rows of the same key, and return them as written.
-
-        The cost follows the size of `rows`, not of the table. Without a key this appends.
-        """
-        contents = self._commit["contents"]
-        written = self._write(rows)
-        grown = {value: contents.get(value, []) + pieces for value, pieces in written.items()}
-        self._publish(contents | grown, notes)
-        self._compact_if_due()
-        return self._read(written)
-
-    def annotate(self, **notes: object) -> None:
-        """Record notes without changing any row."""
-        self._publish(self._commit["contents"], notes)
-
-    def obsolete_paths(self, keep_versions: int = 100) -> list[str]:
-        """Pieces and commits that the last `keep_versions` versions do not need.
-
-        The table never deletes anything itself; this list is for a retention job.
-        """
-        oldest = max(self.version - keep_versions + 1, 0)
-        contents = VersionedTable(self.spark, self.path, oldest)._commit["contents"]
-        needed = {piece for pieces in contents.values() for piece in pieces}
-        pieces = _values_of("piece", Location(self.spark, self.path))
-        unused = [p for p in pieces if _version_of(p) <= oldest and p not in needed]
-        old_commits = [v for v in _versions(self.spark, self.path) if v < oldest]
-        return [f"{self.path}/piece={piece}" for piece in unused] + [
-            _commit_path(self.path, version) for version in old_commits
-        ]
-
-    def _read(self, contents: _Contents) -> DataFrame:
-        folders = [
-            f"{self.path}/piece={piece}" + (f"/{self._partition_by}={value}" if value else "")
-            for value, pieces in contents.items()
-            for piece in pieces
-        ]
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        rows = reader.parquet(*folders)
-        if self._key and any(len(pieces) > 1 for pieces in contents.values()):
-            key = [*self._key, self._partition_by] if self._partition_by else self._key
-            version = F.substring("piece", 1, _VERSION_DIGITS).cast("bigint")
-            newest = [F.max_by(c, version).alias(c) for c in self._schema.names if c not in key]
-            rows = rows.groupBy(*key).agg(*newest)
-        return rows.select(*self._schema.names)
-
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self.spark.range(0).select(*nulls).limit(0)
-
-    def _write(self, rows: DataFrame) -> _Contents:
-        piece = f"{self.version + 1:0{_VERSION_DIGITS}d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/piece={piece}"
-        # The union moves a micro-batch into the table's session. Adaptive execution is on there,
-        # so rebalancing splits a busy partition over many tasks and packs quiet ones together.
-        rows = self._no_rows().unionByName(rows.select(*self._schema.names))
-        if not self._partition_by:
-            rows.write.parquet(folder)
-            return {_UNPARTITIONED: [piece]}
-        rows.hint("rebalance", self._partition_by).write.parquet(
-            folder, partitionBy=self._partition_by
+        """Make `rows` the whole table, or else the new content of just these `partitions`."""
+        version = f"version={self._journal.version + 1}-{uuid.uuid4().hex[:8]}"
+        written = self._write(rows, f"{self.path}/{version}")
+        stored = self._journal.record["versions"]
+        replaced = self._names(partitions)
+        kept = {name: folder for name, folder in stored.items() if name not in replaced}
+        self._journal.update(
+            schema=rows.schema.jsonValue(),
+            versions=kept | dict.fromkeys(written, version),
+            notes=self.notes | notes,
         )
-        values = _values_of(self._partition_by, Location(self.spark, folder))
-        return {value: [piece] for value in values}
-
-    def _publish(self, contents: _Contents, notes: dict) -> None:
-        commit = self._commit | {"contents": contents, "notes": self.notes | notes}
-        _commit_file(self.spark, self.path, self.version + 1).publish_text(json.dumps(commit))
-        self._commit = commit
-        self.version += 1
-
-    def _compact_if_due(self) -> None:
-        """Join the pieces of the last 16 versions at every 16th, of the last 256 at every 256th...
-
-        A partition so keeps few pieces, and a row is rewritten only a few times in its life.
-        """
-        span = 1
-        while (self.version + 1) % (span * _COMPACT_EVERY) == 0:
-            span *= _COMPACT_EVERY
-        contents = self._commit["contents"]
-        recent = {
-            value: [piece for piece in pieces if _version_of(piece) > self.version + 1 - span]
-            for value, pieces in contents.items()
-        }
-        crowded = {value: pieces for value, pieces in recent.items() if len(pieces) > 1}
-        if crowded:
-            joined = self._write(self._read(crowded))
-            compacted = {v: contents[v][: -len(crowded[v])] + joined[v] for v in crowded}
-            self._publish(contents | compacted, {})
-
-
-class HourlyTable(VersionedTable):
-    """A table divided by `hour_start`, the hour of its `time` column, created if it is missing.
-
-    Writers leave `hour_start` out. `time` is a timestamp or holds epoch seconds.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, time: str, key: Sequence[str] = ()
-    ):
-        divided = StructType([*schema, StructField("hour_start", LongType())])
-        _create_if_missing(spark, path.rstrip("/"), divided, "hour_start", key)
-        super().__init__(spark, path)
-        self.hour_start = floor_to(F.col(time).cast("bigint"), HOUR).alias("hour_start")
-
-    def hours(self, changed_after: int = 0) -> list[int]:
-        """The stored hours in order, or those of them written after a version."""
-        return sorted(map(int, self.partitions(changed_after)))
 
-    def hours_from(self, epoch_seconds: int, with_previous: bool = False) -> list[int]:
-        """The stored hours that end after a moment and, if asked, the last one before them."""
-        hours = self.hours()
-        earlier = sum(hour + HOUR <= epoch_seconds for hour in hours)
-        return hours[max(earlier - with_previous, 0) :]
+    def folders_in_use(self, partitions: Iterable[object] | None = None) -> list[str]:
+        """Where the current rows are. A retention job may remove the other version folders."""
+        stored = self._journal.record["versions"]
+        names = sorted(self._names(partitions) & stored.keys())
+        return [f"{self.path}/{stored[name]}/{name}" for name in names]
 
-    def hours_of(self, rows: DataFrame) -> list[int]:
-        """The hours that `rows` belong to, in order."""
-        return sorted(rows.agg(F.collect_set(self.hour_start)).first()[0])
+    def _names(self, partitions: Iterable[object] | None) -> set[str]:
+        if partitions is None:
+            return set(self._journal.record["versions"])
+        return {f"{self._partition_by}={value}" for value in partitions}
 
-    def _write(self, rows: DataFrame) -> _Contents:
-        return super()._write(rows.withColumn("hour_start", self.hour_start))
-
-
-def _create_if_missing(
-    spark: SparkSession, path: str, schema: StructType, partition_by: str | None, key: Sequence[str]
-) -> None:
-    if _newest_version(spark, path) is None:
-        layout = {"schema": schema.jsonValue(), "partition_by": partition_by, "key": list(key)}
-        empty = layout | {"contents": {}, "notes": {}}
-        _commit_file(spark, path, 0).publish_text(json.dumps(empty))
-
-
-def _commit_path(path: str, version: int) -> str:
-    return f"{path}/_commits/{version:0{_VERSION_DIGITS}d}.json"
-
-
-def _commit_file(spark: SparkSession, path: str, version: int) -> Location:
-    return Location(spark, _commit_path(path, version))
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    names = Location(spark, f"{path}/_commits").names()
-    return [_version_of(name) for name in names if name.endswith(".json")]
-
-
-def _newest_version(spark: SparkSession, path: str) -> int | None:
-    return max(_versions(spark, path), default=None)
-
-
-def _version_of(name: str) -> int:
-    return int(name[:_VERSION_DIGITS])
-
-
-def _values_of(column: str, folder: Location) -> list[str]:
-    prefix = f"{column}="
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write a version and name its partition folders; an undivided table has just one, ''."""
+        if not self._partition_by:
+            rows.write.parquet(folder)
+            return [""]
+        # Rebalancing splits a busy partition over many tasks and packs quiet ones together.
+        balanced = rows.hint("rebalance", self._partition_by)
+        balanced.write.partitionBy(self._partition_by).parquet(folder)
+        names = Location(self.spark, folder).names()
+        return [name for name in names if name.startswith(f"{self._partition_by}=")]
