@@ -18,7 +18,8 @@ def hashtag_count_forecast(
     spark: SparkSession, data_dir: str, n_hashtags: int = 50, held_out_minutes: int = 20
 ) -> DataFrame:
     """Fit on the earlier minutes, and forecast each of the last ones from the minute before it."""
-    lines = SOCKET_LINES.read(spark, data_dir).withColumn("minute_start", period_start("ts", MINUTE))
+    minute = period_start("ts", MINUTE)
+    lines = SOCKET_LINES.read(spark, data_dir).withColumn("minute_start", minute)
     traffic = lines.groupBy("minute_start").agg(F.count("*").alias("traffic"))
     traffic = materialize(traffic, "traffic")
     uses = line_hashtags(lines).groupBy("minute_start", "hashtag").agg(F.count("*").alias("actual"))

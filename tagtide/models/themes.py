@@ -4,22 +4,21 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.pipeline import PipelineModel
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions import text
 from tagtide.functions.clock import MINUTE, period_start
 from tagtide.operators.deliveries import first_deliveries
-from tagtide.operators.ranking import overall_top_k
 from tagtide.operators.tokens import without_stop_words
 from tagtide.sources.scratch import materialize_counted
 from tagtide.sources.tables import POSTS, STOP_WORDS, no_rows
 
 VOCABULARY_SIZE = 1 << 13
+ITERATIONS = 6
 WORDS_PER_NAME = 5
 
 _SHARES_SCHEMA = (
@@ -40,21 +39,19 @@ class ThemeModel:
     names: list[str]
 
     @classmethod
-    def fit(cls, posts: DataFrame, n_posts: int, n_themes: int) -> Self:
-        """Learn from `n_posts` stored rows, each with its distinct `words`."""
-        frequency = overall_top_k(
-            posts.select(F.explode("words").alias("word")), "word", VOCABULARY_SIZE
-        )
-        words = list(frequency)
-        rarity = Vectors.dense(np.log1p(n_posts / np.array(list(frequency.values()))))
-        vectorizer = PipelineModel(
-            [
-                CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="present"),
-                ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features"),
-            ]
-        )
-        k_means = KMeans(k=n_themes, distanceMeasure="cosine", maxIter=8, seed=0)
+    def fit(cls, posts: DataFrame, n_themes: int) -> Self | None:
+        """Learn from stored posts with their distinct `words`. None if no word tells them apart."""
+        steps = [
+            CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="words", outputCol="present"),
+            IDF(inputCol="present", outputCol="features"),
+        ]
+        vectorizer = Pipeline(stages=steps).fit(posts)
+        counter, weigher = vectorizer.stages
+        if not weigher.idf.numNonzeros():
+            return None
+        k_means = KMeans(k=n_themes, distanceMeasure="cosine", maxIter=ITERATIONS, seed=0)
         clusters = k_means.fit(_vectors(vectorizer, posts))
+        words = counter.vocabulary
         names = [
             " ".join(words[i] for i in np.argsort(-centre)[:WORDS_PER_NAME] if centre[i] > 0)
             for centre in clusters.clusterCenters()
@@ -87,10 +84,10 @@ def word_themes(spark: SparkSession, data_dir: str, n_themes: int = 40) -> DataF
         .agg(F.collect_list("word").alias("words")),
         "post-words",
     )
-    if not n_posts:
+    model = ThemeModel.fit(posts, n_themes) if n_posts else None
+    if model is None:
         return no_rows(spark, _SHARES_SCHEMA)
 
-    model = ThemeModel.fit(posts, n_posts, n_themes)
     sizes = model.assign(posts).groupBy("minute_start", "theme_no").count()
     return sizes.select(
         "minute_start",
@@ -103,4 +100,4 @@ def word_themes(spark: SparkSession, data_dir: str, n_themes: int = 40) -> DataF
 
 def _vectors(vectorizer: PipelineModel, posts: DataFrame) -> DataFrame:
     """The posts with their `features`, except those whose vector is zero and has no direction."""
-    return vectorizer.transform(posts).where(F.size(F.unwrap_udt("present").indices) > 0)
+    return vectorizer.transform(posts).where(F.array_max(F.unwrap_udt("features")["values"]) > 0)

@@ -3,29 +3,36 @@
 `token` names the column to count, such as "word" or "hashtag". Its count is `<token>_count`.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import Windowing, floor_to
 
-# Builds one window's aggregate from "this window holds the row" and the window's end.
-Measure = Callable[[Column, Column], Column]
-
 WINDOWS_PER_BLOCK = 12
 
 
+@dataclass(frozen=True)
+class Measure:
+    """An SQL `aggregate` over a window's rows, or over those of them `where` a condition holds.
+
+    The condition may mention `{window_end}`.
+    """
+
+    aggregate: str = "count(*)"
+    where: str = "true"
+
+
+OCCURRENCES = Measure()
+
+
 def count_of(token: str) -> str:
     """Name of the column that counts a token column."""
     return f"{token}_count"
 
 
-def occurrences(held: Column, window_end: Column) -> Column:
-    """The measure that counts a window's rows."""
-    return F.count(F.when(held, True))
-
-
 def window_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -42,39 +49,39 @@ def window_totals(
     On a stream, use the update mode. A row counts however late it is, unless `max_lateness`
     allows the state to be dropped that many seconds behind the newest row.
     """
-    slide = windowing.slide
-    block_length = slide * (WINDOWS_PER_BLOCK if windowing.panes > 1 else 1)
-    first_window = F.col("_first_window")
-    last_window = first_window + (windowing.size - slide)
-    reached = F.sequence(floor_to(first_window, block_length), last_window, F.lit(block_length))
-    block = F.col("_block")
+    size, slide = windowing.size, windowing.slide
+    block_length = slide * (WINDOWS_PER_BLOCK if size > slide else 1)
+    reached = F.sequence(floor_to("_first_end", block_length), "_last_end", F.lit(block_length))
     placed = (
-        rows.withColumn("_first_window", windowing.pane_end("ts"))
+        rows.withColumn("_first_end", windowing.pane_end("ts"))
+        .withColumn("_last_end", F.col("_first_end") + (size - slide))
         .withColumn("_block", F.explode(reached))
-        .withColumns({"_entry": first_window - block, "_block_time": F.timestamp_seconds(block)})
+        .withColumn("_block_time", F.timestamp_seconds("_block"))
     )
     if max_lateness is not None:
-        delay = max_lateness + block_length + windowing.size
+        delay = max_lateness + block_length + size
         placed = placed.withWatermark("_block_time", f"{delay} seconds")
 
-    windows = [
-        (F.col("_entry").between(offset - windowing.size + slide, offset), block + offset)
-        for offset in range(0, block_length, slide)
-    ]
-    counters = [
-        F.array(*(measure(*window) for window in windows)).alias(name)
+    def counter(measure: Measure, offset: int) -> str:
+        window_end = f"(_block + {offset})"
+        held = f"{window_end} >= _first_end AND {window_end} <= _last_end"
+        wanted = measure.where.format(window_end=window_end)
+        return f"{measure.aggregate} FILTER (WHERE {held} AND ({wanted}))"
+
+    offsets = range(0, block_length, slide)
+    counters = (
+        F.expr(f"array({', '.join(counter(measure, offset) for offset in offsets)}) AS `{name}`")
         for name, measure in measures.items()
-    ]
-    place = F.col("_place")
+    )
     return (
         placed.groupBy("_block_time", *keys)
         .agg(*counters)
         .select("*", F.posexplode(next(iter(measures))).alias("_place", "_amount"))
-        .where(F.col("_amount") != 0)
+        .where("_amount != 0")
         .select(
-            (F.unix_seconds("_block_time") + place * slide).alias("window_end"),
+            F.expr(f"unix_seconds(_block_time) + _place * {slide} AS window_end"),
             *keys,
-            *(F.col(name)[place].alias(name) for name in measures),
+            *(F.expr(f"`{name}`[_place] AS `{name}`") for name in measures),
         )
     )
 
@@ -83,7 +90,7 @@ def window_counts(
     tokens: DataFrame, token: str, windowing: Windowing, max_lateness: int | None = None
 ) -> DataFrame:
     """Occurrences per `window_end` and token, in a table or a stream."""
-    return window_totals(tokens, [token], {count_of(token): occurrences}, windowing, max_lateness)
+    return window_totals(tokens, [token], {count_of(token): OCCURRENCES}, windowing, max_lateness)
 
 
 def pane_counts(tokens: DataFrame, token: str, windowing: Windowing) -> DataFrame:

@@ -15,11 +15,6 @@ def decoded(value: ColumnOrName = "msg_value") -> Column:
     return F.try_validate_utf8(as_column(value).cast("string"))
 
 
-def encoded(text: ColumnOrName) -> Column:
-    """The bytes of a text in UTF-8."""
-    return as_column(text).cast("binary")
-
-
 def topic_texts(messages: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     """The readable messages of one topic: `partition_no`, `msg_offset`, `ts` and `text`."""
     return (
@@ -29,6 +24,18 @@ def topic_texts(messages: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     )
 
 
+def keyless_messages(texts: DataFrame, topic: Column) -> DataFrame:
+    """The reverse of `topic_texts`: one message without a key for each text."""
+    return texts.select(
+        "partition_no",
+        "msg_offset",
+        "ts",
+        F.lit(None).cast("binary").alias("msg_key"),
+        F.col("text").cast("binary").alias("msg_value"),
+        topic.alias("topic"),
+    )
+
+
 def first_texts(texts: DataFrame, batch: str, k: int = PREVIEW_ROWS) -> DataFrame:
     """The first `k` of each batch's `topic_texts` by partition and offset, numbered in `rank`."""
     return first_k(texts, [batch], ["partition_no", "msg_offset"], k)

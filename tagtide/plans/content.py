@@ -52,4 +52,5 @@ def trend_context_words(
     )
     content = without_stop_words(words, STOP_WORDS.read(spark, data_dir))
     counts = content.groupBy(*trend, "word").agg(F.count("*").alias("post_count"))
-    return top_k(counts, trend, "word", n_words, "post_count").withColumnRenamed("rank", "word_rank")
+    top = top_k(counts, trend, "word", n_words, by="post_count")
+    return top.withColumnRenamed("rank", "word_rank")

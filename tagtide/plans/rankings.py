@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import geo, layout, text
 from tagtide.functions.clock import HOUR, TREND_WINDOWS, Windowing, period_start
-from tagtide.operators.counts import occurrences, pane_counts, window_counts, window_totals
+from tagtide.operators.counts import OCCURRENCES, pane_counts, window_counts, window_totals
 from tagtide.operators.deliveries import first_deliveries
 from tagtide.operators.distinct import greatest_registers, register_estimates
 from tagtide.operators.episodes import with_run
@@ -84,7 +84,7 @@ def top_hashtags_by_authors(
     """The hashtags that most accounts use per window, so that one busy account makes no trend."""
     hashtags = post_hashtags(POSTS.read(spark, data_dir).where(F.col("user_id").isNotNull()))
     counts = (
-        window_totals(hashtags, ["hashtag", "user_id"], {"uses": occurrences}, windowing)
+        window_totals(hashtags, ["hashtag", "user_id"], {"uses": OCCURRENCES}, windowing)
         .groupBy("window_end", "hashtag")
         .agg(
             F.count("*").alias("n_authors"),

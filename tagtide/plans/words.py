@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import text
 from tagtide.functions.clock import TREND_WINDOWS, Windowing
-from tagtide.operators.counts import Measure, occurrences, window_counts, window_totals
+from tagtide.operators.counts import OCCURRENCES, Measure, window_counts, window_totals
 from tagtide.operators.deliveries import first_deliveries
 from tagtide.operators.ranking import TOP, top_k
 from tagtide.operators.running import every_step
@@ -60,12 +60,14 @@ def top_words_by_window_size(
 
     `in_both` marks the words that every size lists at that window end.
     """
-    longest, *shorter = (Windowing(size, slide) for size in sorted(set(sizes), reverse=True))
-    measures = {str(each.size): _occurrences_within(each) for each in (longest, *shorter)}
-    words = line_words(SOCKET_LINES.read(spark, data_dir))
-    panes = words.withColumn("pane_end", longest.pane_end("ts"))
+    longest_first = [Windowing(size, slide) for size in sorted(sizes, reverse=True)]
+    measures = {
+        str(windowing.size): Measure(where=f"second >= {{window_end}} - {windowing.size}")
+        for windowing in longest_first
+    }
+    lines = SOCKET_LINES.read(spark, data_dir).withColumn("second", F.unix_seconds("ts"))
     counts = (
-        window_totals(panes, ["word"], measures, longest)
+        window_totals(line_words(lines), ["word"], measures, longest_first[0])
         .unpivot(["window_end", "word"], list(measures), "window_seconds", "word_count")
         .withColumn("window_seconds", F.col("window_seconds").cast("bigint"))
         .where(F.col("word_count") > 0)
@@ -108,7 +110,7 @@ def window_traffic(
             F.count(hashtag_count).alias("distinct_hashtags"),
         )
     )
-    of_lines = window_totals(lines, [], {"n_lines": occurrences}, windowing)
+    of_lines = window_totals(lines, [], {"n_lines": OCCURRENCES}, windowing)
     parts = (
         every_step(of_lines, "window_end", windowing.slide)
         .unionByName(of_lines, allowMissingColumns=True)
@@ -141,13 +143,6 @@ def path_count_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _occurrences_within(windowing: Windowing) -> Measure:
-    def measure(held: Column, window_end: Column) -> Column:
-        return occurrences(held & (F.col("pane_end") > window_end - windowing.size), window_end)
-
-    return measure
-
-
 def _reading(content: Column, on_line: Column, on_utf8: Column, on_ascii: Column) -> Column:
     return F.struct(
         content.alias("text"), on_line.alias("line"), on_utf8.alias("utf8"), on_ascii.alias("ascii")

@@ -1,10 +1,25 @@
-"""Small helpers around the caller's SparkSession."""
+"""Small helpers around the SparkSession. The library works with any session it is given."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A stream job runs the same few hundred pieces of generated code again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every streaming query would compile that code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder with the settings that suit this library. Master and resources are the caller's."""
+    return SparkSession.builder.appName(app_name).config(map=_SESSION_SETTINGS)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this one machine."""

@@ -1,13 +1,13 @@
 """Jobs on a stream of posts that arrive late, out of order and more than once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions import text
 from tagtide.functions.clock import MINUTE, TREND_WINDOWS, Windowing
-from tagtide.operators.counts import occurrences, window_totals
+from tagtide.operators.counts import OCCURRENCES, Measure, window_totals
 from tagtide.operators.deliveries import first_deliveries
-from tagtide.operators.ranking import top_k
+from tagtide.operators.ranking import TOP, top_k
 from tagtide.operators.tokens import post_hashtags
 from tagtide.sources.tables import POSTS
 from tagtide.sources.upserted import UpsertedTable, merge_by
@@ -28,7 +28,7 @@ class RevisedCounts(StreamJob):
         max_lateness: int | None = None,
     ):
         super().__init__(posts.sparkSession, folders)
-        measures = {"hashtag_count": occurrences, "last_received_at": _last_arrival}
+        measures = {"hashtag_count": OCCURRENCES, "last_received_at": Measure("max(received_at)")}
         counts = window_totals(post_hashtags(posts), ["hashtag"], measures, windowing, max_lateness)
         newest = merge_by(_WINDOW_AND_HASHTAG, F.max)
         self.counts = UpsertedTable(
@@ -54,18 +54,16 @@ class GracePeriodTrends(RankingJob):
         folders: Folders,
         grace: int = MINUTE,
         windowing: Windowing = TREND_WINDOWS,
+        k: int = TOP,
     ):
         closed_up_to = F.unix_seconds("received_at") - grace
-
-        def on_time(held: Column, window_end: Column) -> Column:
-            return occurrences(held & (window_end > closed_up_to), window_end)
-
-        def late(held: Column, window_end: Column) -> Column:
-            return occurrences(held & (window_end <= closed_up_to), window_end)
-
-        measures = {"hashtag_count": on_time, "late_count": late}
-        counts = window_totals(post_hashtags(posts), ["hashtag"], measures, windowing)
-        super().__init__(counts, "hashtag", folders)
+        hashtags = post_hashtags(posts.withColumn("closed_up_to", closed_up_to))
+        measures = {
+            "hashtag_count": Measure(where="{window_end} > closed_up_to"),
+            "late_count": Measure(where="{window_end} <= closed_up_to"),
+        }
+        counts = window_totals(hashtags, ["hashtag"], measures, windowing)
+        super().__init__(counts, "hashtag", folders, k=k)
 
         missed_a_window = posts.where(windowing.pane_end("ts") <= closed_up_to)
         writer = missed_a_window.writeStream.format("parquet")
@@ -83,8 +81,11 @@ class CountOnceTrends(StreamJob):
     earliest so far, and if an even earlier one turns up, the other's hashtags are taken back.
     """
 
-    def __init__(self, posts: DataFrame, folders: Folders, windowing: Windowing = TREND_WINDOWS):
+    def __init__(
+        self, posts: DataFrame, folders: Folders, windowing: Windowing = TREND_WINDOWS, k: int = TOP
+    ):
         super().__init__(posts.sparkSession, folders)
+        self._k = k
         self._windowing = windowing
         self._seen = UpsertedTable(
             self.spark,
@@ -105,11 +106,12 @@ class CountOnceTrends(StreamJob):
     def result(self) -> DataFrame:
         """Each window's top ten."""
         counts = self._counts.read().where(F.col("hashtag_count") > 0)
-        return top_k(counts, ["window_end"], "hashtag")
+        return top_k(counts, ["window_end"], "hashtag", self._k)
 
     def _absorb(self, posts: DataFrame, batch_id: int) -> None:
         hashtags = text.hashtags("text").alias("hashtags")
-        offered = self._seen.upsert(first_deliveries(posts, "received_at", "ts", hashtags), batch_id)
+        earliest = first_deliveries(posts, "received_at", "ts", hashtags)
+        offered = self._seen.upsert(earliest, batch_id)
         ids = self._seen.span(after_batch=batch_id - 1)
         if ids is None:
             return
@@ -124,8 +126,8 @@ class CountOnceTrends(StreamJob):
             .select(F.inline(F.array(new, old)))
             .withColumn("hashtag", F.explode("hashtags"))
         )
-        net = window_totals(changes, ["hashtag"], {"hashtag_count": _net_weight}, self._windowing)
-        self._counts.upsert(net, batch_id)
+        net = {"hashtag_count": Measure("sum(weight)")}
+        self._counts.upsert(window_totals(changes, ["hashtag"], net, self._windowing), batch_id)
 
 
 def stream_revised_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,14 +148,6 @@ def stream_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return CountOnceTrends(posts, Folders.fresh(spark, "count-once")).catch_up().result()
 
 
-def _last_arrival(held: Column, window_end: Column) -> Column:
-    return F.max(F.when(held, F.col("received_at")))
-
-
-def _net_weight(held: Column, window_end: Column) -> Column:
-    return F.sum(F.when(held, F.col("weight")))
-
-
 def _weighted(deliveries: DataFrame, weight: int, name: str) -> DataFrame:
     delivery = F.struct("received_at", "ts", "hashtags", F.lit(weight).alias("weight"))
     return deliveries.select("post_id", delivery.alias(name))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +31,11 @@ log = logging.getLogger(__name__)
 AlertCallback = Callable[[str, int], object]
 
 
+def print_alert(hashtag: str, opened_at: int) -> None:
+    """The callback that writes each alert to the console."""
+    print(f"alert at {datetime.fromtimestamp(opened_at, UTC)}: {hashtag}", flush=True)
+
+
 class HashtagSpells(StreamJob):
     """Track each hashtag's spells of use, which more than `silence` seconds without one end.
 
@@ -107,7 +113,8 @@ class ShareAlerts(RankingJob):
             return
         since -= self._slide
 
-        known = self._covered.read(since).select("window_end", "hashtag", F.lit(True).alias("known"))
+        # A window that an earlier alert covers carries that alert into the windows after it.
+        known = self._covered.read(since).withColumnRenamed("raised", "known")
         holders = (
             self._holders(since)
             .where(F.col("window_end") <= until)

@@ -2,12 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions import registers, text
 from tagtide.functions.clock import MINUTE, TREND_WINDOWS, Windowing, period_start
-from tagtide.operators.counts import occurrences, window_counts, window_totals
+from tagtide.operators.counts import OCCURRENCES, Measure, window_counts, window_totals
 from tagtide.operators.messages import POSTS_TOPIC, topic_texts
 from tagtide.operators.ranking import TOP, top_k
 from tagtide.operators.routing import match_selections
@@ -37,8 +37,8 @@ class AllReports(StreamJob):
         }
         entries = (
             window_counts(line_words(lines), "word", windowing)
-            .withColumns(amounts)
-            .unpivot(["window_end", F.col("word").alias("token")], [*amounts], "report", "token_count")
+            .withColumns({"token": F.col("word"), **amounts})
+            .unpivot(["window_end", "token"], [*amounts], "report", "token_count")
             .where(F.col("token_count").isNotNull())
         )
         shape, lengths = entries.drop("report"), {"words": k, "hashtags": k, "distinct": 1}
@@ -79,14 +79,15 @@ class MergedSourceTrends(RankingJob):
         folders: Folders,
         topic: str = POSTS_TOPIC,
         windowing: Windowing = TREND_WINDOWS,
+        k: int = TOP,
     ):
         from_lines = lines.select("ts", F.col("line").alias("text"), F.lit(True).alias("is_line"))
         from_topic = topic_texts(messages, topic).select("ts", "text", F.lit(False))
         hashtags = post_hashtags(from_lines.union(from_topic))
-        measures = {"hashtag_count": occurrences, "socket_count": _occurrences_in_lines}
+        measures = {"hashtag_count": OCCURRENCES, "socket_count": Measure(where="is_line")}
         counts = window_totals(hashtags, ["hashtag"], measures, windowing)
         counts = counts.withColumn("topic_count", F.col("hashtag_count") - F.col("socket_count"))
-        super().__init__(counts, "hashtag", folders)
+        super().__init__(counts, "hashtag", folders, k=k)
 
 
 class SelectionTrends(RankingJob):
@@ -95,14 +96,14 @@ class SelectionTrends(RankingJob):
     The table must stay as it is while the job runs; restart the job to pick up changes.
     """
 
-    def __init__(self, posts: DataFrame, selections: DataFrame, folders: Folders):
-        tagged = posts.where(text.has_number_sign("text")).select("ts", "text", "lang", "lon", "lat")
+    def __init__(self, posts: DataFrame, selections: DataFrame, folders: Folders, k: int = TOP):
+        tagged = posts.where(text.has_number_sign("text"))
         counts = (
             post_hashtags(match_selections(tagged, selections))
             .groupBy("selection_id", period_start("ts", MINUTE).alias("minute_start"), "hashtag")
             .agg(F.count("*").alias("hashtag_count"))
         )
-        super().__init__(counts, "hashtag", folders, within=("selection_id", "minute_start"))
+        super().__init__(counts, "hashtag", folders, ("selection_id", "minute_start"), k)
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,3 @@ def stream_selection_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts and return every standing request's top ten hashtags per minute."""
     posts, selections = POSTS.replay(spark, data_dir), FEED_SELECTIONS.read(spark, data_dir)
     return SelectionTrends(posts, selections, Folders.fresh(spark, "requests")).catch_up().result()
-
-
-def _occurrences_in_lines(held: Column, window_end: Column) -> Column:
-    return occurrences(held & F.col("is_line"), window_end)

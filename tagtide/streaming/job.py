@@ -1,10 +1,12 @@
 """What all stream jobs share: checkpoints, triggers, the report clock and stopping."""
 
 import logging
+import math
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -39,11 +41,15 @@ class Folders:
     checkpoint: str
     output: str
 
+    @classmethod
+    def under(cls, root: str) -> Self:
+        """Both folders side by side."""
+        return cls(f"{root}/checkpoint", f"{root}/output")
+
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Self:
         """New folders in the cluster's shared working space."""
-        root = new_folder(spark, label)
-        return cls(f"{root}/checkpoint", f"{root}/output")
+        return cls.under(new_folder(spark, label))
 
     def of(self, part: str) -> "Folders":
         """The folders of one part of a larger job."""
@@ -70,33 +76,32 @@ class StreamJob(ABC):
 
     def fed_by(self, feeder: "StreamJob") -> Self:
         """Also run `feeder`, whose output is this job's input."""
-        self._feeding_writers += feeder._writers
+        self._feeding_writers += feeder._feeding_writers + feeder._writers
         return self
 
-    def run(self) -> None:
-        """Read new input every two seconds and report on time, until `stop` or a query fails."""
-        queries = []
-        try:
-            for writer in self._feeding_writers + self._writers:
-                queries.append(self._start(writer, processingTime=f"{BATCH_SECONDS} seconds"))
-            while all(query.isActive for query in queries) and not self._wait_for_report_time():
+    def run(self, seconds: float = math.inf) -> None:
+        """Read new input every two seconds and report on time.
+
+        This goes on until `stop` is called or `seconds` have passed. If a query fails, the others
+        are stopped and its error is raised.
+        """
+        deadline = time.monotonic() + seconds
+        writers = self._feeding_writers + self._writers
+        with self._running(writers, processingTime=f"{BATCH_SECONDS} seconds") as queries:
+            while all(query.isActive for query in queries) and time.monotonic() < deadline:
+                if self._stopping.wait((_SETTLE_SECONDS - time.time()) % self._report_every):
+                    break
                 self._try_report(int(time.time()) - _SETTLE_SECONDS)
-        finally:
-            _stop(queries)
-        for query in queries:
-            query.awaitTermination()
+            for query in queries:
+                if not query.isActive:
+                    query.awaitTermination()
 
     def catch_up(self) -> Self:
         """Read the input that is there now, report every window, and return."""
-        for stage in (self._feeding_writers, self._writers):
-            queries = []
-            try:
-                for writer in stage:
-                    queries.append(self._start(writer, availableNow=True))
+        for writers in (self._feeding_writers, self._writers):
+            with self._running(writers, availableNow=True) as queries:
                 for query in queries:
                     query.awaitTermination()
-            finally:
-                _stop(queries)
         self._try_report(END_OF_TIME)
         return self
 
@@ -116,24 +121,25 @@ class StreamJob(ABC):
         """Hand the new or changed rows of every micro-batch, and its id, to `absorb`."""
         self._add_query(name, stream.writeStream.outputMode("update").foreachBatch(absorb))
 
-    def _start(self, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
+    @contextmanager
+    def _running(
+        self, writers: list[DataStreamWriter], **trigger: object
+    ) -> Iterator[list[StreamingQuery]]:
         settings = dict(_STATE_SETTINGS)
         if is_local(self.spark):
             settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, settings):
-            return writer.trigger(**trigger).start()
-
-    def _wait_for_report_time(self) -> bool:
-        """Sleep until the next window has settled. True if the job was stopped meanwhile."""
-        return self._stopping.wait((_SETTLE_SECONDS - time.time()) % self._report_every)
+        queries = []
+        try:
+            with default_settings(self.spark, settings):
+                for writer in writers:
+                    queries.append(writer.trigger(**trigger).start())
+            yield queries
+        finally:
+            for query in queries:
+                query.stop()
 
     def _try_report(self, until: int) -> None:
         try:
             self.report(until)
         except Exception as error:
             log.exception("reporting failed and will be tried again: %s", type(error).__name__)
-
-
-def _stop(queries: list[StreamingQuery]) -> None:
-    for query in queries:
-        query.stop()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import TREND_WINDOWS, Windowing
-from tagtide.operators.ranking import TOP, standings, top_k
+from tagtide.operators.ranking import TOP, standings
 from tagtide.operators.tokens import line_hashtags
 from tagtide.sources.tables import SOCKET_LINES
 from tagtide.sources.upserted import UpsertedTable, merge_by
@@ -81,7 +81,8 @@ class LifetimeLeaders(StreamJob):
         start = self._last_report_before(since)
         carried = self._leaders.read(start).where(F.col("window_end") < since)
         times = range(start, self._counts.span().high + 1, self._interval)
-        lists = standings(carried.union(self._risers.read(since)), "window_end", "hashtag", times, k)
+        contenders = carried.union(self._risers.read(since))
+        lists = standings(contenders, "window_end", "hashtag", times, k)
         self._leaders.absorb(lists.drop("rank"), batch_id)
 
     def _last_report_before(self, time: int) -> int:
