@@ -1,7 +1,7 @@
 """How the text of a post is cut into lines, words and hashtags.
 
 The plain rules change nothing: case and punctuation stay, only U+0020 separates words, and the
-empty piece between two spaces is a word like any other. `strict_hashtags` and `prose_words` are
+empty piece between two spaces is a word like any other. `strict_hashtags` and `vocabulary` are
 the tidy alternatives.
 """
 
@@ -18,7 +18,8 @@ NUMBER_SIGNS = "#﹟＃"
 _LINE_ENDS = ("\r\n", "\r", "\n")
 _TAG_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
 _STRICT_HASHTAG = rf"#(?<![{_TAG_CHARACTERS}]#)[\p{{M}}\p{{Nd}}_]*+\p{{L}}[{_TAG_CHARACTERS}]*+"
-_HASHTAG_MENTION_OR_LINK = r"(?<![^ \r\n])[^ \r\n]*?(?:#|@|://)[^ \r\n]*+"
+# Skips whole words without '#' and captures the next word. It never backtracks.
+_NEXT_HASHTAG = r"\G(?:[^ \r\n#]*+[ \r\n])*+([^ \r\n#]*+#[^ \r\n]*+)"
 
 
 def lines(text: ColumnOrName) -> Column:
@@ -54,7 +55,7 @@ def has_number_sign(text: ColumnOrName) -> Column:
 
 def hashtags(text: ColumnOrName) -> Column:
     """The hashtags among the text's `framed_words`, in order and with repeats."""
-    found = F.filter(framed_words(text), has_number_sign)
+    found = F.regexp_extract_all(text, F.lit(_NEXT_HASHTAG), 1)
     return F.when(has_number_sign(text), found).otherwise(F.array())
 
 
@@ -84,15 +85,21 @@ def strict_hashtags(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(_STRICT_HASHTAG), 0)
 
 
-def prose_words(text: ColumnOrName) -> Column:
-    """The runs of letters and marks outside hashtags, mentions and links."""
-    prose = F.regexp_replace(text, _HASHTAG_MENTION_OR_LINK, "")
-    return F.regexp_extract_all(prose, F.lit(r"[\p{L}\p{M}]++"), 0)
+def is_prose(word: ColumnOrName) -> Column:
+    """Whether a word is neither a hashtag nor a mention nor a link."""
+    word = as_column(word)
+    return ~(has_number_sign(word) | word.contains("@") | word.contains("://"))
+
+
+def letter_runs(text: ColumnOrName) -> Column:
+    """The longest runs of Unicode letters and marks."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]++"), 0)
 
 
 def vocabulary(text: ColumnOrName) -> Column:
-    """The distinct `prose_words` of the text, in lower case."""
-    return F.array_distinct(F.transform(prose_words(text), F.lower))
+    """The distinct `letter_runs` in the prose of a text, in lower case."""
+    prose = F.array_join(F.filter(framed_words(text), is_prose), " ")
+    return F.array_distinct(F.transform(letter_runs(prose), F.lower))
 
 
 def _without_final_return(text: ColumnOrName) -> Column:

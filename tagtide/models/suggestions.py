@@ -9,92 +9,89 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import text
 from tagtide.operators.deliveries import first_deliveries
-from tagtide.operators.ranking import overall_top_k
+from tagtide.operators.ranking import overall_top_k, top_k
 from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import POSTS, no_rows
 
 # Words are hashed into this many features, which bounds the model whatever the vocabulary.
 FEATURES = 1 << 16
-# At 4 bytes a weight, this many candidates make a model of 64 MB, which is safe to broadcast.
-MAX_BROADCAST_CANDIDATES = 256
+# At 4 bytes a weight, this many candidates make a model of 16 MB, which is safe to broadcast.
+MAX_BROADCAST_CANDIDATES = 64
 HELD_OUT_ONE_IN = 5
 
+# Every post has this feature. Its weights say how popular the candidates are.
+_PRIOR = -1
+
 
 @dataclass(frozen=True)
 class HashtagModel:
-    """A naive Bayes model over the hashtags that are in the most training posts.
+    """A naive Bayes model over the `candidates`, the hashtags in the most training posts.
 
-    `candidates` maps those hashtags to their numbers of posts. `evidence` has, per `feature`, an
-    array of `weights`: how much likelier than by chance the word makes each candidate.
+    `evidence` has an array of `weights` per `feature`: the logarithm of how much likelier than by
+    chance it makes each candidate.
     """
 
-    candidates: dict[str, int]
+    candidates: list[str]
     evidence: DataFrame
 
     @classmethod
-    def fit(cls, posts: DataFrame, n_candidates: int = 50) -> Self:
-        """Learn from posts with a `text` and its distinct `hashtags`."""
+    def fit(cls, posts: DataFrame, n_candidates: int = 50) -> Self | None:
+        """Learn from posts with a `text` and its distinct `hashtags`. None if there are none."""
         uses = posts.select(F.explode("hashtags").alias("hashtag"), "text")
-        candidates = overall_top_k(uses, "hashtag", n_candidates)
-        label = F.array_position(F.lit([*candidates]).cast("array<string>"), F.col("hashtag"))
-        labels = range(1, len(candidates) + 1)
-        together = (
-            uses.withColumn("label", label)
-            .where(F.col("label") > 0)
-            .select("label", F.explode(text.vocabulary("text")).alias("word"))
-            .groupBy(_feature().alias("feature"))
-            .pivot("label", [*labels])
-            .count()
-            .select("feature", F.array(*map(str, labels)).cast("array<bigint>").alias("seen"))
+        usage = overall_top_k(uses, "hashtag", n_candidates)
+        if not usage:
+            return None
+        candidates, all_uses = list(usage), sum(usage.values())
+        weights = (_weight(label, n / all_uses) for label, n in enumerate(usage.values()))
+        of_words = (
+            uses.where(F.col("hashtag").isin(candidates))
+            .withColumn("label", F.array_position(F.lit(candidates), F.col("hashtag")) - 1)
+            .select("label", F.explode(_features()).alias("feature"))
+            .groupBy("feature", "label")
+            .agg(F.count("*").alias("posts"))
+            .groupBy("feature")
+            .agg(F.array(*weights).alias("weights"))
         )
-        all_uses = sum(candidates.values())
-        shares = F.lit([count / all_uses for count in candidates.values()]).cast("array<double>")
-        overall = F.aggregate("seen", F.lit(0.0), lambda total, n: total + F.coalesce(n, F.lit(0)))
-
-        def weight(seen: Column, share: Column) -> Column:
-            # Adding one to both counts keeps a rare word from deciding.
-            return F.log1p(F.coalesce(seen, F.lit(0))) - F.log1p(F.col("overall") * share)
-
-        evidence = together.withColumn("overall", overall).select(
-            "feature", F.zip_with("seen", shares, weight).cast("array<float>").alias("weights")
+        prior = posts.sparkSession.range(1, numPartitions=1).select(
+            F.lit(_PRIOR), F.lit([math.log(n) for n in usage.values()])
         )
+        evidence = of_words.union(prior).select("feature", F.col("weights").cast("array<float>"))
         return cls(candidates, materialize(evidence, "hashtag-model"))
 
     def suggest(self, posts: DataFrame, k: int = 3) -> DataFrame:
         """The `k` best candidates for each `post_id`, judged by its `text` without any hashtags."""
-        if not self.candidates:
-            return no_rows(posts.sparkSession, "post_id BIGINT, rank BIGINT, hashtag STRING")
-        is_small = len(self.candidates) <= MAX_BROADCAST_CANDIDATES
-        weights = F.col("weights")
-        totals = F.array(*(F.sum(weights[place]) for place in range(len(self.candidates))))
-        scored = (
-            posts.select("post_id", F.explode_outer(text.vocabulary("text")).alias("word"))
-            .withColumn("feature", F.when(F.col("word").isNotNull(), _feature()))
-            .join(F.broadcast(self.evidence) if is_small else self.evidence, "feature", "left")
+        n = len(self.candidates)
+        evidence = F.broadcast(self.evidence) if n <= MAX_BROADCAST_CANDIDATES else self.evidence
+        scores = F.array(*(F.expr(f"sum(weights[{label}])") for label in range(n)))
+        contenders = (
+            posts.select("post_id", F.explode(F.array_append(_features(), _PRIOR)).alias("feature"))
+            .join(evidence, "feature")
             .groupBy("post_id")
-            .agg(totals.alias("totals"))
+            .agg(scores.alias("scores"))
+            .withColumn("bar", F.element_at(F.sort_array("scores"), -min(k, n)))
+            .select("post_id", "bar", F.posexplode("scores").alias("label", "score"))
+            .where(F.col("score") >= F.col("bar"))
+            .select("post_id", F.lit(self.candidates)[F.col("label")].alias("hashtag"), "score")
         )
-
-        names = F.lit([*self.candidates])
-        priors = F.lit([math.log(count) for count in self.candidates.values()])
-
-        def best_first(total: Column, place: Column) -> Column:
-            cost = -(priors[place] + F.coalesce(total, F.lit(0)))
-            return F.struct(cost.alias("cost"), names[place].alias("hashtag"))
-
-        best = F.slice(F.sort_array(F.transform("totals", best_first)), 1, k).hashtag
-        ranked = scored.select("post_id", F.posexplode(best).alias("rank", "hashtag"))
-        return ranked.withColumn("rank", F.col("rank").cast("bigint") + 1)
+        return top_k(contenders, ["post_id"], "hashtag", k, by="score").drop("score")
 
 
 def hashtag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on four fifths of the posts, and suggest three hashtags for each of the others."""
     hashtags = F.array_distinct(text.hashtags("text"))
     posts = first_deliveries(POSTS.read(spark, data_dir), "text").withColumn("hashtags", hashtags)
-    posts = materialize(posts, "posts")
     held_out = F.col("post_id") % HELD_OUT_ONE_IN == 0
-    return HashtagModel.fit(posts.where(~held_out)).suggest(posts.where(held_out))
+    model = HashtagModel.fit(materialize(posts.where(~held_out), "training-posts"))
+    if model is None:
+        return no_rows(spark, "post_id BIGINT, rank BIGINT, hashtag STRING")
+    return model.suggest(posts.where(held_out))
+
+
+def _features() -> Column:
+    return F.transform(text.vocabulary("text"), lambda word: F.pmod(F.hash(word), F.lit(FEATURES)))
 
 
-def _feature() -> Column:
-    return F.pmod(F.xxhash64("word"), F.lit(FEATURES))
+def _weight(label: int, share: float) -> Column:
+    """Aggregate: the log ratio of posts seen to posts expected. Adding one tames rare words."""
+    seen = f"sum(CASE WHEN label = {label} THEN posts ELSE 0 END)"
+    return F.expr(f"log1p({seen}) - log1p(sum(posts) * {share:e})")

@@ -1,59 +1,106 @@
 """Match posts against a whole table of selections without trying every pair.
 
-Each selection is indexed under *keys*: the first characters of its terms, the grid cells under
-its boxes, or its languages. Each post lists the keys it could be found by. An equi-join on the
-key proposes candidates, and the exact rules are then checked on those alone.
+Each selection is indexed under *keys* that stand for its terms, the grid cells under its boxes,
+or its languages. Each post lists the keys it could be found by. An equi-join on the key proposes
+candidates, and the exact rules are then checked on those alone.
 """
 
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Callable
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import ColumnOrName, geo
 
-# A term's *anchor* is its longest prefix that has one of these lengths.
-ANCHOR_LENGTHS = (1, 2, 4, 6)
+MAX_BROADCAST_BYTES = 4 << 20
 CELL_DEGREES = 10
-MAX_PATTERN_ANCHORS = 50_000
-MAX_BROADCAST_BYTES = 32 << 20
+# A term's *anchor* is its longest prefix that has one of these lengths.
+ANCHOR_LENGTHS = (1, 2, 4, 8)
 
 _TERM, _CELL, _LANGUAGE, _EVERYTHING = "t:", "c:", "l:", "*"
 
 
 def match_selections(
-    posts: DataFrame,
-    selections: DataFrame,
-    max_pattern_anchors: int = MAX_PATTERN_ANCHORS,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    posts: DataFrame, selections: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Each row of `posts` once for every selection that it meets, with its `selection_id`.
 
     The rules are those of `Selection`; null list elements and empty terms are ignored. No state
-    is needed, so `posts` may be a stream. The two limits only choose how the work is done.
+    is needed, so `posts` may be a stream. The selections are measured first: up to
+    `max_broadcast_bytes` they travel to the posts, and beyond that both sides are shuffled.
     """
     requests = _tidy(selections)
-    index = _index(requests)
-    strategy = "broadcast" if _bytes(requests, index) <= max_broadcast_bytes else "merge"
-    keys = _post_keys(_anchor_pattern(index, max_pattern_anchors))
+    index = _index_without_terms(requests)
+    is_small = _bytes(requests, index) <= max_broadcast_bytes
+    candidates = (_propose_in_place if is_small else _propose_by_shuffle)(posts, requests, index)
 
-    text, term = F.col("text"), F.col("term")
     in_language = F.col("langs").isNull() | F.array_contains("langs", F.col("lang"))
-    needs_box = F.col("boxes").isNotNull() & (F.col("match_all") | term.isNull())
-    # Several keys can lead to one selection. The least matching term alone counts, and a cell
-    # only if no term matches, so there is nothing to deduplicate afterwards.
+    needs_box = F.col("boxes").isNotNull() & (F.col("match_all") | ~_is_term_key())
+    in_box = F.col("lon").isNotNull() & F.exists("boxes", lambda box: geo.inside(box))
+    matches = candidates.where(in_language & (~needs_box | in_box))
+    return matches.select("selection_id", *posts.columns)
+
+
+def _propose_in_place(posts: DataFrame, requests: DataFrame, index: DataFrame) -> DataFrame:
+    """Candidates, each once, from a single scan of every text for all terms together."""
+    own_key = F.concat(F.lit(_TERM), "selection_id")
+    index = index.union(requests.select("selection_id", own_key))
+    return (
+        posts.withColumn("term_keys", _term_finder(requests)("text"))
+        .withColumn("key", F.explode(F.concat("term_keys", _keys_without_terms())))
+        .join(F.broadcast(index), "key")
+        .where(_is_term_key() | ~F.array_contains("term_keys", own_key))
+        .join(F.broadcast(requests.drop("terms")), "selection_id")
+    )
+
+
+def _propose_by_shuffle(posts: DataFrame, requests: DataFrame, index: DataFrame) -> DataFrame:
+    """Candidates, each once, from looking up every place in a text among the terms' anchors."""
+    text, term = F.col("text"), F.col("term")
+    length = F.greatest(*(F.when(F.length(term) >= n, n) for n in ANCHOR_LENGTHS))
+    anchored = requests.select("selection_id", F.explode("terms").alias("term")).withColumn(
+        "key", F.concat(F.lit(_TERM), F.left(term, length))
+    )
+    anchors = F.transform(
+        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{max(ANCHOR_LENGTHS)}}}))"), 1),
+        lambda start: F.array(*(F.concat(F.lit(_TERM), start[1:n]) for n in ANCHOR_LENGTHS)),
+    )
+    keys = F.concat(F.array_distinct(F.flatten(anchors)), _keys_without_terms())
+    # Of several ways to one selection the least matching term counts, and a cell only if no term.
     outranked = F.exists("terms", lambda t: (term.isNull() | (t < term)) & text.contains(t))
     return (
         posts.withColumn("key", F.explode(keys))
-        .join(index.hint(strategy), "key")
+        .join(anchored.unionByName(index, allowMissingColumns=True).hint("merge"), "key")
         .where(term.isNull() | text.contains(term))
-        .join(requests.hint(strategy), "selection_id")
-        .where(in_language & (~needs_box | F.exists("boxes", lambda box: geo.inside(box))))
+        .join(requests.hint("merge"), "selection_id")
         .where(F.col("terms").isNull() | ~outranked)
-        .select("selection_id", *posts.columns)
     )
 
 
+def _term_finder(requests: DataFrame) -> Callable[[str], Column]:
+    """A function from a text column to the keys of the selections that have a term in it."""
+    owners = defaultdict(list)
+    for selection_id, term in requests.select("selection_id", F.explode("terms")).collect():
+        owners[term].append(f"{_TERM}{selection_id}")
+    if not owners:
+        return lambda text: F.array().cast("array<string>")
+
+    # Spark can only search for one term at a time; an Aho-Corasick automaton finds all at once.
+    automaton = ahocorasick.Automaton()
+    for term, keys in owners.items():
+        automaton.add_word(term, keys)
+    automaton.make_automaton()
+
+    @F.pandas_udf("array<string>")
+    def term_keys(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: [*{key for _, keys in automaton.iter(text) for key in keys}])
+
+    return term_keys
+
+
 def _tidy(selections: DataFrame) -> DataFrame:
     """The selections with clean lists, where null stands for a list that asks for nothing."""
 
@@ -70,39 +117,29 @@ def _tidy(selections: DataFrame) -> DataFrame:
     )
 
 
-def _index(requests: DataFrame) -> DataFrame:
-    """One row per way to find a selection: `key`, `selection_id` and, for an anchor, its `term`."""
+def _index_without_terms(requests: DataFrame) -> DataFrame:
+    """`selection_id` and `key` for each way to meet a selection without holding a term of it."""
     terms, boxes = F.col("terms"), F.col("boxes")
-
-    length = F.greatest(*(F.when(F.length("term") >= n, n) for n in ANCHOR_LENGTHS))
-    by_term = requests.select("selection_id", F.explode(terms).alias("term")).withColumn(
-        "key", F.concat(F.lit(_TERM), F.left("term", length))
-    )
-
     cells = F.array_distinct(F.flatten(F.transform(boxes, _cells_under)))
     languages = F.transform("langs", lambda lang: F.concat(F.lit(_LANGUAGE), lang))
-    other_keys = (
-        F.when(terms.isNull() & boxes.isNull(), F.coalesce(languages, F.array(F.lit(_EVERYTHING))))
-        .when(terms.isNull() | ~F.col("match_all"), cells)
-    )
-    by_other = requests.select("selection_id", F.explode(other_keys).alias("key"))
-    return by_term.unionByName(by_other, allowMissingColumns=True)
+    by_language = F.coalesce(languages, F.array(F.lit(_EVERYTHING)))
+    box_suffices = terms.isNull() | ~F.col("match_all")
+    keys = F.when(terms.isNull() & boxes.isNull(), by_language).when(box_suffices, cells)
+    return requests.select("selection_id", F.explode(keys).alias("key"))
 
 
-def _post_keys(anchor_pattern: str) -> Column:
-    """The distinct keys under which a selection that the post meets may be indexed."""
-    starts = F.regexp_extract_all("text", F.lit(f"(?s)(?=({anchor_pattern}))"), 1)
-    anchors = F.transform(
-        F.array_distinct(starts),
-        lambda start: F.array(*(F.concat(F.lit(_TERM), start[1:n]) for n in ANCHOR_LENGTHS)),
-    )
+def _keys_without_terms() -> Column:
+    """A post's keys into `_index_without_terms`."""
     cell = _cell_key(geo.cell_west("lon", CELL_DEGREES), geo.cell_south("lat", CELL_DEGREES))
-    others = F.array(
+    return F.array(
         F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(), cell),
         F.concat(F.lit(_LANGUAGE), "lang"),
         F.lit(_EVERYTHING),
     )
-    return F.concat(F.array_distinct(F.flatten(anchors)), others)
+
+
+def _is_term_key() -> Column:
+    return F.col("key").startswith(_TERM)
 
 
 def _cell_key(west: Column, south: Column) -> Column:
@@ -116,29 +153,6 @@ def _cells_under(box: Column) -> Column:
     return F.flatten(F.transform(wests, lambda x: F.transform(souths, lambda y: _cell_key(x, y))))
 
 
-def _anchor_pattern(index: DataFrame, limit: int) -> str:
-    """A pattern for the places in a text where a term may start.
-
-    Up to `limit` anchors are spelled out, so that a post yields a key or two. Beyond that,
-    every place in the text is looked up.
-    """
-    keys = index.where(F.col("term").isNotNull()).select("key").distinct().take(limit + 1)
-    if len(keys) > limit:
-        return f".{{1,{max(ANCHOR_LENGTHS)}}}"
-    return _longest_of(sorted(row.key.removeprefix(_TERM) for row in keys)) if keys else "(?!)"
-
-
-def _longest_of(strings: list[str]) -> str:
-    """A pattern for the longest of some sorted strings that reads shared prefixes only once."""
-    branches = [
-        f"\\x{{{ord(first):x}}}" + _longest_of([string[1:] for string in group])
-        for first, group in groupby(filter(None, strings), key=lambda string: string[0])
-    ]
-    if "" in strings:
-        branches.append("")
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
-
-
 def _bytes(first: DataFrame, second: DataFrame) -> int:
     """The size of two tables together, measured as JSON text."""
     size = F.octet_length(F.to_json(F.struct("*"))).alias("size")

@@ -4,7 +4,7 @@ A *line* is split as it stands. The `text` of a post is first framed into lines,
 separates its words too. The other columns are kept.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import text
@@ -21,26 +21,18 @@ def post_words(posts: DataFrame) -> DataFrame:
 
 
 def line_hashtags(lines: DataFrame) -> DataFrame:
-    """A `hashtag` row for every hashtag of a line."""
-    return _hashtags(lines, "line", text.words("line"))
+    """A `hashtag` row for every hashtag of a line. Lines without one are never split."""
+    words = line_words(lines.where(text.has_number_sign("line")))
+    return words.where(text.has_number_sign("word")).withColumnRenamed("word", "hashtag")
 
 
 def post_hashtags(posts: DataFrame) -> DataFrame:
     """A `hashtag` row for every hashtag of a post."""
-    return _hashtags(posts, "text", text.framed_words("text"))
+    tagged = posts.where(text.has_number_sign("text"))
+    return tagged.withColumn("hashtag", F.explode(text.hashtags("text"))).drop("text")
 
 
 def without_stop_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose lower-case `word` is a stop word of their `lang`."""
     listed = stop_words.select("lang", F.lower("word").alias("word"))
     return words.join(listed, ["lang", "word"], "left_anti")
-
-
-def _hashtags(rows: DataFrame, column: str, words: Column) -> DataFrame:
-    # The first filter reaches the scan, so texts without a hashtag are never split.
-    return (
-        rows.where(text.has_number_sign(column))
-        .withColumn("hashtag", F.explode(words))
-        .where(text.has_number_sign("hashtag"))
-        .drop(column)
-    )

@@ -7,23 +7,28 @@ from tagtide.functions import text
 from tagtide.functions.clock import HOUR, MINUTE, period_start
 from tagtide.operators.deliveries import first_deliveries
 from tagtide.operators.ranking import TOP, top_k
-from tagtide.operators.tokens import without_stop_words
+from tagtide.operators.tokens import post_words, without_stop_words
 from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import POSTS, STOP_WORDS
 
 
 def content_words_by_language(spark: SparkSession, data_dir: str, k: int = TOP) -> DataFrame:
     """The most frequent content words per language and minute."""
-    words = POSTS.read(spark, data_dir).select(
-        text.language("lang").alias("lang"),
-        period_start("ts", MINUTE).alias("minute_start"),
-        F.explode(text.prose_words("text")).alias("word"),
+    within = ["lang", "minute_start"]
+    posts = POSTS.read(spark, data_dir).withColumns(
+        {"lang": text.language("lang"), "minute_start": period_start("ts", MINUTE)}
     )
-    counts = words.groupBy("lang", "minute_start", F.lower("word").alias("word")).agg(
-        F.count("*").alias("word_count")
+    # Words are counted as written first, so that each spelling is tidied once a minute.
+    counts = (
+        post_words(posts)
+        .where(text.is_prose("word"))
+        .groupBy(*within, "word")
+        .count()
+        .withColumn("word", F.explode(text.letter_runs("word")))
+        .groupBy(*within, F.lower("word").alias("word"))
+        .agg(F.sum("count").alias("word_count"))
     )
-    content = without_stop_words(counts, STOP_WORDS.read(spark, data_dir))
-    return top_k(content, ["lang", "minute_start"], "word", k)
+    return top_k(without_stop_words(counts, STOP_WORDS.read(spark, data_dir)), within, "word", k)
 
 
 def trend_context_words(

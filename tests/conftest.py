@@ -48,9 +48,14 @@ def odd_dir(data_root, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def folders(spark, tmp_path):
-    """Folders for a stream job. Its state gets two partitions, which keeps restarts quick."""
+def two_partitions(spark):
+    """Few state stores, so that streams start quickly."""
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "2")
-    yield Folders.under(str(tmp_path / "job"))
+    yield
     spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+@pytest.fixture
+def folders(two_partitions, tmp_path) -> Folders:
+    return Folders.under(str(tmp_path / "job"))

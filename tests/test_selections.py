@@ -50,7 +50,7 @@ def meets(delivery: tuple, request: tuple) -> bool:
     return (not langs or lang in langs) and (all(tests) if match_all or not tests else any(tests))
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_pattern_anchors": 0, "max_broadcast_bytes": 0}])
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_bytes": 0}])
 def test_many_selections_equal_brute_force(spark, limits):
     rng = random.Random(1)
 
