@@ -11,22 +11,29 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import catalog
-from tagtide.functions.clock import TOPIC_BATCHES, TREND_WINDOWS, Windowing
+from tagtide.functions.clock import TREND_WINDOWS, Windowing
 from tagtide.functions.geo import Box
 from tagtide.operators.messages import POSTS_TOPIC
 from tagtide.operators.ranking import TOP
 from tagtide.operators.selection import DEFAULT_SELECTION, Selection
 from tagtide.session import session_builder
 from tagtide.sources.live import as_feed_lines, follow_socket, follow_text
-from tagtide.sources.tables import BATCH_BYTES, FEED_LINES, FEED_SELECTIONS, POSTS, SOCKET_LINES
+from tagtide.sources.tables import (
+    BATCH_BYTES,
+    FEED_LINES,
+    FEED_SELECTIONS,
+    POSTS,
+    SOCKET_LINES,
+    Table,
+)
 from tagtide.sources.topics import FolderLog, KafkaLog, MessageLog
-from tagtide.streaming import deliveries, episodes, estimates, fan_out, feeders, trends
+from tagtide.streaming import deliveries, episodes, estimates, fan_out, feeders, lifetime, trends
 from tagtide.streaming.job import Folders, StreamJob
-from tagtide.streaming.lifetime import LifetimeLeaders
 from tagtide.streaming.reports import Report, print_report
 from tagtide.streaming.transports import LineReceiver
 
-_SOCKET, _TEXT, _KAFKA = "socket://", "text:", "kafka://"
+_SOCKET, _TEXT, _FEEDER, _KAFKA = "socket://", "text:", "feeder:", "kafka://"
+_INPUTS = f"Parquet PATH, {_TEXT}PATH, {_FEEDER}PATH, {_SOCKET}HOST:PORT or {_KAFKA}SERVERS"
 
 
 class Wiring:
@@ -34,44 +41,42 @@ class Wiring:
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self._spark = spark
-        self._receivers: list[LineReceiver] = []
+        self._receiver: LineReceiver | None = None
+        self._inputs: dict[str, DataFrame] = {}
         self.args = args
         self.folders = Folders(args.checkpoint, args.output or f"{args.checkpoint}/output")
         self.selection = _selection(args) or DEFAULT_SELECTION
         self.windowing = args.window or TREND_WINDOWS
+        self.options = trends.TrendOptions(args.window, args.top, self.show, args.max_lateness)
 
     def job(self) -> StreamJob:
         """The chosen job, ready to run."""
         job = STREAM_JOBS[self.args.job](self)
-        for receiver in self._receivers:
-            job.fed_by(receiver)
+        if self._receiver:
+            job.fed_by(self._receiver)
+        if self.args.preview:
+            for name, stream in self._inputs.items():
+                job.with_preview(name, stream)
         return job
 
     def lines(self) -> DataFrame:
         """The input as timed lines."""
-        location = self.args.input
-        if location.startswith(_SOCKET):
-            address = urlsplit(location)
-            connection = follow_socket(self._spark, address.hostname, address.port)
-            self._receivers.append(LineReceiver(connection, self.folders.of("received")))
-            return self._receivers[-1].follow()
-        if location.startswith(_TEXT):
-            return follow_text(self._spark, location.removeprefix(_TEXT), self.args.batch_bytes)
-        return SOCKET_LINES.follow(self._spark, location, self.args.batch_bytes)
+        lines = self._plain_lines()
+        return self._input("lines", self._parquet(SOCKET_LINES) if lines is None else lines)
 
     def feed(self) -> DataFrame:
         """The input as lines of the raw JSON feed."""
-        if self.args.input.startswith((_SOCKET, _TEXT)):
-            return as_feed_lines(self.lines())
-        return FEED_LINES.follow(self._spark, self.args.input, self.args.batch_bytes)
+        lines = self._plain_lines()
+        feed = self._parquet(FEED_LINES) if lines is None else as_feed_lines(lines)
+        return self._input("feed", feed)
 
     def posts(self) -> DataFrame:
         """The input as posts."""
-        return POSTS.follow(self._spark, self.args.input, self.args.batch_bytes)
+        return self._input("posts", self._parquet(POSTS))
 
     def messages(self, location: str) -> DataFrame:
         """The chosen topic of a message log."""
-        return self.log(location).subscribe(self._spark, self.args.topic)
+        return self._input("messages", self.log(location).subscribe(self._spark, self.args.topic))
 
     def selections(self) -> DataFrame:
         """The table of standing requests."""
@@ -83,11 +88,6 @@ class Wiring:
             return KafkaLog(location.removeprefix(_KAFKA), self.args.group)
         return FolderLog(location, self.args.batch_bytes)
 
-    def options(self, windowing: Windowing = TREND_WINDOWS) -> trends.TrendOptions:
-        """The settings of a trend job whose usual windows are `windowing`."""
-        args = self.args
-        return trends.TrendOptions(args.window or windowing, args.top, self.show, args.max_lateness)
-
     def required(self, option: str) -> str:
         """The value of an option that the chosen job cannot do without."""
         if getattr(self.args, option) is None:
@@ -100,28 +100,51 @@ class Wiring:
         if self.args.sql:
             report.sql(self.args.sql).show(truncate=False)
 
+    def _input(self, name: str, stream: DataFrame) -> DataFrame:
+        self._inputs[name] = stream
+        return stream
+
+    def _parquet(self, table: Table) -> DataFrame:
+        return table.follow(self._spark, self.args.input, self.args.batch_bytes)
+
+    def _plain_lines(self) -> DataFrame | None:
+        """The input as timed lines, unless it is Parquet."""
+        location, batch_bytes = self.args.input, self.args.batch_bytes
+        if location.startswith(_TEXT):
+            return follow_text(self._spark, location.removeprefix(_TEXT), batch_bytes)
+        if location.startswith(_FEEDER):
+            output = location.removeprefix(_FEEDER)
+            return feeders.follow_fed_lines(self._spark, output, batch_bytes)
+        if location.startswith(_SOCKET):
+            address = urlsplit(location)
+            connection = follow_socket(self._spark, address.hostname, address.port)
+            landing = Folders.under(f"{self.args.checkpoint}/received")
+            self._receiver = LineReceiver(connection, landing)
+            return self._receiver.follow()
+        return None
+
 
 STREAM_JOBS: dict[str, Callable[[Wiring], StreamJob]] = {
-    "words": lambda w: trends.WordTrends(w.lines(), w.folders, w.options()),
-    "hashtags": lambda w: trends.HashtagTrends(w.lines(), w.folders, w.options()),
-    "distinct-hashtags": lambda w: trends.DistinctHashtagTrends(w.lines(), w.folders, w.options()),
+    "words": lambda w: trends.WordTrends(w.lines(), w.folders, w.options),
+    "hashtags": lambda w: trends.HashtagTrends(w.lines(), w.folders, w.options),
+    "distinct-hashtags": lambda w: trends.DistinctHashtagTrends(w.lines(), w.folders, w.options),
     "topic-words": lambda w: trends.TopicWordTrends(
-        w.messages(w.args.input), w.folders, w.options(TOPIC_BATCHES), w.args.topic
+        w.messages(w.args.input), w.folders, w.options, w.args.topic
     ),
-    "feed-to-lines": lambda w: feeders.LineFeeder(w.feed(), w.folders.of("feeder"), w.selection),
+    "feed-to-lines": lambda w: feeders.LineFeeder(w.feed(), w.folders, w.selection),
     "feed-to-topic": lambda w: feeders.TopicFeeder(
         w.feed(),
-        w.folders.of("feeder"),
+        w.folders,
         w.selection,
         w.args.topic,
         ascii_only=not w.args.utf8,
         log=w.args.log and w.log(w.args.log),
     ),
     "feed-to-hashtags": lambda w: feeders.hashtag_trends_of_feed(
-        w.feed(), w.folders, w.selection, w.options()
+        w.feed(), w.folders, w.selection, w.options
     ),
     "feed-to-words": lambda w: feeders.word_trends_of_feed(
-        w.feed(), w.folders, w.selection, w.options(TOPIC_BATCHES)
+        w.feed(), w.folders, w.selection, w.options
     ),
     "all-reports": lambda w: fan_out.AllReports(w.lines(), w.folders, w.windowing, w.args.top),
     "merged-sources": lambda w: fan_out.MergedSourceTrends(
@@ -130,7 +153,8 @@ STREAM_JOBS: dict[str, Callable[[Wiring], StreamJob]] = {
     "selection-trends": lambda w: fan_out.SelectionTrends(
         w.posts(), w.selections(), w.folders, w.args.top
     ),
-    "lifetime-leaders": lambda w: LifetimeLeaders(
+    "totals": lambda w: lifetime.RunningTotals(w.lines(), w.folders),
+    "lifetime-leaders": lambda w: lifetime.LifetimeLeaders(
         w.lines(), w.folders, w.windowing.slide, w.args.top, w.show
     ),
     "revised-counts": lambda w: deliveries.RevisedCounts(
@@ -218,9 +242,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(command=_run_stream)
     option = stream.add_argument
     option("job", choices=STREAM_JOBS)
-    option("input", help=f"Parquet folder, {_TEXT}FOLDER, {_SOCKET}HOST:PORT or {_KAFKA}SERVERS")
+    option("input", help=_INPUTS)
     option("checkpoint", help="folder for the job's progress; give it again to resume")
     option("--once", action="store_true", help="stop after the input that is there now")
+    option("--preview", action="store_true", help="print the first input rows of every batch")
     option("--top", type=int, default=TOP, help="length of the top lists")
     option("--sql", help="run this on the table `words` or `hashtags` with every report")
     option("--max-lateness", type=int, metavar="SECONDS", help="forget windows older than this")

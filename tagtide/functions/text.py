@@ -69,6 +69,11 @@ def language(lang: ColumnOrName) -> Column:
     return F.coalesce(lang, F.lit(UNKNOWN_LANGUAGE))
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """Lower case by Unicode's own rules. Plain `lower` follows the locale of the machine."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def nfkc(text: ColumnOrName) -> Column:
     """Unicode form NFKC, by the ICU library that ships with Spark. ASCII is in it already."""
     method = (F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"))
@@ -99,7 +104,7 @@ def letter_runs(text: ColumnOrName) -> Column:
 def vocabulary(text: ColumnOrName) -> Column:
     """The distinct `letter_runs` in the prose of a text, in lower case."""
     prose = F.array_join(F.filter(framed_words(text), is_prose), " ")
-    return F.array_distinct(F.transform(letter_runs(prose), F.lower))
+    return F.array_distinct(F.transform(letter_runs(prose), lower_case))
 
 
 def _without_final_return(text: ColumnOrName) -> Column:

@@ -13,7 +13,8 @@ from tagtide.operators.deliveries import first_deliveries
 from tagtide.sources.scratch import materialize, materialize_counted
 from tagtide.sources.tables import POSTS
 
-CELLS_PER_DEGREE = 2
+# The grid has a row per used cell of one degree, and at most this many more for its busy cells.
+CELL_ROWS = 100_000
 # Refining ends when no centre is more degrees than this from the mean of its posts.
 TOLERANCE = 0.25
 
@@ -29,11 +30,11 @@ def geo_hotspots(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 def find_hotspots(points: DataFrame, k: int) -> DataFrame:
     """Cluster rows by `lon` and `lat` with k-means, in plain degrees.
 
-    The many iterations run on a fine grid of weighted cells, whose size the data cannot change.
+    The many iterations run on a grid of weighted cells, whose size is bounded whatever the data.
     Passes over the points themselves then refine the centres; one is usually enough.
     """
     points, n_points = materialize_counted(points.select("lon", "lat"), "points")
-    centres = _centres_of_cells(points, k) if n_points else [(0.0, 0.0)]
+    centres = _centres_of_cells(points, n_points, k) if n_points else [(0.0, 0.0)]
     while True:
         clusters = materialize(_clusters(points, centres), "clusters")
         found = clusters.select("center_lon", "center_lat", "mean_lon", "mean_lat").collect()
@@ -45,11 +46,16 @@ def find_hotspots(points: DataFrame, k: int) -> DataFrame:
     return clusters.select(number.alias("hotspot_no"), "*").drop("mean_lon", "mean_lat")
 
 
-def _centres_of_cells(points: DataFrame, k: int) -> list[Point]:
-    cells = points.groupBy(*(F.floor(F.col(axis) * CELLS_PER_DEGREE) for axis in ("lon", "lat")))
-    weighted = cells.agg(F.array(F.avg("lon"), F.avg("lat")).alias("at"), F.count("*").alias("n"))
-    weighted = materialize(weighted.select("at", "n"), "cells")
-    k_means = KMeans(k=k, weightCol="n", tol=TOLERANCE / 2, maxIter=30, seed=0)
+def _centres_of_cells(points: DataFrame, n_points: int, k: int) -> list[Point]:
+    cells = points.groupBy(F.floor("lon"), F.floor("lat")).agg(
+        F.array(F.avg("lon"), F.avg("lat")).alias("at"), F.count("*").alias("n")
+    )
+    # The first centres are drawn without regard to weight, so a busy cell is cut into several rows.
+    parts = F.least("n", F.ceil(F.col("n") * CELL_ROWS / n_points))
+    weights = F.array_repeat(F.col("n") / parts, parts.cast("int"))
+    weighted = materialize(cells.select("at", F.explode(weights).alias("n")), "cells")
+    # The default solver fails when there are fewer cells than centres.
+    k_means = KMeans(k=k, weightCol="n", tol=TOLERANCE / 2, maxIter=30, seed=0, solver="row")
     model = k_means.fit(weighted.withColumn("features", array_to_vector("at")))
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 

@@ -14,7 +14,7 @@ from tagtide.functions import text
 from tagtide.functions.clock import MINUTE, period_start
 from tagtide.operators.deliveries import first_deliveries
 from tagtide.operators.tokens import without_stop_words
-from tagtide.sources.scratch import materialize_counted
+from tagtide.sources.scratch import materialize, materialize_counted
 from tagtide.sources.tables import POSTS, STOP_WORDS, no_rows
 
 VOCABULARY_SIZE = 1 << 13
@@ -37,6 +37,7 @@ class ThemeModel:
     vectorizer: PipelineModel
     clusters: KMeansModel
     names: list[str]
+    training_vectors: DataFrame
 
     @classmethod
     def fit(cls, posts: DataFrame, n_themes: int) -> Self | None:
@@ -49,26 +50,33 @@ class ThemeModel:
         counter, weigher = vectorizer.stages
         if not weigher.idf.numNonzeros():
             return None
-        k_means = KMeans(k=n_themes, distanceMeasure="cosine", maxIter=ITERATIONS, seed=0)
-        clusters = k_means.fit(_vectors(vectorizer, posts))
-        words = counter.vocabulary
+
+        vectors = _vectors(vectorizer, posts)
+        k_means = KMeans(
+            k=n_themes, distanceMeasure="cosine", maxIter=ITERATIONS, seed=0, solver="row"
+        )
+        clusters, words = k_means.fit(vectors), counter.vocabulary
         names = [
             " ".join(words[i] for i in np.argsort(-centre)[:WORDS_PER_NAME] if centre[i] > 0)
             for centre in clusters.clusterCenters()
         ]
-        return cls(vectorizer, clusters, names)
+        return cls(vectorizer, clusters, names, vectors)
+
+    def assign(self, posts: DataFrame | None = None) -> DataFrame:
+        """New posts, or else the training posts, with a `theme_no` from 1 in place of their words.
 
-    def assign(self, posts: DataFrame) -> DataFrame:
-        """Add `theme_no`, counted from 1, to the posts that hold a word known to the model."""
-        predicted = self.clusters.transform(_vectors(self.vectorizer, posts))
+        Posts without any word known to the model have no theme and are left out.
+        """
+        vectors = self.training_vectors if posts is None else _vectors(self.vectorizer, posts)
         theme_no = F.col("prediction").cast("bigint") + 1
-        return predicted.select(*posts.columns, theme_no.alias("theme_no"))
+        assigned = self.clusters.transform(vectors).withColumn("theme_no", theme_no)
+        return assigned.drop("features", "prediction")
 
 
 def word_themes(spark: SparkSession, data_dir: str, n_themes: int = 40) -> DataFrame:
     """Per minute and learned theme: its typical words, its posts, and their share of the minute.
 
-    Each post counts once. Posts without any known content word have no theme.
+    Each post counts once, and shares are among the posts that have a theme.
     """
     minute = period_start("ts", MINUTE).alias("minute_start")
     words = first_deliveries(POSTS.read(spark, data_dir), minute, "lang", "text").select(
@@ -77,18 +85,16 @@ def word_themes(spark: SparkSession, data_dir: str, n_themes: int = 40) -> DataF
         text.language("lang").alias("lang"),
         F.explode(text.vocabulary("text")).alias("word"),
     )
-    content = without_stop_words(words, STOP_WORDS.read(spark, data_dir))
-    posts, n_posts = materialize_counted(
-        content.where(F.col("word").rlike(r"\p{L}"))
-        .groupBy("post_id", "minute_start")
-        .agg(F.collect_list("word").alias("words")),
-        "post-words",
-    )
+    # Emoji leave runs of marks without any letter behind.
+    has_letter = text.is_ascii("word") | F.col("word").rlike(r"\p{L}")
+    content = without_stop_words(words.where(has_letter), STOP_WORDS.read(spark, data_dir))
+    by_post = content.groupBy("post_id", "minute_start").agg(F.collect_list("word").alias("words"))
+    posts, n_posts = materialize_counted(by_post.drop("post_id"), "post-words")
     model = ThemeModel.fit(posts, n_themes) if n_posts else None
     if model is None:
         return no_rows(spark, _SHARES_SCHEMA)
 
-    sizes = model.assign(posts).groupBy("minute_start", "theme_no").count()
+    sizes = model.assign().groupBy("minute_start", "theme_no").count()
     return sizes.select(
         "minute_start",
         "theme_no",
@@ -99,5 +105,6 @@ def word_themes(spark: SparkSession, data_dir: str, n_themes: int = 40) -> DataF
 
 
 def _vectors(vectorizer: PipelineModel, posts: DataFrame) -> DataFrame:
-    """The posts with their `features`, except those whose vector is zero and has no direction."""
-    return vectorizer.transform(posts).where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+    """The posts with stored `features` for words, except where those are zero and point nowhere."""
+    vectors = materialize(vectorizer.transform(posts).drop("words", "present"), "post-vectors")
+    return vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)

@@ -50,7 +50,7 @@ def window_totals(
     allows the state to be dropped that many seconds behind the newest row.
     """
     size, slide = windowing.size, windowing.slide
-    block_length = slide * (WINDOWS_PER_BLOCK if size > slide else 1)
+    block_length = slide * WINDOWS_PER_BLOCK
     reached = F.sequence(floor_to("_first_end", block_length), "_last_end", F.lit(block_length))
     placed = (
         rows.withColumn("_first_end", windowing.pane_end("ts"))

@@ -34,5 +34,5 @@ def post_hashtags(posts: DataFrame) -> DataFrame:
 
 def without_stop_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose lower-case `word` is a stop word of their `lang`."""
-    listed = stop_words.select("lang", F.lower("word").alias("word"))
+    listed = stop_words.select("lang", text.lower_case("word").alias("word"))
     return words.join(listed, ["lang", "word"], "left_anti")

@@ -25,7 +25,7 @@ def content_words_by_language(spark: SparkSession, data_dir: str, k: int = TOP)
         .groupBy(*within, "word")
         .count()
         .withColumn("word", F.explode(text.letter_runs("word")))
-        .groupBy(*within, F.lower("word").alias("word"))
+        .groupBy(*within, text.lower_case("word").alias("word"))
         .agg(F.sum("count").alias("word_count"))
     )
     return top_k(without_stop_words(counts, STOP_WORDS.read(spark, data_dir)), within, "word", k)

@@ -56,7 +56,7 @@ def normalized_top_hashtags(
     )
     counts = (
         window_counts(spellings, "spelling", windowing)
-        .groupBy("window_end", F.lower("spelling").alias("hashtag"))
+        .groupBy("window_end", text.lower_case("spelling").alias("hashtag"))
         .agg(F.sum("spelling_count").alias("hashtag_count"), F.count("*").alias("spellings"))
     )
     return top_k(counts, ["window_end"], "hashtag", k)

@@ -114,7 +114,7 @@ def top(counts: str, token: str, within: str = "window_end", by: str = "", k: in
     """Each group's `k` rows with the greatest count, and their `rank`."""
     order = f"{by or f'{token}_count'} DESC, {token}"
     rank = f"row_number() OVER (PARTITION BY {within} ORDER BY {order}) AS rank"
-    return f"(SELECT {within}, {rank}, * EXCLUDE ({within}) FROM {counts} QUALIFY rank <= {k})"
+    return f"(FROM (SELECT {within}, {rank}, * EXCLUDE ({within}) FROM {counts}) WHERE rank <= {k})"
 
 
 def hash32(token: str) -> str:

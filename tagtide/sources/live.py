@@ -16,11 +16,19 @@ def follow_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     return reader.load().select(F.col("timestamp").alias("ts"), F.col("value").alias("line"))
 
 
-def follow_text(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The lines of the UTF-8 text files that land at `path`, with their file's time as `ts`."""
-    files = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(streamable(spark, path))
-    landed = F.col("_metadata.file_modification_time")
-    return files.select(landed.alias("ts"), F.col("value").alias("line"))
+def follow_text(
+    spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES, **partition: str
+) -> DataFrame:
+    """The lines of the UTF-8 text files that land at `path`, with their file's time as `ts`.
+
+    If the files lie in folders named `<column>=<value>`, `partition` picks one of those.
+    """
+    schema = ", ".join(f"{column} STRING" for column in ("line", *partition))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    lines = reader.text(streamable(spark, path))
+    for column, value in partition.items():
+        lines = lines.where(F.col(column) == value)
+    return lines.select(F.col("_metadata.file_modification_time").alias("ts"), "line")
 
 
 def as_feed_lines(lines: DataFrame) -> DataFrame:

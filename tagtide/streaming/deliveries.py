@@ -10,7 +10,7 @@ from tagtide.operators.deliveries import first_deliveries
 from tagtide.operators.ranking import TOP, top_k
 from tagtide.operators.tokens import post_hashtags
 from tagtide.sources.tables import POSTS
-from tagtide.sources.upserted import UpsertedTable, merge_by
+from tagtide.sources.upserted import merge_by
 from tagtide.streaming.job import Folders, StreamJob
 from tagtide.streaming.leaderboard import RankingJob
 
@@ -28,12 +28,11 @@ class RevisedCounts(StreamJob):
         max_lateness: int | None = None,
     ):
         super().__init__(posts.sparkSession, folders)
+        self._pin(windowing=windowing)
         measures = {"hashtag_count": OCCURRENCES, "last_received_at": Measure("max(received_at)")}
         counts = window_totals(post_hashtags(posts), ["hashtag"], measures, windowing, max_lateness)
         newest = merge_by(_WINDOW_AND_HASHTAG, F.max)
-        self.counts = UpsertedTable(
-            self.spark, self._path("counts"), counts.schema, newest, order="window_end"
-        )
+        self.counts = self._table("counts", counts.schema, newest, order="window_end")
         self._on_each_batch("counts", counts, self.counts.upsert)
 
     def result(self) -> DataFrame:
@@ -64,6 +63,7 @@ class GracePeriodTrends(RankingJob):
         }
         counts = window_totals(hashtags, ["hashtag"], measures, windowing)
         super().__init__(counts, "hashtag", folders, k=k)
+        self._pin(windowing=windowing, grace=grace)
 
         missed_a_window = posts.where(windowing.pane_end("ts") <= closed_up_to)
         writer = missed_a_window.writeStream.format("parquet")
@@ -85,18 +85,17 @@ class CountOnceTrends(StreamJob):
         self, posts: DataFrame, folders: Folders, windowing: Windowing = TREND_WINDOWS, k: int = TOP
     ):
         super().__init__(posts.sparkSession, folders)
+        self._pin(windowing=windowing)
         self._k = k
         self._windowing = windowing
-        self._seen = UpsertedTable(
-            self.spark,
-            self._path("seen_posts"),
+        self._seen = self._table(
+            "seen_posts",
             "post_id BIGINT, received_at TIMESTAMP, ts TIMESTAMP, hashtags ARRAY<STRING>",
             lambda rows: first_deliveries(rows, "received_at", "ts", "hashtags"),
             order="post_id",
         )
-        self._counts = UpsertedTable(
-            self.spark,
-            self._path("counts"),
+        self._counts = self._table(
+            "counts",
             "window_end BIGINT, hashtag STRING, hashtag_count BIGINT",
             merge_by(_WINDOW_AND_HASHTAG, F.sum),
             order="window_end",

@@ -20,7 +20,7 @@ from tagtide.operators.episodes import (
 )
 from tagtide.operators.tokens import line_hashtags
 from tagtide.sources.tables import SOCKET_LINES
-from tagtide.sources.upserted import UpsertedTable, merge_by
+from tagtide.sources.upserted import merge_by
 from tagtide.streaming.job import Folders, StreamJob
 from tagtide.streaming.leaderboard import RankingJob
 from tagtide.streaming.reports import Progress
@@ -45,10 +45,10 @@ class HashtagSpells(StreamJob):
 
     def __init__(self, lines: DataFrame, folders: Folders, silence: int = 30):
         super().__init__(lines.sparkSession, folders)
+        self._pin(silence=silence)
         self._silence = silence
-        self._spells = UpsertedTable(
-            self.spark,
-            self._path("spells"),
+        self._spells = self._table(
+            "spells",
             "hashtag STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, hashtag_count BIGINT",
             partial(merge_spells, silence=silence),
             order="last_seen",
@@ -86,12 +86,12 @@ class ShareAlerts(RankingJob):
         )
         length = rule.most_holders + 1
         super().__init__(counts, "hashtag", folders, k=length, report_every=windowing.slide)
+        self._pin(windowing=windowing)
         self._rule = rule
         self._slide = windowing.slide
         self._on_alert = on_alert
-        self._covered = UpsertedTable(
-            self.spark,
-            self._path("alerts"),
+        self._covered = self._table(
+            "alerts",
             "window_end BIGINT, hashtag STRING, raised BOOLEAN",
             merge_by(["window_end", "hashtag"], F.bool_or),
             order="window_end",

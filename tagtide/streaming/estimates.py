@@ -9,7 +9,7 @@ from tagtide.operators.distinct import hll_sketch
 from tagtide.operators.running import with_running
 from tagtide.operators.tokens import line_hashtags, line_words
 from tagtide.sources.tables import SOCKET_LINES
-from tagtide.sources.upserted import UpsertedTable, merge_by
+from tagtide.sources.upserted import merge_by
 from tagtide.streaming.job import Folders, StreamJob
 
 
@@ -18,13 +18,12 @@ class DistinctHashtagSketches(StreamJob):
 
     def __init__(self, lines: DataFrame, folders: Folders, windowing: Windowing = TREND_WINDOWS):
         super().__init__(lines.sparkSession, folders)
+        self._pin(pane=windowing.slide)
         self._windowing = windowing
         panes = line_hashtags(lines).groupBy(windowing.pane_end("ts").alias("pane_end"))
         sketches = panes.agg(hll_sketch("hashtag").alias("sketch"))
         united = merge_by(["pane_end"], F.hll_union_agg)
-        self._sketches = UpsertedTable(
-            self.spark, self._path("sketches"), sketches.schema, united, order="pane_end"
-        )
+        self._sketches = self._table("sketches", sketches.schema, united, order="pane_end")
         self._on_each_batch("sketches", sketches, self._sketches.upsert)
 
     def result(self) -> DataFrame:
@@ -51,6 +50,7 @@ class HeavyWords(StreamJob):
 
     def __init__(self, lines: DataFrame, folders: Folders, share: float = 0.002):
         super().__init__(lines.sparkSession, folders)
+        self._pin(share=share)
         self._listed_share = 0.75 * share
         # A sketch that tracks n items errs by less than 3 / n of all it has seen.
         tracked, most_listed = round(16 / share), round(2 / share)
@@ -61,9 +61,7 @@ class HeavyWords(StreamJob):
             .agg(leaders.alias("leaders"), F.count("*").alias("total_words"))
         )
         fullest = merge_by(["hour_start"], lambda name: F.max_by(name, "total_words"))
-        self._hours = UpsertedTable(
-            self.spark, self._path("hours"), hours.schema, fullest, order="hour_start"
-        )
+        self._hours = self._table("hours", hours.schema, fullest, order="hour_start")
         self._on_each_batch("sketches", hours, self._hours.upsert)
 
     def result(self) -> DataFrame:

@@ -27,6 +27,7 @@ class AllReports(StreamJob):
         self, lines: DataFrame, folders: Folders, windowing: Windowing = TREND_WINDOWS, k: int = TOP
     ):
         super().__init__(lines.sparkSession, folders)
+        self._pin(windowing=windowing, k=k)
         self._k = k
         count, is_hashtag = F.col("word_count"), text.has_number_sign("word")
         # A window's estimate is the greatest among its hashtags' own: a top list of length one.
@@ -88,6 +89,7 @@ class MergedSourceTrends(RankingJob):
         counts = window_totals(hashtags, ["hashtag"], measures, windowing)
         counts = counts.withColumn("topic_count", F.col("hashtag_count") - F.col("socket_count"))
         super().__init__(counts, "hashtag", folders, k=k)
+        self._pin(windowing=windowing)
 
 
 class SelectionTrends(RankingJob):

@@ -12,9 +12,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tagtide.operators.messages import PREVIEW_ROWS
 from tagtide.session import default_settings, is_local
+from tagtide.sources.files import Journal
 from tagtide.sources.scratch import new_folder
+from tagtide.sources.upserted import Merge, UpsertedTable
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +70,7 @@ class StreamJob(ABC):
         self._writers: list[DataStreamWriter] = []
         self._feeding_writers: list[DataStreamWriter] = []
         self._stopping = threading.Event()
+        self._pinned: dict[str, str] = {}
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -79,12 +84,21 @@ class StreamJob(ABC):
         self._feeding_writers += feeder._feeding_writers + feeder._writers
         return self
 
+    def with_preview(self, name: str, stream: DataFrame) -> Self:
+        """Also print the first rows of each batch of `stream`, such as the job's input."""
+        # Spark's console sink would fetch the whole batch to show its first rows.
+        self._on_each_batch(
+            f"{name}_preview", stream, lambda rows, _: rows.show(PREVIEW_ROWS, truncate=False)
+        )
+        return self
+
     def run(self, seconds: float = math.inf) -> None:
         """Read new input every two seconds and report on time.
 
         This goes on until `stop` is called or `seconds` have passed. If a query fails, the others
         are stopped and its error is raised.
         """
+        self._check_pinned()
         deadline = time.monotonic() + seconds
         writers = self._feeding_writers + self._writers
         with self._running(writers, processingTime=f"{BATCH_SECONDS} seconds") as queries:
@@ -98,20 +112,37 @@ class StreamJob(ABC):
 
     def catch_up(self) -> Self:
         """Read the input that is there now, report every window, and return."""
+        self._check_pinned()
         for writers in (self._feeding_writers, self._writers):
             with self._running(writers, availableNow=True) as queries:
                 for query in queries:
                     query.awaitTermination()
-        self._try_report(END_OF_TIME)
+        self.report(END_OF_TIME)
         return self
 
     def stop(self) -> None:
         """Make `run` return. Any thread or signal handler may call this."""
         self._stopping.set()
 
+    def _pin(self, **settings: object) -> None:
+        """Name settings that give the saved state its meaning and so must survive a restart."""
+        self._pinned |= {name: repr(value) for name, value in settings.items()}
+
+    def _check_pinned(self) -> None:
+        journal = Journal(self.spark, f"{self.folders.checkpoint}/_settings", self._pinned)
+        if journal.record != self._pinned:
+            raise ValueError(f"the checkpoint was made with {journal.record}, not {self._pinned}")
+        if not journal.version:
+            journal.update()
+
     def _path(self, name: str) -> str:
         return self.folders.of(name).output
 
+    def _table(
+        self, name: str, schema: StructType | str, merge: Merge, order: str
+    ) -> UpsertedTable:
+        return UpsertedTable(self.spark, self._path(name), schema, merge, order)
+
     def _add_query(self, name: str, writer: DataStreamWriter) -> None:
         self._writers.append(writer.option("checkpointLocation", self.folders.of(name).checkpoint))
 

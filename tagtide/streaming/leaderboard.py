@@ -75,6 +75,7 @@ class RankingJob(StreamJob):
         report_every: int = BATCH_SECONDS,
     ):
         super().__init__(counts.sparkSession, folders, report_every)
+        self._pin(token=token, k=k)
         self.leaders = Leaderboard(self._path("top"), counts, token, within, k)
         self._on_each_batch("counts", counts, self._absorb)
 

@@ -7,12 +7,31 @@ from tagtide.functions.clock import TREND_WINDOWS, Windowing
 from tagtide.operators.ranking import TOP, standings
 from tagtide.operators.tokens import line_hashtags
 from tagtide.sources.tables import SOCKET_LINES
-from tagtide.sources.upserted import UpsertedTable, merge_by
+from tagtide.sources.upserted import merge_by
 from tagtide.streaming.job import Folders, StreamJob
 from tagtide.streaming.leaderboard import Leaderboard
 from tagtide.streaming.reports import CountsView, ReportCallback, Reporter
 
 
+class RunningTotals(StreamJob):
+    """Keep every hashtag's count since start. The state has a row per hashtag ever seen."""
+
+    def __init__(self, lines: DataFrame, folders: Folders):
+        super().__init__(lines.sparkSession, folders)
+        totals = (
+            line_hashtags(lines)
+            .groupBy("hashtag")
+            .agg(F.count("*").alias("hashtag_count"), F.max("ts").alias("last_seen"))
+        )
+        newest = merge_by(["hashtag"], F.max)
+        self._totals = self._table("totals", totals.schema, newest, order="last_seen")
+        self._on_each_batch("totals", totals, self._totals.upsert)
+
+    def result(self) -> DataFrame:
+        """Each hashtag's total, and when it was last used."""
+        return self._totals.read()
+
+
 class LifetimeLeaders(StreamJob):
     """After every `interval` seconds in which a hashtag was used, the top hashtags since start.
 
@@ -30,6 +49,7 @@ class LifetimeLeaders(StreamJob):
         on_report: ReportCallback | None = None,
     ):
         super().__init__(lines.sparkSession, folders, report_every=interval)
+        self._pin(interval=interval, k=k)
         self._interval = interval
         # Every use is counted under its interval and, for the total, under no time at all.
         scopes = F.array(Windowing(interval, interval).pane_end("ts"), F.lit(None))
@@ -40,9 +60,7 @@ class LifetimeLeaders(StreamJob):
             .agg(F.count("*").alias("hashtag_count"))
         )
         greatest = merge_by(["window_end", "hashtag"], F.max)
-        self._counts = UpsertedTable(
-            self.spark, self._path("counts"), counts.schema, greatest, order="window_end"
-        )
+        self._counts = self._table("counts", counts.schema, greatest, order="window_end")
         self._risers = Leaderboard(self._path("risers"), counts, "hashtag", k=k)
         self._leaders = Leaderboard(self._path("top"), counts, "hashtag", k=k)
         view = CountsView(self.spark, "hashtags", self._counts)
@@ -53,16 +71,16 @@ class LifetimeLeaders(StreamJob):
         """The leaders at every `report_at`, with their totals up to that time."""
         return self._leaders.read().withColumnRenamed("window_end", "report_at")
 
-    def totals(self) -> DataFrame:
-        """Every hashtag's count since start."""
-        return _totals(self._counts.read())
-
     def report(self, until: int) -> None:
         """Report the new and revised lists. SQL sees the counts of a report's own interval."""
         self._reporter.report(until)
 
     def _absorb(self, changed: DataFrame, batch_id: int) -> None:
-        totals = _totals(self._counts.upsert(changed, batch_id)).toDF("hashtag", "total")
+        totals = (
+            self._counts.upsert(changed, batch_id)
+            .where(F.col("window_end").isNull())
+            .select("hashtag", F.col("hashtag_count").alias("total"))
+        )
         touched = self._counts.span(after_batch=batch_id - 1)
         if touched is None:
             return
@@ -98,11 +116,13 @@ class LifetimeLeaders(StreamJob):
             reach *= 100
 
 
+def stream_hashtag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored lines and return every hashtag's count since start."""
+    lines = SOCKET_LINES.replay(spark, data_dir)
+    return RunningTotals(lines, Folders.fresh(spark, "totals")).catch_up().result()
+
+
 def stream_lifetime_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored lines and return the top ten hashtags since start at every report time."""
     lines = SOCKET_LINES.replay(spark, data_dir)
     return LifetimeLeaders(lines, Folders.fresh(spark, "lifetime")).catch_up().result()
-
-
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.where(F.col("window_end").isNull()).drop("window_end")

@@ -1,7 +1,12 @@
-"""The final result of `lifetime`, stated in DuckDB SQL."""
+"""The final results of `lifetime`, stated in DuckDB SQL."""
 
 from tagtide.plans.shared_sql import LINE_HASHTAGS, top, window_counts
 
+STREAM_HASHTAG_TOTALS = f"""
+    SELECT hashtag, count(*) AS hashtag_count, max(ts) AS last_seen
+    FROM {LINE_HASHTAGS} GROUP BY hashtag
+"""
+
 STREAM_LIFETIME_LEADERBOARD = f"""
     WITH intervals AS {window_counts(LINE_HASHTAGS, "hashtag", size=10)},
     totals AS (

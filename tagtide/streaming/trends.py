@@ -23,11 +23,12 @@ from tagtide.streaming.reports import CountsView, Report, ReportCallback, Report
 class TrendOptions:
     """How a trend job counts and whom it tells.
 
-    Every report goes to the job's `reports` table, and to `on_report` if that is set. Late rows
-    always count unless `max_lateness` lets the job forget windows that many seconds old.
+    Without `windowing` the job keeps its usual windows. Every report goes to the job's `reports`
+    table, and to `on_report` if that is set. Late rows always count unless `max_lateness` lets
+    the job forget windows that many seconds old.
     """
 
-    windowing: Windowing = TREND_WINDOWS
+    windowing: Windowing | None = None
     k: int = TOP
     on_report: ReportCallback | None = None
     max_lateness: int | None = None
@@ -36,13 +37,15 @@ class TrendOptions:
 class TrendJob(RankingJob):
     """Count a stream of tokens per window, keep all counts, and report each window's top list."""
 
+    USUAL_WINDOWS = TREND_WINDOWS
+
     def __init__(self, tokens: DataFrame, token: str, folders: Folders, options: TrendOptions):
-        counts = window_counts(tokens, token, options.windowing, options.max_lateness)
-        super().__init__(counts, token, folders, k=options.k, report_every=options.windowing.slide)
+        self.windowing = options.windowing or self.USUAL_WINDOWS
+        counts = window_counts(tokens, token, self.windowing, options.max_lateness)
+        super().__init__(counts, token, folders, k=options.k, report_every=self.windowing.slide)
+        self._pin(windowing=self.windowing)
         greatest = merge_by(["window_end", token], F.max)
-        self.counts = UpsertedTable(
-            self.spark, self._path("counts"), counts.schema, greatest, order="window_end"
-        )
+        self.counts = self._table("counts", counts.schema, greatest, order="window_end")
         view = CountsView(self.spark, f"{token}s", self.counts)
         self._reporter = Reporter(self._path("reports"), self.leaders, view, options.on_report)
 
@@ -85,9 +88,8 @@ class DistinctHashtagTrends(HashtagTrends):
 
     def __init__(self, lines: DataFrame, folders: Folders, options: TrendOptions = TrendOptions()):
         super().__init__(lines, folders, options)
-        self._registers = UpsertedTable(
-            self.spark,
-            self._path("registers"),
+        self._registers = self._table(
+            "registers",
             "window_end BIGINT, register BIGINT",
             merge_by(["window_end"], F.max),
             order="window_end",
@@ -114,30 +116,30 @@ class TopicWordTrends(TrendJob):
     Each report also previews the batch's first messages and, in word order, its first counts.
     """
 
+    USUAL_WINDOWS = TOPIC_BATCHES
+
     def __init__(
         self,
         messages: DataFrame,
         folders: Folders,
-        options: TrendOptions = TrendOptions(TOPIC_BATCHES),
+        options: TrendOptions = TrendOptions(),
         topic: str = POSTS_TOPIC,
     ):
         texts = topic_texts(messages, topic)
         super().__init__(line_words(texts, "text"), "word", folders, options)
-        self._message_previews = UpsertedTable(
-            self.spark,
-            self._path("message_previews"),
+        self._message_previews = self._table(
+            "message_previews",
             "window_end BIGINT, rank BIGINT, partition_no INT, msg_offset BIGINT, text STRING",
             _first_messages,
             order="window_end",
         )
-        self._count_previews = UpsertedTable(
-            self.spark,
-            self._path("count_previews"),
+        self._count_previews = self._table(
+            "count_previews",
             "window_end BIGINT, rank BIGINT, word STRING, word_count BIGINT",
             lambda rows: _first_counts(merge_by(["window_end", "word"], F.max)(rows)),
             order="window_end",
         )
-        batched = texts.withColumn("window_end", options.windowing.pane_end("ts")).drop("ts")
+        batched = texts.withColumn("window_end", self.windowing.pane_end("ts")).drop("ts")
         self._on_each_batch("message_previews", batched, self._absorb_messages)
 
     def result(self) -> DataFrame:

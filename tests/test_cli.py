@@ -36,20 +36,29 @@ def test_an_unknown_parameter_is_refused(tmp_path):
         cli.main(["query", "top_hashtags", str(tmp_path), "--set", "colour=red"])
 
 
-def test_a_stream_prints_reports_and_answers(tmp_path, folders, capsys):
+def test_a_stream_prints_previews_reports_and_answers(tmp_path, folders, capsys):
     lines = land(tmp_path, "socket_lines", [line(0, "a b a")])
     question = "SELECT sum(word_count) * 1000 AS total FROM words"
-    cli.main(["stream", "words", lines, folders.checkpoint, "--once", "--sql", question])
+    options = ["--once", "--preview", "--sql", question]
+    cli.main(["stream", "words", lines, folders.checkpoint, *options])
     shown = capsys.readouterr().out
+    assert "|a b a|" in shown
     assert shown.count("*** Top 10 Words ***\na|2\nb|1") == shown.count("3000") == 3
 
 
-def test_a_raw_text_feed_becomes_hashtag_reports(tmp_path, folders, capsys):
+@pytest.mark.parametrize(
+    ("feeder", "scheme", "job", "reports"),
+    [("feed-to-lines", "feeder:", "words", 3), ("feed-to-topic", "", "topic-words", 1)],
+)
+def test_a_job_reads_a_feeders_output(tmp_path, folders, capsys, feeder, scheme, job, reports):
     # The feed, with its broken line, is made up for the test.
     (tmp_path / "feed.json").write_text('{"text":"#a","lang":"en"}\n{broken\n')
-    source = f"text:{tmp_path}/feed.json"
-    cli.main(["stream", "feed-to-hashtags", source, folders.checkpoint, "--once"])
-    assert capsys.readouterr().out.count("*** Top 10 Hashtags ***\n#a|1") == 3
+    feed, fed = f"text:{tmp_path}/feed.json", folders.of("feeder")
+    cli.main(["stream", feeder, feed, fed.checkpoint, "--output", fed.output, "--once"])
+    cli.main(["stream", job, scheme + fed.output, folders.of("job").checkpoint, "--once"])
+    shown = capsys.readouterr().out
+    assert shown.count("*** Top 10 Words ***\n#a|1") == reports
+    assert "broken" not in shown
 
 
 @pytest.mark.parametrize("job", cli.STREAM_JOBS)

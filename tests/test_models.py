@@ -98,6 +98,11 @@ def test_hotspots_describe_their_nearest_posts_and_beat_a_grid(spark, request, t
     assert distances.min(axis=1).sum() <= 0.7 * by_grid
 
 
+def test_a_single_place_is_a_single_hotspot(spark, tmp_path):
+    land(tmp_path, "posts", [post(n, 0, "", lon=3, lat=4) for n in range(5)])
+    assert rows_of(geo_hotspots(spark, str(tmp_path))) == [(1, 3, 4, 5, 3, 4, 3, 4)]
+
+
 def test_planted_themes_are_recognised_in_held_out_posts(spark):
     rng = random.Random(5)
 

@@ -76,6 +76,12 @@ def test_audience_overlap(spark, tables):
         assert max(abs(shared - exact_shared), abs(union - exact_union)) <= max(exact_union / 10, 3)
 
 
+def test_audiences_may_be_empty(spark, tmp_path):
+    land(tmp_path, "posts", [post(1, 0, "#a #b", user_id=None), post(2, 0, "#c")])
+    overlaps = rows_of(sketches.approx_audience_overlap(spark, str(tmp_path)))
+    assert overlaps == [("#a", "#b", 0, 0), ("#a", "#c", 0, 1), ("#b", "#c", 0, 1)]
+
+
 def test_delay_quantiles(spark, tables):
     result = sketches.approx_delay_quantiles(spark, tables)
     for found, (delays,) in side_by_side(result, tables, sketches_sql.SORTED_DELAYS, 1):

@@ -85,7 +85,7 @@ def test_a_failed_report_is_logged_and_the_next_is_delivered(feed, folders, capl
 
 def test_a_topic_report_previews_ten_messages_and_ten_counts(spark, tmp_path, folders):
     reports = []
-    options = TrendOptions(TOPIC_BATCHES, k=1, on_report=reports.append)
+    options = TrendOptions(k=1, on_report=reports.append)
     for offsets in (range(1, 14, 2), range(0, 14, 2)):
         land(tmp_path, "topic_messages", [message(n, 1, b"a w%02d" % n) for n in offsets])
         TopicWordTrends(TOPIC_MESSAGES.replay(spark, tmp_path), folders, options).catch_up()
@@ -124,6 +124,12 @@ def test_a_live_job_raises_the_error_of_a_failed_query(feed, folders):
         WordTrends(lines, folders, TrendOptions(TOPIC_BATCHES)).run(seconds=120)
 
 
+def test_a_checkpoint_refuses_other_windows(feed, folders):
+    WordTrends(feed(line(0, "a")), folders).catch_up()
+    with pytest.raises(ValueError, match="size=30.*not.*size=20"):
+        WordTrends(feed(), folders, TrendOptions(Windowing(20, 10))).catch_up()
+
+
 def test_max_lateness_drops_only_lines_older_than_that(feed, folders):
     options = TrendOptions(max_lateness=600)
     WordTrends(feed(line(5039, "newest")), folders, options).catch_up()

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tagtide import catalog
-from tagtide.plans.shared_sql import LINE_HASHTAGS
 from tagtide.sources.tables import FEED_LINES, FEED_SELECTIONS, POSTS, SOCKET_LINES, TOPIC_MESSAGES
 from tagtide.sources.upserted import UpsertedTable
 from tagtide.streaming import deliveries, episodes, estimates, fan_out, feeders, lifetime, trends
@@ -27,6 +26,7 @@ JOBS = {
     "stream_fan_out": (fan_out.AllReports, SOCKET_LINES),
     "stream_merged_sources": (fan_out.MergedSourceTrends, SOCKET_LINES, TOPIC_MESSAGES),
     "stream_selection_trends": (fan_out.SelectionTrends, POSTS, FEED_SELECTIONS),
+    "stream_hashtag_totals": (lifetime.RunningTotals, SOCKET_LINES),
     "stream_lifetime_leaderboard": (lifetime.LifetimeLeaders, SOCKET_LINES),
     "stream_revised_window_counts": (deliveries.RevisedCounts, POSTS),
     "stream_late_posts": (deliveries.GracePeriodTrends, POSTS),
@@ -114,8 +114,6 @@ def test_lifetime_leaders_carry_over_silences_and_take_in_late_lines(spark, tmp_
         land(tmp_path, "socket_lines", lines)
         job = lifetime.LifetimeLeaders(SOCKET_LINES.replay(spark, tmp_path), folders).catch_up()
     assert_result("stream_lifetime_leaderboard", job.result(), tmp_path)
-    totals = f"SELECT hashtag, count(*) AS hashtag_count FROM {LINE_HASHTAGS} GROUP BY ALL"
-    assert_same(job.totals(), duckdb_result(tmp_path, totals))
 
 
 def test_an_earlier_delivery_read_later_takes_the_others_place(spark, tmp_path, folders):

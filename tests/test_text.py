@@ -64,6 +64,16 @@ def test_nfkc_agrees_with_python(spark):
     assert evaluate(spark, text.nfkc("x"), "STRING", [*posts, None]) == [*expected, None]
 
 
+def test_lower_case_ignores_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(spark, text.lower_case("x"), "STRING", ["IÉΣ İ"]) == ["IÉΣ İ".lower()]
+    finally:
+        locale.setDefault(usual)
+
+
 def test_prose_leaves_out_hashtags_mentions_and_links(spark):
     post = "It's a#b @me\nhttp://made.up 3D-Ünï, it's a:/b"
     assert evaluate(spark, text.vocabulary("x"), "STRING", [post]) == [
