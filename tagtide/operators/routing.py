@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import ColumnOrName, geo
+from tagtide.operators.skew import MAX_BROADCAST_BYTES, measured_bytes, salted_join
 
-MAX_BROADCAST_BYTES = 4 << 20
 CELL_DEGREES = 10
 # A term's *anchor* is its longest prefix that has one of these lengths.
 ANCHOR_LENGTHS = (1, 2, 4, 8)
+# Keys are hashed to this many values, so the set of those in use is at most 64 MB.
+KEY_HASHES = 1 << 23
 
 _TERM, _CELL, _LANGUAGE, _EVERYTHING = "t:", "c:", "l:", "*"
 
@@ -34,7 +36,7 @@ def match_selections(
     """
     requests = _tidy(selections)
     index = _index_without_terms(requests)
-    is_small = _bytes(requests, index) <= max_broadcast_bytes
+    is_small = measured_bytes(requests, index) <= max_broadcast_bytes
     candidates = (_propose_in_place if is_small else _propose_by_shuffle)(posts, requests, index)
 
     in_language = F.col("langs").isNull() | F.array_contains("langs", F.col("lang"))
@@ -71,13 +73,17 @@ def _propose_by_shuffle(posts: DataFrame, requests: DataFrame, index: DataFrame)
     keys = F.concat(F.array_distinct(F.flatten(anchors)), _keys_without_terms())
     # Of several ways to one selection the least matching term counts, and a cell only if no term.
     outranked = F.exists("terms", lambda t: (term.isNull() | (t < term)) & text.contains(t))
-    return (
+    index = index.unionByName(anchored, allowMissingColumns=True)
+    # Nearly all of a text's keys lead nowhere. Their hashes give them away before the shuffle.
+    key_hash = F.pmod(F.xxhash64("key"), F.lit(KEY_HASHES)).alias("key_hash")
+    promising = (
         posts.withColumn("key", F.explode(keys))
-        .join(anchored.unionByName(index, allowMissingColumns=True).hint("merge"), "key")
-        .where(term.isNull() | text.contains(term))
-        .join(requests.hint("merge"), "selection_id")
-        .where(F.col("terms").isNull() | ~outranked)
+        .select("*", key_hash)
+        .join(F.broadcast(index.select(key_hash).distinct()), "key_hash", "left_semi")
     )
+    found = salted_join(promising, index, ["key"]).where(term.isNull() | text.contains(term))
+    candidates = salted_join(found, requests, ["selection_id"])
+    return candidates.where(F.col("terms").isNull() | ~outranked)
 
 
 def _term_finder(requests: DataFrame) -> Callable[[str], Column]:
@@ -151,9 +157,3 @@ def _cells_under(box: Column) -> Column:
     wests = F.sequence(*(geo.cell_west(x, CELL_DEGREES) for x in (box.west, box.east)), step)
     souths = F.sequence(*(geo.cell_south(y, CELL_DEGREES) for y in (box.south, box.north)), step)
     return F.flatten(F.transform(wests, lambda x: F.transform(souths, lambda y: _cell_key(x, y))))
-
-
-def _bytes(first: DataFrame, second: DataFrame) -> int:
-    """The size of two tables together, measured as JSON text."""
-    size = F.octet_length(F.to_json(F.struct("*"))).alias("size")
-    return first.select(size).union(second.select(size)).agg(F.sum("size")).first()[0] or 0

@@ -7,6 +7,7 @@ from tagtide.functions import text
 from tagtide.functions.clock import HOUR, MINUTE, period_start
 from tagtide.operators.deliveries import first_deliveries
 from tagtide.operators.ranking import TOP, top_k
+from tagtide.operators.skew import lookup_join
 from tagtide.operators.tokens import post_words, without_stop_words
 from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import POSTS, STOP_WORDS
@@ -51,11 +52,16 @@ def trend_context_words(
 
     trend = ["hour_start", "hashtag"]
     leaders = top_k(uses.groupBy(*trend).count(), ["hour_start"], "hashtag", n_hashtags, "count")
-    # Stored, the leaders have a known size, so Spark can broadcast them and leave the texts put.
-    words = uses.join(materialize(leaders, "leaders"), trend, "left_semi").withColumn(
-        "word", F.explode(text.vocabulary("text"))
+    counts_by_language = (
+        lookup_join(uses, materialize(leaders.select(*trend), "leaders"), trend)
+        .withColumn("word", F.explode(text.vocabulary("text")))
+        .groupBy(*trend, "lang", "word")
+        .count()
+    )
+    counts = (
+        without_stop_words(counts_by_language, STOP_WORDS.read(spark, data_dir))
+        .groupBy(*trend, "word")
+        .agg(F.sum("count").alias("post_count"))
     )
-    content = without_stop_words(words, STOP_WORDS.read(spark, data_dir))
-    counts = content.groupBy(*trend, "word").agg(F.count("*").alias("post_count"))
     top = top_k(counts, trend, "word", n_words, by="post_count")
     return top.withColumnRenamed("rank", "word_rank")

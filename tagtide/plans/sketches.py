@@ -1,6 +1,10 @@
-"""Approximate answers from summaries whose size does not grow with the data."""
+"""Approximate answers from summaries whose size does not grow with the data.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+Every input task has a sketch for each busy key. Where sketches are large and keys few, they are
+first merged by `salt`, so that no one task gets them all.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions import text
@@ -8,14 +12,13 @@ from tagtide.functions.clock import HOUR, MINUTE, micros_between, period_start
 from tagtide.operators.count_min import CountMin
 from tagtide.operators.distinct import hll_sketch
 from tagtide.operators.ranking import overall_top_k
+from tagtide.operators.skew import salt
 from tagtide.operators.tokens import post_hashtags
 from tagtide.sources.scratch import materialize, new_folder, store
 from tagtide.sources.tables import FEED_SELECTIONS, POSTS
 
 # Theta sketches of 2**12 entries: at most 32 kB each, and a standard error of 1.6%.
 THETA_PRECISION = 12
-# Every input task has a sketch for a busy key. They are merged in this many shards first.
-MERGE_SHARDS = 64
 
 DELAY_QUANTILES = {"p50_micros": 0.5, "p95_micros": 0.95, "p99_micros": 0.99}
 # A quantile's place in the order is off by at most one row in this many.
@@ -29,12 +32,12 @@ def approx_distinct_words(
     words = POSTS.read(spark, data_dir).select(
         text.language("lang").alias("lang"),
         period_start("ts", HOUR).alias("hour_start"),
-        _shard().alias("shard"),
+        salt().alias("salt"),
         F.posexplode(text.framed_words("text")).alias("place", "word"),
     )
     # Every text has a first word. Words go in as hashes because a sketch skips the empty string.
     sketches = (
-        words.groupBy("lang", "hour_start", "shard")
+        words.groupBy("lang", "hour_start", "salt")
         .agg(
             F.count_if(F.col("place") == 0).alias("n_rows"),
             hll_sketch(F.xxhash64("word")).alias("sketch"),
@@ -86,8 +89,8 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str, leaders: int = 5
     leading = sorted(overall_top_k(hashtags, "hashtag", leaders))
     audiences = (
         hashtags.where(F.col("hashtag").isin(leading))
-        .withColumn("shard", _shard())
-        .groupBy("hashtag", "shard")
+        .withColumn("salt", salt())
+        .groupBy("hashtag", "salt")
         .agg(F.theta_sketch_agg("user_id", THETA_PRECISION).alias("sketch"))
         .groupBy("hashtag")
         .agg(F.theta_union_agg("sketch", THETA_PRECISION).alias("sketch"))
@@ -123,7 +126,3 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         *(quantiles[place].alias(name) for place, name in enumerate(DELAY_QUANTILES)),
         F.max(delay).alias("max_micros"),
     )
-
-
-def _shard() -> Column:
-    return F.spark_partition_id() % MERGE_SHARDS

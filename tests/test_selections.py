@@ -6,6 +6,7 @@ import pytest
 from tagtide.functions.geo import Box
 from tagtide.operators.routing import match_selections
 from tagtide.operators.selection import DEFAULT_SELECTION, Selection
+from tagtide.operators.skew import MAX_BROADCAST_BYTES, lookup_join
 from tagtide.plans.selections import route_posts_to_selections, select_posts
 from tagtide.sources.tables import FEED_SELECTIONS, POSTS
 from tests.support import frame, land, post, rows_of
@@ -82,6 +83,16 @@ def test_many_selections_equal_brute_force(spark, limits):
     assert rows_of(found.select("selection_id", "post_id")) == expected
 
 
+@pytest.mark.parametrize("limit", [0, MAX_BROADCAST_BYTES])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch, capsys, limit):
+    monkeypatch.setattr("tagtide.operators.skew.MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(0, 100, 1, 10).selectExpr("least(id, 3) AS key", "id")
+    joined = lookup_join(rows, frame(spark, "key BIGINT", [(0,), (3,)]), ["key"])
+    assert rows_of(joined) == [(0, 0), *((3, n) for n in range(3, 100))]
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (limit > 0)
+
+
 def test_each_selection_gets_a_folder_of_whole_posts(spark, tmp_path):
     land(tmp_path, "posts", [*SAMPLE, post(5, 0, "again", received=9, lang="fr")])
     land(tmp_path, "feed_selections", [(7, ["fr"], None, None, False), (8, ["xx"], [], [], True)])
