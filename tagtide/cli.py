@@ -200,10 +200,10 @@ def _run_query(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.name} takes no {', '.join(unknown)}; it takes {accepted}")
 
     result = query(session_builder(args.name).getOrCreate(), args.data_dir, **parameters)
-    if args.output is None:
-        result.show(args.rows, truncate=False)
-    elif "output" not in accepted:
+    if args.output and "output" not in accepted:
         result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
 
 
 def _run_stream(args: argparse.Namespace) -> None:

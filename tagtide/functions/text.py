@@ -17,7 +17,8 @@ NUMBER_SIGNS = "#﹟＃"
 
 _LINE_ENDS = ("\r\n", "\r", "\n")
 _TAG_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
-_STRICT_HASHTAG = rf"#(?<![{_TAG_CHARACTERS}]#)[\p{{M}}\p{{Nd}}_]*+\p{{L}}[{_TAG_CHARACTERS}]*+"
+# Matches the character before '#' too: Java's lookbehind misreads those above U+FFFF.
+_STRICT_HASHTAG = rf"[^{_TAG_CHARACTERS}](#[\p{{M}}\p{{Nd}}_]*+\p{{L}}[{_TAG_CHARACTERS}]*+)"
 # Skips whole words without '#' and captures the next word. It never backtracks.
 _NEXT_HASHTAG = r"\G(?:[^ \r\n#]*+[ \r\n])*+([^ \r\n#]*+#[^ \r\n]*+)"
 
@@ -87,7 +88,7 @@ def strict_hashtags(text: ColumnOrName) -> Column:
 
     The run must hold a letter: '#a#b' gives '#a', and 'c#' and '#1' give nothing.
     """
-    return F.regexp_extract_all(text, F.lit(_STRICT_HASHTAG), 0)
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_STRICT_HASHTAG), 1)
 
 
 def is_prose(word: ColumnOrName) -> Column:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import layout
 from tagtide.functions.clock import TREND_WINDOWS, Windowing
-from tagtide.operators.counts import OCCURRENCES, Measure, window_totals
+from tagtide.operators.counts import spread_over_windows
 from tagtide.operators.ranking import TOP, top_k
 from tagtide.operators.tokens import post_hashtags
 from tagtide.sources.tables import POSTS
 
-_NEVER_CLOSED = "never"
+# A grace period that no post can miss, which so gives the final lists.
+_NEVER_CLOSED = 1 << 62
 
 
 def grace_period_losses(
@@ -27,26 +28,35 @@ def grace_period_losses(
     Of `n_windows`, some lists are changed in any way, some even in their leader, and
     `n_missed_entries` hashtags of the final lists are missing altogether.
     """
-    measures = {_NEVER_CLOSED: OCCURRENCES} | {
-        str(grace): Measure(where=f"arrival < {{window_end}} + {grace}") for grace in graces
-    }
-    posts = POSTS.read(spark, data_dir).withColumn("arrival", F.unix_seconds("received_at"))
+    pane_end, grace = windowing.pane_end("ts"), F.col("grace_seconds")
+    # All posts that arrive within their own pane are equally punctual, so they share a row.
+    arrival = F.greatest(F.unix_seconds("received_at"), pane_end - 1)
+    panes = (
+        post_hashtags(POSTS.read(spark, data_dir))
+        .groupBy("hashtag", pane_end.alias("pane_end"), arrival.alias("arrival"))
+        .count()
+    )
+    limits = [*dict.fromkeys(graces), _NEVER_CLOSED]
+    delay = F.col("arrival") - F.col("window_end")
+    on_time = F.array(*(F.sum(F.when(delay < limit, F.col("count"))) for limit in limits))
     counts = (
-        window_totals(post_hashtags(posts), ["hashtag"], measures, windowing)
-        .unpivot(["window_end", "hashtag"], list(measures), "closing", "hashtag_count")
-        .where(F.col("hashtag_count") > 0)
+        spread_over_windows(panes, windowing)
+        .groupBy("window_end", "hashtag")
+        .agg(F.map_from_arrays(F.lit(limits), on_time).alias("counts"))
+        .select("window_end", "hashtag", F.explode("counts").alias("grace_seconds", "uses"))
+        .where(F.col("uses").isNotNull())
     )
     windows = (
-        top_k(counts, ["window_end", "closing"], "hashtag", k)
-        .groupBy("window_end", "closing")
-        .agg(layout.ranked_list("hashtag", "hashtag_count").token.alias("top"))
+        top_k(counts, ["window_end", "grace_seconds"], "hashtag", k, by="uses")
+        .groupBy("window_end", grace)
+        .agg(layout.ranked_list("hashtag", "uses").token.alias("top"))
         .groupBy("window_end")
-        .agg(F.map_from_entries(F.collect_list(F.struct("closing", "top"))).alias("lists"))
-        .withColumn("closing", F.explode(F.lit(list(measures)[1:])))
+        .agg(F.map_from_entries(F.collect_list(F.struct(grace, "top"))).alias("lists"))
+        .withColumn("grace_seconds", F.explode(F.lit(limits)))
+        .where(grace != _NEVER_CLOSED)
     )
-    final = F.col("lists")[_NEVER_CLOSED]
-    early = F.coalesce(F.col("lists")[F.col("closing")], F.array())
-    return windows.groupBy(F.col("closing").cast("bigint").alias("grace_seconds")).agg(
+    final, early = F.col("lists")[_NEVER_CLOSED], F.coalesce(F.col("lists")[grace], F.array())
+    return windows.groupBy(grace).agg(
         F.count("*").alias("n_windows"),
         F.count_if(early != final).alias("n_changed_lists"),
         F.count_if(F.slice(early, 1, 1) != F.slice(final, 1, 1)).alias("n_changed_leaders"),

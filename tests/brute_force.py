@@ -4,6 +4,8 @@ import io
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
+import regex
+
 
 def lines(text: str) -> list[str]:
     return [line.removesuffix("\n") for line in io.StringIO(text + "\n", newline=None)]
@@ -17,6 +19,16 @@ def hashtags(text: str) -> list[str]:
     return [word for word in words(text) if "#" in word]
 
 
+def strict_hashtags(text: str) -> list[str]:
+    runs = regex.findall(r"(?<![\p{L}\p{M}\p{Nd}_])#[\p{L}\p{M}\p{Nd}_]+", text)
+    return [run for run in runs if regex.search(r"\p{L}", run)]
+
+
+def vocabulary(text: str) -> list[str]:
+    prose = " ".join(word for word in words(text) if not regex.search("#|@|://", word))
+    return list(dict.fromkeys(run.lower() for run in regex.findall(r"[\p{L}\p{M}]+", prose)))
+
+
 def window_counts(
     uses: Iterable[tuple[float, str]], size: int = 30, slide: int = 10
 ) -> dict[int, Counter]:

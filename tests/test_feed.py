@@ -1,5 +1,7 @@
 """The feed lines here, broken ones included, are made up for the tests."""
 
+import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -90,6 +92,32 @@ def test_each_bad_line_gets_its_kind_of_error(spark):
     assert dict(zip(REASONS, parsed(spark, REASONS, "reason"))) == REASONS
 
 
+def strict_reason(raw: str) -> str | None:
+    try:
+        value = json.loads(raw, parse_constant=int)
+    except ValueError:
+        return "malformed"
+    if not isinstance(value, dict) or "text" not in value:
+        return "no_text"
+    return None if isinstance(value["text"], str) else "not_string"
+
+
+def test_damaged_lines_are_judged_as_by_a_strict_parser(spark):
+    rng = random.Random(8)
+
+    def damaged() -> str:
+        raw = list('{"id":-10,"text":"a\\n\\u00e9","at":[0.5,1e2,true,null],"user":{"text":{}}}')
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randint(0, len(raw))
+            insert = rng.choices('{}[]",:\\/ \t\f\0\x7f\xa0+-.01eEx#\'é', k=rng.randint(0, 2))
+            raw[place : place + rng.choice([0, 1, 1, 5, 99])] = insert
+        return "".join(raw)
+
+    raws = [damaged() for _ in range(20_000)]
+    found = dict(zip(raws, parsed(spark, raws, "reason")))
+    assert {raw: reason for raw, reason in found.items() if reason != strict_reason(raw)} == {}
+
+
 @pytest.mark.parametrize("column", FIELDS)
 def test_a_field_is_taken_only_if_it_has_the_right_type(spark, column):
     cases = FIELDS[column]

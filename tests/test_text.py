@@ -1,8 +1,8 @@
+import random
 import unicodedata
 from collections import Counter
 
 import pytest
-import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -52,6 +52,21 @@ def test_strict_hashtags_start_a_word_and_hold_a_letter(spark):
     assert evaluate(spark, text.strict_hashtags("x"), "STRING", [post]) == [expected]
 
 
+def test_tidy_rules_hold_in_any_script(spark):
+    rng = random.Random(7)
+    pieces = [*"##  aAΣİ1٣_@:/\n\u0301\u00a0😀𠀀𐐀", "://"]
+    posts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000)]
+    both = F.struct(text.strict_hashtags("x"), text.vocabulary("x"))
+    expected = [(brute_force.strict_hashtags(p), brute_force.vocabulary(p)) for p in posts]
+    assert evaluate(spark, both, "STRING", posts) == expected
+
+
+def test_very_long_texts_and_words_are_read_to_their_end(spark):
+    posts = ["a " * 200_000 + "#end", "a" * 400_000 + " #end", "#end " + "1" * 400_000]
+    both = F.struct(text.hashtags("x"), text.strict_hashtags("x"))
+    assert evaluate(spark, both, "STRING", posts) == [(["#end"], ["#end"])] * 3
+
+
 def test_number_signs_are_all_characters_that_normalise_to_one():
     characters = map(chr, range(0x110000))
     signs = "".join(c for c in characters if "#" in unicodedata.normalize("NFKC", c))
@@ -82,12 +97,10 @@ def test_prose_leaves_out_hashtags_mentions_and_links(spark):
 
 
 def test_normalized_top_hashtags_equal_brute_force(spark, odd_dir):
-    run = regex.compile(r"(?<![\p{L}\p{M}\p{Nd}_])#[\p{L}\p{M}\p{Nd}_]+")
     uses = [
         (ts.timestamp(), spelling)
         for ts, post in rows_of(duckdb_result(odd_dir, "SELECT ts, text FROM posts"))
-        for spelling in run.findall(unicodedata.normalize("NFKC", post))
-        if regex.search(r"\p{L}", spelling)
+        for spelling in brute_force.strict_hashtags(unicodedata.normalize("NFKC", post))
     ]
     spellings = {
         end: Counter(spelling.lower() for spelling in counts)
