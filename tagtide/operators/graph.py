@@ -1,6 +1,7 @@
 """Graph algorithms as iterated joins on edge tables with the columns `src` and `dst`.
 
-Lineage is cut by tables in the shared folder, so a lost executor costs one step at most.
+Lineage is cut by tables in the shared folder, so a lost executor costs a few steps at most.
+Joins are between such plain tables, in which adaptive execution can split the edges of a hub.
 """
 
 from functools import reduce
@@ -44,6 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("to").node.alias("component"))
         )
+        merge = materialize(merge, "merge")
         merges.append(merge)
         contracted = (
             edges.join(merge.toDF("src", "a"), "src")
