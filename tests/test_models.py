@@ -112,7 +112,8 @@ def test_planted_themes_are_recognised_in_held_out_posts(spark):
             (theme, [f"{theme}:{w}" for w in rng.sample(range(8), 4)] + rng.sample("abcdef", 3))
             for theme in themes
         ]
-        return frame(spark, "theme INT, words ARRAY<STRING>", rows)
+        # One partition, so that the seeded fit is the same on any number of cores.
+        return frame(spark, "theme INT, words ARRAY<STRING>", rows).coalesce(1)
 
     model = ThemeModel.fit(posts(600), n_themes=6)
     assigned = rows_of(model.assign(posts(200)).select("theme", "theme_no"))

@@ -12,7 +12,12 @@ from tagtide.operators.selection import Selection
 from tagtide.sources.live import follow_socket, follow_text
 from tagtide.sources.tables import FEED_LINES, SOCKET_LINES, TOPIC_MESSAGES, no_rows
 from tagtide.sources.topics import KafkaLog, from_kafka_records, to_kafka_records
-from tagtide.streaming.feeders import LineFeeder, TimedLineFeeder, TopicFeeder
+from tagtide.streaming.feeders import (
+    LineFeeder,
+    TimedLineFeeder,
+    TopicFeeder,
+    hashtag_trends_of_feed,
+)
 from tagtide.streaming.transports import LineReceiver
 from tests.support import START, at, feed_line, frame, land, line, rows_of
 
@@ -58,6 +63,14 @@ def test_the_topic_feeder_rejects_other_scripts_only_if_asked(spark, tmp_path, f
     assert [row[-1] for row in rows_of(topic_texts(lenient.result()))] == ["a\nb", "café", ""]
 
 
+def test_a_chained_job_keeps_bad_records_apart_and_goes_on(spark, tmp_path, folders):
+    lines = feed(spark, tmp_path, feed_line(1, 1, "{ #bad "), post_line(2, "#good"))
+    job = hashtag_trends_of_feed(lines, folders, FRENCH).catch_up()
+    assert {row[2] for row in rows_of(job.result())} == {"#good"}
+    rejects = TimedLineFeeder(lines, folders.of("feeder")).rejects()
+    assert rows_of(rejects) == [(1, "malformed", "{ #bad ")]
+
+
 def test_text_files_are_lines_stamped_with_their_landing(spark, tmp_path, folders):
     path = tmp_path / "lines.txt"
     path.write_bytes("é\r\n\nb\rc\n".encode())
