@@ -11,13 +11,14 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import catalog
-from tagtide.functions.clock import TREND_WINDOWS, Windowing
+from tagtide.functions.clock import HOUR, TREND_WINDOWS, Windowing
 from tagtide.functions.geo import Box
 from tagtide.operators.messages import POSTS_TOPIC
 from tagtide.operators.ranking import TOP
 from tagtide.operators.selection import DEFAULT_SELECTION, Selection
 from tagtide.session import session_builder
 from tagtide.sources.live import as_feed_lines, follow_socket, follow_text
+from tagtide.sources.retention import obsolete_paths
 from tagtide.sources.tables import (
     BATCH_BYTES,
     FEED_LINES,
@@ -216,6 +217,12 @@ def _run_stream(args: argparse.Namespace) -> None:
     job.run()
 
 
+def _list_obsolete(args: argparse.Namespace) -> None:
+    spark = session_builder("obsolete").getOrCreate()
+    for path in obsolete_paths(spark, args.folder, args.keep_hours * HOUR):
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     option = shared.add_argument
@@ -256,6 +263,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--log", help=f"folder or {_KAFKA}SERVERS, for feed-to-topic and merged-sources")
     option("--utf8", action="store_true", help="let feed-to-topic publish texts outside ASCII")
     option("--selections", help="table of standing requests, for selection-trends")
+
+    obsolete = commands.add_parser("obsolete", help="list what a job's tables no longer need")
+    obsolete.set_defaults(command=_list_obsolete)
+    obsolete.add_argument("folder", help="a table, or a job's output folder")
+    obsolete.add_argument("--keep-hours", type=float, default=24, help="spare what was used since")
     return parser
 
 

@@ -1,10 +1,18 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
-import json
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """Something in a folder, `modified` at a time in epoch seconds."""
+
+    name: str
+    is_folder: bool
+    modified: float
+
+
 class Location:
     """A file or folder on the local disk, HDFS or an object store."""
 
@@ -21,11 +29,22 @@ class Location:
         """Whether a single file is there."""
         return self._fs.isFile(self._path)
 
+    def entries(self) -> list[Entry]:
+        """What a folder holds, by name; nothing if the folder is missing."""
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(
+            Entry(each.getPath().getName(), each.isDirectory(), each.getModificationTime() / 1000)
+            for each in statuses
+        )
+
     def names(self) -> list[str]:
-        """Sorted names of a folder's entries; none if the folder is missing."""
+        """Just the names of the `entries`, fetched from the JVM at once however many they are."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        apache = self._spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = apache.commons.lang3.StringUtils.joinWith("\n", paths)
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def make_folder(self) -> None:
         """Create the folder and its parents unless they exist."""
@@ -49,23 +68,3 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"another writer has published {self._path.toString()}")
-
-
-class Journal:
-    """A small JSON `record` that changes atomically: each version is a new, numbered file."""
-
-    def __init__(self, spark: SparkSession, folder: str, initial: dict):
-        self._spark = spark
-        self._folder = folder
-        names = [name for name in Location(spark, folder).names() if name.endswith(".json")]
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
-        self.record = json.loads(self._file(self.version).read_text()) if names else initial
-
-    def update(self, **changes: object) -> None:
-        """Publish the record with these entries changed. Fails if another writer was faster."""
-        record = self.record | changes
-        self._file(self.version + 1).publish_text(json.dumps(record))
-        self.version, self.record = self.version + 1, record
-
-    def _file(self, version: int) -> Location:
-        return Location(self._spark, f"{self._folder}/{version:010d}.json")

@@ -6,7 +6,6 @@ reading and when they are compacted. A journal lists the pieces, so readers neve
 unfinished one and a replayed batch takes the place of its first attempt.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.sources.files import Journal
+from tagtide.sources.journal import Journal
 from tagtide.sources.tables import no_rows
 
 # Folds rows of several batches into the rows that a single batch of all their input would give.
@@ -64,7 +63,7 @@ class UpsertedTable:
         self._merge = merge
         self._order = order
         empty = {"last_batch": -1, "pieces": [], "notes": {}}
-        self._journal = Journal(spark, f"{self._path}/_journal", empty)
+        self._journal = Journal(spark, self._path, empty)
 
     @property
     def last_batch(self) -> int:
@@ -102,10 +101,6 @@ class UpsertedTable:
         pieces = [p for p in self._pieces() if p.batch_id > after_batch and p.low is not None]
         return Span(min(p.low for p in pieces), max(p.high for p in pieces)) if pieces else None
 
-    def folders_in_use(self) -> list[str]:
-        """Where the current rows are. A retention job may remove older piece folders."""
-        return [f"{self._path}/{piece.folder}" for piece in self._pieces()]
-
     def _pieces(self) -> list[_Piece]:
         return [_Piece(*fields) for fields in self._journal.record["pieces"]]
 
@@ -117,7 +112,7 @@ class UpsertedTable:
         return rows if len(pieces) == 1 else self._merge(rows).select(*rows.columns)
 
     def _write(self, rows: DataFrame, batch_id: int, compactions: int) -> _Piece:
-        folder = f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        folder = self._journal.new_data_folder()
         span, order = Observation(), F.col(self._order).cast("bigint")
         # The union checks the columns and moves a micro-batch into the table's own session, where
         # adaptive execution packs a small result into few files.

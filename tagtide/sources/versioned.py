@@ -6,16 +6,16 @@ to a new folder, and a journal entry then says which folder holds each partition
     <table>/version=7-9f2c41d0/hour_start=1710025200/part-....parquet
     <table>/_journal/0000000007.json
 
-A table has one writer at a time. Nothing is ever deleted; see `folders_in_use`.
+A table has one writer at a time. Nothing is ever deleted; see `retention`.
 """
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tagtide.sources.files import Journal, Location
+from tagtide.sources.files import Location
+from tagtide.sources.journal import Journal
 from tagtide.sources.tables import no_rows
 
 
@@ -26,7 +26,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         empty = {"schema": None, "partition_by": partition_by, "versions": {}, "notes": {}}
-        self._journal = Journal(spark, f"{self.path}/_journal", empty)
+        self._journal = Journal(spark, self.path, empty)
         self._partition_by = self._journal.record["partition_by"]
 
     @property
@@ -54,7 +54,7 @@ class VersionedTable:
         self, rows: DataFrame, partitions: Iterable[object] | None = None, **notes: object
     ) -> None:
         """Make `rows` the whole table, or else the new content of just these `partitions`."""
-        version = f"version={self._journal.version + 1}-{uuid.uuid4().hex[:8]}"
+        version = self._journal.new_data_folder()
         written = self._write(rows, f"{self.path}/{version}")
         stored = self._journal.record["versions"]
         replaced = self._names(partitions)
@@ -66,7 +66,7 @@ class VersionedTable:
         )
 
     def folders_in_use(self, partitions: Iterable[object] | None = None) -> list[str]:
-        """Where the current rows are. A retention job may remove the other version folders."""
+        """Where the current rows are, for tools that read plain Parquet."""
         stored = self._journal.record["versions"]
         names = sorted(self._names(partitions) & stored.keys())
         return [f"{self.path}/{stored[name]}/{name}" for name in names]

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tagtide.operators.messages import PREVIEW_ROWS
 from tagtide.session import default_settings, is_local
-from tagtide.sources.files import Journal
+from tagtide.sources.journal import Journal
 from tagtide.sources.scratch import new_folder
 from tagtide.sources.upserted import Merge, UpsertedTable
 

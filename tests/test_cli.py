@@ -31,6 +31,17 @@ def test_a_query_shows_the_selected_posts(tmp_path, capsys):
     assert "inside" in shown and "outside" not in shown
 
 
+def test_a_second_backfill_makes_the_first_obsolete(tmp_path, capsys):
+    land(tmp_path, "posts", [post(1, 0, "#a")])
+    history = str(tmp_path / "history")
+    for _ in range(2):
+        cli.main(["query", "backfill_top_hashtags", str(tmp_path), "--output", history])
+    capsys.readouterr()
+    cli.main(["obsolete", history, "--keep-hours", "0"])
+    data, record = capsys.readouterr().out.splitlines()
+    assert data.startswith(f"{history}/version=1-") and record.endswith("0000000001.json")
+
+
 def test_an_unknown_parameter_is_refused(tmp_path):
     with pytest.raises(SystemExit, match="top_hashtags takes no colour"):
         cli.main(["query", "top_hashtags", str(tmp_path), "--set", "colour=red"])

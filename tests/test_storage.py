@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tagtide.sources import scratch
+from tagtide.sources.retention import obsolete_paths
 from tagtide.sources.upserted import UpsertedTable, merge_by
 from tagtide.sources.versioned import VersionedTable
 from tests.support import frame, rows_of
@@ -14,6 +17,11 @@ def totals(spark, path) -> UpsertedTable:
     return UpsertedTable(spark, str(path), SCHEMA, merge_by(["t"], F.sum), order="t")
 
 
+def folders_read(rows, table: Path) -> set[Path]:
+    files = rows.inputFiles()
+    return {folder for folder in table.glob("version=*") if any(folder.name in f for f in files)}
+
+
 def test_replacing_partitions_keeps_the_others_and_can_empty_one(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), partition_by="t")
     table.replace(frame(spark, SCHEMA, [(1, 10), (2, 20), (3, 30)]), source="first")
@@ -56,7 +64,7 @@ def test_replays_and_compaction_never_double_a_batch(spark, tmp_path, monkeypatc
     assert rows_of(table.read()) == [(-1, 5), *((t, 1) for t in range(5))]
     assert rows_of(table.read(since=3)) == [(3, 1), (4, 1)]
     assert rows_of(table.read(since=3, before_batch=4)) == [(3, 1)]
-    assert len(table.folders_in_use()) == 2
+    assert len(folders_read(table.read(), tmp_path)) == 2
     assert table.span() == (-1, 4)
     assert table.span(after_batch=4) is None
 
@@ -74,6 +82,22 @@ def test_a_table_refuses_a_checkpoint_that_starts_over(spark, tmp_path):
         totals(spark, tmp_path).upsert(rows, 0)
 
 
+def test_obsolete_paths_are_all_but_the_current_and_the_unfinished(spark, tmp_path):
+    stream, batch = tmp_path / "job" / "totals", tmp_path / "history"
+    upserted, versioned = totals(spark, stream), VersionedTable(spark, str(batch), "t")
+    for t in (0, 1, 1):
+        upserted.upsert(frame(spark, SCHEMA, [(t, 1)]), batch_id=t)
+        versioned.replace(frame(spark, SCHEMA, [(t, 1)]), partitions=[t])
+    in_use = folders_read(upserted.read(), stream) | folders_read(versioned.read(), batch)
+    replaced = set(tmp_path.rglob("version=*")) - in_use
+    (stream / "version=4-0badcafe").mkdir()
+
+    found = set(map(Path, obsolete_paths(spark, str(tmp_path), keep_seconds=0)))
+    assert len(replaced) == 2
+    assert found == replaced | set(tmp_path.rglob("000000000[12].json"))
+    assert not list(obsolete_paths(spark, str(tmp_path), keep_seconds=3600))
+
+
 def test_working_space_is_in_the_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default: f"hdfs://shared/{key}/")
     assert scratch.new_folder(spark, "x").startswith("hdfs://shared/spark.checkpoint.dir/tagtide/x")
