@@ -1,5 +1,6 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -29,23 +30,17 @@ class Location:
         """Whether a single file is there."""
         return self._fs.isFile(self._path)
 
+    def names(self) -> list[str]:
+        """Sorted names of what a folder holds; none if the folder is missing."""
+        return sorted(status.getPath().getName() for status in self._statuses())
+
     def entries(self) -> list[Entry]:
-        """What a folder holds, by name; nothing if the folder is missing."""
-        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        """`names` with more detail, which takes longer to fetch."""
         return sorted(
             Entry(each.getPath().getName(), each.isDirectory(), each.getModificationTime() / 1000)
-            for each in statuses
+            for each in self._statuses()
         )
 
-    def names(self) -> list[str]:
-        """Just the names of the `entries`, fetched from the JVM at once however many they are."""
-        if not self.exists():
-            return []
-        apache = self._spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        listing = apache.commons.lang3.StringUtils.joinWith("\n", paths)
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
-
     def make_folder(self) -> None:
         """Create the folder and its parents unless they exist."""
         self._fs.mkdirs(self._path)
@@ -68,3 +63,6 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"another writer has published {self._path.toString()}")
+
+    def _statuses(self) -> Iterable:
+        return self._fs.listStatus(self._path) if self.exists() else []
