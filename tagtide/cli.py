@@ -210,7 +210,9 @@ def _run_query(args: argparse.Namespace) -> None:
 def _run_stream(args: argparse.Namespace) -> None:
     job = Wiring(session_builder(args.job).getOrCreate(), args).job()
     if args.once:
-        job.catch_up().result().show(args.rows, truncate=False)
+        job.catch_up()
+    if args.once or args.show:
+        job.result().show(args.rows, truncate=False)
         return
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: job.stop())
@@ -252,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     option("input", help=_INPUTS)
     option("checkpoint", help="folder for the job's progress; give it again to resume")
     option("--once", action="store_true", help="stop after the input that is there now")
+    option("--show", action="store_true", help="only show the result so far")
     option("--preview", action="store_true", help="print the first input rows of every batch")
     option("--top", type=int, default=TOP, help="length of the top lists")
     option("--sql", help="run this on the table `words` or `hashtags` with every report")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import MINUTE, period_start
+from tagtide.operators.ranking import overall_top_k
 from tagtide.operators.running import every_step
 from tagtide.operators.tokens import line_hashtags
 from tagtide.sources.scratch import materialize
@@ -27,19 +28,12 @@ def hashtag_count_forecast(
 
     last_minute = traffic.agg(F.max("minute_start")).first()[0] or 0
     is_training = F.col("minute_start") <= last_minute - held_out_minutes * MINUTE
-    leaders = (
-        uses.where(is_training)
-        .groupBy("hashtag")
-        .agg(F.sum("actual").alias("uses"))
-        .orderBy(F.desc("uses"), "hashtag")
-        .take(n_hashtags)
-    )
-    each_leader = F.explode(F.lit([row.hashtag for row in leaders]).cast("array<string>"))
+    leaders = list(overall_top_k(uses.where(is_training), "hashtag", n_hashtags, weight="actual"))
     series = (
         every_step(traffic, "minute_start", MINUTE)
         .join(traffic, "minute_start", "left")
-        .withColumn("hashtag", each_leader)
-        .join(uses, ["minute_start", "hashtag"], "left")
+        .withColumn("hashtag", F.explode(F.lit(leaders).cast("array<string>")))
+        .join(uses.where(F.col("hashtag").isin(leaders)), ["minute_start", "hashtag"], "left")
         .fillna(0)
     )
     forecasts = with_forecast(series, is_training).where(~is_training)

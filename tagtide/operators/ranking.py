@@ -36,9 +36,11 @@ def top_k(
     return first_k(counts, within, [F.desc(by or count_of(token)), token], k)
 
 
-def overall_top_k(tokens: DataFrame, token: str, k: int) -> dict[str, int]:
-    """The `k` most frequent tokens of a whole table with their counts, best first."""
-    counts = tokens.groupBy(token).count()
+def overall_top_k(
+    tokens: DataFrame, token: str, k: int, weight: str | None = None
+) -> dict[str, int]:
+    """The `k` tokens with the most rows, or most `weight`, in a whole table, best first."""
+    counts = tokens.groupBy(token).agg(F.sum(weight or F.lit(1)).alias("count"))
     return dict(counts.orderBy(F.desc("count"), token).limit(k).collect())
 
 

@@ -57,6 +57,14 @@ def test_a_stream_prints_previews_reports_and_answers(tmp_path, folders, capsys)
     assert shown.count("*** Top 10 Words ***\na|2\nb|1") == shown.count("3000") == 3
 
 
+def test_show_reads_the_result_without_taking_new_input(tmp_path, folders, capsys):
+    for text, mode in [("#counted", "--once"), ("#waiting", "--show")]:
+        lines = land(tmp_path, "socket_lines", [line(0, text)])
+        cli.main(["stream", "totals", lines, folders.checkpoint, mode])
+        shown = capsys.readouterr().out
+        assert "#counted" in shown and "#waiting" not in shown
+
+
 @pytest.mark.parametrize(
     ("feeder", "scheme", "job", "reports"),
     [("feed-to-lines", "feeder:", "words", 3), ("feed-to-topic", "", "topic-words", 1)],
