@@ -14,6 +14,7 @@ from tagtide.sources.scratch import materialize, materialize_counted
 # A node with more edges than this is split into several join keys.
 EDGES_PER_SHARD = 100_000
 
+_EDGES_PER_TASK = 2_000_000
 _STEPS_PER_CUT = 5
 
 
@@ -67,12 +68,11 @@ def page_rank(
     edges: DataFrame, iterations: int, damping: float, edges_per_shard: int = EDGES_PER_SHARD
 ) -> DataFrame:
     """`degree` and PageRank `score` of each `node` of an undirected graph with edge `weight`."""
-    edges = both_ways(materialize(edges, "edges"))
+    edges, n_edges = materialize_counted(both_ways(edges), "edges")
     nodes, n_nodes = materialize_counted(
         edges.groupBy("src").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
         "nodes",
     )
-    even_score = 1 / max(n_nodes, 1)
     shards = F.ceil(F.col("degree") / edges_per_shard)
     links = edges.join(nodes, "src").select(
         "src",
@@ -80,22 +80,30 @@ def page_rank(
         "dst",
         (F.col("weight") / F.col("strength")).alias("portion"),
     )
-    links = materialize(links, "links")
-
-    received = F.sum(F.col("score") * F.col("portion"))
-    new_score = (1 - damping) * even_score + damping * received
-    scores = nodes.select(F.col("src").alias("node"), "degree", F.lit(even_score).alias("score"))
-    for done in range(1, iterations + 1):
-        each_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-        scores = (
-            scores.select(F.col("node").alias("src"), each_shard, "score")
-            .join(links, ["src", "shard"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.count("*").alias("degree"), new_score.alias("score"))
-        )
-        if done % _STEPS_PER_CUT == 0 and done < iterations:
-            scores = materialize(scores, "scores")
-    return scores
+    # The links are placed and sorted once, so that an iteration shuffles only scores.
+    key = ["src", "shard"]
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, n_edges // _EDGES_PER_TASK)
+    links = materialize(links, "links").repartition(tasks, *key).sortWithinPartitions(key).persist()
+
+    even_score = 1 / max(n_nodes, 1)
+    each_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+    new_score = (1 - damping) * even_score + damping * F.sum(F.col("score") * F.col("portion"))
+    scores = nodes.select("src", "degree", F.lit(even_score).alias("score"))
+    try:
+        # Spark relies on the layout of a cached table only once it is filled.
+        links.count()
+        for done in range(1, iterations + 1):
+            scores = (
+                scores.select("src", each_shard, "score")
+                .join(links, key)
+                .groupBy(F.col("dst").alias("src"))
+                .agg(F.count("*").alias("degree"), new_score.alias("score"))
+            )
+            if done % _STEPS_PER_CUT == 0 or done == iterations:
+                scores = materialize(scores, "scores")
+    finally:
+        links.unpersist()
+    return scores.withColumnRenamed("src", "node")
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
