@@ -87,8 +87,8 @@ class UpsertedTable:
     def read(self, since: int | None = None, before_batch: int | None = None) -> DataFrame:
         """The current rows whose `order` is at least `since`.
 
-        While a batch is in progress, its id as `before_batch` gives the table as the batch found
-        it, also on a replay.
+        The id of the latest or next batch as `before_batch` gives the table as that batch finds it,
+        also on a replay.
         """
         pieces = [p for p in self._pieces() if before_batch is None or p.batch_id < before_batch]
         if since is None:

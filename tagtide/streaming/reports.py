@@ -90,8 +90,8 @@ class Progress:
 class Reporter:
     """Reports each window of a leaderboard once it has ended, and again if late rows change it.
 
-    The callback gets every report at least once; it sees one twice only if the job is stopped
-    in the middle of reporting. If it raises, the error is logged and the next window goes on.
+    The callback gets every report at least once, and the same one twice only after a restart or a
+    failed pass. If it raises, the error is logged and the next window goes on.
     """
 
     def __init__(
@@ -113,7 +113,7 @@ class Reporter:
 
         token, k = self._leaders.token, self._leaders.k
         lists = (
-            self._leaders.table.read(since)
+            self._leaders.table.read(since, before_batch=reached.seen_batch + 1)
             .where(F.col("window_end") <= until)
             .groupBy("window_end")
             .agg(

@@ -75,12 +75,15 @@ def live_socket_ingest(
     folders = Folders.fresh(spark, "socket-ingest")
     connection = follow_socket(spark, *address) if address else SOCKET_LINES.replay(spark, data_dir)
     receiver = LineReceiver(connection, folders.of("received"))
-    job = AllReports(receiver.follow(), folders.of("reports")).fed_by(receiver)
+
+    def reports() -> AllReports:
+        return AllReports(receiver.follow(), folders.of("reports"))
+
     if address:
-        job.run(seconds)
+        reports().fed_by(receiver).run(seconds)
     else:
-        job.catch_up()
-    return job.result()
+        receiver.catch_up()
+    return reports().catch_up().result()
 
 
 def live_topic_relay(

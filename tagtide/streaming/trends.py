@@ -88,6 +88,7 @@ class DistinctHashtagTrends(HashtagTrends):
 
     def __init__(self, lines: DataFrame, folders: Folders, options: TrendOptions = TrendOptions()):
         super().__init__(lines, folders, options)
+        self._pin(with_estimates=True)
         self._registers = self._table(
             "registers",
             "window_end BIGINT, register BIGINT",

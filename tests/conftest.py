@@ -21,6 +21,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        # Any query that slips into joining every row with every other fails.
+        .config("spark.sql.crossJoin.enabled", "false")
         # Far from UTC and off the hour, to show that no result depends on the time zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
