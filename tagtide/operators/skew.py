@@ -24,8 +24,11 @@ def salt() -> Column:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     """An inner join by shuffle in which the `rows` of each key go to many tasks."""
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    copies = lookup.withColumn("_salt", every_salt).hint("merge")
-    return rows.withColumn("_salt", salt()).join(copies, [*keys, "_salt"]).drop("_salt")
+    name = "_salt"
+    while name in map(str.lower, rows.columns + lookup.columns):
+        name = f"_{name}"
+    copies = lookup.withColumn(name, every_salt).hint("merge")
+    return rows.withColumn(name, salt()).join(copies, [*keys, name]).drop(name)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:

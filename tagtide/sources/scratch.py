@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.session import is_local
@@ -19,7 +19,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as a new Parquet table and read them from there. `path` must not exist."""
     rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -30,10 +31,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, label))
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """`materialize`, also returning the number of rows at no extra pass."""
+def materialize_counted(
+    rows: DataFrame, label: str, where: Column | None = None
+) -> tuple[DataFrame, int]:
+    """`materialize`, also counting the rows, or those `where` something holds, at no extra pass."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
+    count = F.count("*") if where is None else F.count_if(where)
+    stored = materialize(rows.observe(written, count.alias("rows")), label)
     return stored, written.get["rows"]
 
 
