@@ -31,6 +31,11 @@ def identity(*content: str) -> Column:
     )
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even one with dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A column name that `rows` does not use in any letter case."""
     taken = {column.lower() for column in rows.columns}

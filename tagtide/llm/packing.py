@@ -8,6 +8,7 @@ knows its level from its rank among its equals, and all levels are swept in para
 shrink, and the next step places what is left. Typical corpora take five to ten steps at any size.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.llm.arrays import flat_bytes, offsets_of, portions, ranges
-from tagtide.llm.columns import as_text, shuffle_partitions, spare_name
+from tagtide.llm.columns import as_text, named, shuffle_partitions, spare_name
 from tagtide.llm.tokens import Vocabulary
 from tagtide.operators.running import with_running
 from tagtide.sources.scratch import materialize
@@ -84,7 +85,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     row = spare_name(pieces, "row")
     stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
-    hashable = [stored[at] for at, (_, kind) in enumerate(pieces.dtypes) if "<" not in kind]
+    hashable = [named(name) for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
     tie = F.shiftrightunsigned(F.xxhash64(*hashable), 64 - _TIE_BITS)
     items = stored.where(F.col("length").between(1, capacity)).select(
         F.col(row).alias("row"), F.col("length").cast("int").alias("size"), tie.alias("tie")
