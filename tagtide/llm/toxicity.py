@@ -104,7 +104,8 @@ def fit_toxicity(
 
     n_rows, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < n_toxic < n_rows:
-        return ToxicityModel(decoder, Terms([]), [], math.log((n_toxic + 1) / (n_rows - n_toxic + 2)))
+        odds = (n_toxic + 1) / (n_rows - n_toxic + 1)
+        return ToxicityModel(decoder, Terms([]), [], math.log(odds))
     terms = _leaning_terms(examples, n_toxic / n_rows)
     features = each_value(terms.features, F.col("text"), "ARRAY<STRUCT<term: INT, value: DOUBLE>>")
     sample = examples.select("doc_id", "toxic", features.alias("features")).toArrow()
