@@ -5,12 +5,14 @@ other. Every shingle of a text votes, however long the text is, and a tied bit i
 null or repeated id are judged by their own text. An empty table gives an empty result.
 """
 
+import json
 from functools import partial, reduce
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.columns import as_bytes, each_value, identity, spare_name
@@ -43,23 +45,27 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def close_pairs(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
-    """Each pair `src` < `dst` of distinct `fingerprint`s within `max_distance` bits, maybe twice.
+    """Each pair `src` < `dst` of distinct `fingerprint`s within `max_distance` bits, once.
 
     Cut into `max_distance + 1` blocks, two such fingerprints agree in at least one, so it is enough
     to join on blocks and verify. The members of a crowded bucket agree in its bits already, so the
     same argument splits it by blocks of the other bits, as often as needed. No pair is lost.
     """
     bucket_size = max(bucket_size, 2**max_distance)
-    bucket = ["mask", "block"]
-    members = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask"))
-    masks, settled = [0], []
-    while masks:
-        finer = ", ".join(
-            f"{mask}L, array({', '.join(f'{each}L' for each in _finer_masks(mask, max_distance))})"
-            for mask in masks
+    bucket = ["hole", "block"]
+    members = fingerprints.select("fingerprint", F.lit(0).alias("hole"))
+    holes, to_split, settled = [_Pigeonhole()], [0], []
+    while to_split:
+        first_finer = {}
+        for number in to_split:
+            first_finer[number] = len(holes)
+            holes += holes[number].finer(max_distance)
+        first = _by_hole([first_finer.get(number, 0) for number in range(len(holes))], "INT")
+        entries = members.select(
+            "fingerprint", F.explode(F.sequence(first, first + max_distance)).alias("hole")
         )
-        entries = members.select("fingerprint", F.expr(f"explode(map({finer})[mask]) AS mask"))
-        entries = entries.withColumn("block", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        mask = _by_hole([hole.mask for hole in holes], "BIGINT")
+        entries = entries.withColumn("block", F.col("fingerprint").bitwiseAND(mask))
         sizes = entries.groupBy(bucket).count()
         crowded, any_crowded = materialize_counted(
             sizes.where(F.col("count") > bucket_size), "crowded"
@@ -68,25 +74,43 @@ def close_pairs(
             settled.append(entries)
             break
         marked = materialize(entries.join(crowded, bucket, "left"), "entries")
-        settled.append(marked.where(F.col("count").isNull()).drop("count"))
+        settled.append(marked.where(F.col("count").isNull()))
         members = marked.where(F.col("count").isNotNull())
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-
-    entries = reduce(
-        DataFrame.union,
-        (part.select(F.lit(level), *bucket, "fingerprint") for level, part in enumerate(settled)),
+        to_split = sorted(crowded.agg(F.collect_set("hole")).first()[0])
+
+    entries = reduce(DataFrame.union, (part.select(*bucket, "fingerprint") for part in settled))
+    differing = F.col("src").bitwiseXOR(F.col("dst"))
+    earlier_blocks = _by_hole([hole.earlier_blocks for hole in holes], "ARRAY<BIGINT>")
+    return (
+        entries.toDF(*bucket, "src")
+        .join(entries.toDF(*bucket, "dst"), bucket)
+        .where((F.col("src") < F.col("dst")) & (F.bit_count(differing) <= max_distance))
+        .where(F.forall(earlier_blocks, lambda block: differing.bitwiseAND(block) != 0))
+        .drop(*bucket)
     )
-    key = ["level", *bucket]
-    distance = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
-    candidates = entries.toDF(*key, "src").join(entries.toDF(*key, "dst"), key)
-    return candidates.where((F.col("src") < F.col("dst")) & (distance <= max_distance)).drop(*key)
 
 
-def _finer_masks(mask: int, max_distance: int) -> list[int]:
-    """`mask` plus each block of the bits that it leaves free, as signed numbers."""
-    free = [bit for bit in range(_BITS) if not mask >> bit & 1]
-    values = [-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in free]
-    return [mask | sum(values[block :: max_distance + 1]) for block in range(max_distance + 1)]
+class _Pigeonhole(NamedTuple):
+    """The bits in which a bucket's members agree. A pair belongs to the first block it shares."""
+
+    mask: int = 0
+    earlier_blocks: tuple[int, ...] = ()
+
+    def finer(self, max_distance: int) -> list["_Pigeonhole"]:
+        """One hole for each block of the bits that this one leaves free."""
+        free = [bit for bit in range(_BITS) if not self.mask >> bit & 1]
+        signed = [-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in free]
+        blocks = tuple(sum(signed[start :: max_distance + 1]) for start in range(max_distance + 1))
+        return [
+            _Pigeonhole(self.mask | block, self.earlier_blocks + blocks[:place])
+            for place, block in enumerate(blocks)
+        ]
+
+
+def _by_hole(values: list, kind: str) -> Column:
+    """The entry of a list of numbers, or of tuples of them, that belongs to a row's `hole`."""
+    listed = json.dumps(values).replace("[", "array(").replace("]", ")")
+    return F.expr(listed).cast(f"ARRAY<{kind}>")[F.col("hole")]
 
 
 def near_duplicate_groups(

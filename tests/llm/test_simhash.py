@@ -28,7 +28,9 @@ def signed(bits: int) -> int:
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \t\n", "One", "one TWO", "a b c d", "É\xa0x\x0by\x1cz w", "a b " * 40_000], ids=len
+    "text",
+    ["", " \t\n", "One", "one TWO", "a b c d", "É\xa0x\x0by\x1cz w", "a b " * 40_000],
+    ids=len,
 )
 def test_fingerprints_follow_the_definition(text):
     assert fingerprint(text.encode()) == signed(plain_fingerprint(text))
