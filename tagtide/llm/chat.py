@@ -21,11 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagtide.llm.arrays import lists, offsets_of, ranges
-from tagtide.llm.columns import as_text, each_value
+from tagtide.llm.columns import as_text
 from tagtide.llm.tokens import Vocabulary
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -35,7 +35,9 @@ _OPENER = re.compile(r"<(\\*+)\|")
 _ESCAPED_OPENER = re.compile(r"<\\(\\*+)\|")
 _ESCAPED_IN_ROLE = re.compile(r"\\(.)")
 _TOKENS = "STRUCT<input_ids: ARRAY<INT>, loss_mask: ARRAY<BOOLEAN>>"
-_READ_TURNS = "ARRAY<STRUCT<role: STRING, text: STRING, learned: STRING, chars: BIGINT>>"
+_READ_TURNS = pa.list_(
+    pa.struct({**dict.fromkeys(["role", "text", "learned"], pa.string()), "chars": pa.int64()})
+)
 _DIGESTS = (
     "n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,"
     " formatted_chars BIGINT"
@@ -105,16 +107,16 @@ class ChatTemplate:
             [lists(ids, turns), lists(mask, turns)], ["input_ids", "loss_mask"]
         )
 
-    def read(self, input_ids: list[int], loss_mask: list[bool]) -> list[tuple[str, str, str, int]]:
+    def read(self, input_ids: Sequence[int], loss_mask: Sequence[bool]) -> list[tuple]:
         """Role, text, text under the mask and rendered length of each turn, from tokens alone."""
+        ids, mask = np.asarray(input_ids), np.asarray(loss_mask, bool)
+        starts, ends = (np.flatnonzero(ids == marker) for marker in (self.start_id, self.end_id))
         decode = partial(self._vocabulary.tokenizer.decode, skip_special_tokens=False)
-        turns, done = [], 0
-        for _ in range(input_ids.count(self.start_id)):
-            start = input_ids.index(self.start_id, done) + 1
-            done = input_ids.index(self.end_id, start)
-            content = decode(input_ids[start:done])
+        turns = []
+        for inside in map(slice, starts + 1, ends):
+            content = decode(ids[inside].tolist())
             role, _, text = content.partition("\n")
-            learned = decode([input_ids[at] for at in range(start, done) if loss_mask[at]])
+            learned = decode(ids[inside][mask[inside]].tolist())
             chars = len(f"{START}{content}{END}\n")
             turns.append((_unescape_role(role), unescape(text), unescape(learned), chars))
         return turns
@@ -154,8 +156,12 @@ def audit_turns(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     decoded where they are. SHA-256 is sequential, so a conversation then streams through one task,
     which never holds it whole.
     """
-    tokens = F.struct("input_ids", "loss_mask")
-    read = each_value(lambda row: template.read(**row), tokens, _READ_TURNS)
+
+    def read_rows(input_ids: pa.Array, loss_masks: pa.Array) -> pa.Array:
+        rows = zip(input_ids, loss_masks, strict=True)
+        return pa.array([template.read(ids.values, mask.values) for ids, mask in rows], _READ_TURNS)
+
+    read = F.arrow_udf(read_rows, from_arrow_type(_READ_TURNS))("input_ids", "loss_mask")
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     return (
         formatted.select("conv_id", "turn", read.alias("turns"))
