@@ -132,7 +132,7 @@ class MultiIndex:
     def cells_for_recall(
         self, recall: float = TARGET_RECALL, k: int = NEIGHBOURS, trials: int = TRIAL_QUERIES
     ) -> int:
-        """The fewest cells per query with which trial queries find that share of true neighbours."""
+        """The fewest cells each with which trial queries find that share of true neighbours."""
         queries = _sample(self.entries, int(self.cell_sizes.sum()), trials, "trials")
         wanted = {}
         for hit in self.brute_force(queries, k).collect():

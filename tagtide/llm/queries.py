@@ -58,7 +58,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_layout(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
-    """The place of every piece of `docs` in sequences of 2048 tokens, with a checksum of its ids."""
+    """The place of each piece of `docs` in sequences of 2048 tokens, and a checksum of its ids."""
     pieces = token_pieces(docs, Vocabulary(vocabulary_path))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

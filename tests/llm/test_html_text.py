@@ -24,12 +24,12 @@ CHATTER = "".join(f"<article><p>{prose(n, 90)}</p></article>" for n in range(9))
     [
         f"<div>{LINKS}</div><div><h1>Title</h1>{STORY}</div><div>{LINKS}© us</div>",
         f"<table><tr><td>{LINKS}<td><h2>Title</h2><div>{STORY}</div><td>{LINKS}</table>",
-        f"<header>Site</header><article><header><h1>Title</h1></header><div>{STORY}</div></article>",
+        f"<header>Site</header><article><header><h1>Title</h1></header><div>{STORY}</div>",
         f'<main><h1>Title</h1>{STORY}<section id="userComments">{CHATTER}</section></main>',
         f"<div>{prose(5, 70)}</div><article><h1>Title</h1>{STORY}<div>{LINKS}</div></article>",
         f'<form><div class="has-sidebar"><h1>Title</h1>{STORY}<aside>Aside</aside></div></form>',
         f'<h1>Title</h1><p hidden>No<p class="ad">Buy{STORY}<form>Join <button>now</button></form>',
-        f"<nav>{LINKS}</nav><div><h1>Title</h1><p>{BLOCKS[1]}</div><div><p>Short.<p>{BLOCKS[3]}</div>",
+        f"<nav>{LINKS}</nav><div><h1>Title</h1><p>{BLOCKS[1]}</div><div><p>Short.<p>{BLOCKS[3]}",
     ],
     ids=["unmarked", "table", "nested", "comments", "notice", "wrapped", "bare", "two parts"],
 )
@@ -43,7 +43,8 @@ def test_the_article_is_found_in_many_layouts(page):
         ("just  text", "just text"),
         ("<p>a&amp;b &lt;i&gt; &#233;&#x1F600;&nbsp;\n c<br>d</p>", "a&b <i> é😀 c d"),
         ('<p>un<b>broken</b> <a href="/">link</a>.', "unbroken link."),
-        ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c --><p><b>a<p>b", "a\n\nb"),
+        ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c --><p>a", "a"),
+        ("<p><b>never closed<p>b", "never closed\n\nb"),
         ("<div>a<p>b</p>c<hr>d</div></span></div>", "a\n\nb\n\nc\n\nd"),
         ("<![bogus]><p>a &#" + "9" * 5000 + ";", "a �"),
         ("<div>" * 5000 + "deep", "deep"),

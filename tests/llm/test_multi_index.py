@@ -55,7 +55,8 @@ def test_visiting_all_cells_is_exact_despite_copies_and_odd_rows(spark):
     index = build_index(table, training_rows=50)
     assert index.cell_sizes.sum() == len(usable) and index.cell_sizes.max() > 60
     found = index.search(table, n_cells=len(index.cell_sizes), entries_per_shard=16)
-    expected = [hit for row in sorted(dict(usable).items()) for hit in true_neighbours(usable, *row)]
+    queries = sorted(dict(usable).items())
+    expected = [hit for row in queries for hit in true_neighbours(usable, *row)]
     assert rows_of(found) == expected
     assert index.search(table, n_cells=1).count() == len(expected)
 

@@ -53,7 +53,7 @@ def test_boilerplate_is_counted_per_host_and_depleted_documents_go(spark):
     depleted = [(3, f"{notice(3)}\n{prose(3, 26)}", None)]
     at_the_limit = [(n, f"{prose(n, 30)}\n{notice(n)}", "") for n in range(4, 7)]
     copies = [(n // 2, prose("copied", 40), "mirror") for n in range(20, 30)]
-    docs = documents(spark, [*crowded, *depleted, *at_the_limit, *copies, (30, None), (31, "short")])
+    docs = documents(spark, [*crowded, *depleted, *at_the_limit, *copies, (30, None), (31, "tiny")])
 
     kept = keep_quality(docs, QualityRules(max_line_documents=3))
     assert kept.columns == docs.columns

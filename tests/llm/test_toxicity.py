@@ -23,9 +23,8 @@ LABELS = "doc_id BIGINT, toxic INT"
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(4)
-    texts = [
-        f"{prose(n, 30)} a good {' '.join(rng.sample(INSULTS, 2 * (n % 4 == 0)))}" for n in range(400)
-    ]
+    endings = ("" if n % 4 else " ".join(rng.sample(INSULTS, 2)) for n in range(400))
+    texts = [f"{prose(n, 30)} a good {ending}" for n, ending in enumerate(endings)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     return fit_toxicity(documents(spark, list(enumerate(texts))), frame(spark, LABELS, labels))
 
