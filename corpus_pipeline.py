@@ -49,7 +49,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated ones too, in sequences of 2048. Null text is empty."""
+    """Place the tokens of every row, repeated ones too, in sequences of 2048. Null is empty."""
     return packing_layout(docs)
 
 
