@@ -10,13 +10,17 @@ from tagtide.operators.tokens import line_hashtags
 from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import SOCKET_LINES
 
-# If traffic changes by more than this factor in a minute, the feed broke down or is catching up.
-# Such minutes say nothing about hashtags, and a few of them would dominate the fit.
-STEADY_TRAFFIC = 1.5
+# A jump in overall traffic means that the feed broke down or is catching up, and a few such minutes
+# would dominate the fit. A minute weighs the factor of its jump to the power of minus this.
+OUTAGE_DAMPING = 8.0
 
 
 def hashtag_count_forecast(
-    spark: SparkSession, data_dir: str, n_hashtags: int = 50, held_out_minutes: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    n_hashtags: int = 50,
+    held_out_minutes: int = 20,
+    outage_damping: float = OUTAGE_DAMPING,
 ) -> DataFrame:
     """Fit on the earlier minutes, and forecast each of the last ones from the minute before it."""
     minute = period_start("ts", MINUTE)
@@ -36,32 +40,38 @@ def hashtag_count_forecast(
         .join(uses.where(F.col("hashtag").isin(leaders)), ["minute_start", "hashtag"], "left")
         .fillna(0)
     )
-    forecasts = with_forecast(series, is_training).where(~is_training)
+    forecasts = with_forecast(series, is_training, outage_damping).where(~is_training)
     return forecasts.select("hashtag", "minute_start", "actual", "forecast")
 
 
-def with_forecast(series: DataFrame, is_training: Column) -> DataFrame:
+def with_forecast(
+    series: DataFrame, is_training: Column, outage_damping: float = OUTAGE_DAMPING
+) -> DataFrame:
     """Add `forecast` to a gapless series of `actual` counts and overall `traffic` per minute.
 
     Each hashtag gets a first-order autoregression: its usual count, plus the part of the last
     minute's deviation that tends to persist. For a rare hashtag, whose deviations are noise,
-    that part comes out near 0, and for a busy one near 1.
+    that part comes out near 0, and for a busy one near 1. Every training minute counts; with an
+    `outage_damping` of 0 they all weigh the same.
     """
     per_hashtag = Window.partitionBy("hashtag")
     in_time = per_hashtag.orderBy("minute_start")
-    traffic, traffic_before = F.col("traffic"), F.lag("traffic").over(in_time)
-    steady = F.greatest(traffic, traffic_before) < STEADY_TRAFFIC * F.least(traffic, traffic_before)
+    traffic, traffic_before = F.col("traffic") + 1, F.lag("traffic").over(in_time) + 1
+    jump = F.greatest(traffic / traffic_before, traffic_before / traffic)
+    # A feed that stays down does not jump, so falling short of the usual traffic counts as one.
+    usual_traffic = F.median(F.when(is_training, traffic)).over(per_hashtag)
+    weight = F.greatest(jump, usual_traffic / (2 * traffic)) ** -outage_damping
     usual = F.col("usual")
     before, now = F.col("previous") - usual, F.col("actual") - usual
 
     def fitted_sum(value: Column) -> Column:
-        return F.sum(F.when(is_training & F.col("steady"), value)).over(per_hashtag)
+        return F.sum(F.when(is_training, F.col("weight") * value)).over(per_hashtag)
 
     slope = F.try_divide(fitted_sum(before * now), fitted_sum(before * before))
     persistence = F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0))
     inputs = {
         "previous": F.lag("actual").over(in_time),
-        "steady": steady,
+        "weight": weight,
         "usual": F.avg(F.when(is_training, F.col("actual"))).over(per_hashtag),
     }
     forecasts = series.withColumns(inputs).withColumn("forecast", usual + persistence * before)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import geo
 from tagtide.operators.deliveries import first_deliveries
-from tagtide.sources.scratch import materialize, materialize_counted
+from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import POSTS
 
-# The grid has a row per used cell of one degree, and at most this many more for its busy cells.
-CELL_ROWS = 100_000
-# Refining ends when no centre is more degrees than this from the mean of its posts.
-TOLERANCE = 0.25
+# The fit has a row per distinct place, and at most this many more for its busy places.
+EXTRA_ROWS = 100_000
+# It ends when no centre would move by more than this share of the points' spread.
+TOLERANCE = 0.001
 
 Point = tuple[float, float]
 
@@ -30,15 +30,17 @@ def geo_hotspots(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 def find_hotspots(points: DataFrame, k: int) -> DataFrame:
     """Cluster rows by `lon` and `lat` with k-means, in plain degrees.
 
-    The many iterations run on a grid of weighted cells, whose size is bounded whatever the data.
-    Passes over the points themselves then refine the centres; one is usually enough.
+    The fit sees every distinct place, weighted by its rows, and its tolerance follows their spread.
+    It so resolves one city as well as the whole world.
     """
-    points, n_points = materialize_counted(points.select("lon", "lat"), "points")
-    centres = _centres_of_cells(points, n_points, k) if n_points else [(0.0, 0.0)]
+    points = materialize(points.select("lon", "lat"), "points")
+    n_points, variance = points.agg(F.count("*"), F.var_pop("lon") + F.var_pop("lat")).first()
+    tolerance = max(TOLERANCE * math.sqrt(variance or 0), 1e-7)
+    centres = _fitted_centres(points, n_points, k, tolerance) if n_points else [(0.0, 0.0)]
     while True:
         clusters = materialize(_clusters(points, centres), "clusters")
         found = clusters.select("center_lon", "center_lat", "mean_lon", "mean_lat").collect()
-        if all(math.dist(row[:2], row[2:]) <= TOLERANCE for row in found):
+        if all(math.dist(row[:2], row[2:]) <= tolerance for row in found):
             break
         centres = [row[2:] for row in found]
 
@@ -46,16 +48,14 @@ def find_hotspots(points: DataFrame, k: int) -> DataFrame:
     return clusters.select(number.alias("hotspot_no"), "*").drop("mean_lon", "mean_lat")
 
 
-def _centres_of_cells(points: DataFrame, n_points: int, k: int) -> list[Point]:
-    cells = points.groupBy(F.floor("lon"), F.floor("lat")).agg(
-        F.array(F.avg("lon"), F.avg("lat")).alias("at"), F.count("*").alias("n")
-    )
-    # The first centres are drawn without regard to weight, so a busy cell is cut into several rows.
-    parts = F.least("n", F.ceil(F.col("n") * CELL_ROWS / n_points))
+def _fitted_centres(points: DataFrame, n_points: int, k: int, tolerance: float) -> list[Point]:
+    places = points.groupBy(F.array("lon", "lat").alias("at")).agg(F.count("*").alias("n"))
+    # The first centres are drawn without regard to weight, so a busy place becomes several rows.
+    parts = F.least("n", F.ceil(F.col("n") * EXTRA_ROWS / n_points))
     weights = F.array_repeat(F.col("n") / parts, parts.cast("int"))
-    weighted = materialize(cells.select("at", F.explode(weights).alias("n")), "cells")
-    # The default solver fails when there are fewer cells than centres.
-    k_means = KMeans(k=k, weightCol="n", tol=TOLERANCE / 2, maxIter=30, seed=0, solver="row")
+    weighted = materialize(places.select("at", F.explode(weights).alias("n")), "places")
+    # The default solver fails when there are fewer places than centres.
+    k_means = KMeans(k=k, weightCol="n", tol=tolerance, maxIter=1000, seed=0, solver="row")
     model = k_means.fit(weighted.withColumn("features", array_to_vector("at")))
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 

@@ -10,28 +10,23 @@ from pyspark.sql import functions as F
 from tagtide.functions import text
 from tagtide.operators.deliveries import first_deliveries
 from tagtide.operators.ranking import overall_top_k, top_k
+from tagtide.operators.skew import MAX_MODEL_BYTES, lookup_join
 from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import POSTS, no_rows
 
-# Words are hashed into this many features, which bounds the model whatever the vocabulary.
-FEATURES = 1 << 16
-# At 4 bytes a weight, this many candidates make a model of 16 MB, which is safe to broadcast.
-MAX_BROADCAST_CANDIDATES = 64
 HELD_OUT_ONE_IN = 5
 
-# Every post has this feature. Its weights say how popular the candidates are.
-_PRIOR = -1
-
 
 @dataclass(frozen=True)
 class HashtagModel:
     """A naive Bayes model over the `candidates`, the hashtags in the most training posts.
 
-    `evidence` has an array of `weights` per `feature`: the logarithm of how much likelier than by
-    chance it makes each candidate.
+    `evidence` has an array of `weights` per `word`: the logarithm of how much likelier than by
+    chance it makes each candidate. `prior` is the logarithm of how often each is used.
     """
 
     candidates: list[str]
+    prior: list[float]
     evidence: DataFrame
 
     @classmethod
@@ -43,29 +38,26 @@ class HashtagModel:
             return None
         candidates, all_uses = list(usage), sum(usage.values())
         weights = (_weight(label, n / all_uses) for label, n in enumerate(usage.values()))
-        of_words = (
+        evidence = (
             uses.where(F.col("hashtag").isin(candidates))
             .withColumn("label", F.array_position(F.lit(candidates), F.col("hashtag")) - 1)
-            .select("label", F.explode(_features()).alias("feature"))
-            .groupBy("feature", "label")
+            .select("label", F.explode(text.vocabulary("text")).alias("word"))
+            .groupBy("word", "label")
             .agg(F.count("*").alias("posts"))
-            .groupBy("feature")
-            .agg(F.array(*weights).alias("weights"))
-        )
-        prior = posts.sparkSession.range(1, numPartitions=1).select(
-            F.lit(_PRIOR), F.lit([math.log(n) for n in usage.values()])
+            .groupBy("word")
+            .agg(F.array(*weights).cast("array<float>").alias("weights"))
         )
-        evidence = of_words.union(prior).select("feature", F.col("weights").cast("array<float>"))
-        return cls(candidates, materialize(evidence, "hashtag-model"))
+        prior = [math.log(n) for n in usage.values()]
+        return cls(candidates, prior, materialize(evidence, "hashtag-model"))
 
     def suggest(self, posts: DataFrame, k: int = 3) -> DataFrame:
         """The `k` best candidates for each `post_id`, judged by its `text` without any hashtags."""
         n = len(self.candidates)
-        evidence = F.broadcast(self.evidence) if n <= MAX_BROADCAST_CANDIDATES else self.evidence
-        scores = F.array(*(F.expr(f"sum(weights[{label}])") for label in range(n)))
+        words = posts.select("post_id", F.explode_outer(text.vocabulary("text")).alias("word"))
+        sums = (F.expr(f"coalesce(sum(weights[{label}]), 0)") for label in range(n))
+        scores = F.array(*(total + prior for total, prior in zip(sums, self.prior, strict=True)))
         contenders = (
-            posts.select("post_id", F.explode(F.array_append(_features(), _PRIOR)).alias("feature"))
-            .join(evidence, "feature")
+            lookup_join(words, self.evidence, ["word"], MAX_MODEL_BYTES, how="left")
             .groupBy("post_id")
             .agg(scores.alias("scores"))
             .withColumn("bar", F.element_at(F.sort_array("scores"), -min(k, n)))
@@ -87,10 +79,6 @@ def hashtag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.suggest(posts.where(held_out))
 
 
-def _features() -> Column:
-    return F.transform(text.vocabulary("text"), lambda word: F.pmod(F.hash(word), F.lit(FEATURES)))
-
-
 def _weight(label: int, share: float) -> Column:
     """Aggregate: the log ratio of posts seen to posts expected. Adding one tames rare words."""
     seen = f"sum(CASE WHEN label = {label} THEN posts ELSE 0 END)"

@@ -1,82 +1,113 @@
 """Learn themes from the words of posts, to find trends that have no hashtag."""
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions import text
 from tagtide.functions.clock import MINUTE, period_start
 from tagtide.operators.deliveries import first_deliveries
+from tagtide.operators.ranking import top_k
+from tagtide.operators.skew import MAX_MODEL_BYTES, lookup_join
 from tagtide.operators.tokens import without_stop_words
-from tagtide.sources.scratch import materialize, materialize_counted
+from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import POSTS, STOP_WORDS, no_rows
 
-VOCABULARY_SIZE = 1 << 13
-ITERATIONS = 6
+# The fit ends when a step raises the posts' similarity to their themes by less than this share.
+TOLERANCE = 2e-4
 WORDS_PER_NAME = 5
 
+_SEEDING_STEPS = 4
 _SHARES_SCHEMA = (
     "minute_start BIGINT, theme_no BIGINT, theme_words STRING, n_posts BIGINT, share DOUBLE"
 )
 
 
+@dataclass(frozen=True)
+class Centres:
+    """A stored table of each `word`'s summed weight per theme, and the length of each centre."""
+
+    sums: DataFrame
+    lengths: list[float]
+    n_bytes: int
+
+    @classmethod
+    def of(cls, members: DataFrame, n_themes: int) -> Self:
+        """The centres of rows with a `word`, its `weight` and the `theme_no` of its post."""
+        themes = range(n_themes)
+        sums = ", ".join(f"sum(if(theme_no = {theme + 1}, weight, 0))" for theme in themes)
+        lengths = ", ".join(f"sqrt(sum(pow(sums[{theme}], 2)))" for theme in themes)
+        size = F.sum(F.octet_length("word") + 4 * n_themes + 48)
+        totals = Observation()
+        table = (
+            members.groupBy("word")
+            .agg(F.expr(f"array({sums})").cast("array<float>").alias("sums"))
+            .observe(totals, F.expr(f"array({lengths})").alias("lengths"), size.alias("n_bytes"))
+        )
+        return cls(materialize(table, "centres"), **totals.get)
+
+    def nearest(self, vectors: DataFrame) -> DataFrame:
+        """Each `post_id`'s `theme_no` and `similarity`. A tie goes to the lower number."""
+        known = lookup_join(vectors, self.sums, ["word"], MAX_MODEL_BYTES, self.n_bytes, "left")
+        products = ", ".join(f"sum(weight * sums[{theme}])" for theme in range(len(self.lengths)))
+        similarities = F.zip_with(
+            "products", F.lit(self.lengths), lambda dot, size: F.zeroifnull(F.try_divide(dot, size))
+        )
+        best = F.array_max("similarities")
+        return (
+            known.groupBy("post_id")
+            .agg(F.expr(f"array({products})").alias("products"))
+            .select("post_id", similarities.alias("similarities"))
+            .withColumns({"theme_no": F.array_position("similarities", best), "similarity": best})
+            .drop("similarities")
+        )
+
+
 @dataclass(frozen=True)
 class ThemeModel:
     """Clusters of posts whose telling words point the same way: cosine k-means on TF-IDF.
 
-    A short post is about one thing, so each gets a single theme. `names` holds each theme's most
-    typical words.
+    A short post is about one thing, so each gets a single theme. Every word counts, however rare:
+    `idf` and the centres are tables keyed by word. `names` holds each theme's most typical words.
     """
 
-    vectorizer: PipelineModel
-    clusters: KMeansModel
+    idf: DataFrame
+    centres: Centres
     names: list[str]
-    training_vectors: DataFrame
 
     @classmethod
-    def fit(cls, posts: DataFrame, n_themes: int) -> Self | None:
-        """Learn from stored posts with their distinct `words`. None if no word tells them apart."""
-        steps = [
-            CountVectorizer(vocabSize=VOCABULARY_SIZE, inputCol="words", outputCol="present"),
-            IDF(inputCol="present", outputCol="features"),
-        ]
-        vectorizer = Pipeline(stages=steps).fit(posts)
-        counter, weigher = vectorizer.stages
-        if not weigher.idf.numNonzeros():
+    def fit(cls, posts: DataFrame, n_themes: int, tolerance: float = TOLERANCE) -> Self | None:
+        """Learn from stored posts with a `post_id` and distinct `words`. None if there are none."""
+        n_posts = posts.where(F.size("words") > 0).count()
+        if not n_posts:
             return None
-
-        vectors = _vectors(vectorizer, posts)
-        k_means = KMeans(
-            k=n_themes, distanceMeasure="cosine", maxIter=ITERATIONS, seed=0, solver="row"
-        )
-        clusters, words = k_means.fit(vectors), counter.vocabulary
-        names = [
-            " ".join(words[i] for i in np.argsort(-centre)[:WORDS_PER_NAME] if centre[i] > 0)
-            for centre in clusters.clusterCenters()
-        ]
-        return cls(vectorizer, clusters, names, vectors)
-
-    def assign(self, posts: DataFrame | None = None) -> DataFrame:
-        """New posts, or else the training posts, with a `theme_no` from 1 in place of their words.
-
-        Posts without any word known to the model have no theme and are left out.
-        """
-        vectors = self.training_vectors if posts is None else _vectors(self.vectorizer, posts)
-        theme_no = F.col("prediction").cast("bigint") + 1
-        assigned = self.clusters.transform(vectors).withColumn("theme_no", theme_no)
-        return assigned.drop("features", "prediction")
-
-
-def word_themes(spark: SparkSession, data_dir: str, n_themes: int = 40) -> DataFrame:
+        by_word = posts.select(F.explode("words").alias("word")).groupBy("word")
+        idf = materialize(by_word.agg(F.log((n_posts + 1) / F.count("*")).alias("idf")), "idf")
+        vectors = materialize(_vectors(posts, idf), "post-vectors")
+
+        # The lengths of the centres add up to the similarities of all posts to theirs.
+        centres, fit = _seeds(vectors, n_themes), 0.0
+        while True:
+            centres = Centres.of(vectors.join(centres.nearest(vectors), "post_id"), n_themes)
+            fit_before, fit = fit, sum(centres.lengths)
+            if fit <= (1 + tolerance) * fit_before:
+                return cls(idf, centres, _names(centres))
+
+    def assign(self, posts: DataFrame) -> DataFrame:
+        """Posts with a `theme_no` from 1 in place of their words; null if no word is known."""
+        themes = self.centres.nearest(_vectors(posts, self.idf)).drop("similarity")
+        return posts.drop("words").join(themes, "post_id", "left")
+
+
+def word_themes(
+    spark: SparkSession, data_dir: str, n_themes: int = 40, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Per minute and learned theme: its typical words, its posts, and their share of the minute.
 
-    Each post counts once, and shares are among the posts that have a theme.
+    Each post that has a word besides stop words counts once, and shares are among those.
     """
     minute = period_start("ts", MINUTE).alias("minute_start")
     words = first_deliveries(POSTS.read(spark, data_dir), minute, "lang", "text").select(
@@ -89,12 +120,12 @@ def word_themes(spark: SparkSession, data_dir: str, n_themes: int = 40) -> DataF
     has_letter = text.is_ascii("word") | F.col("word").rlike(r"\p{L}")
     content = without_stop_words(words.where(has_letter), STOP_WORDS.read(spark, data_dir))
     by_post = content.groupBy("post_id", "minute_start").agg(F.collect_list("word").alias("words"))
-    posts, n_posts = materialize_counted(by_post.drop("post_id"), "post-words")
-    model = ThemeModel.fit(posts, n_themes) if n_posts else None
+    posts = materialize(by_post, "post-words")
+    model = ThemeModel.fit(posts, n_themes, tolerance)
     if model is None:
         return no_rows(spark, _SHARES_SCHEMA)
 
-    sizes = model.assign().groupBy("minute_start", "theme_no").count()
+    sizes = model.assign(posts).groupBy("minute_start", "theme_no").count()
     return sizes.select(
         "minute_start",
         "theme_no",
@@ -104,7 +135,34 @@ def word_themes(spark: SparkSession, data_dir: str, n_themes: int = 40) -> DataF
     )
 
 
-def _vectors(vectorizer: PipelineModel, posts: DataFrame) -> DataFrame:
-    """The posts with stored `features` for words, except where those are zero and point nowhere."""
-    vectors = materialize(vectorizer.transform(posts).drop("words", "present"), "post-vectors")
-    return vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+def _vectors(posts: DataFrame, idf: DataFrame) -> DataFrame:
+    """Each post's unit vector, as one row per `word` with its `weight`."""
+    words = posts.select("post_id", F.explode("words").alias("word"))
+    length = F.sqrt(F.sum(F.col("idf") ** 2).over(Window.partitionBy("post_id")))
+    weighted = lookup_join(words, idf, ["word"], MAX_MODEL_BYTES)
+    return weighted.select("post_id", "word", (F.col("idf") / length).alias("weight"))
+
+
+def _seeds(vectors: DataFrame, n_themes: int) -> Centres:
+    """Single posts as first centres, drawn a few at a time and favouring those unlike the rest."""
+    fits = vectors.groupBy("post_id").agg(F.lit(0.0).alias("similarity"))
+    chance = (F.pmod(F.xxhash64("post_id"), F.lit(1 << 40)) + 1) / (1 << 40)
+    wait = -F.log(chance) / F.greatest((1 - F.col("similarity")) ** 2, F.lit(1e-12))
+    seeds = []
+    for step in range(1, min(_SEEDING_STEPS, n_themes) + 1):
+        missing = math.ceil(n_themes * step / min(_SEEDING_STEPS, n_themes)) - len(seeds)
+        seeds += [row.post_id for row in fits.orderBy(wait).limit(missing).collect()]
+        theme_no = F.array_position(F.lit(seeds), F.col("post_id"))
+        members = vectors.where(F.col("post_id").isin(seeds)).withColumn("theme_no", theme_no)
+        centres = Centres.of(members, n_themes)
+        fits = centres.nearest(vectors)
+    return centres
+
+
+def _names(centres: Centres) -> list[str]:
+    weights = centres.sums.select("word", F.posexplode("sums").alias("theme", "weight"))
+    typical = top_k(weights.where("weight > 0"), ["theme"], "word", WORDS_PER_NAME, by="weight")
+    names = [[] for _ in centres.lengths]
+    for row in sorted(typical.collect()):
+        names[row.theme].append(row.word)
+    return [" ".join(words) for words in names]

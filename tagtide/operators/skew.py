@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 4 << 20
+# A model meets every word of every post, so a larger one is still worth broadcasting.
+MAX_MODEL_BYTES = 64 << 20
 SALTS = 64
 
 
@@ -21,18 +23,27 @@ def salt() -> Column:
     return F.spark_partition_id() % SALTS
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join by shuffle in which the `rows` of each key go to many tasks."""
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join by shuffle in which the `rows` of each key go to many tasks."""
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     name = "_salt"
     while name in map(str.lower, rows.columns + lookup.columns):
         name = f"_{name}"
     copies = lookup.withColumn(name, every_salt).hint("merge")
-    return rows.withColumn(name, salt()).join(copies, [*keys, name]).drop(name)
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join that broadcasts a stored `lookup` if it measures small, and else is salted."""
-    if measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), keys)
-    return salted_join(rows, lookup, keys)
+    return rows.withColumn(name, salt()).join(copies, [*keys, name], how).drop(name)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    known_bytes: int | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """A join that broadcasts a stored `lookup` if it measures small, and else is salted."""
+    if (measured_bytes(lookup) if known_bytes is None else known_bytes) <= max_bytes:
+        return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)

@@ -2,16 +2,24 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.models.accounts import suspect_accounts
 from tagtide.models.forecast import hashtag_count_forecast, with_forecast
-from tagtide.models.hotspots import geo_hotspots
-from tagtide.models.suggestions import hashtag_suggestions
+from tagtide.models.hotspots import find_hotspots, geo_hotspots
+from tagtide.models.suggestions import HashtagModel, hashtag_suggestions
 from tagtide.models.themes import ThemeModel, word_themes
-from tagtide.plans.shared_sql import FIRST_DELIVERIES, LINE_HASHTAGS, ON_THE_MAP, period
+from tagtide.plans.shared_sql import (
+    FIRST_DELIVERIES,
+    LINE_HASHTAGS,
+    ON_THE_MAP,
+    content_words,
+    period,
+)
 from tests import brute_force
 from tests.support import duckdb_result, frame, land, post, rows_of
 
@@ -103,33 +111,88 @@ def test_a_single_place_is_a_single_hotspot(spark, tmp_path):
     assert rows_of(geo_hotspots(spark, str(tmp_path))) == [(1, 3, 4, 5, 3, 4, 3, 4)]
 
 
+def test_clusters_within_one_degree_are_told_apart(spark):
+    rng = random.Random(7)
+    corners = [(lon, lat) for lon in (2.1, 2.8) for lat in (48.1, 48.8)]
+    points = [(rng.gauss(lon, 0.005), rng.gauss(lat, 0.005)) for lon, lat in corners * 50]
+    found = rows_of(find_hotspots(frame(spark, "lon DOUBLE, lat DOUBLE", points), k=4))
+    assert {(round(row[1], 1), round(row[2], 1)) for row in found} == set(corners)
+
+
+def test_suggestions_keep_evidence_for_each_word(spark):
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    posts = frame(spark, "text STRING, hashtags ARRAY<STRING>", [(" ".join(words), ["#a"])])
+    assert [word for word, _ in rows_of(HashtagModel.fit(posts).evidence)] == words
+
+
+def test_minutes_with_unsteady_traffic_still_teach_the_forecast(spark):
+    rows = [("#a", minute, 10 * minute, 100 * (1 + minute % 2)) for minute in range(30)]
+    series = frame(spark, "hashtag STRING, minute_start LONG, actual LONG, traffic LONG", rows)
+    assert rows_of(with_forecast(series, F.col("minute_start") < 29))[-1][-1] > 270
+
+
+WORDS = "post_id BIGINT, words ARRAY<STRING>"
+
+
+@pytest.mark.usefixtures("two_partitions")
 def test_planted_themes_are_recognised_in_held_out_posts(spark):
     rng = random.Random(5)
 
     def posts(n):
-        themes = [rng.randrange(4) for _ in range(n)]
-        rows = [
-            (theme, [f"{theme}:{w}" for w in rng.sample(range(8), 4)] + rng.sample("abcdef", 3))
-            for theme in themes
-        ]
-        # One partition, so that the seeded fit is the same on any number of cores.
-        return frame(spark, "theme INT, words ARRAY<STRING>", rows).coalesce(1)
+        def words(theme):
+            return [f"{theme}:{w}" for w in rng.sample(range(8), 4)] + rng.sample("abcdef", 3)
+
+        return frame(spark, WORDS, [(post_id, words(post_id % 4)) for post_id in range(n)])
 
     model = ThemeModel.fit(posts(600), n_themes=6)
-    assigned = rows_of(model.assign(posts(200)).select("theme", "theme_no"))
+    assigned = rows_of(model.assign(posts(200)))
     assert len(assigned) == 200
-    named_right = [model.names[no - 1].startswith(f"{theme}:") for theme, no in assigned]
+    named_right = [model.names[no - 1].startswith(f"{post_id % 4}:") for post_id, no in assigned]
     assert np.mean(named_right) >= 0.95
 
 
-def test_posts_that_are_all_alike_have_no_themes(spark):
-    assert ThemeModel.fit(frame(spark, "words ARRAY<STRING>", [(["a"],)] * 3), n_themes=2) is None
+@pytest.mark.usefixtures("two_partitions")
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark):
+    common = [[f"common{n}" for n in range(9000)]] * 6
+    rare = [[f"rare{n}" for n in range(4) if n != missing] for missing in range(4)]
+    posts = frame(spark, WORDS, enumerate(common + rare))
+    model = ThemeModel.fit(posts, n_themes=2)
+    names = [model.names[no - 1] for _, no in rows_of(model.assign(posts))]
+    assert [name.startswith("rare") for name in names] == [False] * 6 + [True] * 4
+
+
+@pytest.mark.usefixtures("two_partitions")
+def test_posts_that_are_all_alike_share_one_theme(spark):
+    posts = frame(spark, WORDS, enumerate([["a"]] * 3))
+    assert ThemeModel.fit(posts, n_themes=2).names == ["a", ""]
 
 
-def test_theme_shares_add_up_in_every_minute(spark, odd_dir):
-    shares = Counter()
+@pytest.mark.usefixtures("two_partitions")
+def test_every_post_with_a_content_word_has_a_theme(spark, odd_dir):
+    shares, sizes = Counter(), Counter()
     for minute, theme_no, words, n_posts, share in rows_of(word_themes(spark, odd_dir, n_themes=5)):
         assert 1 <= theme_no <= 5 and words and n_posts >= 1
         shares[minute] += share
-    assert len(shares) > 80
+        sizes[minute] += n_posts
+    worded = rf"""
+        SELECT {period(60)}, count(DISTINCT post_id) FROM {content_words(FIRST_DELIVERIES)}
+        WHERE regexp_matches(word, '\pL') GROUP BY ALL
+    """
+    assert sizes == dict(rows_of(duckdb_result(odd_dir, worded)))
     assert list(shares.values()) == pytest.approx([1] * len(shares))
+
+
+def test_automated_accounts_stand_out_from_ordinary_ones(spark, tmp_path):
+    rng = random.Random(8)
+
+    def chat():
+        return "".join(rng.choices("abcdefg ", k=30)) + rng.choice(["", " #tag"])
+
+    said = [(user, rng.randrange(5000), chat()) for user in range(100) for _ in range(user % 20)]
+    said += [(200, second, chat()) for second in range(200)]
+    said += [(201, 70 * n, f"buy now {n}") for n in range(30)]
+    said += [(202, 70 * n, chat() + " #ad" * 9) for n in range(30)] + [(None, 0, "")] * 99
+    posts = [post(n, second, text, user_id=user) for n, (user, second, text) in enumerate(said)]
+    land(tmp_path, "posts", posts + posts[:1] * 50)
+    muted = suspect_accounts(spark, str(tmp_path)).where("mute").select("user_id", "main_sign")
+    assert rows_of(muted) == [(200, "pace"), (201, "repetition"), (202, "tagging")]
