@@ -1,6 +1,7 @@
 """Tables that are rebuilt from the stored posts: the trend history and the post archive.
 
-Each job can be run again on the same table, and a run that stops leaves the table as it was.
+Each job can be run again on the same table, and then writes only the hours or days that have
+changed. A run that stops leaves the table as it was.
 """
 
 from collections.abc import Sequence
@@ -45,7 +46,7 @@ def backfill_top_hashtags(
         top = top.where(F.col("hour_start").isin(*hours))
 
     history = VersionedTable(spark, output or new_folder(spark, "trend-history"), "hour_start")
-    history.replace(top, hours)
+    history.refresh(top, hours)
     return history.read()
 
 
@@ -60,5 +61,5 @@ def archive_posts(spark: SparkSession, data_dir: str, output: str | None = None)
         POSTS.read(spark, data_dir), "ts", "received_at", "user_id", "text", "lang", *coordinates
     )
     archive = VersionedTable(spark, output or new_folder(spark, "post-archive"), "post_date")
-    archive.replace(latest.withColumn("post_date", utc_date("ts")))
+    archive.refresh(latest.withColumn("post_date", utc_date("ts")))
     return archive.read()

@@ -6,6 +6,7 @@ nothing changes.
 
 import uuid
 from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from tagtide.sources.scratch import materialize, new_folder, store
 from tagtide.sources.tables import FEED_LINES, POSTS
 from tagtide.sources.versioned import VersionedTable
 
+POSTS_PER_PART = 5_000_000
+
 
 def merge_feed_into_posts(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -58,30 +61,39 @@ class PostTexts:
     """One row per post with its current text.
 
     A row remembers the feed line that set it, so feeds may be merged in any order. A deleted post
-    leaves a row without text behind, so that no later line brings it back.
+    leaves a row without text behind, so that no later line brings it back. The table is divided
+    into ranges of ids, and a merge reads and rewrites only those that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path)
+        self.table = VersionedTable(spark, path, "part")
 
-    def start_from(self, posts: DataFrame) -> None:
+    def start_from(self, posts: DataFrame, posts_per_part: int = POSTS_PER_PART) -> None:
         """Fill the table with each stored post's latest delivery."""
+        quartiles = F.percentile_approx("post_id", [0.25, 0.75])
+        n_posts, middle_ids = posts.agg(F.count("*"), quartiles).first()
+        id_spacing = 2 * (middle_ids[1] - middle_ids[0]) // n_posts if n_posts > 1 else 1 << 32
+        ids_per_part = min(posts_per_part * max(id_spacing, 1), 1 << 62)
         start = last_deliveries(posts, "text").select(
             "post_id",
             "text",
             F.lit("stored").alias("origin"),
             F.lit(None).cast("struct<received_at: timestamp, line_id: bigint>").alias("set_by"),
+            F.expr(f"post_id DIV {ids_per_part}").alias("part"),
         )
-        self.table.replace(start)
+        self.table.replace(start, ids_per_part=ids_per_part)
 
     def merge(self, feed_lines: DataFrame) -> None:
         """Apply the inserts, updates and deletes of some feed lines."""
         changes = post_changes(feed_lines).select("post_id", F.struct("*").alias("change"))
+        changes = materialize(changes, "changes")
+        part = F.expr(f"post_id DIV {self.table.notes['ids_per_part']}")
+        parts = changes.agg(F.collect_set(part)).first()[0]
         change, origin = F.col("change"), F.col("origin")
         deleted = change.deleted | (origin == "deleted")
         newer = change.text.isNotNull() & F.coalesce(change.set_by > F.col("set_by"), F.lit(True))
         merged = (
-            self.table.read()
+            self.table.read(parts)
             .join(changes, "post_id", "full")
             .select(
                 "post_id",
@@ -95,13 +107,14 @@ class PostTexts:
                 .otherwise(origin)
                 .alias("origin"),
                 F.greatest(change.set_by, "set_by").alias("set_by"),
+                part.alias("part"),
             )
         )
-        self.table.replace(merged)
+        self.table.replace(merged, parts)
 
     def read(self) -> DataFrame:
         """`post_id`, `text` and `origin` of the posts that are not deleted."""
-        return self.table.read().where(F.col("origin") != "deleted").drop("set_by")
+        return self.table.read().where(F.col("origin") != "deleted").drop("set_by", "part")
 
 
 class HashtagTotals:
@@ -116,29 +129,49 @@ class HashtagTotals:
         return sorted(posts.agg(F.collect_set(period_start("received_at", HOUR))).first()[0])
 
     def add(self, posts: DataFrame, loads: Iterable[int]) -> None:
-        """Add those of the given loads that the table lacks. A load must be complete by then."""
-        applied = set(self.table.notes.get("loads", ()))
-        new = set(loads) - applied
+        """Add those of the given loads that the table lacks, or that have grown since.
+
+        Each load's own counts are kept, so an hour may be added before it is over: its earlier
+        share of the totals is then taken back. No other load is counted again.
+        """
+        applied = {load: (size, kept) for load, size, kept in self.table.notes.get("loads", ())}
+        sizes = _of_loads(posts, set(loads)).groupBy("load").count().collect()
+        new = {load: size for load, size in sizes if load not in applied or size > applied[load][0]}
         if self.table.exists and not new:
             return
-        load = period_start("received_at", HOUR)
-        in_range = during("received_at", min(new, default=0), max(new, default=0) + HOUR)
-        parts = (
-            post_hashtags(posts.where(in_range & load.isin(*new)))
-            .groupBy("hashtag", load.alias("last_load"))
-            .agg(F.count("*").alias("hashtag_count"))
-            .withColumn("first_load", F.col("last_load"))
-            .withColumn("last_load_count", F.col("hashtag_count"))
-        )
+
+        kept = uuid.uuid4().hex
+        uses = post_hashtags(_of_loads(posts, set(new))).groupBy("hashtag", "load")
+        counts = store(uses.agg(F.count("*").alias("hashtag_count")), self._counts_path(kept))
+        parts = [
+            counts.withColumns(
+                {
+                    "first_load": F.col("load"),
+                    "last_load": F.col("load"),
+                    "last_load_count": F.col("hashtag_count"),
+                }
+            )
+        ]
         if self.table.exists:
-            parts = parts.unionByName(self.table.read())
-        totals = parts.groupBy("hashtag").agg(
+            parts.append(self.table.read())
+        for load in new.keys() & applied.keys():
+            earlier = self.table.spark.read.parquet(self._counts_path(applied[load][1]))
+            earlier = earlier.where(F.col("load") == load)
+            parts.append(earlier.withColumn("hashtag_count", -F.col("hashtag_count")))
+
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        totals = together.groupBy("hashtag").agg(
             F.sum("hashtag_count").alias("hashtag_count"),
             F.min("first_load").alias("first_load"),
             F.max("last_load").alias("last_load"),
-            F.max_by("last_load_count", "last_load").alias("last_load_count"),
+            # A stored total has no `load`, so a recount of its last load wins the tie.
+            F.max_by("last_load_count", F.struct("last_load", "load")).alias("last_load_count"),
         )
-        self.table.replace(totals, loads=sorted(applied | new))
+        applied |= {load: (size, kept) for load, size in new.items()}
+        self.table.replace(totals, loads=[(load, *applied[load]) for load in sorted(applied)])
+
+    def _counts_path(self, name: str) -> str:
+        return f"{self.table.path}/_load-counts/{name}"
 
 
 class PublishedCounts:
@@ -183,9 +216,16 @@ class PublishedCounts:
         )
 
     def _retraction_path(self, retraction: str) -> str:
-        return f"{self.table.path}/retracted-ids/{retraction}"
+        return f"{self.table.path}/_retracted-ids/{retraction}"
 
     @staticmethod
     def _count(posts: DataFrame) -> DataFrame:
         counts = window_counts(post_hashtags(posts), "hashtag", TREND_WINDOWS)
         return counts.withColumn("day_start", floor_to("window_end", DAY))
+
+
+def _of_loads(posts: DataFrame, loads: set[int]) -> DataFrame:
+    """The posts of some hourly loads, each with its `load`. The scan skips other times."""
+    in_range = during("received_at", min(loads, default=0), max(loads, default=0) + HOUR)
+    timed = posts.where(in_range).withColumn("load", period_start("received_at", HOUR))
+    return timed.where(F.col("load").isin(*loads))

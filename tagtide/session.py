@@ -23,7 +23,7 @@ def session_builder(app_name: str) -> SparkSession.Builder:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

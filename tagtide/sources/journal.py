@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -11,17 +11,22 @@ from tagtide.sources.files import Location
 
 JOURNAL_FOLDER = "_journal"
 
+_SHELF_FOLDER = "_shelves"
+_SHELF = re.compile(rf"{_SHELF_FOLDER}/\w+\.json")
 _DATA_FOLDER = re.compile(r"version=(\d+)-[0-9a-f]+")
+_DATA_PATH = re.compile(r'"(version=[^"]+)"')
 
 
 class Journal:
-    """The `record` of the table at `path`. It changes atomically: each version is a new file."""
+    """The `record` of the table at `path`. It changes atomically: each version is a new file.
+
+    The files lie in nested folders of a hundred, so the latest is found as fast at any age.
+    """
 
     def __init__(self, spark: SparkSession, path: str, initial: dict):
         self._spark = spark
         self._path = path
-        self._folder = Location(spark, f"{path}/{JOURNAL_FOLDER}")
-        self.version = max(_versions(self._folder.names()), default=0)
+        self.version, _ = next(self._newest_first(f"{path}/{JOURNAL_FOLDER}"), (0, None))
         self.record = json.loads(self._file(self.version).read_text()) if self.version else initial
 
     def new_data_folder(self) -> str:
@@ -34,24 +39,52 @@ class Journal:
         self._file(self.version + 1).publish_text(json.dumps(record))
         self.version, self.record = self.version + 1, record
 
+    def shelve(self, entries: list) -> str:
+        """Put entries that will never change in a file of their own, for the record to name."""
+        name = f"{_SHELF_FOLDER}/{uuid.uuid4().hex}.json"
+        self._location(name).publish_text(json.dumps(entries))
+        return name
+
+    def shelved(self, name: str) -> list:
+        """The entries that `shelve` has put away under a name."""
+        return json.loads(self._location(name).read_text())
+
     def unused_since(self, epoch_seconds: float) -> list[str]:
         """The data folders and journal files that no version since that moment refers to."""
-        old = _versions(e.name for e in self._folder.entries() if e.modified <= epoch_seconds)
+        files = self._newest_first(f"{self._path}/{JOURNAL_FOLDER}")
+        old = [version for version, modified in files if modified <= epoch_seconds]
         if not old:
             return []
-        *superseded, in_force = old
+        in_force, *superseded = old
         record = self._file(in_force).read_text()
-        data = filter(None, map(_DATA_FOLDER.fullmatch, Location(self._spark, self._path).names()))
-        unused = [name[0] for name in data if int(name[1]) <= in_force and name[0] not in record]
+        shelves = (self._location(name).read_text() for name in _SHELF.findall(record))
+        used = set(_DATA_PATH.findall("".join([record, *shelves])))
+        used_versions = {path.partition("/")[0] for path in used}
+
+        unused = []
+        for data in filter(None, map(_DATA_FOLDER.fullmatch, self._location("").names())):
+            if data[0] not in used_versions and int(data[1]) <= in_force:
+                unused.append(data[0])
+            elif data[0] in used_versions and data[0] not in used:
+                parts = (f"{data[0]}/{name}" for name in self._location(data[0]).names())
+                unused += [part for part in parts if part.count("=") == 2 and part not in used]
         return [f"{self._path}/{name}" for name in (*unused, *map(_file_name, superseded))]
 
-    def _file(self, version: int) -> Location:
-        return Location(self._spark, f"{self._path}/{_file_name(version)}")
+    def _newest_first(self, folder: str) -> Iterator[tuple[int, float]]:
+        """Each version under a folder, and when it was published."""
+        for entry in reversed(Location(self._spark, folder).entries()):
+            if entry.is_folder:
+                yield from self._newest_first(f"{folder}/{entry.name}")
+            elif entry.name.endswith(".json"):
+                yield int(entry.name.removesuffix(".json")), entry.modified
 
+    def _file(self, version: int) -> Location:
+        return self._location(_file_name(version))
 
-def _versions(names: Iterable[str]) -> list[int]:
-    return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def _location(self, name: str) -> Location:
+        return Location(self._spark, f"{self._path}/{name}")
 
 
 def _file_name(version: int) -> str:
-    return f"{JOURNAL_FOLDER}/{version:010d}.json"
+    digits = f"{version:010d}"
+    return f"{JOURNAL_FOLDER}/{digits[:4]}/{digits[4:6]}/{digits[6:8]}/{digits}.json"

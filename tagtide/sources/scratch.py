@@ -1,5 +1,6 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
+import functools
 import tempfile
 import uuid
 
@@ -42,11 +43,14 @@ def materialize_counted(
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_mode()
+
+
+@functools.cache
+def _folder_of_local_mode() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='tagtide-')}"

@@ -4,9 +4,13 @@ Each micro-batch writes only its own rows, as a new *piece*. The table's `merge`
 ordinary DataFrame step such as "the greatest count per key", folds the pieces together on
 reading and when they are compacted. A journal lists the pieces, so readers never see an
 unfinished one and a replayed batch takes the place of its first attempt.
+
+Only small, recent pieces are compacted. All others are *settled* and never rewritten, so a batch
+costs the same however old the table is.
 """
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +24,11 @@ from tagtide.sources.tables import no_rows
 Merge = Callable[[DataFrame], DataFrame]
 
 PIECES_PER_COMPACTION = 8
+# A piece is settled after this many compactions, or if another would rewrite more than these rows.
+MAX_COMPACTIONS = 2
+MAX_COMPACTED_ROWS = 100_000
+# Old pieces are listed in files of this many, which keeps the journal's record short.
+PIECES_PER_SHELF = 256
 
 
 def merge_by(keys: Sequence[str], aggregate: Callable[[str], Column]) -> Merge:
@@ -43,6 +52,14 @@ class _Piece(NamedTuple):
     folder: str
     batch_id: int
     compactions: int
+    n_rows: int
+    low: int | None
+    high: int | None
+
+
+class _Shelf(NamedTuple):
+    name: str
+    batch_id: int
     low: int | None
     high: int | None
 
@@ -62,7 +79,7 @@ class UpsertedTable:
         self._no_rows = no_rows(spark, schema)
         self._merge = merge
         self._order = order
-        empty = {"last_batch": -1, "pieces": [], "notes": {}}
+        empty = {"last_batch": -1, "shelves": [], "pieces": [], "notes": {}}
         self._journal = Journal(spark, self._path, empty)
 
     @property
@@ -79,9 +96,16 @@ class UpsertedTable:
         """Take in a batch's `rows`, which need no merging among themselves, and read them back."""
         if batch_id < self.last_batch:
             raise ValueError(f"{self._path} was written under another checkpoint")
-        earlier = self._compact([piece for piece in self._pieces() if piece.batch_id < batch_id])
+        earlier = self._compact([piece for piece in self._recent() if piece.batch_id < batch_id])
+        shelves = self._shelves()
+        if len(earlier) >= PIECES_PER_SHELF:
+            span = _span(earlier) or (None, None)
+            shelves.append(_Shelf(self._journal.shelve(earlier), earlier[-1].batch_id, *span))
+            earlier = []
         piece = self._write(rows, batch_id, compactions=0)
-        self._journal.update(last_batch=batch_id, pieces=[*earlier, piece], notes=notes)
+        self._journal.update(
+            last_batch=batch_id, shelves=shelves, pieces=[*earlier, piece], notes=notes
+        )
         return self._read([piece])
 
     def read(self, since: int | None = None, before_batch: int | None = None) -> DataFrame:
@@ -90,20 +114,43 @@ class UpsertedTable:
         The id of the latest or next batch as `before_batch` gives the table as that batch finds it,
         also on a replay.
         """
-        pieces = [p for p in self._pieces() if before_batch is None or p.batch_id < before_batch]
         if since is None:
-            return self._read(pieces)
-        recent = [piece for piece in pieces if piece.high is not None and piece.high >= since]
+            return self._read(self._pieces(lambda _: True, before_batch))
+        recent = self._pieces(lambda p: p.high is not None and p.high >= since, before_batch)
         return self._read(recent).where(F.col(self._order) >= since)
 
+    def read_at(self, values: Iterable[int], before_batch: int | None = None) -> DataFrame:
+        """The current rows whose `order` is one of `values`, from the pieces that span any."""
+        values = sorted(values)
+
+        def spans_one(part: _Piece | _Shelf) -> bool:
+            if part.low is None:
+                return False
+            return bisect_left(values, part.low) < bisect_right(values, part.high)
+
+        rows = self._read(self._pieces(spans_one, before_batch))
+        return rows.where(F.col(self._order).isin(values))
+
     def span(self, after_batch: int = -1) -> Span | None:
         """Bounds on `order` in the rows written after a batch. None if there are no such rows."""
-        pieces = [p for p in self._pieces() if p.batch_id > after_batch and p.low is not None]
-        return Span(min(p.low for p in pieces), max(p.high for p in pieces)) if pieces else None
+        # A piece that the writer shelves meanwhile is seen twice in this order, but never missed.
+        return _span(p for p in (*self._recent(), *self._shelves()) if p.batch_id > after_batch)
 
-    def _pieces(self) -> list[_Piece]:
+    def _recent(self) -> list[_Piece]:
         return [_Piece(*fields) for fields in self._journal.record["pieces"]]
 
+    def _shelves(self) -> list[_Shelf]:
+        return [_Shelf(*fields) for fields in self._journal.record["shelves"]]
+
+    def _pieces(
+        self, wanted: Callable[[_Piece | _Shelf], bool], before_batch: int | None
+    ) -> list[_Piece]:
+        record = self._journal.record
+        shelves = filter(wanted, map(_Shelf._make, record["shelves"]))
+        old = (fields for shelf in shelves for fields in self._journal.shelved(shelf.name))
+        pieces = filter(wanted, map(_Piece._make, [*old, *record["pieces"]]))
+        return [p for p in pieces if before_batch is None or p.batch_id < before_batch]
+
     def _read(self, pieces: list[_Piece]) -> DataFrame:
         if not pieces:
             return self._no_rows
@@ -114,20 +161,28 @@ class UpsertedTable:
     def _write(self, rows: DataFrame, batch_id: int, compactions: int) -> _Piece:
         folder = self._journal.new_data_folder()
         span, order = Observation(), F.col(self._order).cast("bigint")
+        ends = F.min(order).alias("low"), F.max(order).alias("high")
         # The union checks the columns and moves a micro-batch into the table's own session, where
         # adaptive execution packs a small result into few files.
         (
             self._no_rows.unionByName(rows)
             .sortWithinPartitions(self._order)
-            .observe(span, F.min(order).alias("low"), F.max(order).alias("high"))
+            .observe(span, F.count("*").alias("n_rows"), *ends)
             .write.parquet(f"{self._path}/{folder}")
         )
         return _Piece(folder, batch_id, compactions, **span.get)
 
     def _compact(self, pieces: list[_Piece]) -> list[_Piece]:
-        """Join runs of equally often compacted pieces: few are left, and rewrites stay rare."""
+        """Join the latest pieces if enough of them are equally often compacted, and not settled."""
         run = pieces[-PIECES_PER_COMPACTION:]
-        if len(run) < PIECES_PER_COMPACTION or run[0].compactions != run[-1].compactions:
+        if len(run) < PIECES_PER_COMPACTION or len({p.compactions for p in run}) > 1:
+            return pieces
+        if run[0].compactions >= MAX_COMPACTIONS or sum(p.n_rows for p in run) > MAX_COMPACTED_ROWS:
             return pieces
         joined = self._write(self._read(run), run[-1].batch_id, run[0].compactions + 1)
         return self._compact([*pieces[: -len(run)], joined])
+
+
+def _span(parts: Iterable[_Piece | _Shelf]) -> Span | None:
+    filled = [part for part in parts if part.low is not None]
+    return Span(min(p.low for p in filled), max(p.high for p in filled)) if filled else None

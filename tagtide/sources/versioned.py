@@ -4,20 +4,26 @@ Overwriting a folder loses the table if the job stops at the wrong moment. Here
 to a new folder, and a journal entry then says which folder holds each partition:
 
     <table>/version=7-9f2c41d0/hour_start=1710025200/part-....parquet
-    <table>/_journal/0000000007.json
+    <table>/_journal/0000/00/00/0000000007.json
 
-A table has one writer at a time. Nothing is ever deleted; see `retention`.
+A table has one writer at a time. Nothing is ever deleted; see `retention`. Until a partition is
+replaced, and again once its old folder is removed, the table can be read as plain Parquet. In
+between, a marker file in the old folder makes such a read fail instead of counting rows twice.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.sources.files import Location
 from tagtide.sources.journal import Journal
+from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import no_rows
 
+SUPERSEDED = "SUPERSEDED"
+
 
 class VersionedTable:
     """The table at `path` as it was when opened or last changed through this object."""
@@ -39,7 +45,7 @@ class VersionedTable:
         """What the writer has recorded along with the rows, such as the loads applied."""
         return self._journal.record["notes"]
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
         """The current rows. Only the files of the given `partitions` are listed and read."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -48,30 +54,47 @@ class VersionedTable:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders, pathGlobFilter="*.parquet").select(*schema.names)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[object] | None = None, **notes: object
+        self, rows: DataFrame, partitions: Sequence[object] | None = None, **notes: object
     ) -> None:
         """Make `rows` the whole table, or else the new content of just these `partitions`."""
         version = self._journal.new_data_folder()
         written = self._write(rows, f"{self.path}/{version}")
+        for folder in self.folders_in_use(partitions):
+            marker = Location(self.spark, f"{folder}/{SUPERSEDED}")
+            if not marker.exists():
+                marker.publish_text("Newer files replace these. The journal says which count.\n")
         stored = self._journal.record["versions"]
         replaced = self._names(partitions)
         kept = {name: folder for name, folder in stored.items() if name not in replaced}
         self._journal.update(
             schema=rows.schema.jsonValue(),
-            versions=kept | dict.fromkeys(written, version),
+            versions=kept | {name: f"{version}/{name}".rstrip("/") for name in written},
             notes=self.notes | notes,
         )
 
-    def folders_in_use(self, partitions: Iterable[object] | None = None) -> list[str]:
+    def refresh(self, rows: DataFrame, partitions: Sequence[object] | None = None) -> None:
+        """`replace` for a divided table, which leaves the partitions with equal rows untouched."""
+        if not self.exists:
+            self.replace(rows, partitions)
+            return
+        rows = materialize(rows, "refreshed")
+        digest = F.xxhash64(F.to_json(F.struct("*")), *rows.columns).cast("decimal(28)")
+        new = rows.select(self._partition_by, digest.alias("digest"))
+        old = self.read(partitions).select(self._partition_by, -digest)
+        sums = new.union(old).groupBy(self._partition_by).agg(F.sum("digest").alias("difference"))
+        if changed := [row[0] for row in sums.where("difference != 0").collect()]:
+            self.replace(rows.where(F.col(self._partition_by).isin(changed)), changed)
+
+    def folders_in_use(self, partitions: Sequence[object] | None = None) -> list[str]:
         """Where the current rows are, for tools that read plain Parquet."""
         stored = self._journal.record["versions"]
         names = sorted(self._names(partitions) & stored.keys())
-        return [f"{self.path}/{stored[name]}/{name}" for name in names]
+        return [f"{self.path}/{stored[name]}" for name in names]
 
-    def _names(self, partitions: Iterable[object] | None) -> set[str]:
+    def _names(self, partitions: Sequence[object] | None) -> set[str]:
         if partitions is None:
             return set(self._journal.record["versions"])
         return {f"{self._partition_by}={value}" for value in partitions}

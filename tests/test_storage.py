@@ -1,10 +1,15 @@
+import json
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tagtide.sources import scratch
+from tagtide.sources.files import Location
+from tagtide.sources.journal import Journal
 from tagtide.sources.retention import obsolete_paths
 from tagtide.sources.upserted import UpsertedTable, merge_by
 from tagtide.sources.versioned import VersionedTable
@@ -69,6 +74,41 @@ def test_replays_and_compaction_never_double_a_batch(spark, tmp_path, monkeypatc
     assert table.span(after_batch=4) is None
 
 
+def test_settled_pieces_are_never_rewritten_and_leave_the_record(spark, tmp_path, monkeypatch):
+    limits = {"PIECES_PER_COMPACTION": 2, "MAX_COMPACTIONS": 1, "PIECES_PER_SHELF": 3}
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"tagtide.sources.upserted.{name}", limit)
+    for batch_id in range(12):
+        totals(spark, tmp_path).upsert(frame(spark, SCHEMA, [(batch_id, 1)]), batch_id)
+
+    files = map(pq.ParquetFile, tmp_path.glob("version=*/*.parquet"))
+    assert max(Counter(row for file in files for row in rows_of(file.read())).values()) == 2
+    assert len(json.loads(max(tmp_path.glob("_journal/**/*.json")).read_text())["pieces"]) <= 3
+    table = totals(spark, tmp_path)
+    assert rows_of(table.read()) == [(t, 1) for t in range(12)]
+    assert len(folders_read(table.read_at([0, 11]), tmp_path)) == 2
+    obsolete = set(map(Path, obsolete_paths(spark, str(tmp_path), keep_seconds=0)))
+    assert set(tmp_path.glob("version=*")) - obsolete == folders_read(table.read(), tmp_path)
+
+
+def test_large_pieces_are_settled_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tagtide.sources.upserted.PIECES_PER_COMPACTION", 2)
+    monkeypatch.setattr("tagtide.sources.upserted.MAX_COMPACTED_ROWS", 3)
+    for batch_id in range(3):
+        totals(spark, tmp_path).upsert(frame(spark, SCHEMA, [(0, 1), (1, 1)]), batch_id)
+    assert len(list(tmp_path.glob("version=*"))) == 3
+
+
+def test_a_long_journal_is_opened_without_listing_all_of_it(spark, tmp_path, monkeypatch):
+    journal = Journal(spark, str(tmp_path), {})
+    for version in range(1, 103):
+        journal.update(latest=version)
+    listed, entries = [], Location.entries
+    monkeypatch.setattr(Location, "entries", lambda at: listed.extend(entries(at)) or entries(at))
+    assert Journal(spark, str(tmp_path), {}).record == {"latest": 102}
+    assert len(listed) < 10
+
+
 def test_an_empty_batch_is_fine(spark, tmp_path):
     table = totals(spark, tmp_path)
     assert rows_of(table.upsert(table.read(), 0)) == []

@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tagtide.plans.archive import archive_posts, backfill_top_hashtags
-from tagtide.plans.merges import HashtagTotals, PostTexts, PublishedCounts
+from tagtide.plans.merges import HashtagTotals, PostTexts, PublishedCounts, upsert_hashtag_totals
+from tagtide.sources.retention import obsolete_paths
 from tagtide.sources.tables import FEED_LINES, POSTS, SchemaMismatch
 from tagtide.sources.versioned import VersionedTable
 from tests.support import START, feed_line, frame, land, post, rows_of
@@ -29,6 +30,7 @@ def test_a_backfill_of_one_hour_replaces_only_that_hour(spark, tmp_path):
     land(data, "posts", [post(1, HOUR - 30, "#edge")])
     first = rows_of(backfill_top_hashtags(spark, data, output))
     assert rows_of(backfill_top_hashtags(spark, data, output, hours=[START])) == first
+    assert spark.read.parquet(output).count() == len(first)
 
     land(data, "posts", [post(2, HOUR - 30, "#edge")])
     assert rows_of(backfill_top_hashtags(spark, data, output, hours=[START + HOUR])) == [
@@ -38,6 +40,18 @@ def test_a_backfill_of_one_hour_replaces_only_that_hour(spark, tmp_path):
     ]
 
 
+def test_a_plain_read_never_shows_an_hour_that_has_become_empty(spark, tmp_path):
+    output, staying = str(tmp_path / "history"), post(1, 0, "#a")
+    for name, posts in {"before": [staying, post(2, HOUR, "#gone")], "after": [staying]}.items():
+        land(tmp_path / name, "posts", posts)
+        history = backfill_top_hashtags(spark, str(tmp_path / name), output)
+    assert {row[2] for row in rows_of(history)} == {"#a"}
+    with pytest.raises(Exception, match="SUPERSEDED"):
+        spark.read.parquet(output).collect()
+    (emptied,) = (path for path in obsolete_paths(spark, output, 0) if "version=1-" in path)
+    assert emptied.endswith(f"hour_start={START + HOUR}")
+
+
 def test_a_backfill_checks_its_input(spark, tmp_path):
     land(tmp_path, "posts", pa.table({"post_id": ["7"], "text": ["#a"]}))
     faults = "post_id should be bigint but is string; ts should be timestamp but is missing"
@@ -52,6 +66,7 @@ def test_archiving_again_changes_nothing(spark, tmp_path):
     land(data, "posts", [post(1, -1, "late", received=DAY), post(2, 0, "")])
     first = rows_of(archive_posts(spark, data, output))
     assert rows_of(archive_posts(spark, data, output)) == first
+    assert spark.read.parquet(output).count() == len(first)
     folders = [path.rsplit("/", 1)[1] for path in VersionedTable(spark, output).folders_in_use()]
     assert folders == ["post_date=2023-12-31", "post_date=2024-01-01"]
 
@@ -78,6 +93,15 @@ def test_feeds_merge_in_any_order_and_more_than_once(spark, tmp_path, order):
     ]
 
 
+def test_a_merge_leaves_the_files_of_other_parts_alone(spark, tmp_path):
+    texts = PostTexts(spark, str(tmp_path))
+    texts.start_from(frame(spark, POSTS.schema, [post(n, 0, "stored") for n in range(40)]), 10)
+    before = set(texts.table.folders_in_use())
+    texts.merge(frame(spark, FEED_LINES.schema, [text_line(1, 1, 25, "edit")]))
+    assert (len(before), len(before.intersection(texts.table.folders_in_use()))) == (4, 3)
+    assert [row[1] for row in rows_of(texts.read())] == ["stored"] * 25 + ["edit"] + ["stored"] * 14
+
+
 def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path):
     texts = PostTexts(spark, str(tmp_path / "texts"))
     texts.start_from(frame(spark, POSTS.schema, [post(1, 0, "as stored")]))
@@ -102,6 +126,14 @@ def test_loads_add_up_in_any_grouping_and_only_once(spark, tmp_path, steps):
     ]
 
 
+def test_an_hour_that_was_added_before_its_end_is_completed(spark, tmp_path):
+    for posts in ([post(1, 0, "#a"), post(2, HOUR, "#a")], [post(3, HOUR + 9, "#a #b")], []):
+        land(tmp_path, "posts", posts)
+        totals = upsert_hashtag_totals(spark, str(tmp_path), str(tmp_path / "totals"))
+    last = START + HOUR
+    assert rows_of(totals) == [("#a", 3, START, last, 2), ("#b", 1, last, last, 1)]
+
+
 def test_a_retraction_acts_once_removes_zeros_and_spares_other_days(spark, tmp_path):
     rows = [post(1, 0, "#a #gone"), post(1, 0, "#a #gone"), post(2, 0, "#a"), post(3, DAY, "#a")]
     posts, deleted = frame(spark, POSTS.schema, rows), frame(spark, "post_id LONG", [(1,), (9,)])
