@@ -5,9 +5,6 @@ or its languages. Each post lists the keys it could be found by. An equi-join on
 candidates, and the exact rules are then checked on those alone.
 """
 
-from collections import defaultdict
-from collections.abc import Callable
-
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -48,14 +45,17 @@ def match_selections(
 
 def _propose_in_place(posts: DataFrame, requests: DataFrame, index: DataFrame) -> DataFrame:
     """Candidates, each once, from a single scan of every text for all terms together."""
-    own_key = F.concat(F.lit(_TERM), "selection_id")
-    index = index.union(requests.select("selection_id", own_key))
+    terms = requests.select("selection_id", F.explode("terms").alias("term"))
+    terms = terms.withColumn("key", F.concat(F.lit(_TERM), "term"))
+    found = F.coalesce("found_terms", F.array())
+    term_keys = F.transform(found, lambda term: F.concat(F.lit(_TERM), term))
+    outranked = F.exists(found, lambda t: _outranks(t) & F.array_contains("terms", t))
     return (
-        posts.withColumn("term_keys", _term_finder(requests)("text"))
-        .withColumn("key", F.explode(F.concat("term_keys", _keys_without_terms())))
-        .join(F.broadcast(index), "key")
-        .where(_is_term_key() | ~F.array_contains("term_keys", own_key))
-        .join(F.broadcast(requests.drop("terms")), "selection_id")
+        posts.withColumn("found_terms", found_terms(requests))
+        .withColumn("key", F.explode(F.concat(term_keys, _keys_without_terms())))
+        .join(F.broadcast(index.unionByName(terms, allowMissingColumns=True)), "key")
+        .join(F.broadcast(requests), "selection_id")
+        .where(F.col("terms").isNull() | ~outranked)
     )
 
 
@@ -71,8 +71,7 @@ def _propose_by_shuffle(posts: DataFrame, requests: DataFrame, index: DataFrame)
         lambda start: F.array(*(F.concat(F.lit(_TERM), start[1:n]) for n in ANCHOR_LENGTHS)),
     )
     keys = F.concat(F.array_distinct(F.flatten(anchors)), _keys_without_terms())
-    # Of several ways to one selection the least matching term counts, and a cell only if no term.
-    outranked = F.exists("terms", lambda t: (term.isNull() | (t < term)) & text.contains(t))
+    outranked = F.exists("terms", lambda t: _outranks(t) & text.contains(t))
     index = index.unionByName(anchored, allowMissingColumns=True)
     # Nearly all of a text's keys lead nowhere. Their hashes give them away before the shuffle.
     key_hash = F.pmod(F.xxhash64("key"), F.lit(KEY_HASHES)).alias("key_hash")
@@ -86,25 +85,34 @@ def _propose_by_shuffle(posts: DataFrame, requests: DataFrame, index: DataFrame)
     return candidates.where(F.col("terms").isNull() | ~outranked)
 
 
-def _term_finder(requests: DataFrame) -> Callable[[str], Column]:
-    """A function from a text column to the keys of the selections that have a term in it."""
-    owners = defaultdict(list)
-    for selection_id, term in requests.select("selection_id", F.explode("terms")).collect():
-        owners[term].append(f"{_TERM}{selection_id}")
-    if not owners:
-        return lambda text: F.array().cast("array<string>")
+def _outranks(term: Column) -> Column:
+    """Of several ways to one selection the least matching term counts, and a cell only if none."""
+    return F.col("term").isNull() | (term < F.col("term"))
+
+
+def found_terms(requests: DataFrame) -> Column:
+    """The distinct terms in a post's `text`, however many of the small `requests` share each.
+
+    Texts in a `lang` that no request with terms wants never reach Python, and give null.
+    """
+    asking = requests.where(F.col("terms").isNotNull()).select("langs", "terms").collect()
+    if not asking:
+        return F.array().cast("array<string>")
 
     # Spark can only search for one term at a time; an Aho-Corasick automaton finds all at once.
     automaton = ahocorasick.Automaton()
-    for term, keys in owners.items():
-        automaton.add_word(term, keys)
+    for term in {term for request in asking for term in request.terms}:
+        automaton.add_word(term, term)
     automaton.make_automaton()
 
     @F.pandas_udf("array<string>")
-    def term_keys(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [*{key for _, keys in automaton.iter(text) for key in keys}])
+    def search(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: [*{t for _, t in automaton.iter(text)}], na_action="ignore")
 
-    return term_keys
+    if any(request.langs is None for request in asking):
+        return search("text")
+    wanted = F.col("lang").isin(*{lang for request in asking for lang in request.langs})
+    return search(F.when(wanted, F.col("text")))
 
 
 def _tidy(selections: DataFrame) -> DataFrame:

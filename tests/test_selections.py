@@ -4,7 +4,7 @@ from math import inf, nan
 import pytest
 
 from tagtide.functions.geo import Box
-from tagtide.operators.routing import match_selections
+from tagtide.operators.routing import found_terms, match_selections
 from tagtide.operators.selection import DEFAULT_SELECTION, Selection
 from tagtide.operators.skew import MAX_BROADCAST_BYTES, lookup_join
 from tagtide.plans.selections import route_posts_to_selections, select_posts
@@ -84,10 +84,9 @@ def test_many_selections_equal_brute_force(spark, limits):
 
 
 @pytest.mark.parametrize("limit", [0, MAX_BROADCAST_BYTES])
-def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch, capsys, limit):
-    monkeypatch.setattr("tagtide.operators.skew.MAX_BROADCAST_BYTES", limit)
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, capsys, limit):
     rows = spark.range(0, 100, 1, 10).selectExpr("least(id, 3) AS key", "id")
-    joined = lookup_join(rows, frame(spark, "key BIGINT", [(0,), (3,)]), ["key"])
+    joined = lookup_join(rows, frame(spark, "key BIGINT", [(0,), (3,)]), ["key"], limit)
     assert rows_of(joined) == [(0, 0), *((3, n) for n in range(3, 100))]
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == (limit > 0)
@@ -100,3 +99,10 @@ def test_each_selection_gets_a_folder_of_whole_posts(spark, tmp_path):
     (folder,) = (tmp_path / "routed").glob("selection_id=*")
     assert folder.name == "selection_id=7"
     assert rows_of(spark.read.parquet(str(folder))) == [SAMPLE[4]]
+
+
+def test_a_term_is_found_once_however_many_requests_share_it(spark):
+    requests = [(n, ["en"], None, ["#"], False) for n in range(10_000)]
+    terms = found_terms(frame(spark, FEED_SELECTIONS.schema, requests))
+    found = rows_of(frame(spark, POSTS.schema, SAMPLE).select("post_id", terms))
+    assert [row[1] for row in found] == [["#"], ["#"], [], [], None, None]
