@@ -60,5 +60,6 @@ def every_step(rows: DataFrame, column: str, step: int) -> DataFrame:
     stride = step * _STEPS_PER_ROW
     ends = rows.agg(F.min(column).alias("first"), F.max(column).alias("last"))
     strides = ends.withColumn("first", F.explode(F.sequence("first", "last", F.lit(stride))))
+    strides = strides.repartition(rows.sparkSession.sparkContext.defaultParallelism, "first")
     last = F.least("last", F.col("first") + (stride - step))
     return strides.select(F.explode(F.sequence("first", last, F.lit(step))).alias(column))

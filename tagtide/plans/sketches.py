@@ -63,9 +63,11 @@ def vocabulary_growth(sketches: DataFrame) -> DataFrame:
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag's exact count and the estimated number of accounts that used it."""
     hashtags = post_hashtags(POSTS.read(spark, data_dir))
-    return hashtags.groupBy("hashtag").agg(
-        F.count("*").alias("hashtag_count"),
-        F.hll_sketch_estimate(hll_sketch("user_id")).alias("reach_estimate"),
+    parts = hashtags.withColumn("salt", salt()).groupBy("hashtag", "salt")
+    parts = parts.agg(F.count("*").alias("uses"), hll_sketch("user_id").alias("sketch"))
+    return parts.groupBy("hashtag").agg(
+        F.sum("uses").alias("hashtag_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach_estimate"),
     )
 
 

@@ -12,6 +12,7 @@ from tagtide.operators.deliveries import first_deliveries
 from tagtide.operators.ranking import TOP, top_k
 from tagtide.operators.running import every_step
 from tagtide.operators.tokens import line_hashtags, line_words, post_words
+from tagtide.sources.scratch import materialize
 from tagtide.sources.tables import POSTS, SOCKET_LINES
 
 # The hashtags that make up at least half a percent of a window's words.
@@ -110,7 +111,7 @@ def window_traffic(
             F.count(hashtag_count).alias("distinct_hashtags"),
         )
     )
-    of_lines = window_totals(lines, [], {"n_lines": OCCURRENCES}, windowing)
+    of_lines = materialize(window_totals(lines, [], {"n_lines": OCCURRENCES}, windowing), "lines")
     parts = (
         every_step(of_lines, "window_end", windowing.slide)
         .unionByName(of_lines, allowMissingColumns=True)
