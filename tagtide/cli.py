@@ -6,12 +6,13 @@ import json
 import logging
 import signal
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import catalog
-from tagtide.functions.clock import HOUR, TREND_WINDOWS, Windowing
+from tagtide.functions.clock import HOUR, MINUTE, TREND_WINDOWS, Windowing
 from tagtide.functions.geo import Box
 from tagtide.operators.messages import POSTS_TOPIC
 from tagtide.operators.ranking import TOP
@@ -28,13 +29,42 @@ from tagtide.sources.tables import (
     Table,
 )
 from tagtide.sources.topics import FolderLog, KafkaLog, MessageLog
-from tagtide.streaming import deliveries, episodes, estimates, fan_out, feeders, lifetime, trends
+from tagtide.streaming import (
+    deliveries,
+    episodes,
+    estimates,
+    fan_out,
+    feeders,
+    lifetime,
+    loads,
+    trends,
+)
 from tagtide.streaming.job import Folders, StreamJob
-from tagtide.streaming.reports import Report, print_report
+from tagtide.streaming.reports import Report, ReportCallback, print_report
 from tagtide.streaming.transports import LineReceiver
 
 _SOCKET, _TEXT, _FEEDER, _KAFKA = "socket://", "text:", "feeder:", "kafka://"
 _INPUTS = f"Parquet PATH, {_TEXT}PATH, {_FEEDER}PATH, {_SOCKET}HOST:PORT or {_KAFKA}SERVERS"
+# These act on every stream job.
+_COMMON_OPTIONS = {"command", "job", "input", "checkpoint", "output", "once", "show", "rows"}
+
+
+class _Consulted:
+    """Arguments that remember which of them have been looked at."""
+
+    def __init__(self, args: argparse.Namespace):
+        self.values = vars(args)
+        self.consulted = set(_COMMON_OPTIONS)
+
+    def __getattr__(self, name: str) -> object:
+        self.consulted.add(name)
+        return self.values[name]
+
+    def ignored(self) -> list[str]:
+        """The options that were given but that nothing has asked for."""
+        defaults = vars(_parser().parse_args(["stream", self.job, "input", "checkpoint"]))
+        given = (name for name, value in self.values.items() if value != defaults[name])
+        return [f"--{name.replace('_', '-')}" for name in given if name not in self.consulted]
 
 
 class Wiring:
@@ -44,22 +74,54 @@ class Wiring:
         self._spark = spark
         self._receiver: LineReceiver | None = None
         self._inputs: dict[str, DataFrame] = {}
-        self.args = args
+        self.args = _Consulted(args)
         self.folders = Folders(args.checkpoint, args.output or f"{args.checkpoint}/output")
-        self.selection = _selection(args) or DEFAULT_SELECTION
-        self.windowing = args.window or TREND_WINDOWS
-        self.options = trends.TrendOptions(args.window, args.top, self.show, args.max_lateness)
 
     def job(self) -> StreamJob:
-        """The chosen job, ready to run."""
+        """The chosen job, ready to run. An option that it would not honour is refused."""
         job = STREAM_JOBS[self.args.job](self)
         if self._receiver:
             job.fed_by(self._receiver)
-        if self.args.preview:
+        if self._inputs and self.args.preview:
             for name, stream in self._inputs.items():
                 job.with_preview(name, stream)
+        if ignored := self.args.ignored():
+            raise SystemExit(f"the job {self.args.job} takes no {', '.join(ignored)} here")
         return job
 
+    @property
+    def selection(self) -> Selection:
+        """The posts that a feeder forwards."""
+        return _selection(self.args) or DEFAULT_SELECTION
+
+    @property
+    def windowing(self) -> Windowing:
+        """The windows of a sliding job."""
+        return self.args.window or TREND_WINDOWS
+
+    @property
+    def options(self) -> trends.TrendOptions:
+        """The settings of a trend job."""
+        args = self.args
+        return trends.TrendOptions(args.window, args.top, self.show, args.max_lateness)
+
+    @property
+    def console(self) -> feeders.Console:
+        """A feeder always logs its numbers of errors, and on request prints every entry."""
+        return feeders.Console(self.args.echo, feeders.print_entry if self.args.echo else None)
+
+    @property
+    def show(self) -> ReportCallback:
+        """Prints a report and, if there is one, the answer to the user's SQL on its window."""
+        statement = self.args.sql
+
+        def print_with_answer(report: Report) -> None:
+            print_report(report)
+            if statement:
+                report.sql(statement).show(self.args.rows, truncate=False)
+
+        return print_with_answer
+
     def lines(self) -> DataFrame:
         """The input as timed lines."""
         lines = self._plain_lines()
@@ -76,8 +138,8 @@ class Wiring:
         return self._input("posts", self._parquet(POSTS))
 
     def messages(self, location: str) -> DataFrame:
-        """The chosen topic of a message log."""
-        return self._input("messages", self.log(location).subscribe(self._spark, self.args.topic))
+        """The chosen topic of a message log. It is read once, so it has no separate preview."""
+        return self.log(location).subscribe(self._spark, self.args.topic)
 
     def selections(self) -> DataFrame:
         """The table of standing requests."""
@@ -95,12 +157,6 @@ class Wiring:
             raise SystemExit(f"the job {self.args.job} needs --{option}")
         return getattr(self.args, option)
 
-    def show(self, report: Report) -> None:
-        """Print a report and, if there is one, the answer to the user's SQL on its window."""
-        print_report(report)
-        if self.args.sql:
-            report.sql(self.args.sql).show(truncate=False)
-
     def _input(self, name: str, stream: DataFrame) -> DataFrame:
         self._inputs[name] = stream
         return stream
@@ -132,7 +188,7 @@ STREAM_JOBS: dict[str, Callable[[Wiring], StreamJob]] = {
     "topic-words": lambda w: trends.TopicWordTrends(
         w.messages(w.args.input), w.folders, w.options, w.args.topic
     ),
-    "feed-to-lines": lambda w: feeders.LineFeeder(w.feed(), w.folders, w.selection),
+    "feed-to-lines": lambda w: feeders.LineFeeder(w.feed(), w.folders, w.selection, w.console),
     "feed-to-topic": lambda w: feeders.TopicFeeder(
         w.feed(),
         w.folders,
@@ -140,19 +196,39 @@ STREAM_JOBS: dict[str, Callable[[Wiring], StreamJob]] = {
         w.args.topic,
         ascii_only=not w.args.utf8,
         log=w.args.log and w.log(w.args.log),
+        console=w.console,
     ),
     "feed-to-hashtags": lambda w: feeders.hashtag_trends_of_feed(
-        w.feed(), w.folders, w.selection, w.options
+        w.feed(), w.folders, w.selection, w.options, w.console
     ),
     "feed-to-words": lambda w: feeders.word_trends_of_feed(
-        w.feed(), w.folders, w.selection, w.options
+        w.feed(), w.folders, w.selection, w.options, w.console
+    ),
+    "all-reports": lambda w: fan_out.AllReports(
+        w.lines(), w.folders, w.windowing, w.args.top, print_report, w.args.max_lateness
+    ),
+    "live-reports": lambda w: loads.LiveReports(
+        w.posts(), w.folders, w.windowing, w.args.top, print_report, w.args.max_lateness
+    ),
+    "bounded-lateness": lambda w: loads.BoundedLatenessTrends(
+        w.posts(),
+        w.folders,
+        MINUTE if w.args.max_lateness is None else w.args.max_lateness,
+        w.windowing,
+        w.args.top,
+        print_report,
     ),
-    "all-reports": lambda w: fan_out.AllReports(w.lines(), w.folders, w.windowing, w.args.top),
     "merged-sources": lambda w: fan_out.MergedSourceTrends(
-        w.lines(), w.messages(w.required("log")), w.folders, w.args.topic, w.windowing, w.args.top
+        w.lines(),
+        w.messages(w.required("log")),
+        w.folders,
+        w.args.topic,
+        w.windowing,
+        w.args.top,
+        w.args.max_lateness,
     ),
     "selection-trends": lambda w: fan_out.SelectionTrends(
-        w.posts(), w.selections(), w.folders, w.args.top
+        w.posts(), w.selections(), w.folders, w.args.top, w.args.max_lateness
     ),
     "totals": lambda w: lifetime.RunningTotals(w.lines(), w.folders),
     "lifetime-leaders": lambda w: lifetime.LifetimeLeaders(
@@ -162,19 +238,25 @@ STREAM_JOBS: dict[str, Callable[[Wiring], StreamJob]] = {
         w.posts(), w.folders, w.windowing, w.args.max_lateness
     ),
     "grace-period": lambda w: deliveries.GracePeriodTrends(
-        w.posts(), w.folders, w.args.grace, w.windowing, w.args.top
+        w.posts(), w.folders, w.args.grace, w.windowing, w.args.top, w.args.max_lateness
     ),
     "count-once": lambda w: deliveries.CountOnceTrends(
         w.posts(), w.folders, w.windowing, w.args.top
     ),
     "spells": lambda w: episodes.HashtagSpells(w.lines(), w.folders),
     "share-alerts": lambda w: episodes.ShareAlerts(
-        w.lines(), w.folders, windowing=w.windowing, on_alert=episodes.print_alert
+        w.lines(),
+        w.folders,
+        windowing=w.windowing,
+        on_alert=episodes.print_alert,
+        max_lateness=w.args.max_lateness,
     ),
     "distinct-sketches": lambda w: estimates.DistinctHashtagSketches(
-        w.lines(), w.folders, w.windowing
+        w.lines(), w.folders, w.windowing, w.args.max_lateness
+    ),
+    "heavy-words": lambda w: estimates.HeavyWords(
+        w.lines(), w.folders, max_lateness=w.args.max_lateness
     ),
-    "heavy-words": lambda w: estimates.HeavyWords(w.lines(), w.folders),
 }
 
 
@@ -256,13 +338,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--once", action="store_true", help="stop after the input that is there now")
     option("--show", action="store_true", help="only show the result so far")
     option("--preview", action="store_true", help="print the first input rows of every batch")
+    option("--echo", action="store_true", help="print a feeder's selected texts and errors")
     option("--top", type=int, default=TOP, help="length of the top lists")
     option("--sql", help="run this on the table `words` or `hashtags` with every report")
     option("--max-lateness", type=int, metavar="SECONDS", help="forget windows older than this")
     option("--grace", type=int, default=60, metavar="SECONDS", help="for the grace-period job")
     option("--batch-bytes", type=int, default=BATCH_BYTES, help="most input to take at once")
     option("--topic", default=POSTS_TOPIC, help="the topic to read or write")
-    option("--group", default="tagtide", help="prefix of the Kafka consumer groups")
+    option("--group", default="tagtide", help="the Kafka consumer group")
     option("--log", help=f"folder or {_KAFKA}SERVERS, for feed-to-topic and merged-sources")
     option("--utf8", action="store_true", help="let feed-to-topic publish texts outside ASCII")
     option("--selections", help="table of standing requests, for selection-trends")
@@ -276,7 +359,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _selection(args: argparse.Namespace) -> Selection | None:
     if not (args.lang or args.box or args.term):
-        return None
+        return replace(DEFAULT_SELECTION, match_all=True) if args.match_all else None
     return Selection(tuple(args.lang), tuple(args.box), tuple(args.term), args.match_all)
 
 

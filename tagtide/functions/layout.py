@@ -22,10 +22,14 @@ def ranked_list(token: ColumnOrName, count: ColumnOrName) -> Column:
     return F.sort_array(F.collect_list(entry))
 
 
+def title(token: str, k: int) -> Column:
+    """The title of a top-k list of words or hashtags."""
+    return F.lit([TITLE.format(k=k, tokens=f"{token.capitalize()}s")])
+
+
 def heading(epoch_seconds: ColumnOrName, token: str, k: int) -> Column:
-    """The time banner and the title of a top-k list of words or hashtags."""
-    title = TITLE.format(k=k, tokens=f"{token.capitalize()}s")
-    return F.array(F.format_string(BANNER, utc_text(epoch_seconds)), F.lit(title))
+    """The time banner and the `title`."""
+    return F.array_prepend(title(token, k), F.format_string(BANNER, utc_text(epoch_seconds)))
 
 
 def entries(ranked: ColumnOrName) -> Column:
@@ -34,9 +38,10 @@ def entries(ranked: ColumnOrName) -> Column:
 
 
 def estimates(lifetime: ColumnOrName, window: ColumnOrName) -> Column:
-    """The numbers of distinct hashtags since start and in the window."""
+    """The numbers of distinct hashtags since start and in the window; 0 where there is none."""
     return F.array(
-        F.format_string(LIFETIME_ESTIMATE, lifetime), F.format_string(WINDOW_ESTIMATE, window)
+        F.format_string(LIFETIME_ESTIMATE, F.zeroifnull(lifetime)),
+        F.format_string(WINDOW_ESTIMATE, F.zeroifnull(window)),
     )
 
 

@@ -6,10 +6,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import Windowing, floor_to
+from tagtide.functions.clock import Windowing, floor_to, period_start
 
 WINDOWS_PER_BLOCK = 12
 
@@ -40,7 +40,19 @@ def window_totals(
     windowing: Windowing,
     max_lateness: int | None = None,
 ) -> DataFrame:
-    """`measures` per `window_end` and `keys`, wherever the first measure is not zero.
+    """`measures` per `window_end` and `keys`, wherever the first measure is not zero."""
+    blocks = block_totals(rows, keys, measures, windowing, max_lateness)
+    return windows_of_blocks(blocks, [*measures], windowing)
+
+
+def block_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Measure],
+    windowing: Windowing,
+    max_lateness: int | None = None,
+) -> DataFrame:
+    """Per `block_start` and `keys`, each of the `measures` as an array over the block's windows.
 
     Grouping by a sliding window would copy every row to each of its windows. Here the group is a
     block of consecutive windows with one counter for each, so most rows are hashed once, and a
@@ -73,19 +85,46 @@ def window_totals(
         F.expr(f"array({', '.join(counter(measure, offset) for offset in offsets)}) AS `{name}`")
         for name, measure in measures.items()
     )
+    blocks = placed.groupBy("_block_time", *keys).agg(*counters)
+    return blocks.select(F.unix_seconds("_block_time").alias("block_start"), *keys, *measures)
+
+
+def block_start(window_end: int, windowing: Windowing) -> int:
+    """The block that holds a window."""
+    return window_end - window_end % (windowing.slide * WINDOWS_PER_BLOCK)
+
+
+def windows_of_blocks(
+    blocks: DataFrame, measures: Sequence[str], windowing: Windowing
+) -> DataFrame:
+    """One row per `window_end` of `block_totals` in which the first measure is not zero."""
+    keys = [name for name in blocks.columns if name not in ("block_start", *measures)]
     return (
-        placed.groupBy("_block_time", *keys)
-        .agg(*counters)
-        .select("*", F.posexplode(next(iter(measures))).alias("_place", "_amount"))
+        blocks.select("*", F.posexplode(measures[0]).alias("_place", "_amount"))
         .where("_amount != 0")
         .select(
-            F.expr(f"unix_seconds(_block_time) + _place * {slide} AS window_end"),
+            F.expr(f"block_start + _place * {windowing.slide} AS window_end"),
             *keys,
             *(F.expr(f"`{name}`[_place] AS `{name}`") for name in measures),
         )
     )
 
 
+def period_totals(
+    rows: DataFrame,
+    seconds: int,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    max_lateness: int | None = None,
+) -> DataFrame:
+    """`aggregates` per `period_start` and `keys`. `max_lateness` acts as in `block_totals`."""
+    timed = rows.withColumn("period_start", F.timestamp_seconds(period_start("ts", seconds)))
+    if max_lateness is not None:
+        timed = timed.withWatermark("period_start", f"{max_lateness + seconds} seconds")
+    totals = timed.groupBy("period_start", *keys).agg(*aggregates)
+    return totals.withColumn("period_start", F.unix_seconds("period_start"))
+
+
 def window_counts(
     tokens: DataFrame, token: str, windowing: Windowing, max_lateness: int | None = None
 ) -> DataFrame:

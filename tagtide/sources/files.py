@@ -45,6 +45,12 @@ class Location:
         """Create the folder and its parents unless they exist."""
         self._fs.mkdirs(self._path)
 
+    def move_to(self, path: str) -> None:
+        """Give the file or folder a new, unused name on the same file system."""
+        target = Location(self._spark, path)
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"cannot move {self._path.toString()} to {path}")
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

@@ -1,9 +1,11 @@
 """Streams of text that carries no time of its own. Each line is stamped when it arrives."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.sources.tables import BATCH_BYTES, streamable
+from tagtide.sources.tables import BATCH_BYTES, file_stream, streamable
 
 
 def follow_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -17,18 +19,16 @@ def follow_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def follow_text(
-    spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES, **partition: str
+    spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES, divided_by: Sequence[str] = ()
 ) -> DataFrame:
     """The lines of the UTF-8 text files that land at `path`, with their file's time as `ts`.
 
-    If the files lie in folders named `<column>=<value>`, `partition` picks one of those.
+    A file's byte order mark is skipped. If the files lie in folders named `<column>=<value>`,
+    `divided_by` names those columns.
     """
-    schema = ", ".join(f"{column} STRING" for column in ("line", *partition))
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    lines = reader.text(streamable(spark, path))
-    for column, value in partition.items():
-        lines = lines.where(F.col(column) == value)
-    return lines.select(F.col("_metadata.file_modification_time").alias("ts"), "line")
+    schema = ", ".join(f"{column} STRING" for column in ("line", *divided_by))
+    lines = file_stream(spark, schema, batch_bytes).text(streamable(spark, path))
+    return lines.select(F.col("_metadata.file_modification_time").alias("ts"), "*")
 
 
 def as_feed_lines(lines: DataFrame) -> DataFrame:

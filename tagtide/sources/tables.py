@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tagtide.sources.files import Location
@@ -50,8 +51,7 @@ class Table:
 
     def follow(self, spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """A stream of the Parquet files at `path`, now and as they land."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(streamable(spark, path))
+        return file_stream(spark, self.schema, batch_bytes).parquet(streamable(spark, path))
 
     def replay(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table in a data folder, as a stream."""
@@ -65,6 +65,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def file_stream(
+    spark: SparkSession, schema: str, batch_bytes: int = BATCH_BYTES
+) -> DataStreamReader:
+    """A reader that takes every file that lands. By default Spark skips those over a week old."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="1000000d")
+
+
 def streamable(spark: SparkSession, path: str) -> str:
     """`path` in a form for file streams, which take a folder or a pattern but not one file."""
     if not Location(spark, path).is_file():

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tagtide.functions import text
 from tagtide.functions.clock import MINUTE, TREND_WINDOWS, Windowing
 from tagtide.operators.counts import OCCURRENCES, Measure, window_totals
-from tagtide.operators.deliveries import first_deliveries
 from tagtide.operators.ranking import TOP, top_k
 from tagtide.operators.tokens import post_hashtags
 from tagtide.sources.tables import POSTS
 from tagtide.sources.upserted import merge_by
-from tagtide.streaming.job import Folders, StreamJob
+from tagtide.streaming.job import Folders, StreamJob, cached
 from tagtide.streaming.leaderboard import RankingJob
 
 _WINDOW_AND_HASHTAG = ("window_end", "hashtag")
@@ -54,6 +53,7 @@ class GracePeriodTrends(RankingJob):
         grace: int = MINUTE,
         windowing: Windowing = TREND_WINDOWS,
         k: int = TOP,
+        max_lateness: int | None = None,
     ):
         closed_up_to = F.unix_seconds("received_at") - grace
         hashtags = post_hashtags(posts.withColumn("closed_up_to", closed_up_to))
@@ -61,7 +61,7 @@ class GracePeriodTrends(RankingJob):
             "hashtag_count": Measure(where="{window_end} > closed_up_to"),
             "late_count": Measure(where="{window_end} <= closed_up_to"),
         }
-        counts = window_totals(hashtags, ["hashtag"], measures, windowing)
+        counts = window_totals(hashtags, ["hashtag"], measures, windowing, max_lateness)
         super().__init__(counts, "hashtag", folders, k=k)
         self._pin(windowing=windowing, grace=grace)
 
@@ -77,8 +77,9 @@ class GracePeriodTrends(RankingJob):
 class CountOnceTrends(StreamJob):
     """Top hashtags where each post counts once, as its earliest delivery has it.
 
-    `dropDuplicates` would keep whichever delivery is read first. Here a table remembers the
-    earliest so far, and if an even earlier one turns up, the other's hashtags are taken back.
+    `dropDuplicates` would keep whichever delivery is read first. Here Spark's state keeps that one
+    and the earliest, each with the time of the batch that read it. If an earlier delivery turns up
+    later, the other's hashtags are taken back. Only such rare corrections are ever looked up.
     """
 
     def __init__(
@@ -88,10 +89,11 @@ class CountOnceTrends(StreamJob):
         self._pin(windowing=windowing)
         self._k = k
         self._windowing = windowing
-        self._seen = self._table(
-            "seen_posts",
-            "post_id BIGINT, received_at TIMESTAMP, ts TIMESTAMP, hashtags ARRAY<STRING>",
-            lambda rows: first_deliveries(rows, "received_at", "ts", "hashtags"),
+        self._corrected = self._table(
+            "corrected_posts",
+            "post_id BIGINT,"
+            " counted STRUCT<received_at: TIMESTAMP, ts: TIMESTAMP, hashtags: ARRAY<STRING>>",
+            merge_by(["post_id"], F.min),
             order="post_id",
         )
         self._counts = self._table(
@@ -100,33 +102,41 @@ class CountOnceTrends(StreamJob):
             merge_by(_WINDOW_AND_HASHTAG, F.sum),
             order="window_end",
         )
-        self._on_each_batch("posts", posts, self._absorb)
+        delivery = F.struct("received_at", "ts", text.hashtags("text").alias("hashtags"))
+        known = (
+            posts.withColumns({"delivery": delivery, "read_at": F.current_timestamp()})
+            .groupBy("post_id")
+            .agg(
+                F.min(F.struct("delivery", "read_at")).alias("earliest"),
+                F.min(F.struct("read_at", "delivery")).alias("first_read"),
+            )
+        )
+        known = known.withColumn("now", F.current_timestamp())
+        self._on_each_batch("posts", known, self._absorb)
 
     def result(self) -> DataFrame:
         """Each window's top ten."""
         counts = self._counts.read().where(F.col("hashtag_count") > 0)
         return top_k(counts, ["window_end"], "hashtag", self._k)
 
-    def _absorb(self, posts: DataFrame, batch_id: int) -> None:
-        hashtags = text.hashtags("text").alias("hashtags")
-        earliest = first_deliveries(posts, "received_at", "ts", hashtags)
-        offered = self._seen.upsert(earliest, batch_id)
-        ids = self._seen.span(after_batch=batch_id - 1)
-        if ids is None:
-            return
-        known = self._seen.read(since=ids.low, before_batch=batch_id)
-        known = known.join(offered.select("post_id"), "post_id", "left_semi")
-
-        new, old = F.col("new"), F.col("old")
-        changes = (
-            _weighted(offered, 1, "new")
-            .join(_weighted(known, -1, "old"), "post_id", "left")
-            .where(old.isNull() | (new.received_at < old.received_at))
-            .select(F.inline(F.array(new, old)))
-            .withColumn("hashtag", F.explode("hashtags"))
+    def _absorb(self, known: DataFrame, batch_id: int) -> None:
+        first_read, now = F.col("first_read"), F.col("now")
+        news = known.where(F.col("earliest.read_at") == now).select(
+            "post_id",
+            F.col("earliest.delivery").alias("new"),
+            F.when(first_read.read_at != now, first_read.delivery).alias("old"),
         )
-        net = {"hashtag_count": Measure("sum(weight)")}
-        self._counts.upsert(window_totals(changes, ["hashtag"], net, self._windowing), batch_id)
+        with cached(news):
+            changes = news.select("new.*", F.lit(1).alias("weight"))
+            corrections = news.where(F.col("old").isNotNull())
+            if corrections.count():
+                undone = corrections.join(self._corrected.read(None, batch_id), "post_id", "left")
+                undone = undone.select(F.coalesce("counted", "old").alias("old"))
+                changes = changes.union(undone.select("old.*", F.lit(-1)))
+                self._corrected.upsert(corrections.drop("old").toDF("post_id", "counted"), batch_id)
+            uses = changes.withColumn("hashtag", F.explode("hashtags"))
+            net = {"hashtag_count": Measure("sum(weight)")}
+            self._counts.upsert(window_totals(uses, ["hashtag"], net, self._windowing), batch_id)
 
 
 def stream_revised_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +155,3 @@ def stream_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored posts and return each window's top ten, with redeliveries left out."""
     posts = POSTS.replay(spark, data_dir)
     return CountOnceTrends(posts, Folders.fresh(spark, "count-once")).catch_up().result()
-
-
-def _weighted(deliveries: DataFrame, weight: int, name: str) -> DataFrame:
-    delivery = F.struct("received_at", "ts", "hashtags", F.lit(weight).alias("weight"))
-    return deliveries.select("post_id", delivery.alias(name))

@@ -78,12 +78,12 @@ class ShareAlerts(RankingJob):
         rule: AlertRule = AlertRule(),
         windowing: Windowing = TREND_WINDOWS,
         on_alert: AlertCallback | None = None,
+        max_lateness: int | None = None,
     ):
         # The null hashtag counts all uses. It heads each list, before all that can hold an alert.
         own_and_total = F.explode(F.array("hashtag", F.lit(None)))
-        counts = window_counts(
-            line_hashtags(lines).withColumn("hashtag", own_and_total), "hashtag", windowing
-        )
+        uses = line_hashtags(lines).withColumn("hashtag", own_and_total)
+        counts = window_counts(uses, "hashtag", windowing, max_lateness)
         length = rule.most_holders + 1
         super().__init__(counts, "hashtag", folders, k=length, report_every=windowing.slide)
         self._pin(windowing=windowing)

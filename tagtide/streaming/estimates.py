@@ -1,12 +1,16 @@
-"""Jobs whose state is one bounded sketch per period, however large the vocabulary grows."""
+"""Jobs whose state is a few bounded sketches per period, however large the vocabulary grows.
+
+A period has one sketch per `salt`, so that those of all input tasks never meet in one task.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, TREND_WINDOWS, Windowing, period_start
-from tagtide.operators.counts import spread_over_windows
+from tagtide.functions.clock import HOUR, TREND_WINDOWS, Windowing
+from tagtide.operators.counts import period_totals, spread_over_windows
 from tagtide.operators.distinct import hll_sketch
 from tagtide.operators.running import with_running
+from tagtide.operators.skew import salt
 from tagtide.operators.tokens import line_hashtags, line_words
 from tagtide.sources.tables import SOCKET_LINES
 from tagtide.sources.upserted import merge_by
@@ -14,14 +18,23 @@ from tagtide.streaming.job import Folders, StreamJob
 
 
 class DistinctHashtagSketches(StreamJob):
-    """Estimate distinct hashtags to about 1%, from one HyperLogLog sketch per pane."""
+    """Estimate distinct hashtags to about 1%, from HyperLogLog sketches per pane."""
 
-    def __init__(self, lines: DataFrame, folders: Folders, windowing: Windowing = TREND_WINDOWS):
+    def __init__(
+        self,
+        lines: DataFrame,
+        folders: Folders,
+        windowing: Windowing = TREND_WINDOWS,
+        max_lateness: int | None = None,
+    ):
         super().__init__(lines.sparkSession, folders)
         self._pin(pane=windowing.slide)
         self._windowing = windowing
-        panes = line_hashtags(lines).groupBy(windowing.pane_end("ts").alias("pane_end"))
-        sketches = panes.agg(hll_sketch("hashtag").alias("sketch"))
+        hashtags = line_hashtags(lines).withColumn("salt", salt())
+        sketch = hll_sketch("hashtag").alias("sketch")
+        parts = period_totals(hashtags, windowing.slide, ["salt"], [sketch], max_lateness)
+        pane_end = (F.col("period_start") + windowing.slide).alias("pane_end")
+        sketches = parts.select(pane_end, "sketch")
         united = merge_by(["pane_end"], F.hll_union_agg)
         self._sketches = self._table("sketches", sketches.schema, united, order="pane_end")
         self._on_each_batch("sketches", sketches, self._sketches.upsert)
@@ -48,26 +61,37 @@ class HeavyWords(StreamJob):
     than a quarter of `share` times the hour's words.
     """
 
-    def __init__(self, lines: DataFrame, folders: Folders, share: float = 0.002):
+    def __init__(
+        self,
+        lines: DataFrame,
+        folders: Folders,
+        share: float = 0.002,
+        max_lateness: int | None = None,
+    ):
         super().__init__(lines.sparkSession, folders)
         self._pin(share=share)
         self._listed_share = 0.75 * share
         # A sketch that tracks n items errs by less than 3 / n of all it has seen.
-        tracked, most_listed = round(16 / share), round(2 / share)
-        leaders = F.call_function("approx_top_k", F.col("word"), F.lit(most_listed), F.lit(tracked))
-        hours = (
-            line_words(lines)
-            .groupBy(period_start("ts", HOUR).alias("hour_start"))
-            .agg(leaders.alias("leaders"), F.count("*").alias("total_words"))
+        self._tracked, self._most_listed = round(16 / share), round(2 / share)
+        sketch = F.expr(f"approx_top_k_accumulate(word, {self._tracked})").alias("sketch")
+        words = line_words(lines).withColumn("salt", salt())
+        parts = period_totals(
+            words, HOUR, ["salt"], [sketch, F.count("*").alias("n_words")], max_lateness
         )
-        fullest = merge_by(["hour_start"], lambda name: F.max_by(name, "total_words"))
-        self._hours = self._table("hours", hours.schema, fullest, order="hour_start")
-        self._on_each_batch("sketches", hours, self._hours.upsert)
+        fullest = merge_by(["period_start", "salt"], lambda name: F.max_by(name, "n_words"))
+        self.parts = self._table("sketches", parts.schema, fullest, order="period_start")
+        self._on_each_batch("sketches", parts, self.parts.upsert)
 
     def result(self) -> DataFrame:
         """Each hour's dominant words, with their estimated counts and the hour's exact total."""
-        leader = F.inline("leaders").alias("word", "count_estimate")
-        words = self._hours.read().select("hour_start", leader, "total_words")
+        hours = self.parts.read().groupBy(F.col("period_start").alias("hour_start"))
+        hours = hours.agg(
+            F.expr(f"approx_top_k_combine(sketch, {self._tracked})").alias("sketch"),
+            F.sum("n_words").alias("total_words"),
+        )
+        leaders = F.expr(f"approx_top_k_estimate(sketch, {self._most_listed})")
+        leader = F.inline(leaders).alias("word", "count_estimate")
+        words = hours.select("hour_start", leader, "total_words")
         return words.where(F.col("count_estimate") >= self._listed_share * F.col("total_words"))
 
 

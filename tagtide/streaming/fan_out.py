@@ -1,52 +1,92 @@
 """Jobs with several outputs or several inputs."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions import registers, text
-from tagtide.functions.clock import MINUTE, TREND_WINDOWS, Windowing, period_start
-from tagtide.operators.counts import OCCURRENCES, Measure, window_counts, window_totals
+from tagtide.functions import layout, registers, text
+from tagtide.functions.clock import DAY, MINUTE, TREND_WINDOWS, Windowing
+from tagtide.operators.counts import (
+    OCCURRENCES,
+    Measure,
+    period_totals,
+    window_counts,
+    window_totals,
+)
 from tagtide.operators.messages import POSTS_TOPIC, topic_texts
 from tagtide.operators.ranking import TOP, top_k
 from tagtide.operators.routing import match_selections
+from tagtide.operators.running import with_running
 from tagtide.operators.tokens import line_words, post_hashtags
 from tagtide.sources.tables import FEED_SELECTIONS, POSTS, SOCKET_LINES, TOPIC_MESSAGES
-from tagtide.streaming.job import Folders, StreamJob
+from tagtide.streaming.job import Folders, StreamJob, cached
 from tagtide.streaming.leaderboard import Leaderboard, RankingJob
+from tagtide.streaming.reports import ReportCallback, Reporter
+
+REPORTS = ("words", "hashtags", "distinct")
+
+
+def report_entries(word_counts: DataFrame, reports: Sequence[str] = REPORTS) -> DataFrame:
+    """Word counts once for each `report` that they compete in, as `token` and `token_count`."""
+    count, is_hashtag = F.col("word_count"), text.has_number_sign("word")
+    # A window's estimate is the greatest among its hashtags' own: the head of a top list.
+    amounts = {
+        "words": count,
+        "hashtags": F.when(is_hashtag, count),
+        "distinct": F.when(is_hashtag, registers.estimate(registers.register("word"))),
+    }
+    others = [name for name in word_counts.columns if name not in ("word", "word_count")]
+    return (
+        word_counts.withColumns({"token": F.col("word"), **amounts})
+        .unpivot([*others, "token"], [*reports], "report", "token_count")
+        .where(F.col("token_count").isNotNull())
+    )
+
+
+def side_by_side(lists: DataFrame) -> DataFrame:
+    """Ranked `report_entries` as one row per window: `top`, `top_hashtags`, `window_estimate`."""
+    entry = F.struct("rank", "token", F.col("token_count").alias("amount"))
+
+    def of(report: str, value: Column) -> Column:
+        return F.when(F.col("report") == report, value)
+
+    return lists.groupBy("window_end").agg(
+        F.sort_array(F.collect_list(of("words", entry))).alias("top"),
+        F.sort_array(F.collect_list(of("hashtags", entry))).alias("top_hashtags"),
+        F.max(of("distinct", F.col("token_count"))).alias("window_estimate"),
+    )
 
 
 class AllReports(StreamJob):
     """Top words, top hashtags and the distinct estimate from one reading of `lines`.
 
     Hashtags are words, so one set of counts serves all three. Each report has a folder of its own.
+    `on_report` gets all three of each window as one text, with the estimate since start.
     """
 
     def __init__(
-        self, lines: DataFrame, folders: Folders, windowing: Windowing = TREND_WINDOWS, k: int = TOP
+        self,
+        lines: DataFrame,
+        folders: Folders,
+        windowing: Windowing = TREND_WINDOWS,
+        k: int = TOP,
+        on_report: ReportCallback | None = None,
+        max_lateness: int | None = None,
     ):
-        super().__init__(lines.sparkSession, folders)
+        super().__init__(lines.sparkSession, folders, report_every=windowing.slide)
         self._pin(windowing=windowing, k=k)
         self._k = k
-        count, is_hashtag = F.col("word_count"), text.has_number_sign("word")
-        # A window's estimate is the greatest among its hashtags' own: a top list of length one.
-        amounts = {
-            "words": count,
-            "hashtags": F.when(is_hashtag, count),
-            "distinct": F.when(is_hashtag, registers.estimate(registers.register("word"))),
-        }
-        entries = (
-            window_counts(line_words(lines), "word", windowing)
-            .withColumns({"token": F.col("word"), **amounts})
-            .unpivot(["window_end", "token"], [*amounts], "report", "token_count")
-            .where(F.col("token_count").isNotNull())
-        )
+        entries = report_entries(window_counts(line_words(lines), "word", windowing, max_lateness))
         shape, lengths = entries.drop("report"), {"words": k, "hashtags": k, "distinct": 1}
         self.boards = {
             name: Leaderboard(self._path(name), shape, "token", k=length)
             for name, length in lengths.items()
         }
+        self._reporter = on_report and Reporter(
+            self.spark, self._path("reports"), self.boards["words"], on_report
+        )
         self._on_each_batch("counts", entries, self._absorb)
 
     def result(self) -> DataFrame:
@@ -58,19 +98,34 @@ class AllReports(StreamJob):
         reports = reduce(DataFrame.union, parts).withColumnRenamed("token_count", "amount")
         return reports.withColumn("token", F.when(F.col("report") != "distinct", F.col("token")))
 
+    def report(self, until: int) -> None:
+        """Report the new and revised windows, if anyone listens."""
+        if self._reporter:
+            self._reporter.report(until, self._add_details)
+
     def _absorb(self, changed: DataFrame, batch_id: int) -> None:
-        best = top_k(changed, ["report", "window_end"], "token", self._k).drop("rank").persist()
-        try:
-            for name, board in self.boards.items():
-                board.absorb(best.where(F.col("report") == name).drop("report"), batch_id)
-        finally:
-            best.unpersist()
+        with cached(top_k(changed, ["report", "window_end"], "token", self._k)) as best:
+            # Reporting goes by the words, so they come last.
+            for name, board in reversed(self.boards.items()):
+                board.absorb(best.where(F.col("report") == name).drop("report", "rank"), batch_id)
+
+    def _add_details(self, windows: DataFrame, since: int) -> DataFrame:
+        starts = {"words": since, "hashtags": since, "distinct": None}
+        lists = (self.boards[n].read(at).withColumn("report", F.lit(n)) for n, at in starts.items())
+        others = side_by_side(reduce(DataFrame.union, lists)).drop("top")
+        others = with_running(others, {"lifetime": (F.max, "window_estimate")}, "window_end", DAY)
+        details = F.concat(
+            layout.title("hashtag", self._k),
+            layout.entries("top_hashtags"),
+            layout.estimates("lifetime", "window_estimate"),
+        )
+        return windows.join(others, "window_end").withColumn("details", details)
 
 
 class MergedSourceTrends(RankingJob):
     """Top hashtags of `lines` and a topic together, with what each source adds.
 
-    No window is ever closed, so it does not matter how far one source runs ahead of the other.
+    One source may run ahead of the other by any time, or by up to `max_lateness` if that is set.
     """
 
     def __init__(
@@ -81,12 +136,13 @@ class MergedSourceTrends(RankingJob):
         topic: str = POSTS_TOPIC,
         windowing: Windowing = TREND_WINDOWS,
         k: int = TOP,
+        max_lateness: int | None = None,
     ):
         from_lines = lines.select("ts", F.col("line").alias("text"), F.lit(True).alias("is_line"))
         from_topic = topic_texts(messages, topic).select("ts", "text", F.lit(False))
         hashtags = post_hashtags(from_lines.union(from_topic))
         measures = {"hashtag_count": OCCURRENCES, "socket_count": Measure(where="is_line")}
-        counts = window_totals(hashtags, ["hashtag"], measures, windowing)
+        counts = window_totals(hashtags, ["hashtag"], measures, windowing, max_lateness)
         counts = counts.withColumn("topic_count", F.col("hashtag_count") - F.col("socket_count"))
         super().__init__(counts, "hashtag", folders, k=k)
         self._pin(windowing=windowing)
@@ -98,13 +154,22 @@ class SelectionTrends(RankingJob):
     The table must stay as it is while the job runs; restart the job to pick up changes.
     """
 
-    def __init__(self, posts: DataFrame, selections: DataFrame, folders: Folders, k: int = TOP):
+    def __init__(
+        self,
+        posts: DataFrame,
+        selections: DataFrame,
+        folders: Folders,
+        k: int = TOP,
+        max_lateness: int | None = None,
+    ):
         tagged = posts.where(text.has_number_sign("text"))
-        counts = (
-            post_hashtags(match_selections(tagged, selections))
-            .groupBy("selection_id", period_start("ts", MINUTE).alias("minute_start"), "hashtag")
-            .agg(F.count("*").alias("hashtag_count"))
-        )
+        counts = period_totals(
+            post_hashtags(match_selections(tagged, selections)),
+            MINUTE,
+            ["selection_id", "hashtag"],
+            [F.count("*").alias("hashtag_count")],
+            max_lateness,
+        ).withColumnRenamed("period_start", "minute_start")
         super().__init__(counts, "hashtag", folders, ("selection_id", "minute_start"), k)
 
 

@@ -33,3 +33,14 @@ FEED_TO_BATCH_TOP_WORDS = f"""
     WITH counts AS ({batch_word_counts(_PUBLISHED)})
     FROM {top("counts", "word", within="batch_end")}
 """
+
+STREAM_FEEDER_LOG = f"""
+    WITH entries AS (
+        SELECT line_id, 'error' AS entry, reason AS detail FROM {PARSED_FEED} WHERE reason NOT NULL
+        UNION ALL
+        SELECT line_id, 'echo', text FROM {_SELECTED}
+    )
+    SELECT unnest(['lines', 'topic']) AS feeder, * FROM entries
+    UNION ALL
+    SELECT 'topic', line_id, 'error', 'non_ascii' FROM {_SELECTED} WHERE NOT {IS_ASCII}
+"""

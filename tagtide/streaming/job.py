@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,15 @@ class Folders:
         return Folders(f"{self.checkpoint}/{part}", f"{self.output}/{part}")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch for the block, so that its input is read once for several uses."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class StreamJob(ABC):
     """One or more streaming queries that start, stop and resume together."""
 
@@ -69,7 +79,9 @@ class StreamJob(ABC):
         self.folders = folders
         self._report_every = report_every
         self._writers: list[DataStreamWriter] = []
-        self._feeding_writers: list[DataStreamWriter] = []
+        self.feeder: StreamJob | None = None
+        # Groups of queries that come before the job's own, each feeding those after it.
+        self._feeding: list[list[DataStreamWriter]] = []
         self._stopping = threading.Event()
         self._pinned: dict[str, str] = {}
 
@@ -82,7 +94,8 @@ class StreamJob(ABC):
 
     def fed_by(self, feeder: "StreamJob") -> Self:
         """Also run `feeder`, whose output is this job's input."""
-        self._feeding_writers += feeder._feeding_writers + feeder._writers
+        self._feeding = [*feeder._feeding, feeder._writers, *self._feeding]
+        self.feeder = self.feeder or feeder
         return self
 
     def with_preview(self, name: str, stream: DataFrame) -> Self:
@@ -101,7 +114,7 @@ class StreamJob(ABC):
         """
         self._check_pinned()
         deadline = time.monotonic() + seconds
-        writers = self._feeding_writers + self._writers
+        writers = list(chain(*self._feeding, self._writers))
         with self._running(writers, processingTime=f"{BATCH_SECONDS} seconds") as queries:
             while all(query.isActive for query in queries) and time.monotonic() < deadline:
                 if self._stopping.wait((_SETTLE_SECONDS - time.time()) % self._report_every):
@@ -114,13 +127,27 @@ class StreamJob(ABC):
     def catch_up(self) -> Self:
         """Read the input that is there now, report every window, and return."""
         self._check_pinned()
-        for writers in (self._feeding_writers, self._writers):
+        for writers in (*self._feeding, self._writers):
             with self._running(writers, availableNow=True) as queries:
                 for query in queries:
                     query.awaitTermination()
         self.report(END_OF_TIME)
         return self
 
+    @contextmanager
+    def stepping(self) -> Iterator[Callable[[], None]]:
+        """Run inside the block, which gets a function that waits until all new input is read."""
+        self._check_pinned()
+        writers = list(chain(*self._feeding, self._writers))
+        with self._running(writers, processingTime="100 milliseconds") as queries:
+
+            def take_new_input() -> None:
+                # The first wait may end with a look at the input that began before the call.
+                for query in queries * 2:
+                    query.processAllAvailable()
+
+            yield take_new_input
+
     def stop(self) -> None:
         """Make `run` return. Any thread or signal handler may call this."""
         self._stopping.set()
@@ -144,6 +171,10 @@ class StreamJob(ABC):
     ) -> UpsertedTable:
         return UpsertedTable(self.spark, self._path(name), schema, merge, order)
 
+    def _log(self, name: str, schema: StructType | str, order: str) -> UpsertedTable:
+        """A table to which batches only add rows."""
+        return self._table(name, schema, lambda rows: rows, order)
+
     def _add_query(self, name: str, writer: DataStreamWriter) -> None:
         self._writers.append(writer.option("checkpointLocation", self.folders.of(name).checkpoint))
 

@@ -11,10 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.counts import count_of
 from tagtide.operators.ranking import TOP, top_k
 from tagtide.sources.tables import no_rows
-from tagtide.sources.upserted import UpsertedTable
+from tagtide.sources.upserted import UpsertedTable, merge_by
 from tagtide.streaming.job import BATCH_SECONDS, Folders, StreamJob
 
 
@@ -35,31 +34,24 @@ class Leaderboard:
         self.token = token
         self.k = k
         self._within = list(within)
-        self._measures = [name for name in counts.columns if name not in (*within, token)]
         spark = counts.sparkSession
-        schema = self._best(no_rows(spark, counts.schema), 0).schema
+        schema = self._best(no_rows(spark, counts.schema)).schema
         self.table = UpsertedTable(spark, path, schema, self._merge, order=within[-1])
 
     def absorb(self, changed: DataFrame, batch_id: int) -> None:
         """Take in the new values of the counts that a batch has changed."""
-        self.table.upsert(self._best(changed, batch_id), batch_id)
+        self.table.upsert(self._best(changed), batch_id)
 
     def read(self, since: int | None = None) -> DataFrame:
         """The current lists, with `rank`, from a time on."""
-        return self.table.read(since).drop("batch_id")
+        return self.table.read(since)
 
-    def _best(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        best = top_k(changed, self._within, self.token, self.k)
-        return best.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def _best(self, counts: DataFrame) -> DataFrame:
+        return top_k(counts, self._within, self.token, self.k)
 
     def _merge(self, entries: DataFrame) -> DataFrame:
-        """The top of several batches' lists. `batch_id` tells when a count reached its value."""
-        reached_first = F.struct(-F.col(count_of(self.token)), "batch_id")
-        latest = entries.groupBy(*self._within, self.token).agg(
-            *(F.max(name).alias(name) for name in self._measures),
-            F.min_by("batch_id", reached_first).alias("batch_id"),
-        )
-        return top_k(latest, self._within, self.token, self.k)
+        """The top of several batches' lists."""
+        return self._best(merge_by([*self._within, self.token], F.max)(entries.drop("rank")))
 
 
 class RankingJob(StreamJob):

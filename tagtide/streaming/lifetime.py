@@ -63,8 +63,8 @@ class LifetimeLeaders(StreamJob):
         self._counts = self._table("counts", counts.schema, greatest, order="window_end")
         self._risers = Leaderboard(self._path("risers"), counts, "hashtag", k=k)
         self._leaders = Leaderboard(self._path("top"), counts, "hashtag", k=k)
-        view = CountsView(self.spark, "hashtags", self._counts)
-        self._reporter = Reporter(self._path("reports"), self._leaders, view, on_report)
+        view = CountsView(self.spark, "hashtags", lambda time: self._counts.read_at([time]))
+        self._reporter = Reporter(self.spark, self._path("reports"), self._leaders, on_report, view)
         self._on_each_batch("counts", counts, self._absorb)
 
     def result(self) -> DataFrame:

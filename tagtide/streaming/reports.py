@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions import layout
@@ -28,11 +28,11 @@ class CountsView:
 
     spark: SparkSession
     name: str
-    counts: UpsertedTable
+    counts_around: Callable[[int], DataFrame]
 
     def offer(self, window_end: int) -> None:
         """Make the table hold all counts of this window."""
-        window = self.counts.read(window_end).where(F.col("window_end") == window_end)
+        window = self.counts_around(window_end).where(F.col("window_end") == window_end)
         window.drop("window_end").createOrReplaceTempView(self.name)
 
 
@@ -43,10 +43,12 @@ class Report:
     window_end: int
     top: list[tuple[str, int]]
     text: str
-    view: CountsView = field(repr=False, compare=False)
+    view: CountsView | None = field(repr=False, compare=False)
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL in which the table `words` or `hashtags` holds all counts of this window."""
+        if self.view is None:
+            raise ValueError("this job keeps only its top lists, so it cannot answer SQL")
         self.view.offer(self.window_end)
         return self.view.spark.sql(statement)
 
@@ -67,6 +69,23 @@ def print_report(report: Report) -> None:
     print(report.text, end="\n\n", flush=True)
 
 
+def deliver(
+    reports: DataFrame, callback: ReportCallback | None, view: CountsView | None = None
+) -> dict[int, str]:
+    """Call back for each report in time order. Log and return the error type of each that fails."""
+    failures = {}
+    if callback:
+        in_order = reports.select("window_end", "top", "text").orderBy("window_end")
+        for window_end, top, text in in_order.toLocalIterator():
+            entries = [(entry.token, entry.amount) for entry in top]
+            try:
+                callback(Report(window_end, entries, text, view))
+            except Exception as error:
+                failures[window_end] = type(error).__name__
+                log.error("report of window %d failed: %s", window_end, failures[window_end])
+    return failures
+
+
 @dataclass(frozen=True)
 class Progress:
     """How far announcing has got: the windows that end by `until`, as of batch `seen_batch`."""
@@ -82,26 +101,28 @@ class Progress:
             starts.append(max(stored.low, self.until + 1))
         return min(starts, default=None)
 
-    def is_due(self) -> Column:
-        """Whether a row with `window_end` and `batch_id` is past this point."""
-        return (F.col("batch_id") > self.seen_batch) | (F.col("window_end") > self.until)
-
 
 class Reporter:
-    """Reports each window of a leaderboard once it has ended, and again if late rows change it.
+    """Reports each window of a leaderboard once it has ended, and again if its text changes.
 
     The callback gets every report at least once, and the same one twice only after a restart or a
     failed pass. If it raises, the error is logged and the next window goes on.
     """
 
     def __init__(
-        self, path: str, leaders: Leaderboard, view: CountsView, callback: ReportCallback | None
+        self,
+        spark: SparkSession,
+        path: str,
+        leaders: Leaderboard,
+        callback: ReportCallback | None,
+        view: CountsView | None = None,
     ):
+        self._spark = spark
         self._leaders = leaders
         self._view = view
         self._callback = callback
         latest = merge_by(["window_end"], lambda name: F.max_by(name, "edition"))
-        self.table = UpsertedTable(view.spark, path, _REPORTS_SCHEMA, latest, order="window_end")
+        self.table = UpsertedTable(spark, path, _REPORTS_SCHEMA, latest, order="window_end")
 
     def report(self, until: int, add_details: AddDetails = no_details) -> None:
         """Report the due windows that end by `until`."""
@@ -116,14 +137,11 @@ class Reporter:
             self._leaders.table.read(since, before_batch=reached.seen_batch + 1)
             .where(F.col("window_end") <= until)
             .groupBy("window_end")
-            .agg(
-                layout.ranked_list(token, count_of(token)).alias("top"),
-                F.max("batch_id").alias("batch_id"),
-            )
-            .where(progress.is_due())
+            .agg(layout.ranked_list(token, count_of(token)).alias("top"))
         )
         lines = F.concat(layout.heading("window_end", token, k), layout.entries("top"), "details")
         reports = add_details(lists, since).withColumn("text", F.array_join(lines, "\n"))
+        reports = reports.join(self.table.read(since).select("text"), "text", "left_anti")
 
         edition = self.table.last_batch + 1
         outcomes = self._hand_over(reports).select(
@@ -135,22 +153,13 @@ class Reporter:
             F.lit(edition).cast("bigint").alias("edition"),
         )
         self.table.upsert(outcomes, edition, **asdict(reached))
-        if reported := self.table.span():
+        if self._view and (reported := self.table.span()):
             self._view.offer(reported.high)
 
     def _hand_over(self, reports: DataFrame) -> DataFrame:
-        """Call back for each report in time order, and add the `error_type` of those that fail."""
-        failures = {}
-        if self._callback:
-            in_order = reports.select("window_end", "top", "text").orderBy("window_end")
-            for window_end, top, text in in_order.toLocalIterator():
-                entries = [(entry.token, entry.amount) for entry in top]
-                try:
-                    self._callback(Report(window_end, entries, text, self._view))
-                except Exception as error:
-                    failures[window_end] = type(error).__name__
-                    log.error("report of window %d failed: %s", window_end, failures[window_end])
+        """Deliver the reports, and add the `error_type` of those that fail."""
+        failures = deliver(reports, self._callback, self._view)
         if not failures:
             return reports.withColumn("error_type", F.lit(None).cast("string"))
         failed = pa.table({"window_end": list(failures), "error_type": list(failures.values())})
-        return reports.join(self._view.spark.createDataFrame(failed), "window_end", "left")
+        return reports.join(self._spark.createDataFrame(failed), "window_end", "left")

@@ -6,16 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions import layout
-from tagtide.functions.clock import TOPIC_BATCHES, TREND_WINDOWS, Windowing
-from tagtide.operators.counts import window_counts
+from tagtide.functions.clock import TOPIC_BATCHES, TREND_WINDOWS, Windowing, floor_to
+from tagtide.operators.counts import (
+    OCCURRENCES,
+    WINDOWS_PER_BLOCK,
+    block_start,
+    block_totals,
+    count_of,
+    windows_of_blocks,
+)
 from tagtide.operators.distinct import greatest_registers, register_estimates
 from tagtide.operators.messages import POSTS_TOPIC, PREVIEW_ROWS, first_texts, topic_texts
 from tagtide.operators.ranking import TOP, first_k
 from tagtide.operators.tokens import line_hashtags, line_words
 from tagtide.sources.tables import SOCKET_LINES, TOPIC_MESSAGES
 from tagtide.sources.upserted import UpsertedTable, merge_by
-from tagtide.streaming.job import Folders
-from tagtide.streaming.leaderboard import RankingJob
+from tagtide.streaming.job import Folders, StreamJob, cached
+from tagtide.streaming.leaderboard import Leaderboard
 from tagtide.streaming.reports import CountsView, Report, ReportCallback, Reporter, no_details
 
 
@@ -34,20 +41,39 @@ class TrendOptions:
     max_lateness: int | None = None
 
 
-class TrendJob(RankingJob):
-    """Count a stream of tokens per window, keep all counts, and report each window's top list."""
+class TrendJob(StreamJob):
+    """Keep all counts of a kind of token per window, and report each window's top list.
+
+    Counts are stored as they are counted, one row per token and block of windows.
+    """
 
     USUAL_WINDOWS = TREND_WINDOWS
 
-    def __init__(self, tokens: DataFrame, token: str, folders: Folders, options: TrendOptions):
+    def __init__(self, spark: SparkSession, token: str, folders: Folders, options: TrendOptions):
         self.windowing = options.windowing or self.USUAL_WINDOWS
-        counts = window_counts(tokens, token, self.windowing, options.max_lateness)
-        super().__init__(counts, token, folders, k=options.k, report_every=self.windowing.slide)
-        self._pin(windowing=self.windowing)
-        greatest = merge_by(["window_end", token], F.max)
-        self.counts = self._table("counts", counts.schema, greatest, order="window_end")
-        view = CountsView(self.spark, f"{token}s", self.counts)
-        self._reporter = Reporter(self._path("reports"), self.leaders, view, options.on_report)
+        super().__init__(spark, folders, report_every=self.windowing.slide)
+        self._pin(token=token, k=options.k, windowing=self.windowing)
+        self._token = token
+        self._blocks = self._table(
+            "counts",
+            f"block_start BIGINT, {token} STRING, {count_of(token)} ARRAY<BIGINT>",
+            # No counter ever falls, so the latest array is the greatest.
+            merge_by(["block_start", token], F.max),
+            order="block_start",
+        )
+        shape = self._windows(self._blocks.read_at([]))
+        self.leaders = Leaderboard(self._path("top"), shape, token, k=options.k)
+        view = CountsView(spark, f"{token}s", self._counts_around)
+        reports = self._path("reports")
+        self._reporter = Reporter(spark, reports, self.leaders, options.on_report, view)
+
+    def result(self) -> DataFrame:
+        """Every list, one row per entry."""
+        return self.leaders.read()
+
+    def counts(self) -> DataFrame:
+        """Every token's count in every window."""
+        return self._windows(self._blocks.read())
 
     def report(self, until: int) -> None:
         """Report the new and revised windows, and leave the latest one's counts open to SQL."""
@@ -57,10 +83,20 @@ class TrendJob(RankingJob):
         """Each window's latest report, with the `error_type` if the callback failed on it."""
         return self._reporter.table.read().drop("edition")
 
-    def _absorb(self, changed: DataFrame, batch_id: int) -> None:
-        stored = self.counts.upsert(changed, batch_id)
-        self._absorb_details(stored, batch_id)
-        self.leaders.absorb(stored, batch_id)
+    def _count(self, tokens: DataFrame, max_lateness: int | None = None) -> DataFrame:
+        measures = {count_of(self._token): OCCURRENCES}
+        return block_totals(tokens, [self._token], measures, self.windowing, max_lateness)
+
+    def _windows(self, blocks: DataFrame) -> DataFrame:
+        return windows_of_blocks(blocks, [count_of(self._token)], self.windowing)
+
+    def _counts_around(self, window_end: int) -> DataFrame:
+        return self._windows(self._blocks.read_at([block_start(window_end, self.windowing)]))
+
+    def _absorb(self, changed_blocks: DataFrame, batch_id: int) -> None:
+        changed = self._windows(self._blocks.upsert(changed_blocks, batch_id))
+        self._absorb_details(changed, batch_id)
+        self.leaders.absorb(changed, batch_id)
 
     def _absorb_details(self, changed: DataFrame, batch_id: int) -> None:
         """Keep whatever `_add_details` will need."""
@@ -69,14 +105,22 @@ class TrendJob(RankingJob):
         return no_details(windows, since)
 
 
-class WordTrends(TrendJob):
+class SlidingTrends(TrendJob):
+    """A trend job whose counts build up in Spark's state store."""
+
+    def __init__(self, tokens: DataFrame, token: str, folders: Folders, options: TrendOptions):
+        super().__init__(tokens.sparkSession, token, folders, options)
+        self._on_each_batch("counts", self._count(tokens, options.max_lateness), self._absorb)
+
+
+class WordTrends(SlidingTrends):
     """Every 10 seconds, the ten most frequent words in the last 30 seconds of `lines`."""
 
     def __init__(self, lines: DataFrame, folders: Folders, options: TrendOptions = TrendOptions()):
         super().__init__(line_words(lines), "word", folders, options)
 
 
-class HashtagTrends(TrendJob):
+class HashtagTrends(SlidingTrends):
     """Every 10 seconds, the ten most frequent hashtags in the last 30 seconds of `lines`."""
 
     def __init__(self, lines: DataFrame, folders: Folders, options: TrendOptions = TrendOptions()):
@@ -114,7 +158,9 @@ class DistinctHashtagTrends(HashtagTrends):
 class TopicWordTrends(TrendJob):
     """The ten most frequent words in each 2-second batch of one topic's `messages`.
 
-    Each report also previews the batch's first messages and, in word order, its first counts.
+    Each report also previews the batch's first messages and, in word order, its first counts. One
+    query reads the topic once for all three. Nothing carries over between batches, so there is no
+    state: only a message for a batch that has been counted before is added to its stored counts.
     """
 
     USUAL_WINDOWS = TOPIC_BATCHES
@@ -126,8 +172,8 @@ class TopicWordTrends(TrendJob):
         options: TrendOptions = TrendOptions(),
         topic: str = POSTS_TOPIC,
     ):
-        texts = topic_texts(messages, topic)
-        super().__init__(line_words(texts, "text"), "word", folders, options)
+        super().__init__(messages.sparkSession, "word", folders, options)
+        self._max_lateness = options.max_lateness
         self._message_previews = self._table(
             "message_previews",
             "window_end BIGINT, rank BIGINT, partition_no INT, msg_offset BIGINT, text STRING",
@@ -140,15 +186,38 @@ class TopicWordTrends(TrendJob):
             lambda rows: _first_counts(merge_by(["window_end", "word"], F.max)(rows)),
             order="window_end",
         )
-        batched = texts.withColumn("window_end", self.windowing.pane_end("ts")).drop("ts")
-        self._on_each_batch("message_previews", batched, self._absorb_messages)
+        texts = topic_texts(messages, topic).withColumn("window_end", self.windowing.pane_end("ts"))
+        self._on_each_batch("messages", texts, self._absorb_messages)
 
     def result(self) -> DataFrame:
         """Every batch's list, one row per entry."""
         return super().result().withColumnRenamed("window_end", "batch_end")
 
     def _absorb_messages(self, texts: DataFrame, batch_id: int) -> None:
-        self._message_previews.upsert(_first_messages(texts), batch_id)
+        if batch_id == self.leaders.table.last_batch:
+            return
+        # The lists are written last, so they hold nothing of this micro-batch even on a replay.
+        counted = self.leaders.table.span()
+        if counted and self._max_lateness is not None:
+            oldest = counted.high - self._max_lateness - self.windowing.slide
+            texts = texts.where(F.col("window_end") >= oldest)
+        with cached(texts):
+            previews = self._message_previews.upsert(_first_messages(texts.drop("ts")), batch_id)
+            blocks = self._count(line_words(texts.select("ts", "text"), "text"))
+            if counted:
+                blocks = self._with_earlier_counts(blocks, previews, batch_id)
+            self._absorb(blocks, batch_id)
+
+    def _with_earlier_counts(
+        self, blocks: DataFrame, previews: DataFrame, batch_id: int
+    ) -> DataFrame:
+        ends = previews.select(F.explode(self.windowing.window_ends("window_end")).alias("end"))
+        block = floor_to("end", self.windowing.slide * WINDOWS_PER_BLOCK)
+        touched = ends.agg(F.collect_set(block)).first()[0]
+        earlier = self._blocks.read_at(touched, batch_id).withColumnRenamed("word_count", "earlier")
+        added = F.zip_with("word_count", "earlier", lambda now, before: now + before)
+        both = blocks.join(earlier, ["block_start", "word"], "left")
+        return both.withColumn("word_count", F.coalesce(added, "word_count")).drop("earlier")
 
     def _absorb_details(self, changed: DataFrame, batch_id: int) -> None:
         self._count_previews.upsert(_first_counts(changed), batch_id)

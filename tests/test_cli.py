@@ -32,9 +32,9 @@ def test_a_query_shows_the_selected_posts(tmp_path, capsys):
 
 
 def test_a_second_backfill_makes_the_first_obsolete(tmp_path, capsys):
-    land(tmp_path, "posts", [post(1, 0, "#a")])
     history = str(tmp_path / "history")
-    for _ in range(2):
+    for post_id in range(2):
+        land(tmp_path, "posts", [post(post_id, 0, "#a")])
         cli.main(["query", "backfill_top_hashtags", str(tmp_path), "--output", history])
     capsys.readouterr()
     cli.main(["obsolete", history, "--keep-hours", "0"])
@@ -80,11 +80,27 @@ def test_a_job_reads_a_feeders_output(tmp_path, folders, capsys, feeder, scheme,
     assert "broken" not in shown
 
 
+@pytest.mark.parametrize(
+    ("job", "option"),
+    [("totals", "--max-lateness=5"), ("all-reports", "--sql=FROM words"), ("words", "--echo")],
+)
+def test_an_option_that_a_job_cannot_honour_is_refused(tmp_path, folders, job, option):
+    with pytest.raises(SystemExit, match=f"{job} takes no {option.partition('=')[0]}"):
+        cli.main(["stream", job, str(tmp_path), folders.checkpoint, "--once", option])
+
+
+NEVER_FORGETTING = "feed-to-lines feed-to-topic totals lifetime-leaders count-once spells".split()
+
+
 @pytest.mark.parametrize("job", cli.STREAM_JOBS)
 def test_every_job_is_wired_to_run_until_stopped(data_dir, tmp_path, folders, monkeypatch, job):
     started, handlers = [], []
     monkeypatch.setattr(StreamJob, "run", lambda self: started.append(self))
     monkeypatch.setattr(cli.signal, "signal", lambda number, handler: handlers.append(handler))
-    extras = ["--log", str(tmp_path), "--selections", f"{data_dir}/feed_selections.parquet"]
+    needed = {
+        "merged-sources": ["--log", str(tmp_path)],
+        "selection-trends": ["--selections", f"{data_dir}/feed_selections.parquet"],
+    }
+    extras = needed.get(job, []) + ([] if job in NEVER_FORGETTING else ["--max-lateness=60"])
     cli.main(["stream", job, str(tmp_path), folders.checkpoint, *extras])
     assert len(started) == 1 and len(handlers) == 2

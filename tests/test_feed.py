@@ -141,3 +141,13 @@ def test_rejects_are_quarantined_by_reason(spark, data_dir, tmp_path):
     feed_rejects(spark, data_dir, str(tmp_path / "quarantine"))
     found = {folder.name for folder in (tmp_path / "quarantine").glob("reason=*")}
     assert found == {"reason=malformed", "reason=no_text", "reason=not_string"}
+
+
+def test_lines_beyond_the_limits_of_the_parser_are_malformed(spark):
+    def members(digits, key_length, depth):
+        return [f'"n":{"1" * digits}', f'"{"k" * key_length}":0', f'"a":{"[" * depth}{"]" * depth}']
+
+    extras = members(1000, 50_000, 900) + members(1100, 60_000, 1000)
+    lines = [(n, f'{{"text":"a",{extra}}}') for n, extra in enumerate(extras)]
+    parsed = parse_feed(frame(spark, "n INT, raw STRING", lines)).select("n", "reason")
+    assert [reason for _, reason in rows_of(parsed)] == [None] * 3 + ["malformed"] * 3

@@ -3,6 +3,7 @@
 import queue
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,8 @@ from tagtide.functions.clock import TOPIC_BATCHES, Windowing
 from tagtide.sources.tables import POSTS, SOCKET_LINES, TOPIC_MESSAGES
 from tagtide.streaming.deliveries import GracePeriodTrends
 from tagtide.streaming.episodes import HashtagSpells, ShareAlerts
+from tagtide.streaming.estimates import HeavyWords
+from tagtide.streaming.fan_out import AllReports
 from tagtide.streaming.trends import (
     DistinctHashtagTrends,
     HashtagTrends,
@@ -60,6 +63,42 @@ def test_only_new_and_changed_lists_are_reported_after_a_restart(feed, folders):
     ]
 
 
+def test_a_late_unranked_hashtag_revises_the_estimates_of_later_reports(feed, folders):
+    reports = []
+    options = TrendOptions(Windowing(10, 10), k=1, on_report=reports.append)
+    for lines in ([line(0, "#a #a"), line(500, "#b")], [line(0, "#d")]):
+        job = DistinctHashtagTrends(feed(*lines), folders, options).catch_up()
+    assert [row[-1] for row in rows_of(job.result())] == [32, 32]
+    assert [report.text.count("since start: 32") for report in reports] == [0, 0, 1, 1]
+    assert rows_of(job.reports().select("text")) == [(report.text,) for report in reports[2:]]
+
+
+def test_one_new_word_writes_one_row_of_counts(spark, feed, folders):
+    WordTrends(feed(*(line(second, "a") for second in range(0, 90, 10))), folders).catch_up()
+    job = WordTrends(feed(line(40, "a")), folders).catch_up()
+    assert spark.read.parquet(f"{folders.output}/counts/version=2-*").count() == 1
+    assert [row[2] for row in rows_of(job.counts())] == [1, 2, 3, 3, 4, 4, 4, 3, 3, 2, 1]
+
+
+def test_all_three_reports_are_shown_together(feed, folders):
+    reports = []
+    lines = feed(line(0, "x x #c"), line(10, "y"))
+    AllReports(lines, folders, Windowing(10, 10), 1, reports.append).catch_up()
+    title = "*** Top 1 Hashtags ***"
+    assert [report.text.splitlines()[2:] for report in reports] == [
+        ["x|2", title, "#c|1", "distinct since start: 8", "distinct in window: 8"],
+        ["y|1", title, "distinct since start: 8", "distinct in window: 0"],
+    ]
+
+
+def test_an_hours_sketch_is_split_and_old_hours_can_be_forgotten(feed, folders):
+    feed(line(9000, "a"))
+    HeavyWords(feed(line(9000, "a b")), folders, max_lateness=60).catch_up()
+    job = HeavyWords(feed(line(0, "ancient")), folders, max_lateness=60).catch_up()
+    assert job.parts.read().count() == 2
+    assert rows_of(job.result()) == [(START + 7200, "a", 2, 3), (START + 7200, "b", 1, 3)]
+
+
 def test_sql_sees_all_counts_of_the_reported_window(spark, feed, folders):
     answers = []
     options = TrendOptions(
@@ -97,6 +136,7 @@ def test_a_topic_report_previews_ten_messages_and_ten_counts(spark, tmp_path, fo
         "count: a|14",
         *(f"count: w{n:02d}|1" for n in range(9)),
     ]
+    assert len(list(Path(folders.checkpoint).glob("*/sources/*"))) == 1
 
 
 def test_a_live_job_reports_by_the_clock_until_it_is_stopped(spark, feed, folders):

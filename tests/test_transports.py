@@ -13,11 +13,14 @@ from tagtide.sources.live import follow_socket, follow_text
 from tagtide.sources.tables import FEED_LINES, SOCKET_LINES, TOPIC_MESSAGES, no_rows
 from tagtide.sources.topics import KafkaLog, from_kafka_records, to_kafka_records
 from tagtide.streaming.feeders import (
+    Console,
     LineFeeder,
     TimedLineFeeder,
     TopicFeeder,
+    follow_fed_lines,
     hashtag_trends_of_feed,
 )
+from tagtide.streaming.lifetime import RunningTotals
 from tagtide.streaming.transports import LineReceiver
 from tests.support import START, at, feed_line, frame, land, line, rows_of
 
@@ -57,18 +60,40 @@ def test_the_topic_feeder_rejects_other_scripts_only_if_asked(spark, tmp_path, f
     strict = TopicFeeder(lines, folders.of("ascii"), FRENCH, topic="news").catch_up()
     published = strict.result().select("msg_offset", "topic", "msg_key", "msg_value")
     assert rows_of(published) == [(1, "news", None, b"a\nb"), (3, "news", None, b"")]
-    assert [row[:2] for row in rows_of(strict.rejects())] == [(2, "not_ascii"), (4, "not_string")]
+    assert [row[:2] for row in rows_of(strict.rejects())] == [(2, "non_ascii"), (4, "not_string")]
 
     lenient = TopicFeeder(lines, folders.of("utf8"), FRENCH, ascii_only=False).catch_up()
     assert [row[-1] for row in rows_of(topic_texts(lenient.result()))] == ["a\nb", "café", ""]
 
 
-def test_a_chained_job_keeps_bad_records_apart_and_goes_on(spark, tmp_path, folders):
-    lines = feed(spark, tmp_path, feed_line(1, 1, "{ #bad "), post_line(2, "#good"))
-    job = hashtag_trends_of_feed(lines, folders, FRENCH).catch_up()
+def test_byte_order_marks_survive_at_the_start_of_a_file(spark, tmp_path, folders):
+    texts = ["\ufeffa", "\ufeffa", "\ufeff\ufeffb\nc\r\n\ufeff", "d\n\ufeffe"]
+    lines = feed(spark, tmp_path, *(post_line(n, text) for n, text in enumerate(texts)))
+    written = LineFeeder(lines, folders.of("feeder"), FRENCH).catch_up()
+    expected = sorted((each,) for text in texts for each in text.splitlines())
+    assert rows_of(written.result()) == expected
+    reader = LineReceiver(follow_fed_lines(spark, written.folders.output), folders.of("reader"))
+    assert rows_of(reader.catch_up().result().select("line")) == expected
+
+
+def test_a_file_with_an_old_date_is_read_after_a_restart(spark, tmp_path, folders):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for text, modified in [("#recent", START), ("#archived", START - 30 * 86400)]:
+        (landing / text[1:]).write_text(text)
+        os.utime(landing / text[1:], (modified, modified))
+        job = RunningTotals(follow_text(spark, str(landing)), folders).catch_up()
+    assert [row[:2] for row in rows_of(job.result())] == [("#archived", 1), ("#recent", 1)]
+
+
+def test_a_chained_job_shows_its_feeders_log_and_goes_on(spark, tmp_path, folders, caplog):
+    lines, shown = feed(spark, tmp_path, feed_line(1, 1, "{ #bad "), post_line(2, "#good")), set()
+    console = Console(echo=True, on_entry=lambda *entry: shown.add(entry))
+    job = hashtag_trends_of_feed(lines, folders, FRENCH, console=console).catch_up()
     assert {row[2] for row in rows_of(job.result())} == {"#good"}
-    rejects = TimedLineFeeder(lines, folders.of("feeder")).rejects()
-    assert rows_of(rejects) == [(1, "malformed", "{ #bad ")]
+    assert rows_of(job.feeder.rejects()) == [(1, "malformed", "{ #bad ")]
+    assert shown == {(1, "error", "malformed"), (2, "echo", "#good")}
+    assert "errors in batch 0: malformed=1" in caplog.text
 
 
 def test_text_files_are_lines_stamped_with_their_landing(spark, tmp_path, folders):
@@ -103,7 +128,10 @@ def test_kafka_records_convert_both_ways(spark):
     assert record == {"topic": "posts", "key": None, "value": b"hi"}
 
 
-def test_a_kafka_consumer_names_its_servers_topic_and_group():
-    options = KafkaLog("broker.invalid:9092", group="trends").consumer_options("posts")
+def test_a_kafka_consumer_names_its_servers_topic_group_and_rate_limit():
+    cluster = KafkaLog("broker.invalid:9092", group="trends", batch_messages=500)
+    options = cluster.consumer_options("posts")
     assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
-    assert (options["subscribe"], options["groupIdPrefix"]) == ("posts", "trends")
+    assert (options["subscribe"], options["kafka.group.id"]) == ("posts", "trends")
+    assert options["maxOffsetsPerTrigger"] == "500"
+    assert "kafka.group.id" not in cluster.consumer_options("posts", in_group=False)
