@@ -131,10 +131,11 @@ class _Job:
     n_shards: int
 
     def sightings(self, rows: pa.Table) -> pa.Table:
-        """How often a block holds each anchor."""
+        """How often a block holds each anchor. A long stretch of periodic text counts as many."""
         block = _Block(rows)
-        anchors = stretches(block.data, block.offsets, self.min_length).anchors
-        keys, counts = np.unique(self._counted_as(anchors), return_counts=True)
+        found = stretches(block.data, block.offsets, self.min_length)
+        keys, anchor = np.unique(self._counted_as(found.anchors), return_inverse=True)
+        counts = np.bincount(anchor, 1 + (found.ends - found.starts) // (2 * self.min_length))
         told = parcels("counter", keys >> 32, tags=_tags(keys), counts=counts.astype(np.int32))
         return told.append_column("block", pa.repeat(block.number, len(told)))
 
