@@ -134,8 +134,9 @@ def drop_near_duplicates(
     """One whole row of each group: that with the least id, once even if the row is repeated."""
     key = spare_name(docs, "row")
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
+    staying = leaders.select(F.col("leader").alias(key)).distinct()
     once = docs.withColumn(key, identity("text")).dropDuplicates([key])
-    return once.join(leaders.select(F.col("leader").alias(key)), key, "left_semi").drop(key)
+    return once.join(staying, key, "left_semi").drop(key)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
