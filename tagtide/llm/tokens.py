@@ -2,19 +2,25 @@
 
 import json
 import os
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tagtide.llm.arrays import flat_bytes, lists, offsets_of, portions
 
 STANDARD_VOCABULARY = "byte_bpe_50k.json"
 
-_BYTES_PER_CALL = 2048
+_BYTES_PER_CALL = 512
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# These always start a new token after a letter.
+_MARKS = "!\"#$%&()*+,-./:;?"
 
 
 class Vocabulary:
@@ -46,7 +52,7 @@ class Vocabulary:
         Where a word's ids do not depend on its neighbours, each distinct word is encoded once.
         """
         if not self._words_stand_alone:
-            encoded = [np.array(self._ids(text.as_py()), np.int32) for text in texts]
+            encoded = [np.array(_ids(self.tokenizer, text.as_py()), np.int32) for text in texts]
             ids = np.concatenate([np.zeros(0, np.int32), *encoded])
             return ids, offsets_of([len(each) for each in encoded])
         words, first_words = _words(*flat_bytes(texts))
@@ -55,17 +61,35 @@ class Vocabulary:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        _, word_offsets = flat_bytes(words)
-        calls = portions(word_offsets, _BYTES_PER_CALL)
-        encoded = (self._ids(words[first:end].to_pylist()) for first, end in calls)
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD), bool)
+        others = self._ids_per_word(words.filter(~is_plain), in_runs=False)
+        plain = self._ids_per_word(words.filter(is_plain), in_runs=True)
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return pa.concat_arrays([others, plain]).take(places)
+
+    def _ids_per_word(self, words: pa.Array, in_runs: bool) -> pa.ListArray:
+        """Words that need no further splitting can be merged `in_runs`, which is twice as fast."""
+        data, offsets = flat_bytes(words)
+        encoded = (
+            _ids(self._merger, data[offsets[first] : offsets[end]].tobytes().decode())
+            if in_runs
+            else _ids(self.tokenizer, words[first:end].to_pylist())
+            for first, end in portions(offsets, _BYTES_PER_CALL)
+        )
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        return lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets))
+        token_offsets = offsets_of(self._token_bytes[ids])
+        first_tokens = np.searchsorted(token_offsets, offsets)
+        if in_runs and (token_offsets[first_tokens] != offsets).any():
+            # A merge has reached from one word into the next.
+            return self._ids_per_word(words, in_runs=False)
+        return lists(ids, first_tokens)
 
-    def _ids(self, text: str | list[str]) -> list[int]:
-        (encoding,) = self.tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
-        return encoding.ids
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        """The tokenizer without its splitting."""
+        merger = Tokenizer(self.tokenizer.model)
+        merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return merger
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
@@ -76,12 +100,19 @@ class Vocabulary:
         return lengths
 
 
+def _ids(tokenizer: Tokenizer, text: str | list[str]) -> list[int]:
+    (encoding,) = tokenizer.encode_batch_fast(
+        [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
+    )
+    return encoding.ids
+
+
 def _words_stand_alone(definition: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, which starts a new token at every word."""
     splitter = definition.get("pre_tokenizer") or {}
     plain_specials = all(
-        all("!" <= character <= "~" for character in token["content"])
-        and not (token["lstrip"] or token["rstrip"])
+        re.fullmatch(r"<[\w|]+>", token["content"])
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition.get("added_tokens", [])
     )
     return (
@@ -94,10 +125,15 @@ def _words_stand_alone(definition: dict) -> bool:
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before each space that has visible ASCII beside it, and each text's first word."""
+    """Texts cut where a token is sure to start, and the number of each text's first word.
+
+    That is before a space with visible ASCII beside it, and between a letter and a mark.
+    """
     visible = (data > 0x20) & (data < 0x7F)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+    after_letter = np.flatnonzero((data[:-1] - ord("a") < 26) & (data[1:] - ord("!") < 31)) + 1
+    is_cut[after_letter] = np.isin(data[after_letter], list(_MARKS.encode()))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -15,7 +15,7 @@ from tagtide.llm.tokens import Vocabulary
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import frame, rows_of
 
-AWKWARD = [*"ab Ü1'.\n\t\xa0 　\x85😀", " ", " ", "'s", " the", "<|endoftext|>"]
+AWKWARD = [*"ab Üà1'.,\n\t\xa0 　\x85😀", " ", " ", "'s", " the", "<|endoftext|>"]
 
 
 def plain_ids(vocabulary: Vocabulary, text: str) -> list[int]:
