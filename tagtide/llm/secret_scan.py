@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.columns import as_text, each_value
@@ -40,7 +40,10 @@ _CONTEXT = re.compile(
     rf"""|(?:(?:{_KEY_NAMES}|{_NAMES}) (?:is|was):?|bearer) ["']?(?P<prose>[^\s"',;]++)"""
     r"""|://[^\s:/@]++:(?P<url>[^\s/@]++)@"""
 )
-_CUES = ("pass", "pwd", "secret", "token", "credential", "key", "bearer", "://")
+# A text without a match of this holds no secret. The lookahead lets Java pass over most places.
+_CUE = (
+    r"(?=[pPsStTcCkKbB:A][aAwWeEoOrR/K])(?i:pass|pwd|secret|token|credential|key|bearer|://|akia)"
+)
 # A reference to a value that is kept elsewhere, such as ${NAME}, <name>, [name] or lookup(name).
 _REFERENCE = re.compile(r"\$[A-Z_]+$|[$%]?[{(<\[].*[})>\]]\W*$|[\w.]+[(\[](?:.*[)\]])?$")
 _ORDINARY_WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)*\W*$")
@@ -65,13 +68,12 @@ class Scanner:
     def spans(self, text: str) -> list[Span]:
         """All secrets by start. Ties go by the order of `PATTERN_KINDS`, then `GUESS_KIND`."""
         lowered = text.encode().lower().decode()
-        cued = lowered if any(cue in lowered for cue in _CUES) else ""
-        assigned = (m for m in _ASSIGN.finditer(cued) if len(m[2]) >= _SHORTEST_ASSIGNED)
+        assigned = (m for m in _ASSIGN.finditer(lowered) if len(m[2]) >= _SHORTEST_ASSIGNED)
         found = [
             *(Span("assign", *match.span()) for match in assigned),
             *(Span("access", *match.span()) for match in _ACCESS.finditer(text)),
             *(Span("hex", *match.span()) for match in _HEX.finditer(text)),
-            *self._costly_values(text, cued),
+            *self._costly_values(text, lowered),
         ]
         return sorted(found, key=lambda span: span.start)
 
@@ -100,12 +102,19 @@ STANDARD_SCANNER = Scanner()
 
 def find_secrets(docs: DataFrame, scanner: Scanner = STANDARD_SCANNER) -> DataFrame:
     """Per row: its `doc_id`, even if null, and its `spans`. Other columns are ignored."""
-    return docs.select("doc_id", each_value(scanner.spans, as_text("text"), _SPANS).alias("spans"))
+    spans = each_value(scanner.spans, _suspect_text(), _SPANS)
+    return docs.select("doc_id", spans.alias("spans"))
 
 
 def redact_secrets(
     docs: DataFrame, scanner: Scanner = STANDARD_SCANNER, mask: str = MASK
 ) -> DataFrame:
     """All rows and columns, with secrets masked. A text without any, or a null, stays as it is."""
-    masked = each_value(lambda text: scanner.redacted(text, mask), as_text("text"), "STRING")
+    masked = each_value(lambda text: scanner.redacted(text, mask), _suspect_text(), "STRING")
     return docs.withColumn("text", F.coalesce(masked, "text"))
+
+
+def _suspect_text() -> Column:
+    """The whole text if it can hold a secret. The rest, nearly all, never leave the JVM."""
+    text = F.col("text")
+    return F.when(text.rlike(_CUE) | text.rlike(_HEX.pattern), as_text("text")).otherwise("")
