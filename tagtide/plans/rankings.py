@@ -48,11 +48,13 @@ def normalized_top_hashtags(
     `spellings` tells in how many upper- and lower-case forms it was written there.
     """
     has_sign = any_of(F.col("text").contains(sign) for sign in text.NUMBER_SIGNS)
+    plain_signs = F.translate("text", text.NUMBER_SIGNS, "#" * len(text.NUMBER_SIGNS))
+    # Nothing combines across a space, so only the tagged words need normalising; most are ASCII.
     spellings = (
         POSTS.read(spark, data_dir)
         .where(has_sign)
-        .select("ts", text.nfkc("text").alias("text"))
-        .select("ts", F.explode(text.strict_hashtags("text")).alias("spelling"))
+        .select("ts", F.explode(text.hashtags(plain_signs)).alias("word"))
+        .select("ts", F.explode(text.strict_hashtags(text.nfkc("word"))).alias("spelling"))
     )
     counts = (
         window_counts(spellings, "spelling", windowing)

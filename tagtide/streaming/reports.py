@@ -134,7 +134,7 @@ class Reporter:
 
         token, k = self._leaders.token, self._leaders.k
         lists = (
-            self._leaders.table.read(since, before_batch=reached.seen_batch + 1)
+            self._leaders.read(since)
             .where(F.col("window_end") <= until)
             .groupBy("window_end")
             .agg(layout.ranked_list(token, count_of(token)).alias("top"))
