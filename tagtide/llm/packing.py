@@ -129,6 +129,7 @@ class _Sweep:
     slots_per_gap: np.ndarray
     height_before_gaps: np.ndarray
     height_after_gaps: np.ndarray
+    least_later_height: np.ndarray
     matched: np.ndarray
 
 
@@ -156,14 +157,18 @@ def _plan_sweep(waiting: np.ndarray, gaps: np.ndarray) -> _Sweep:
         before[size] = height
         matched[size] = min(height + pushes[size], waiting[size])
         height += pushes[size] - matched[size]
-    return _Sweep(n_fresh, slots_per_gap, before, before + pushes, matched)
+    least_later = np.minimum.accumulate(before + pushes - matched)
+    return _Sweep(n_fresh, slots_per_gap, before, before + pushes, least_later, matched)
 
 
 def _match(items: DataFrame, gaps: DataFrame, sweep: _Sweep, placed: np.ndarray) -> DataFrame:
     """The `row` and `length` that each sequence takes, and its `room` after each, to its `last`."""
     n_slots = _by_size(sweep.slots_per_gap)
     lowest = _by_size(sweep.height_before_gaps) + F.col("rank") * F.col("n_slots")
-    levels = F.sequence("lowest", F.col("lowest") + F.col("n_slots") - 1)
+    highest = F.col("lowest") + F.col("n_slots") - 1
+    # Slots that no piece reaches are left out, but for one that carries the gap to the next step.
+    reached = F.greatest("lowest", _by_size(sweep.least_later_height))
+    levels = F.sequence(F.least(reached, highest), highest)
     pushes = (
         gaps.withColumn("n_slots", n_slots)
         .withColumn("lowest", lowest)

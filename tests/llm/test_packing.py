@@ -56,7 +56,11 @@ def test_other_tokenizers_see_whole_texts():
 
 @pytest.mark.parametrize(
     "length",
-    [lambda rng: min(1 + int(rng.lognormvariate(4, 1)), 256), lambda rng: 1, lambda rng: 90],
+    [
+        lambda rng: min(1 + int(rng.lognormvariate(4, 1)), 256),
+        lambda rng: 1,
+        lambda rng: 90 if rng.random() < 0.95 else 1,
+    ],
     ids=["mixed", "tiny", "awkward"],
 )
 def test_packing_rivals_sequential_best_fit(spark, length):
