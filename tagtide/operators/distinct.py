@@ -1,6 +1,6 @@
 """Distinct counts per window and since start, from summaries that merge."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,3 +33,29 @@ def register_estimates(window_registers: DataFrame) -> DataFrame:
         registers.estimate("register").alias("window_estimate"),
         registers.estimate("lifetime_register").alias("lifetime_estimate"),
     )
+
+
+class LifetimeEstimates:
+    """The estimate since start at any time, for a running job that must not reread its history.
+
+    There are only 33 possible estimates, so it is enough to know the first window of each.
+    """
+
+    def __init__(self, first_windows: Iterable[tuple[int, int]] = ()):
+        self.first_windows = dict(first_windows)
+
+    def note(self, estimate: int, window_end: int) -> None:
+        """Take in one window's estimate."""
+        self.first_windows[estimate] = min(window_end, self.first_windows.get(estimate, window_end))
+
+    def catch_up(self, read: Callable[[int | None], DataFrame], since: int) -> None:
+        """Take in each `window_estimate` that `read` gives from a time on, or at first ever."""
+        windows = read(since if self.first_windows else None).groupBy("window_estimate")
+        for estimate, window_end in windows.agg(F.min("window_end")).collect():
+            self.note(estimate, window_end)
+
+    def at_window_end(self) -> Column:
+        """The greatest estimate up to a row's `window_end`; null before the first."""
+        end = F.col("window_end")
+        reached = (F.when(end >= first, estimate) for estimate, first in self.first_windows.items())
+        return F.array_max(F.array(*reached).cast("array<bigint>"))

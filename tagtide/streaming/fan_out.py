@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions import layout, registers, text
-from tagtide.functions.clock import DAY, MINUTE, TREND_WINDOWS, Windowing
+from tagtide.functions.clock import MINUTE, TREND_WINDOWS, Windowing
 from tagtide.operators.counts import (
     OCCURRENCES,
     Measure,
@@ -15,10 +15,10 @@ from tagtide.operators.counts import (
     window_counts,
     window_totals,
 )
+from tagtide.operators.distinct import LifetimeEstimates
 from tagtide.operators.messages import POSTS_TOPIC, topic_texts
 from tagtide.operators.ranking import TOP, top_k
 from tagtide.operators.routing import match_selections
-from tagtide.operators.running import with_running
 from tagtide.operators.tokens import line_words, post_hashtags
 from tagtide.sources.tables import FEED_SELECTIONS, POSTS, SOCKET_LINES, TOPIC_MESSAGES
 from tagtide.streaming.job import Folders, StreamJob, cached
@@ -78,6 +78,7 @@ class AllReports(StreamJob):
         super().__init__(lines.sparkSession, folders, report_every=windowing.slide)
         self._pin(windowing=windowing, k=k)
         self._k = k
+        self._lifetime = LifetimeEstimates()
         entries = report_entries(window_counts(line_words(lines), "word", windowing, max_lateness))
         shape, lengths = entries.drop("report"), {"words": k, "hashtags": k, "distinct": 1}
         self.boards = {
@@ -91,11 +92,7 @@ class AllReports(StreamJob):
 
     def result(self) -> DataFrame:
         """The three reports together. The rows of the `distinct` report have no token."""
-        parts = (
-            board.read().select(F.lit(name).alias("report"), "*")
-            for name, board in self.boards.items()
-        )
-        reports = reduce(DataFrame.union, parts).withColumnRenamed("token_count", "amount")
+        reports = self._lists().withColumnRenamed("token_count", "amount")
         return reports.withColumn("token", F.when(F.col("report") != "distinct", F.col("token")))
 
     def report(self, until: int) -> None:
@@ -110,17 +107,26 @@ class AllReports(StreamJob):
                 board.absorb(best.where(F.col("report") == name).drop("report", "rank"), batch_id)
 
     def _add_details(self, windows: DataFrame, since: int) -> DataFrame:
-        starts = {"words": since, "hashtags": since, "distinct": None}
-        lists = (self.boards[n].read(at).withColumn("report", F.lit(n)) for n, at in starts.items())
-        others = side_by_side(reduce(DataFrame.union, lists)).drop("top")
-        others = with_running(others, {"lifetime": (F.max, "window_estimate")}, "window_end", DAY)
+        self._lifetime.catch_up(self._estimates, since)
+        others = side_by_side(self._lists(since)).drop("top")
         details = F.concat(
             layout.title("hashtag", self._k),
             layout.entries("top_hashtags"),
-            layout.estimates("lifetime", "window_estimate"),
+            layout.estimates(self._lifetime.at_window_end(), "window_estimate"),
         )
         return windows.join(others, "window_end").withColumn("details", details)
 
+    def _estimates(self, since: int | None) -> DataFrame:
+        greatest = self.boards["distinct"].read(since)
+        return greatest.withColumnRenamed("token_count", "window_estimate")
+
+    def _lists(self, since: int | None = None) -> DataFrame:
+        parts = (
+            board.read(since).select(F.lit(name).alias("report"), "*")
+            for name, board in self.boards.items()
+        )
+        return reduce(DataFrame.union, parts)
+
 
 class MergedSourceTrends(RankingJob):
     """Top hashtags of `lines` and a topic together, with what each source adds.

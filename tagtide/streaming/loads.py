@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tagtide.functions import layout, text
 from tagtide.functions.clock import MINUTE, TREND_WINDOWS, Windowing, period_start
 from tagtide.operators.counts import OCCURRENCES, Measure, window_totals
+from tagtide.operators.distinct import LifetimeEstimates
 from tagtide.operators.ranking import TOP, top_k
 from tagtide.operators.tokens import post_words
 from tagtide.sources.files import Location
@@ -155,13 +156,11 @@ class LiveReports(StreamJob):
                 return
             self._lists.absorb(changed.drop("load"), batch_id)
 
-        # There are only 33 estimates, and their first windows give the one since start at any time.
-        first_windows = dict(self._issues.notes.get("first_windows", ()))
+        so_far = LifetimeEstimates(self._issues.notes.get("first_windows", ()))
         for estimate, window_end, _ in summary:
             if estimate:
-                first_windows[estimate] = min(window_end, first_windows.get(estimate, window_end))
-        reached = (F.when(F.col("window_end") >= at, value) for value, at in first_windows.items())
-        lifetime = F.array_max(F.array(*reached).cast("array<bigint>"))
+                so_far.note(estimate, window_end)
+        lifetime = so_far.at_window_end()
 
         since, load_start = min(row[1] for row in summary), max(row[2] for row in summary)
         estimates = layout.estimates(lifetime, "window_estimate")
@@ -179,7 +178,7 @@ class LiveReports(StreamJob):
             lifetime.alias("lifetime_estimate"),
             "text",
         )
-        self._issues.upsert(logged, batch_id, first_windows=[*first_windows.items()])
+        self._issues.upsert(logged, batch_id, first_windows=[*so_far.first_windows.items()])
         deliver(issues, self._on_report)
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions import layout
+from tagtide.functions import layout, registers
 from tagtide.functions.clock import TOPIC_BATCHES, TREND_WINDOWS, Windowing, floor_to
 from tagtide.operators.counts import (
     OCCURRENCES,
@@ -15,7 +15,7 @@ from tagtide.operators.counts import (
     count_of,
     windows_of_blocks,
 )
-from tagtide.operators.distinct import greatest_registers, register_estimates
+from tagtide.operators.distinct import LifetimeEstimates, greatest_registers, register_estimates
 from tagtide.operators.messages import POSTS_TOPIC, PREVIEW_ROWS, first_texts, topic_texts
 from tagtide.operators.ranking import TOP, first_k
 from tagtide.operators.tokens import line_hashtags, line_words
@@ -133,6 +133,7 @@ class DistinctHashtagTrends(HashtagTrends):
     def __init__(self, lines: DataFrame, folders: Folders, options: TrendOptions = TrendOptions()):
         super().__init__(lines, folders, options)
         self._pin(with_estimates=True)
+        self._lifetime = LifetimeEstimates()
         self._registers = self._table(
             "registers",
             "window_end BIGINT, register BIGINT",
@@ -142,17 +143,19 @@ class DistinctHashtagTrends(HashtagTrends):
 
     def result(self) -> DataFrame:
         """Every list, with both estimates on each of its rows."""
-        return self._with_estimates(super().result())
+        return super().result().join(register_estimates(self._registers.read()), "window_end")
 
     def _absorb_details(self, changed: DataFrame, batch_id: int) -> None:
         self._registers.upsert(greatest_registers(changed, ["window_end"], "hashtag"), batch_id)
 
     def _add_details(self, windows: DataFrame, since: int) -> DataFrame:
-        details = layout.estimates("lifetime_estimate", "window_estimate")
-        return self._with_estimates(windows).withColumn("details", details)
+        self._lifetime.catch_up(self._estimates, since)
+        details = layout.estimates(self._lifetime.at_window_end(), "window_estimate")
+        return windows.join(self._estimates(since), "window_end").withColumn("details", details)
 
-    def _with_estimates(self, rows: DataFrame) -> DataFrame:
-        return rows.join(register_estimates(self._registers.read()), "window_end")
+    def _estimates(self, since: int | None) -> DataFrame:
+        estimate = registers.estimate("register").alias("window_estimate")
+        return self._registers.read(since).select("window_end", estimate)
 
 
 class TopicWordTrends(TrendJob):
