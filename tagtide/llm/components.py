@@ -11,23 +11,26 @@ from pyspark.sql import functions as F
 
 from tagtide.sources.scratch import materialize, materialize_counted
 
-LINKS_PER_TASK = 250_000
+LINKS_PER_SHARE = 250_000
 
 
-def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def components(links: DataFrame, links_per_share: int = LINKS_PER_SHARE) -> DataFrame:
     """Label each `node` of the BIGINT pairs `src`, `dst` with its `component`, one of the members.
 
-    Every task merges what its share of the links connects, and each node follows one of the
+    Tasks merge what each bounded share of the links connects, and each node follows one of the
     merges that it took part in. The links that still join different labels form the next, much
-    smaller graph. Links are shared out by their own hash, so a hub burdens no single task.
+    smaller graph. Links are stored by their own hash, so a hub burdens no single task.
     """
     links, n_links = materialize_counted(links.select("src", "dst").distinct(), "links")
     merges = []
     while n_links:
-        shares = links.repartition(math.ceil(n_links / links_per_task), "src", "dst")
-        proposals = shares.mapInArrow(
-            partial(_merge_share, len(merges)), "node BIGINT, component BIGINT, priority BIGINT"
+        proposals = links.coalesce(math.ceil(n_links / links_per_share)).mapInArrow(
+            partial(_merge_shares, len(merges), links_per_share),
+            "node BIGINT, component BIGINT, priority BIGINT",
         )
+        if n_links <= links_per_share:
+            merges.append(materialize(proposals.drop("priority"), "merge"))
+            break
         chosen = F.min_by("component", "priority").alias("component")
         merge = materialize(proposals.groupBy("node").agg(chosen), "merge")
         merges.append(merge)
@@ -46,11 +49,20 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     return labels
 
 
-def _merge_share(step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    ends = np.hstack(pairs).ravel()
+def _merge_shares(
+    step: int, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    waiting = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        waiting = np.hstack([waiting, [batch["src"].to_numpy(), batch["dst"].to_numpy()]])
+        while waiting.shape[1] > size:
+            yield _merge(waiting[:, :size].ravel(), step)
+            waiting = waiting[:, size:]
+    yield _merge(waiting.ravel(), step)
+
+
+def _merge(ends: np.ndarray, step: int) -> pa.RecordBatch:
+    """For each node among all sources and then all targets, the first of those it is linked to."""
     priority, first, places = np.unique(
         _shuffled(ends, step), return_index=True, return_inverse=True
     )
@@ -62,7 +74,7 @@ def _merge_share(step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             root = root[root]
         left, right = root[left], root[right]
     nodes = ends[first]
-    yield pa.record_batch({"node": nodes, "component": nodes[root], "priority": priority[root]})
+    return pa.record_batch({"node": nodes, "component": nodes[root], "priority": priority[root]})
 
 
 def _shuffled(nodes: np.ndarray, step: int) -> np.ndarray:

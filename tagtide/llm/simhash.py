@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.columns import as_bytes, each_value, identity, spare_name
 from tagtide.llm.components import components
-from tagtide.sources.scratch import materialize, materialize_counted
+from tagtide.operators.skew import lookup_join
+from tagtide.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -66,17 +67,15 @@ def close_pairs(
         )
         mask = _by_hole([hole.mask for hole in holes], "BIGINT")
         entries = entries.withColumn("block", F.col("fingerprint").bitwiseAND(mask))
-        sizes = entries.groupBy(bucket).count()
-        crowded, any_crowded = materialize_counted(
-            sizes.where(F.col("count") > bucket_size), "crowded"
-        )
-        if not any_crowded:
+        crowded = entries.groupBy(bucket).count().where(F.col("count") > bucket_size)
+        n_crowded, to_split = crowded.agg(F.count("*"), F.collect_set("hole")).first()
+        if not n_crowded:
             settled.append(entries)
             break
-        marked = materialize(entries.join(crowded, bucket, "left"), "entries")
+        marked = lookup_join(entries, crowded, bucket, known_bytes=64 * n_crowded, how="left")
+        marked = materialize(marked, "entries")
         settled.append(marked.where(F.col("count").isNull()))
         members = marked.where(F.col("count").isNotNull())
-        to_split = sorted(crowded.agg(F.collect_set("hole")).first()[0])
 
     entries = reduce(DataFrame.union, (part.select(*bucket, "fingerprint") for part in settled))
     differing = F.col("src").bitwiseXOR(F.col("dst"))

@@ -50,7 +50,7 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark):
 def test_components_span_the_shares_of_many_tasks(spark):
     chain, star = list(range(-30, 30)), list(range(100, 130))
     links = frame(spark, "src BIGINT, dst BIGINT", [*pairwise(chain), *((100, n) for n in star)])
-    labels = dict(rows_of(components(links, links_per_task=40)))
+    labels = dict(rows_of(components(links, links_per_share=40)))
     for members in (chain, star):
         assert {node for node in labels if labels[node] == labels[members[0]]} == set(members)
 
