@@ -46,6 +46,8 @@ _FURNITURE_NAMES = frozenset(
     related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split()
 )
+# Names that describe an element's surroundings or topic, not the element, such as "has-sidebar".
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits. Eight are out of range already.
@@ -197,7 +199,7 @@ def _is_furniture(tag: str, attributes: dict, parent: _Node) -> bool:
     # A heading's id usually just spells its text.
     labels = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
     spelled = " ".join(attributes.get(label) or "" for label in labels)
-    names = {word.lower() for word in _NAME_WORD.findall(spelled)}
+    names = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", spelled))}
     return bool(names & _FURNITURE_NAMES) or ("header" in names and not in_article)
 
 
@@ -209,7 +211,8 @@ def _measure(nodes: list[_Node]) -> None:
         node.whole.add(node.own)
         whole, parent = node.whole, node.parent
         # Whatever its name, an element with the title and most of the text wraps the page.
-        if node.holds_title and 2 * whole.chars > page_chars and node.tag in ("div", "form"):
+        wraps_page = 2 * whole.chars > page_chars and node.tag in ("div", "form", "section")
+        if node.holds_title and (wraps_page or node.article is node):
             node.furniture = False
         node.density = whole.density(page_link_share)
         node.density_sum += node.own.density(page_link_share)

@@ -30,8 +30,10 @@ CHATTER = "".join(f"<article><p>{prose(n, 90)}</p></article>" for n in range(9))
         f'<form><div class="has-sidebar"><h1>Title</h1>{STORY}<aside>Aside</aside></div></form>',
         f'<h1>Title</h1><p hidden>No<p class="ad">Buy{STORY}<form>Join <button>now</button></form>',
         f"<nav>{LINKS}</nav><div><h1>Title</h1><p>{BLOCKS[1]}</div><div><p>Short.<p>{BLOCKS[3]}",
+        f'<div class="with-sidebar tag-ads"><h2>Title</h2>{STORY}</div><div class="sidebar">More',
+        f'<article class="comments-open"><h1>Title</h1>{STORY}</article><ol id=replies>{CHATTER}',
     ],
-    ids=["unmarked", "table", "nested", "comments", "notice", "wrapped", "bare", "two parts"],
+    ids="unmarked table nested comments notice wrapped bare parts modifier misnamed".split(),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page).split("\n\n") == BLOCKS
