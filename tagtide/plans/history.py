@@ -108,28 +108,32 @@ def hashtag_lifecycle(
     spark: SparkSession, data_dir: str, windowing: Windowing = TREND_WINDOWS
 ) -> DataFrame:
     """Each hashtag's life: the post that started it, its peak window and its last use."""
-    uses = first_delivery_hashtags(POSTS.read(spark, data_dir), "ts").select(
-        "hashtag",
-        windowing.pane_end("ts").alias("pane_end"),
-        F.lit(1).alias("uses"),
-        F.struct("ts", "post_id").alias("first_use"),
-        F.col("ts").alias("last_seen"),
+    panes = (
+        first_delivery_hashtags(POSTS.read(spark, data_dir), "ts")
+        .groupBy("hashtag", windowing.pane_end("ts").alias("pane_end"))
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("ts").alias("first_seen"),
+            F.max("ts").alias("last_seen"),
+            F.min(F.struct("ts", "post_id")).post_id.alias("first_post_id"),
+        )
     )
-    panes = uses.groupBy("hashtag", "pane_end").agg(*_life_so_far())
+    # Panes do not overlap, so from here on a time alone decides, and hashing can replace sorting.
+    life = [
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min_by("first_post_id", "first_seen").alias("first_post_id"),
+    ]
     windows = (
-        spread_over_windows(panes, windowing).groupBy("hashtag", "window_end").agg(*_life_so_far())
+        spread_over_windows(panes.repartition("hashtag"), windowing)
+        .groupBy("hashtag", "window_end")
+        .agg(F.sum("uses").alias("uses"), *life)
+        .withColumn("is_peak", F.col("uses") == F.max("uses").over(Window.partitionBy("hashtag")))
     )
     return windows.groupBy("hashtag").agg(
         (F.sum("uses") / windowing.panes).cast("bigint").alias("hashtag_count"),
-        F.min("first_use").ts.alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.min("first_use").post_id.alias("first_post_id"),
+        *life,
         F.count("*").alias("active_windows"),
         F.max("uses").alias("peak_count"),
-        F.min_by("window_end", F.struct(-F.col("uses"), "window_end")).alias("peak_window_end"),
+        F.min(F.when(F.col("is_peak"), F.col("window_end"))).alias("peak_window_end"),
     )
-
-
-def _life_so_far() -> list[Column]:
-    merges = {"uses": F.sum, "first_use": F.min, "last_seen": F.max}
-    return [merge(name).alias(name) for name, merge in merges.items()]
