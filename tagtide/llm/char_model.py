@@ -46,12 +46,13 @@ class CharModel:
         """
         probability = _UNSEEN_LETTER
         for start in range(len(context), -1, -1):
-            seen = self._count(context[start:])
-            followed = min(self._count(context[start:] + char), seen)
+            seen = self.count(context[start:])
+            followed = min(self.count(context[start:] + char), seen)
             probability = (followed + _PRIOR_COUNT * probability) / (seen + _PRIOR_COUNT)
         return -math.log(probability)
 
-    def _count(self, gram: str) -> float:
+    def count(self, gram: str) -> float:
+        """How often a string occurs within a word, whose boundaries count as characters."""
         if not gram:
             return self.n_chars
         code = 0

@@ -6,9 +6,10 @@ algorithm finds the path that is likeliest under the channel and a character lan
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
-from tagtide.llm.char_model import BOUNDARY, CharModel
+from tagtide.llm.char_model import BOUNDARY, CharModel, letters_only
 
 # Leetspeak: symbols, and the letters that each may stand for.
 LOOK_ALIKES = {
@@ -40,15 +41,15 @@ _GLUED_SYMBOL_COST = 4.0
 _LETTER = r"[^\W\d_]"
 _GLYPH = r"(?:[^\W_]|[@$])"
 # Only words with one of these signs have a lattice with more than one plausible path.
-_TRIPLED = re.compile(rf"({_LETTER})\1\1")
-_GLUED = re.compile(
-    rf"[0-9@$!|+*._-](?:(?={_LETTER})|(?<={_LETTER}[0-9@$])(?![0-9@$]{{2}}))"
-)
+_REPEATED = re.compile(rf"({_LETTER})\1(\1)?")
+_GLUED = re.compile(rf"[0-9@$!|+*._-](?:(?={_LETTER})|(?<={_LETTER}[0-9@$])(?![0-9@$]{{2}}))")
 _SPACED = re.compile(
     rf"[ ._*-](?=.[ ._*-])(?<={_GLYPH}.)(?<!{_GLYPH}..){_GLYPH}(?:[ ._*-]{_GLYPH}(?!{_GLYPH}))+"
 )
 _IN_WORD = re.compile(r"[\w@$!|+*.-]*")
 _CLOSING_MARKS = ".-_*!|"
+# A double letter is a sign where its surroundings hold a single one this many times more often.
+_ODD_DOUBLE = 20
 _REMEMBERED = 200_000
 
 
@@ -59,12 +60,15 @@ class Decoder:
         self._model = model
         self._steps: dict[tuple[str, str], tuple[str, float]] = {}
         self._decoded: dict[str, str] = {}
+        self._doubles: dict[str, bool] = {}
 
     def restore(self, text: str) -> str:
         """`text` in lower case, with the likeliest reading of each word that may be disguised."""
         text = text.lower()
         parts, done = [], 0
-        for start, end in _suspects(text):
+        stretched = filter(self._is_stretched, _REPEATED.finditer(text))
+        signs = chain(stretched, _GLUED.finditer(text), _SPACED.finditer(text))
+        for start, end in _suspects(text, signs):
             parts += [text[done:start], self.decode(text[start:end])]
             done = end
         return "".join([*parts, text[done:]])
@@ -92,6 +96,18 @@ class Decoder:
             self._steps[context, reading] = known
         return known
 
+    def _is_stretched(self, repeat: re.Match) -> bool:
+        if repeat[2]:
+            return True
+        start, text = repeat.start(), repeat.string
+        around = text[start - 1 : start + 3] if start else BOUNDARY + text[:3]
+        if around not in self._doubles:
+            if len(self._doubles) > _REMEMBERED:
+                self._doubles.clear()
+            double, count = letters_only(around).ljust(4), self._model.count
+            self._doubles[around] = count(double[0] + double[2:]) > _ODD_DOUBLE * count(double)
+        return self._doubles[around]
+
     def _viterbi(self, written: str) -> str:
         # Per state, the least cost and its path as a chain of (earlier path, reading).
         paths = {BOUNDARY: (0.0, None)}
@@ -125,11 +141,10 @@ def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
         yield readings
 
 
-def _suspects(text: str) -> Iterator[tuple[int, int]]:
+def _suspects(text: str, signs: Iterable[re.Match]) -> Iterator[tuple[int, int]]:
     """The whole words around all signs of a disguise, in order and without overlap."""
-    signs = sorted(m.span() for sign in (_TRIPLED, _GLUED, _SPACED) for m in sign.finditer(text))
     spans = []
-    for start, end in signs:
+    for start, end in sorted(sign.span() for sign in signs):
         floor = spans[-1][1] if spans else 0
         if end <= floor:
             continue

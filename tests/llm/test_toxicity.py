@@ -45,6 +45,7 @@ def test_the_character_model_counts_every_word(spark):
         ("a l o s e r", "a loser"),
         ("i.d.1.o.t, st*pid", "idiot, stupid"),
         ("stuuuupiiid worthlesssss goooood", "stupid worthless good"),
+        ("iidiot, good stuupid loserr", "idiot, good stupid loser"),
         ("worthle$$", "worthless"),
         ("In 2024 it cost $15... Good!!", "in 2024 it cost $15... good!!"),
     ],
