@@ -21,8 +21,8 @@ from tagtide.sources.tables import FEED_SELECTIONS, POSTS
 THETA_PRECISION = 12
 
 DELAY_QUANTILES = {"p50_micros": 0.5, "p95_micros": 0.95, "p99_micros": 0.99}
-# A quantile's place in the order is off by at most one row in this many.
-QUANTILE_ACCURACY = 2000
+# With KLL sketches of this size, 99% of quantiles are off by under 0.04% of the rows.
+KLL_SIZE = 8192
 
 
 def approx_distinct_words(
@@ -119,12 +119,17 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str, leaders: int = 5
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late posts arrive, per minute of arrival: a guide to how long windows must stay open."""
     delay = micros_between("ts", "received_at")
-    quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
-    minutes = POSTS.read(spark, data_dir).groupBy(
-        period_start("received_at", MINUTE).alias("minute_start")
-    )
-    return minutes.agg(
+    minute = period_start("received_at", MINUTE).alias("minute_start")
+    delays = POSTS.read(spark, data_dir).select(minute, salt().alias("salt"), delay.alias("delay"))
+    parts = delays.groupBy("minute_start", "salt").agg(
         F.count("*").alias("n_rows"),
+        F.kll_sketch_agg_bigint("delay", KLL_SIZE).alias("sketch"),
+        F.max("delay").alias("max_micros"),
+    )
+    merged = F.kll_merge_agg_bigint("sketch", KLL_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, F.lit([*DELAY_QUANTILES.values()]))
+    return parts.groupBy("minute_start").agg(
+        F.sum("n_rows").alias("n_rows"),
         *(quantiles[place].alias(name) for place, name in enumerate(DELAY_QUANTILES)),
-        F.max(delay).alias("max_micros"),
+        F.max("max_micros").alias("max_micros"),
     )
