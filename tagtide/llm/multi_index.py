@@ -11,7 +11,7 @@ Other columns are ignored, and an empty table gives an empty result.
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -110,14 +110,18 @@ class MultiIndex:
         holds one shard at a time, and the queries that visit it stream past in blocks.
         """
         layout = _Layout(offsets_of(self.cell_sizes), entries_per_shard)
-        shard = F.arrow_udf(layout.shard_of_entries(), "BIGINT")("cell", F.xxhash64("vec_id"))
+
+        @F.arrow_udf("BIGINT")
+        def shard(cells: pa.Array, draws: pa.Array) -> pa.Array:
+            return pa.array(layout.shards(cells.to_numpy(), draws.to_numpy()))
+
         distinct = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
         visits = distinct.mapInArrow(
             partial(_visits, self.codebooks, layout, n_cells, k),
             "shard BIGINT, cells ARRAY<BIGINT>, vec_id BIGINT, embedding ARRAY<DOUBLE>",
         )
         hits = (
-            self.entries.withColumn("shard", shard)
+            self.entries.withColumn("shard", shard("cell", F.xxhash64("vec_id")))
             .unionByName(visits, allowMissingColumns=True)
             .repartition("shard")
             .sortWithinPartitions("shard", F.asc_nulls_last("cell"))
@@ -160,11 +164,11 @@ def build_index(vectors: DataFrame, training_rows: int = TRAINING_ROWS) -> Multi
     halves = np.hsplit(unit, [unit.shape[1] // 2])
     codebooks = Codebooks(*(_k_means(half, n_centroids) for half in halves))
 
-    def cells(embeddings: pa.Array) -> pa.Array:
+    @F.arrow_udf("INT")
+    def cell(embeddings: pa.Array) -> pa.Array:
         return codebooks.cells(embeddings)
 
-    cell = F.arrow_udf(cells, "INT")("embedding")
-    entries = materialize(usable.withColumn("cell", cell), "entries")
+    entries = materialize(usable.withColumn("cell", cell("embedding")), "entries")
     counts = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
@@ -237,14 +241,13 @@ class _Layout:
     cell_offsets: np.ndarray
     entries_per_shard: int
 
-    def shard_of_entries(self):
-        def shard(cells: pa.Array, draws: pa.Array) -> pa.Array:
-            start, end = (self.cell_offsets[cells.to_numpy() + side] for side in (0, 1))
-            return pa.array((start + draws.to_numpy() % (end - start)) // self.entries_per_shard)
-
-        return shard
+    def shards(self, cells: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The shard of each entry, which draws a place in its cell."""
+        start, end = self.cell_offsets[cells], self.cell_offsets[cells + 1]
+        return (start + draws % (end - start)) // self.entries_per_shard
 
     def by_shard(self, cells: np.ndarray) -> pa.Table:
+        """Per `shard` that holds part of some cells, those `cells`."""
         first = self.cell_offsets[cells] // self.entries_per_shard
         spread = (self.cell_offsets[cells + 1] - 1) // self.entries_per_shard - first + 1
         return parcels("shard", ranges(first, spread), cells=np.repeat(cells, spread))
@@ -305,7 +308,9 @@ def _scan(
         yield _rerank(queries, entries, [(slice(None), slice(None))], k)
 
 
-def _rerank(queries: pa.RecordBatch, entries: pa.RecordBatch, tiles, k: int) -> pa.RecordBatch:
+def _rerank(
+    queries: pa.RecordBatch, entries: pa.RecordBatch, tiles: Iterable[tuple], k: int
+) -> pa.RecordBatch:
     """Each query's best `k` within the tiles.
 
     Matrix products pick the contenders. Their cosines are then computed pair by pair, since a

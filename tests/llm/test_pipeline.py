@@ -1,8 +1,9 @@
 from collections import Counter
 
-import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tagtide.sources.scratch import materialize
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
@@ -30,6 +31,23 @@ def test_every_stage_takes_effect_on_all_that_the_last_one_kept(spark):
     assert [row[0] for row in seen["best_fit_packing"] if row[1] == 0] == ids["source_mixing"]
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [None, 3, 3]),
+        ("near_dedup", [None, 1, 3]),
+        ("secret_scan", [None, None, 1, 2, 3, 3]),
+        ("source_mixing", [None, None, 1, 2, 3, 3]),
+        ("best_fit_packing", [None, None, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_on_nulls_empty_texts_and_repeated_rows(spark, name, ids):
+    rows = [(None, None), (None, prose(0, 30)), (1, None), (2, ""), *[(3, prose(3, 30))] * 2]
+    docs = documents(spark, [(*row, None) for row in rows]).withColumn("tags", F.expr("map(1, 2)"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert [doc_id for (doc_id,) in rows_of(result.select("doc_id"))] == ids
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
