@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ _SIGHTINGS = "counter BIGINT, tags ARRAY<INT>, counts ARRAY<INT>, block BIGINT"
 _REPLIES = "block BIGINT, tags ARRAY<INT>, crowded ARRAY<BOOLEAN>, counter BIGINT"
 _EXCERPTS = (
     "shard BIGINT, tags ARRAY<INT>, owners ARRAY<BIGINT>, starts ARRAY<INT>, sizes ARRAY<INT>,"
-    " texts ARRAY<BINARY>, block BIGINT"
+    " known ARRAY<BOOLEAN>, texts BINARY, block BIGINT"
 )
 _REPEATS = "block BIGINT, starts ARRAY<INT>, sizes ARRAY<INT>"
 _RESULT = (
@@ -175,8 +176,12 @@ class _Job:
         anchors = columns.pop("anchors").to_numpy()
         shards = (anchors >> np.uint64(32)).astype(np.int64) % self.n_shards
         # Known copies only pass through a shard, so they go to the block's own.
-        shards[_is_empty(columns["texts"])] = block.number.as_py()
-        told = parcels("shard", shards, tags=_tags(anchors), **columns)
+        known = _is_empty(columns["texts"])
+        shards[known] = block.number.as_py()
+        told = parcels("shard", shards, tags=_tags(anchors) * ~known, known=known, **columns)
+        compress = zstandard.ZstdCompressor(level=1).compress
+        texts = [compress(flat_bytes(parcel.values)[0]) for parcel in told["texts"]]
+        told = told.drop_columns("texts").append_column("texts", pa.array(texts, pa.binary()))
         return told.append_column("block", pa.repeat(block.number, len(told)))
 
     def repeats(self, excerpts: pa.Table) -> pa.Table:
@@ -184,9 +189,12 @@ class _Job:
         tags, owners, starts, sizes = (
             unpacked(excerpts, name).to_numpy() for name in ("tags", "owners", "starts", "sizes")
         )
-        texts = unpacked(excerpts, "texts")
+        known = np.asarray(unpacked(excerpts, "known"), bool)
+        data = b"".join(map(zstandard.ZstdDecompressor().decompress, excerpts["texts"].to_pylist()))
+        buffers = [None, pa.py_buffer(offsets_of(sizes * ~known)), pa.py_buffer(data)]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
         text_no, first_owners, is_copy = _fold(texts, owners)
-        is_copy |= _is_empty(texts)
+        is_copy |= known
         copies, others = np.flatnonzero(is_copy), np.flatnonzero(~is_copy)
 
         # One stretch stands for its equals, and needs a different one with its anchor to match.
