@@ -134,8 +134,9 @@ def drop_near_duplicates(
     key = spare_name(docs, "row")
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
     staying = leaders.select(F.col("leader").alias(key)).distinct()
-    once = docs.withColumn(key, identity("text")).dropDuplicates([key])
-    return once.join(staying, key, "left_semi").drop(key)
+    # With exactly the stored type, the join can reuse the shuffle that folds repeated rows.
+    keyed = docs.withColumn(key, identity("text").cast(staying.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(staying, key, "left_semi").drop(key)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
