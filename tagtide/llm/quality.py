@@ -10,27 +10,27 @@ import string
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.columns import as_bytes, each_value, identity, spare_name
 from tagtide.operators.skew import lookup_join
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize, materialize_counted
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Up to this many boilerplate lines, each two 64-bit hashes, are sent to every task.
+MAX_BROADCAST_LINES = 1_000_000
 
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a UTF-8 character.
 _NO_WORD_CHARACTER = string.whitespace.encode() + bytes(range(0x80, 0xC0))
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _PUNCTUATION = string.punctuation.encode()
-_PROFILE = (
-    f"STRUCT<{', '.join(f'{name}: BIGINT' for name in MEASURES)},"
-    " lines: ARRAY<STRUCT<line_no: INT, line_hash: BIGINT, line_words: INT>>>"
-)
+_LINES = "ARRAY<STRUCT<line_no: INT, line_hash: BIGINT, line_words: INT>>"
+_PROFILE = f"STRUCT<{', '.join(f'{name}: BIGINT' for name in MEASURES)}, lines: {_LINES}>"
+_CUT = "STRUCT<n_words: BIGINT, n_repeat_words: BIGINT, removed_words: BIGINT, text: BINARY>"
 
 
 @dataclass(frozen=True)
@@ -62,86 +62,133 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = STANDARD_RULES) -> D
     do nor are depleted. `removed_lines` numbers the boilerplate lines from 0, and `removed_words`
     counts their words. Other columns are ignored, and no text is shuffled.
     """
-    verdicts = ["base_failed", "kept", "removed_lines", "removed_words"]
-    return _judged(docs, rules).select("row.doc_id", *MEASURES, *verdicts)
-
-
-def keep_quality(docs: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
-    """The rows that pass, with all their columns, and with the boilerplate cut out of `text`."""
-    key, removed = spare_name(docs, "row"), spare_name(docs, "removed")
-    passed = _judged(docs, rules).where("kept").select("row", "removed_lines")
-    passed = passed.dropDuplicates(["row"]).toDF(key, removed)
-    lines = F.split("text", "\n")
-    staying = F.filter(lines, lambda _, line_no: ~F.array_contains(removed, line_no))
-    text = F.when(F.size(removed) > 0, F.array_join(staying, "\n")).otherwise(F.col("text"))
-    judged = docs.withColumn(key, identity("text", rules.host)).join(passed, key)
-    return judged.withColumn("text", text).drop(key, removed)
-
-
-def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     profile = each_value(partial(_profile, rules.repeat_window), as_bytes("text"), _PROFILE)
-    profiles = docs.select(
-        identity("text", rules.host).alias("row"),
-        F.xxhash64(rules.host).alias("host"),
-        profile.alias("profile"),
-    )
+    profiles = docs.select(*_keys(rules), profile.alias("profile"))
     profiles = materialize(profiles.select("row", "host", "profile.*"), "profiles")
-    lines = profiles.select("row", "host", F.inline("lines"))
+    boilerplate, _ = _boilerplate(profiles, rules)
     removed = (
-        lookup_join(lines, _boilerplate(profiles, lines, rules), ["host", "line_hash"])
+        _occurrences(profiles, boilerplate)
         .groupBy("row")
         .agg(F.sort_array(F.collect_set(F.struct("line_no", "line_words"))).alias("removed"))
     )
     found = F.coalesce("removed", F.array())
-    words = F.col("n_words")
-    base_failed = (words < rules.min_words) | (
-        100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    )
     removed_words = F.aggregate(found.line_words, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    depleted = words - removed_words < rules.min_remaining_share * words
-    return profiles.join(removed, "row", "left").withColumns(
-        {
-            "base_failed": base_failed,
-            "kept": ~base_failed & ~depleted,
-            "removed_lines": found.line_no,
-            "removed_words": removed_words,
-        }
+    base_failed, kept = _verdicts(F.col("n_words"), F.col("n_repeat_words"), removed_words, rules)
+    return profiles.join(removed, "row", "left").select(
+        "row.doc_id",
+        *MEASURES,
+        base_failed.alias("base_failed"),
+        kept.alias("kept"),
+        found.line_no.alias("removed_lines"),
+        removed_words.alias("removed_words"),
+    )
+
+
+def keep_quality(
+    docs: DataFrame,
+    rules: QualityRules = STANDARD_RULES,
+    max_broadcast_lines: int = MAX_BROADCAST_LINES,
+) -> DataFrame:
+    """The rows that pass, with all their columns, and with the boilerplate cut out of `text`.
+
+    One pass finds the boilerplate and a second cuts it. Up to `max_broadcast_lines`, each host's
+    list goes to its texts and no text is shuffled. Beyond that each row is joined to its own list,
+    which spreads even a huge host evenly. The result is the same.
+    """
+    row, host = _keys(rules)
+    lines = each_value(_lines, as_bytes("text"), _LINES).alias("lines")
+    hashed = materialize(docs.select(row, host, lines), "lines")
+    boilerplate, n_lines = _boilerplate(hashed, rules)
+    hashes = F.collect_set("line_hash")
+    if n_lines <= max_broadcast_lines:
+        owner, lists = host, F.broadcast(boilerplate.groupBy("host").agg(hashes))
+    else:
+        owner, lists = row, _occurrences(hashed, boilerplate).groupBy("row").agg(hashes)
+
+    key, listed, outcome = (spare_name(docs, name) for name in ("key", "removed", "profile"))
+    given = F.struct(as_bytes("text").alias("text"), F.col(listed).alias("boilerplate"))
+    cutting = each_value(lambda fields: _cut(rules.repeat_window, **fields), given, _CUT)
+    cut = F.col(outcome)
+    _, kept = _verdicts(cut.n_words, cut.n_repeat_words, cut.removed_words, rules)
+    return (
+        docs.withColumn(key, owner)
+        .join(lists.toDF(key, listed), key, "left")
+        # A filter is not pushed through a generator, so each text is measured only once.
+        .withColumn(outcome, F.explode(F.array(cutting)))
+        .where(kept)
+        .withColumn("text", F.coalesce(cut.text.cast("string"), "text"))
+        .drop(key, listed, outcome)
     )
 
 
-def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The `host` and `line_hash` of the lines above both limits."""
+def _keys(rules: QualityRules) -> tuple[Column, Column]:
+    return identity("text", rules.host).alias("row"), F.xxhash64(rules.host).alias("host")
+
+
+def _verdicts(
+    words: Column, repeat_words: Column, removed_words: Column, rules: QualityRules
+) -> tuple[Column, Column]:
+    """Whether a text is too short or repeats itself, and whether it is kept."""
+    too_repetitive = 100 * repeat_words > rules.max_repeat_percent * words
+    base_failed = (words < rules.min_words) | too_repetitive
+    depleted = words - removed_words < rules.min_remaining_share * words
+    return base_failed, ~base_failed & ~depleted
+
+
+def _boilerplate(hashed: DataFrame, rules: QualityRules) -> tuple[DataFrame, int]:
+    """The `host` and `line_hash` of the lines above both limits, and how many there are."""
     documents = F.count_distinct("row.content")
-    hosts = materialize(profiles.groupBy("host").agg(documents.alias("host_documents")), "hosts")
-    counts = lines.groupBy("host", "line_hash").agg(documents.alias("documents"))
+    hosts = materialize(hashed.groupBy("host").agg(documents.alias("host_documents")), "hosts")
+    counts = _each_line(hashed).groupBy("host", "line_hash").agg(documents.alias("documents"))
     repeated = counts.where(F.col("documents") > rules.max_line_documents)
     common = lookup_join(repeated, hosts, ["host"]).where(
         F.col("documents") > rules.max_line_share * F.col("host_documents")
     )
-    return materialize(common.select("host", "line_hash"), "boilerplate")
+    return materialize_counted(common.select("host", "line_hash"), "boilerplate")
 
 
-def _profile(repeat_window: int, text: bytes) -> tuple:
-    """The `MEASURES` of a text, then the number, hash and word count of each line with a word.
+def _each_line(hashed: DataFrame) -> DataFrame:
+    return hashed.select("row", "host", F.inline("lines"))
 
-    A line's hash disregards case, ASCII punctuation, spacing and the values of digits.
-    """
-    lines = text.split(b"\n")
-    line_words = [line.split() for line in lines]
-    words = list(chain.from_iterable(line_words))
-    worded = [line_no for line_no, found in enumerate(line_words) if found]
-    folded = text.decode(errors="replace").lower().encode()
-    normal = folded.translate(_DIGITS_TO_ZERO, _PUNCTUATION).split(b"\n")
+
+def _occurrences(hashed: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    return lookup_join(_each_line(hashed), boilerplate, ["host", "line_hash"])
+
+
+def _profile(repeat_window: int, text: bytes) -> tuple:
+    """The `MEASURES` of a text, then its `_lines`."""
+    words, written, lines = text.split(), text.split(b"\n"), _lines(text)
     return (
         len(words),
         len(text.translate(None, _NO_WORD_CHARACTER)),
         len(text) - len(text.translate(None, _SYMBOLS)),
-        len(worded) - len({lines[line_no] for line_no in worded}),
+        len(lines) - len({written[line_no] for line_no, _, _ in lines}),
         _repeated_words(words, repeat_window),
-        [(line_no, _line_hash(normal[line_no]), len(line_words[line_no])) for line_no in worded],
+        lines,
     )
 
 
+def _cut(repeat_window: int, text: bytes, boilerplate: list[int] | None) -> tuple:
+    """How many words a text has, repeats and loses, then the rest of it, or None if all stays."""
+    hashes, words = set(boilerplate or ()), text.split()
+    lines = _lines(text) if hashes else []
+    removed = {line_no: n_words for line_no, line_hash, n_words in lines if line_hash in hashes}
+    staying = (line for line_no, line in enumerate(text.split(b"\n")) if line_no not in removed)
+    rest = b"\n".join(staying) if removed else None
+    return len(words), _repeated_words(words, repeat_window), sum(removed.values()), rest
+
+
+def _lines(text: bytes) -> list[tuple[int, int, int]]:
+    """The number, hash and word count of each line with a word.
+
+    A line's hash disregards case, ASCII punctuation, spacing and the values of digits.
+    """
+    folded = text.decode(errors="replace").lower().encode()
+    normal = folded.translate(_DIGITS_TO_ZERO, _PUNCTUATION).split(b"\n")
+    sizes = enumerate(len(line.split()) for line in text.split(b"\n"))
+    return [(line_no, _line_hash(normal[line_no]), size) for line_no, size in sizes if size]
+
+
 def _line_hash(line: bytes) -> int:
     return xxhash.xxh64_intdigest(b" ".join(line.split())) - 2**63
 

@@ -2,9 +2,10 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from tagtide.llm.quality import MEASURES, QualityRules, keep_quality, quality_verdicts
-from tagtide.llm.queries import document_quality
+from tagtide.llm.queries import document_quality, read_table
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -45,7 +46,8 @@ def test_odd_texts_are_measured_whole(spark):
     assert rows_of(found) == [(doc_id, *plain_measures(text)) for doc_id, text in rows]
 
 
-def test_boilerplate_is_counted_per_host_and_depleted_documents_go(spark):
+@pytest.mark.parametrize("max_broadcast_lines", [0, 100])
+def test_boilerplate_is_counted_per_host_and_depleted_documents_go(spark, max_broadcast_lines):
     def notice(n):
         return f"Page {n}:  {prose('notice', 25)}" if n % 2 else f"PAGE {n} {prose('notice', 25)}!"
 
@@ -55,11 +57,38 @@ def test_boilerplate_is_counted_per_host_and_depleted_documents_go(spark):
     copies = [(n // 2, prose("copied", 40), "mirror") for n in range(20, 30)]
     docs = documents(spark, [*crowded, *depleted, *at_the_limit, *copies, (30, None), (31, "tiny")])
 
-    kept = keep_quality(docs, QualityRules(max_line_documents=3))
+    kept = keep_quality(docs, QualityRules(max_line_documents=3), max_broadcast_lines)
     assert kept.columns == docs.columns
     cleaned = [(n, f"{prose(n, 30)}\n", None) for n in range(3)]
     assert [row[:3] for row in rows_of(kept)] == cleaned + at_the_limit + copies
 
 
+def test_texts_are_cut_as_the_verdicts_say_in_one_pass_without_a_shuffle(spark, data_dir, capsys):
+    docs = read_table(spark, data_dir, "documents")
+    texts = dict(rows_of(docs.select("doc_id", "text")))
+    verdicts = quality_verdicts(docs).where("kept").select("doc_id", "removed_lines").collect()
+    assert any(removed for _, removed in verdicts)
+    expected = {
+        doc_id: [line for no, line in enumerate(texts[doc_id].split("\n")) if no not in removed]
+        for doc_id, removed in verdicts
+    }
+    kept = keep_quality(docs).select("doc_id", "text")
+    assert {doc_id: text.split("\n") for doc_id, text in rows_of(kept)} == expected
+
+    kept.select("text").explain()
+    around_texts, _ = capsys.readouterr().out.split("BroadcastExchange")
+    assert "documents.parquet" in around_texts and "Exchange" not in around_texts
+    assert around_texts.count("ArrowEvalPython") == 1
+
+
+def test_a_text_with_very_many_boilerplate_lines_is_cut_whole(spark):
+    words = prose("many lines", 450_000).split()
+    lines = [" ".join(words[at : at + 3]) for at in range(0, len(words), 3)]
+    rows = [(0, "\nShare\n".join(lines)), *((n, "share!") for n in (1, 2)), (3, "SHARE")]
+    kept = keep_quality(documents(spark, rows), QualityRules(max_line_documents=2))
+    assert rows_of(kept.select("doc_id", "text")) == [(0, "\n".join(lines))]
+
+
 def test_no_documents(spark):
     assert rows_of(quality_verdicts(documents(spark, []))) == []
+    assert rows_of(keep_quality(documents(spark, []))) == []
