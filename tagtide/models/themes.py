@@ -1,6 +1,8 @@
 """Learn themes from the words of posts, to find trends that have no hashtag."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -65,6 +67,10 @@ class Centres:
             .drop("similarities")
         )
 
+    def members(self, vectors: DataFrame) -> DataFrame:
+        """The rows of `vectors`, each with the `theme_no` that is nearest to its post."""
+        return vectors.join(self.nearest(vectors).hint("merge"), "post_id")
+
 
 @dataclass(frozen=True)
 class ThemeModel:
@@ -86,15 +92,14 @@ class ThemeModel:
             return None
         by_word = posts.select(F.explode("words").alias("word")).groupBy("word")
         idf = materialize(by_word.agg(F.log((n_posts + 1) / F.count("*")).alias("idf")), "idf")
-        vectors = materialize(_vectors(posts, idf), "post-vectors")
-
-        # The lengths of the centres add up to the similarities of all posts to theirs.
-        centres, fit = _seeds(vectors, n_themes), 0.0
-        while True:
-            centres = Centres.of(vectors.join(centres.nearest(vectors), "post_id"), n_themes)
-            fit_before, fit = fit, sum(centres.lengths)
-            if fit <= (1 + tolerance) * fit_before:
-                return cls(idf, centres, _names(centres))
+        with held_by_post(materialize(_vectors(posts, idf), "post-vectors")) as vectors:
+            # The lengths of the centres add up to the similarities of all posts to theirs.
+            centres, fit = _seeds(vectors, n_themes), 0.0
+            while True:
+                centres = Centres.of(centres.members(vectors), n_themes)
+                fit_before, fit = fit, sum(centres.lengths)
+                if fit <= (1 + tolerance) * fit_before:
+                    return cls(idf, centres, _names(centres))
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """Posts with a `theme_no` from 1 in place of their words; null if no word is known."""
@@ -143,6 +148,21 @@ def _vectors(posts: DataFrame, idf: DataFrame) -> DataFrame:
     return weighted.select("post_id", "word", (F.col("idf") / length).alias("weight"))
 
 
+@contextmanager
+def held_by_post(vectors: DataFrame) -> Iterator[DataFrame]:
+    """Stored vectors, divided and sorted by post once, so that no step has to do so again.
+
+    What a lost executor held is read from the stored table anew.
+    """
+    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = vectors.repartition(n_tasks, "post_id").sortWithinPartitions("post_id").persist()
+    try:
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _seeds(vectors: DataFrame, n_themes: int) -> Centres:
     """Single posts as first centres, drawn a few at a time and favouring those unlike the rest."""
     fits = vectors.groupBy("post_id").agg(F.lit(0.0).alias("similarity"))

@@ -12,7 +12,7 @@ from tagtide.models.accounts import suspect_accounts
 from tagtide.models.forecast import hashtag_count_forecast, with_forecast
 from tagtide.models.hotspots import find_hotspots, geo_hotspots
 from tagtide.models.suggestions import HashtagModel, hashtag_suggestions
-from tagtide.models.themes import ThemeModel, word_themes
+from tagtide.models.themes import Centres, ThemeModel, held_by_post, word_themes
 from tagtide.plans.shared_sql import (
     FIRST_DELIVERIES,
     LINE_HASHTAGS,
@@ -161,6 +161,19 @@ def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark):
     assert [name.startswith("rare") for name in names] == [False] * 6 + [True] * 4
 
 
+@pytest.mark.usefixtures("two_partitions")
+def test_held_posts_find_their_themes_without_another_shuffle(spark, capsys):
+    rows = [(1, "a", 1.0), (2, "b", 1.0), (3, "a", 0.6), (3, "b", 0.8)]
+    vectors = frame(spark, "post_id BIGINT, word STRING, weight DOUBLE", rows)
+    centres = Centres.of(vectors.where("post_id < 3").selectExpr("*", "post_id AS theme_no"), 2)
+    with held_by_post(vectors) as held:
+        members = centres.members(held).select("post_id", "theme_no")
+        members.explain()
+        assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+        assert rows_of(members) == [(1, 1), (2, 2), (3, 2), (3, 2)]
+    assert not held.is_cached
+
+
 @pytest.mark.usefixtures("two_partitions")
 def test_posts_that_are_all_alike_share_one_theme(spark):
     posts = frame(spark, WORDS, enumerate([["a"]] * 3))
