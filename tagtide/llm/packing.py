@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ END_ID = 0
 
 _PIECE = "piece INT, start BIGINT, length BIGINT, ids BINARY"
 _BYTES_PER_PORTION = 32 << 20
+_BYTES_PER_PART = 1 << 20
 _TIE_BITS = 48
 
 
@@ -51,9 +53,10 @@ def token_pieces(
 def _cut(
     vocabulary: Vocabulary, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, end in portions(flat_bytes(batch["text"])[1], _BYTES_PER_PORTION):
-            ids, offsets = vocabulary.encode(batch["text"][first:end])
+    for portion in chain.from_iterable(_divided(batch, _BYTES_PER_PORTION) for batch in batches):
+        parts = _divided(portion, _BYTES_PER_PART)
+        encoded = vocabulary.encode_parts([part["text"] for part in parts])
+        for part, (ids, offsets) in zip(parts, encoded, strict=True):
             ids = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
             sizes = np.diff(offsets) + 1
             n_pieces = -(-sizes // capacity)
@@ -65,7 +68,7 @@ def _cut(
             buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(first + doc),
+                    "doc_id": part["doc_id"].take(doc),
                     "piece": piece.astype(np.int32),
                     "start": start,
                     "length": stop - start,
@@ -74,6 +77,10 @@ def _cut(
             )
 
 
+def _divided(batch: pa.RecordBatch, n_bytes: int) -> list[pa.RecordBatch]:
+    return [batch[first:end] for first, end in portions(flat_bytes(batch["text"])[1], n_bytes)]
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every row a `sequence_id` and an `offset` there, so that its `length` fits without gaps.
 

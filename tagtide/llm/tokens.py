@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -47,18 +48,31 @@ class Vocabulary:
         return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all non-null `texts`, one text after the other, and the texts' offsets.
+        """The ids of all non-null `texts`, one text after the other, and the texts' offsets."""
+        return next(self.encode_parts([texts]))
 
-        Where a word's ids do not depend on its neighbours, each distinct word is encoded once.
+    def encode_parts(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`encode` for each array of texts in turn, so that only one part's ids are in memory.
+
+        Where a word's ids do not depend on its neighbours, each distinct word of all parts is
+        encoded once.
         """
         if not self._words_stand_alone:
-            encoded = [np.array(_ids(self.tokenizer, text.as_py()), np.int32) for text in texts]
-            ids = np.concatenate([np.zeros(0, np.int32), *encoded])
-            return ids, offsets_of([len(each) for each in encoded])
-        words, first_words = _words(*flat_bytes(texts))
-        words = words.dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)
+            yield from map(self._encode_texts, parts)
+            return
+        split = [_words(*flat_bytes(texts)) for texts in parts]
+        all_words = pa.chunked_array([words for words, _ in split], pa.large_string())
+        no_words = pa.array([], all_words.type).dictionary_encode()
+        coded = pa.concat_arrays(all_words.dictionary_encode().chunks or [no_words])
+        word_ids, codes = self._encode_words(coded.dictionary), coded.indices
+        for words, first_words in split:
+            ids, codes = word_ids.take(codes[: len(words)]), codes[len(words) :]
+            yield ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [np.array(_ids(self.tokenizer, text.as_py()), np.int32) for text in texts]
+        ids = np.concatenate([np.zeros(0, np.int32), *encoded])
+        return ids, offsets_of([len(each) for each in encoded])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD), bool)

@@ -92,3 +92,11 @@ def test_documents_can_be_read_back_from_their_sequences(spark, vocabulary):
 
 def test_no_documents(spark, vocabulary):
     assert rows_of(pack(token_pieces(documents(spark, []), vocabulary))) == []
+
+
+def test_parts_that_share_their_words_get_the_ids_of_their_own_texts(vocabulary):
+    parts = [[""], ["one word, one more", ""], [], ["", ""], [" more wörds\n", "one word"]]
+    encoded = vocabulary.encode_parts([pa.array(texts, pa.string()) for texts in parts])
+    for texts, (ids, offsets) in zip(parts, encoded, strict=True):
+        found = [ids[offsets[at] : offsets[at + 1]].tolist() for at in range(len(texts))]
+        assert found == [vocabulary.tokenizer.encode(text).ids for text in texts]
