@@ -26,14 +26,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings inside the block, except those that the user has chosen already."""
+def apply_defaults(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
+    """Apply the SQL settings that the user has not chosen already, and return their names."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, str(settings[key]))
+    return missing
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply SQL settings inside the block, except those that the user has chosen already."""
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
-        for key in missing:
+        for key in applied:
             spark.conf.unset(key)
