@@ -6,6 +6,9 @@ more than one stage.
 
 All stages but the last return the columns that they were given, extra ones included. An empty
 table passes through as an empty one, and texts of any length are processed whole.
+
+The stages work in `SMALL_BATCHES`, unless the session has its own values. `run` takes them back when
+it ends. A stage that is called alone leaves them on, as its result is yet to be computed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +19,23 @@ from tagtide.llm.quality import keep_quality
 from tagtide.llm.queries import packing_layout, read_table
 from tagtide.llm.secret_scan import redact_secrets
 from tagtide.llm.simhash import drop_near_duplicates
+from tagtide.session import apply_defaults, default_settings
 from tagtide.sources.scratch import materialize
 
+# Spark sizes its batches for short rows. With documents they reach tens of megabytes, and every
+# task holds several copies: on the heap, beside it, and in its Python worker.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each source's boilerplate lines, and drop short, repetitive and depleted documents.
 
     Null and empty texts go. Repeated rows, and those with a null id or source, are judged like any.
     """
+    apply_defaults(spark, SMALL_BATCHES)
     return _recounted(keep_quality(docs))
 
 
@@ -32,11 +44,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null ids rank last, a repeated row stays once, and all wordless texts are one group.
     """
+    apply_defaults(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret. All rows stay, and texts without a secret, or null, stay as they are."""
+    apply_defaults(spark, SMALL_BATCHES)
     return _recounted(redact_secrets(docs))
 
 
@@ -45,11 +59,13 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null is a source of its own, and rows with equal ids are taken together.
     """
+    apply_defaults(spark, SMALL_BATCHES)
     return mix(docs)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeated ones too, in sequences of 2048. Null is empty."""
+    apply_defaults(spark, SMALL_BATCHES)
     return packing_layout(docs)
 
 
@@ -65,8 +81,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of a data folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with default_settings(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 

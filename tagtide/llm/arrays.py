@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -45,6 +47,13 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_offsets(offsets[:-1] // size).tolist())
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def parcels(address: str, addresses: np.ndarray, **columns) -> pa.Table:
     """One row per distinct address, with the items for it in one list per column.
 

@@ -12,7 +12,6 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.llm.arrays import flat_bytes, offsets_of, portions, ranges
+from tagtide.llm.arrays import flat_bytes, offsets_of, portions, ranges, release_memory
 from tagtide.llm.columns import as_text, named, shuffle_partitions, spare_name
 from tagtide.llm.tokens import Vocabulary
 from tagtide.operators.running import with_running
@@ -53,32 +52,47 @@ def token_pieces(
 def _cut(
     vocabulary: Vocabulary, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for portion in chain.from_iterable(_divided(batch, _BYTES_PER_PORTION) for batch in batches):
-        parts = _divided(portion, _BYTES_PER_PART)
+    for parts in _gathered(batches):
         encoded = vocabulary.encode_parts([part["text"] for part in parts])
         for part, (ids, offsets) in zip(parts, encoded, strict=True):
-            ids = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
-            sizes = np.diff(offsets) + 1
-            n_pieces = -(-sizes // capacity)
-            doc = np.repeat(np.arange(len(sizes)), n_pieces)
-            piece = ranges(0, n_pieces)
-            stop = sizes[doc] - (n_pieces[doc] - 1 - piece) * capacity
-            start = np.maximum(stop - capacity, 0)
-            edges = (offsets_of(stop - start) * ids.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids)]
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"].take(doc),
-                    "piece": piece.astype(np.int32),
-                    "start": start,
-                    "length": stop - start,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
-                }
-            )
-
-
-def _divided(batch: pa.RecordBatch, n_bytes: int) -> list[pa.RecordBatch]:
-    return [batch[first:end] for first, end in portions(flat_bytes(batch["text"])[1], n_bytes)]
+            ended = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
+            yield _pieces(part["doc_id"], ended, np.diff(offsets) + 1, capacity)
+        parts.clear()
+        release_memory()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Small parts of the rows, in portions that share their words whatever the batches' size."""
+    parts, n_bytes = [], 0
+    for batch in batches:
+        for first, end in portions(flat_bytes(batch["text"])[1], _BYTES_PER_PART):
+            parts.append(batch[first:end])
+            n_bytes += parts[-1].nbytes
+            if n_bytes >= _BYTES_PER_PORTION:
+                yield parts
+                parts, n_bytes = [], 0
+    if parts:
+        yield parts
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+    """Documents of the given `sizes`, whose `ids` lie end to end, cut from their ends backwards."""
+    n_pieces = -(-sizes // capacity)
+    doc = np.repeat(np.arange(len(sizes)), n_pieces)
+    piece = ranges(0, n_pieces)
+    stop = sizes[doc] - (n_pieces[doc] - 1 - piece) * capacity
+    start = np.maximum(stop - capacity, 0)
+    edges = (offsets_of(stop - start) * ids.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids)]
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(doc),
+            "piece": piece.astype(np.int32),
+            "start": start,
+            "length": stop - start,
+            "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+        }
+    )
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

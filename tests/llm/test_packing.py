@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tagtide.llm.packing import pack, sequences, token_pieces
 from tagtide.llm.tokens import Vocabulary
+from tagtide.session import default_settings
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -90,6 +91,13 @@ def test_documents_can_be_read_back_from_their_sequences(spark, vocabulary):
     assert read == [(doc_id, [*plain_ids(vocabulary, text or ""), 0]) for doc_id, text in rows]
 
 
+def test_pieces_do_not_depend_on_the_size_of_batches(spark, vocabulary):
+    docs = documents(spark, [(n, prose(n, 7 * n) or None) for n in range(20)])
+    with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 500}):
+        from_small_batches = rows_of(token_pieces(docs, vocabulary, capacity=64))
+    assert from_small_batches == rows_of(token_pieces(docs, vocabulary, capacity=64))
+
+
 def test_no_documents(spark, vocabulary):
     assert rows_of(pack(token_pieces(documents(spark, []), vocabulary))) == []
 

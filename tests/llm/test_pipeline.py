@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,13 @@ from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
 
+@pytest.fixture(autouse=True)
+def usual_batches(spark):
+    yield
+    for key in corpus_pipeline.SMALL_BATCHES:
+        spark.conf.unset(key)
+
+
 def test_every_stage_takes_effect_on_all_that_the_last_one_kept(spark):
     long = prose("long", 5000)
     rows = [(n, f"{prose(n, 60)}\nSubscribe today", "a") for n in range(10)]
@@ -53,3 +61,14 @@ def test_no_documents(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.columns == "doc_id piece start length ids_crc32 sequence_id offset".split()
     assert rows_of(packed) == []
+    assert [spark.conf.get(key, None) for key in corpus_pipeline.SMALL_BATCHES] == [None, None]
+
+
+def test_long_texts_reach_python_in_small_batches_and_chosen_settings_stay(spark):
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", 77)
+    docs = spark.range(100, numPartitions=1).selectExpr("repeat('a ', 50000 + int(id)) AS text")
+    sizes = corpus_pipeline.secret_scan(spark, docs, "").mapInArrow(
+        lambda batches: (pa.record_batch({"size": [each.nbytes]}) for each in batches), "size LONG"
+    )
+    assert max(rows_of(sizes)) < (3 << 20,)
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
