@@ -7,16 +7,18 @@ table gives an empty result.
 """
 
 import string
+import zlib
 from collections import Counter
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.columns import as_bytes, each_value, identity, spare_name
-from tagtide.operators.skew import lookup_join
+from tagtide.operators.skew import MAX_MODEL_BYTES, lookup_join
 from tagtide.sources.scratch import materialize, materialize_counted
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -29,18 +31,30 @@ _NO_WORD_CHARACTER = string.whitespace.encode() + bytes(range(0x80, 0xC0))
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _PUNCTUATION = string.punctuation.encode()
 _LINES = "ARRAY<STRUCT<line_no: INT, line_hash: BIGINT, line_words: INT>>"
-_PROFILE = f"STRUCT<{', '.join(f'{name}: BIGINT' for name in MEASURES)}, lines: {_LINES}>"
+_OUTLINE = f"lines: {_LINES}, bands: ARRAY<BIGINT>"
+_PROFILE = f"STRUCT<{', '.join(f'{name}: BIGINT' for name in MEASURES)}, {_OUTLINE}>"
 _CUT = "STRUCT<n_words: BIGINT, n_repeat_words: BIGINT, removed_words: BIGINT, text: BINARY>"
 
+# Two texts share a band 999 times in 1000 if 90% of their word pairs agree, and 16 times at 50%.
+_BANDS, _HASHES_PER_BAND = 16, 10
+_PERMUTATIONS = np.array(
+    [xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range(_BANDS * _HASHES_PER_BAND)], np.uint32
+)
+_PAIRS_PER_STEP = 2048
+# The weight of a text without near copies. Whole numbers add up alike in any order.
+_ONE_DOCUMENT = 1 << 24
+
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits that lines and documents have to keep.
 
-    A line is boilerplate if it stands in more than `max_line_documents` documents of one `host` and
-    in more than `max_line_share` of them. Equal texts count as one document, so that copies do not
-    condemn each other; removing those is the job of deduplication. A document is depleted if under
-    `min_remaining_share` of its words stand outside boilerplate.
+    A line is boilerplate if it stands in more than `max_line_documents` documents of one `host`,
+    however large that is. A line of up to `short_line_words` words recurs by chance, so it must
+    also stand in more than `max_line_share` of them. Equal texts count as one document, and near
+    copies share the weight of about one, so that copies do not condemn each other; removing those
+    is the job of deduplication. A document is depleted if under `min_remaining_share` of its words
+    stand outside boilerplate.
     """
 
     host: str = "source"
@@ -50,6 +64,7 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     min_remaining_share: float = 0.5
+    short_line_words: int = 2
 
 
 STANDARD_RULES = QualityRules()
@@ -96,8 +111,9 @@ def keep_quality(
     which spreads even a huge host evenly. The result is the same.
     """
     row, host = _keys(rules)
-    lines = each_value(_lines, as_bytes("text"), _LINES).alias("lines")
-    hashed = materialize(docs.select(row, host, lines), "lines")
+    outline = each_value(_outline, as_bytes("text"), f"STRUCT<{_OUTLINE}>").alias("outline")
+    outlines = docs.select(row, host, outline)
+    hashed = materialize(outlines.select("row", "host", "outline.*"), "lines")
     boilerplate, n_lines = _boilerplate(hashed, rules)
     hashes = F.collect_set("line_hash")
     if n_lines <= max_broadcast_lines:
@@ -136,17 +152,40 @@ def _verdicts(
 
 
 def _boilerplate(hashed: DataFrame, rules: QualityRules) -> tuple[DataFrame, int]:
-    """The `host` and `line_hash` of the lines above both limits, and how many there are."""
-    documents = F.count_distinct("row.content")
-    hosts = materialize(hashed.groupBy("host").agg(documents.alias("host_documents")), "hosts")
-    counts = _each_line(hashed).groupBy("host", "line_hash").agg(documents.alias("documents"))
-    repeated = counts.where(F.col("documents") > rules.max_line_documents)
+    """The `host` and `line_hash` of the lines above their limits, and how many there are."""
+    texts = _weighed_texts(hashed)
+    hosts = materialize(texts.groupBy("host").agg(F.sum("weight").alias("host_weight")), "hosts")
+    # Spellings of a line may differ in loose punctuation, and so in their word counts.
+    if_long = F.when(F.col("line_words") > rules.short_line_words, F.col("weight"))
+    repeated = (
+        texts.select("content", "host", "weight", F.inline("lines"))
+        .groupBy("content", "host", "weight", "line_hash")
+        .agg(F.max("line_words").alias("line_words"))
+        .groupBy("host", "line_hash")
+        .agg(F.sum("weight").alias("weight"), F.sum(if_long).alias("long_weight"))
+        .where(F.col("weight") > rules.max_line_documents * _ONE_DOCUMENT)
+    )
     common = lookup_join(repeated, hosts, ["host"]).where(
-        F.col("documents") > rules.max_line_share * F.col("host_documents")
+        (F.col("long_weight") > rules.max_line_documents * _ONE_DOCUMENT)
+        | (F.col("weight") > rules.max_line_share * F.col("host_weight"))
     )
     return materialize_counted(common.select("host", "line_hash"), "boilerplate")
 
 
+def _weighed_texts(hashed: DataFrame) -> DataFrame:
+    """Each host's distinct texts. One weighs 1/n if up to n of them share one of its bands."""
+    bands = hashed.select("row.content", "host", F.explode("bands").alias("band"))
+    bands = bands.select("content", F.xxhash64("host", "band").alias("band"))
+    shared = bands.groupBy("band").agg(F.count_distinct("content").alias("copies"))
+    shared = materialize(shared.where(F.col("copies") > 1), "bands")
+    copies = lookup_join(bands, shared, ["band"], MAX_MODEL_BYTES)
+    copies = copies.groupBy("content").agg(F.max("copies").alias("copies"))
+    texts = hashed.select("row.content", "host", "lines").dropDuplicates(["content"])
+    weight = F.floor(_ONE_DOCUMENT / F.coalesce("copies", F.lit(1))).alias("weight")
+    weighed = texts.join(copies, "content", "left").select(*texts.columns, weight)
+    return materialize(weighed, "texts")
+
+
 def _each_line(hashed: DataFrame) -> DataFrame:
     return hashed.select("row", "host", F.inline("lines"))
 
@@ -156,7 +195,7 @@ def _occurrences(hashed: DataFrame, boilerplate: DataFrame) -> DataFrame:
 
 
 def _profile(repeat_window: int, text: bytes) -> tuple:
-    """The `MEASURES` of a text, then its `_lines`."""
+    """The `MEASURES` of a text, then its `_outline`."""
     words, written, lines = text.split(), text.split(b"\n"), _lines(text)
     return (
         len(words),
@@ -165,9 +204,26 @@ def _profile(repeat_window: int, text: bytes) -> tuple:
         len(lines) - len({written[line_no] for line_no, _, _ in lines}),
         _repeated_words(words, repeat_window),
         lines,
+        _bands(words),
     )
 
 
+def _outline(text: bytes) -> tuple:
+    """The `_lines` and the `_bands` of a text."""
+    return _lines(text), _bands(text.split())
+
+
+def _bands(words: list[bytes]) -> list[int]:
+    """Hashes that near copies are likely to share: banded MinHashes of all neighbouring words."""
+    if len(words) < 2:
+        return []
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+    pairs = hashes[:-1] * _PERMUTATIONS[0] + hashes[1:]
+    steps = (pairs[at : at + _PAIRS_PER_STEP] for at in range(0, len(pairs), _PAIRS_PER_STEP))
+    least = reduce(np.minimum, ((some[:, None] * _PERMUTATIONS).min(axis=0) for some in steps))
+    return [xxhash.xxh64_intdigest(band.tobytes()) - 2**63 for band in least.reshape(_BANDS, -1)]
+
+
 def _cut(repeat_window: int, text: bytes, boilerplate: list[int] | None) -> tuple:
     """How many words a text has, repeats and loses, then the rest of it, or None if all stays."""
     hashes, words = set(boilerplate or ()), text.split()

@@ -63,6 +63,27 @@ def test_boilerplate_is_counted_per_host_and_depleted_documents_go(spark, max_br
     assert [row[:3] for row in rows_of(kept)] == cleaned + at_the_limit + copies
 
 
+def test_a_large_host_loses_a_rare_licence_line_but_not_a_rare_short_one(spark):
+    endings = {0: "\nAll rights reserved.", 1: "\nThank you."}
+    rows = [(n, prose(n, 25) + endings.get(n % 200, "")) for n in range(2000)]
+    docs = documents(spark, rows)
+    cut = quality_verdicts(docs).where("removed_words > 0").select("doc_id", "removed_words")
+    assert rows_of(cut) == [(n, 3) for n in range(0, 2000, 200)]
+    expected = [(n, text.removesuffix(endings[0])) for n, text in rows]
+    assert rows_of(keep_quality(docs).select("doc_id", "text")) == expected
+
+
+def test_near_copies_lose_only_the_lines_that_other_documents_repeat(spark):
+    def edited(n):
+        words = prose("original", 150).split()
+        words[n % 150] = prose(n, 1)
+        return "\n".join(" ".join(words[at : at + 50]) for at in range(0, 150, 50))
+
+    bodies = [(n, edited(n) if n < 300 else prose(n, 40)) for n in range(306)]
+    docs = documents(spark, [(n, f"{body}\nAll rights reserved.") for n, body in bodies])
+    assert rows_of(keep_quality(docs).select("doc_id", "text")) == bodies
+
+
 def test_texts_are_cut_as_the_verdicts_say_in_one_pass_without_a_shuffle(spark, data_dir, capsys):
     docs = read_table(spark, data_dir, "documents")
     texts = dict(rows_of(docs.select("doc_id", "text")))
