@@ -60,6 +60,30 @@ class CharModel:
             code = (code + ord(char)) * _MULTIPLIER % 2**64
         return self.counts.item(code * len(self.counts) >> 64)
 
+    def costs(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The `cost` of many strings, and whether each character was seen after its whole context.
+
+        A column of code points is a context of `order - 1` and a string, which ends with its first
+        boundary. Both are padded with boundaries on their outer side.
+        """
+        width, blank = self.order - 1, chars == ord(BOUNDARY)
+        codes = np.zeros(chars.shape, np.uint64)
+        probability, seen, known = _UNSEEN_LETTER, self.n_chars, True
+        for before in range(self.order):
+            codes = (codes[: len(chars) - before] + chars[before:]) * np.uint64(_MULTIPLIER)
+            counts = self._counts_of(codes[max(width - before - 1, 0) :])
+            followed = np.minimum(counts[width - len(chars) :], seen)
+            probability = (followed + _PRIOR_COUNT * probability) / (seen + _PRIOR_COUNT)
+            known = known & ((followed > 0) | (seen == 0))
+            seen = counts[:-1]
+        ended = np.zeros_like(blank[width:])
+        ended[1:] = blank[width:-1]
+        known = (known | ended).all(axis=0) & (self.n_chars > 0)
+        return np.where(ended, 0.0, -np.log(probability)).sum(axis=0), known
+
+    def _counts_of(self, codes: np.ndarray) -> np.ndarray:
+        return self.counts[codes >> np.uint64(65 - len(self.counts).bit_length())]
+
 
 def fit_char_model(docs: DataFrame, order: int = ORDER, table_bits: int = TABLE_BITS) -> CharModel:
     """Count every lower-cased word of every `text`. Each task adds up its own counts first."""

@@ -1,14 +1,19 @@
 """Undo leetspeak, spacing and repetition with a noisy channel model.
 
-The channel may write a letter as a look-alike, repeat it, or put a separator after it. Each
+The channel may write a letter as a look-alike, repeat it, or put separators after it. Each
 character of a disguised word thus has several readings, which form a lattice. The Viterbi
 algorithm finds the path that is likeliest under the channel and a character language model.
+
+Every run of separators is weighed, and the lattice spans it if the model has seen the letters
+around it within a word and prefers that reading to two words.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
+
 from tagtide.llm.char_model import BOUNDARY, CharModel, letters_only
 
 # Leetspeak: symbols, and the letters that each may stand for.
@@ -30,27 +35,42 @@ LOOK_ALIKES = {
     "+": "t",
     "*": "aeiou",
 }
-SEPARATORS = " .-_*"
+SEPARATORS = " \t\xa0.-_*"
 
 # Negative log probabilities of what the channel does.
 _LOOK_ALIKE_COST = 1.5
 _REPEAT_COST = 1.5
 _SEPARATOR_COST = 1.5
+_FURTHER_SEPARATOR_COST = 0.1
+# A blank nearly always parts two words, unless it stands between single letters.
+_SPLIT_COST = 7.0
 _GLUED_SYMBOL_COST = 4.0
 
 _LETTER = r"[^\W\d_]"
 _GLYPH = r"(?:[^\W_]|[@$])"
-# Only words with one of these signs have a lattice with more than one plausible path.
-_REPEATED = re.compile(rf"({_LETTER})\1(\1)?")
+# Words with one of these signs get a lattice whatever their neighbours.
+_REPEATED = re.compile(rf"({_LETTER})\1(\1+)?")
 _GLUED = re.compile(rf"[0-9@$!|+*._-](?:(?={_LETTER})|(?<={_LETTER}[0-9@$])(?![0-9@$]{{2}}))")
 _SPACED = re.compile(
     rf"[ ._*-](?=.[ ._*-])(?<={_GLYPH}.)(?<!{_GLYPH}..){_GLYPH}(?:[ ._*-]{_GLYPH}(?!{_GLYPH}))+"
 )
+_SEPARATOR_RUN = re.compile(f"[{re.escape(SEPARATORS)}]+")
+_SPELLED_OUT = re.compile(
+    rf"(?<!{_GLYPH}.){_SEPARATOR_RUN.pattern}+.(?!{_GLYPH})|[._*-]++(?![ \t\xa0])"
+)
 _IN_WORD = re.compile(r"[\w@$!|+*.-]*")
 _CLOSING_MARKS = ".-_*!|"
 # A double letter is a sign where its surroundings hold a single one this many times more often.
 _ODD_DOUBLE = 20
 _REMEMBERED = 200_000
+_GAPS_PER_STEP = 512
+
+# By code point, with the last entry for all higher ones.
+_IS_SEPARATOR = np.array([chr(code) in SEPARATORS for code in range(256)])
+_FIRST_READING, _LAST_READING = (
+    np.array([ord(LOOK_ALIKES.get(chr(code), "\0")[end]) for code in range(256)], np.uint32)
+    for end in (0, -1)
+)
 
 
 class Decoder:
@@ -66,15 +86,17 @@ class Decoder:
         """`text` in lower case, with the likeliest reading of each word that may be disguised."""
         text = text.lower()
         parts, done = [], 0
-        stretched = filter(self._is_stretched, _REPEATED.finditer(text))
-        signs = chain(stretched, _GLUED.finditer(text), _SPACED.finditer(text))
+        stretched = [run.span() for run in _REPEATED.finditer(text) if self._is_stretched(run)]
+        marked = (sign.span() for sign in chain(_GLUED.finditer(text), _SPACED.finditer(text)))
+        split = (_split_words(self._model, text, stretched, doubled) for doubled in (False, True))
+        signs = chain(stretched, marked, *split)
         for start, end in _suspects(text, signs):
             parts += [text[done:start], self.decode(text[start:end])]
             done = end
         return "".join([*parts, text[done:]])
 
     def decode(self, written: str) -> str:
-        """The best path through the lattice of a lower-case word or run of spaced letters."""
+        """The best path through the lattice of a lower-case word, in however many pieces."""
         if written not in self._decoded:
             if len(self._decoded) + len(self._steps) > _REMEMBERED:
                 self._decoded.clear()
@@ -135,16 +157,89 @@ def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
         readings = [(char, 0.0 if natural else _GLUED_SYMBOL_COST)]
         readings += [(letter, _LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(char, "")]
         if char in SEPARATORS:
-            readings.append(("", _SEPARATOR_COST))
+            readings.append(("", _separator_cost(written, at)))
         elif at and written[at - 1] == char:
             readings.append(("", _REPEAT_COST))
         yield readings
 
 
-def _suspects(text: str, signs: Iterable[re.Match]) -> Iterator[tuple[int, int]]:
+def _separator_cost(written: str, at: int) -> float:
+    if at and written[at - 1] in SEPARATORS:
+        return _FURTHER_SEPARATOR_COST
+    return _SEPARATOR_COST if _SPELLED_OUT.match(written, at) else _SPLIT_COST
+
+
+def _split_words(
+    model: CharModel, text: str, stretched: list[tuple[int, int]], doubled: bool = False
+) -> Iterator[tuple[int, int]]:
+    """The runs of separators that may lie within a word, each with the glyphs on both sides.
+
+    The word may also span the runs nearby, so it is tried with every start and end that the model
+    can tell apart. A stretched letter counts once. With `doubled` it counts twice, and only the
+    runs near such letters are weighed.
+    """
+    if doubled and not stretched:
+        return
+    chars = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+    separator = _IS_SEPARATOR.take(chars, mode="clip")
+    symbol = (_FIRST_READING.take(chars, mode="clip") > 0) & ~separator
+    glyph = np.char.isalpha(chars.view("<U1")) | symbol
+    barriers = np.cumsum(~glyph & ~separator)
+    for start, end in stretched:
+        glyph[start + 1 + doubled : end] = False
+    places = np.flatnonzero(glyph)
+    glyphs = chars[places]
+    # Whether a word has to end, or may end, before each glyph and after the last.
+    must_end, may_end = np.ones((2, len(places) + 1), bool)
+    must_end[1:-1] = np.diff(barriers[places]) > 0
+    may_end[1:-1] = must_end[1:-1] | (np.diff(np.cumsum(separator)[places]) > 0)
+    all_gaps = np.flatnonzero(may_end & ~must_end)
+    reach = np.arange(1, model.order)[:, None]
+    around = np.concatenate([-reach[::-1], reach - 1])
+    if doubled:
+        seconds = np.searchsorted(places, [start + 1 for start, _ in stretched])
+        all_gaps = np.intersect1d(all_gaps, seconds - around)
+
+    def lengths(edges: np.ndarray) -> np.ndarray:
+        possible = may_end.take(edges, mode="clip")
+        possible[-1] = True
+        possible[1:] &= ~np.logical_or.accumulate(must_end.take(edges[:-1], mode="clip"))
+        return possible
+
+    for first in range(0, len(all_gaps), _GAPS_PER_STEP):
+        gaps = all_gaps[first : first + _GAPS_PER_STEP]
+        left, right, which = np.nonzero(lengths(gaps - reach)[:, None] & lengths(gaps + reach))
+        windows = glyphs.take(gaps[which] + around, mode="clip")
+        windows[(around < -1 - left) | (around > right)] = ord(BOUNDARY)
+        channel = np.where(may_end[gaps - 1] & may_end[gaps + 1], _SEPARATOR_COST, _SPLIT_COST)
+        found = gaps[which[_better_joined(model, windows, channel[which])]]
+        yield from zip(places[found - 1].tolist(), (places[found] + 1).tolist(), strict=True)
+
+
+def _better_joined(model: CharModel, windows: np.ndarray, channel: np.ndarray) -> np.ndarray:
+    """The columns whose two halves, in some reading, are better one known word than two."""
+    width, columns = model.order - 1, np.arange(windows.shape[1])
+    first, last = (table.take(windows, mode="clip") for table in (_FIRST_READING, _LAST_READING))
+    has_letter = ((first == 0) & (windows != ord(BOUNDARY))).any(axis=0)
+    windows = np.where(first > 0, first, windows)
+    for row in np.flatnonzero((first != last).any(axis=1)):
+        ambiguous = (first[row] != last[row])[columns]
+        others = windows[:, ambiguous]
+        others[row] = last[row, columns[ambiguous]]
+        windows, columns = np.hstack([windows, others]), np.append(columns, columns[ambiguous])
+
+    joined, known = model.costs(windows)
+    tried = np.flatnonzero(known & has_letter[columns])
+    ending, starting = windows[: width + 1].take(tried, axis=1), windows.take(tried, axis=1)
+    ending[width] = starting[:width] = ord(BOUNDARY)
+    apart = model.costs(ending)[0] + model.costs(starting)[0]
+    return columns[tried[joined[tried] + channel[columns[tried]] < apart]]
+
+
+def _suspects(text: str, signs: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """The whole words around all signs of a disguise, in order and without overlap."""
     spans = []
-    for start, end in sorted(sign.span() for sign in signs):
+    for start, end in sorted(signs):
         floor = spans[-1][1] if spans else 0
         if end <= floor:
             continue

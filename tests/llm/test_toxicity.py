@@ -54,6 +54,32 @@ def test_disguises_are_undone(model, written, meant):
     assert model.decoder.restore(written) == meant
 
 
+@pytest.mark.parametrize(
+    ("written", "meant"),
+    [
+        ("stu pid", "stupid"),
+        ("i diot", "idiot"),
+        ("st up id", "stupid"),
+        ("s  t  u  p  i  d", "stupid"),
+        ("i. d. i. o. t", "idiot"),
+        ("l - o - s - e - r", "loser"),
+        ("worth\tless", "worthless"),
+        ("5tuuu p1d", "stupid"),
+        ("worth lesssss", "worthless"),
+        ("1 oser", "loser"),
+        ("good stu pid lo ser", "good stupid loser"),
+    ],
+)
+def test_split_words_are_joined_and_score_like_whole_ones(model, written, meant):
+    assert model.decoder.restore(written) == meant
+    assert model.score(f"a good {written}") == model.score(f"a good {meant}") > model.score("")
+
+
+def test_whole_words_and_lines_stay_apart(model):
+    for text in ["a good stupid loser. a idiot - good", "stu\npid", "why quiz jinx", " - ", ""]:
+        assert model.decoder.restore(text) == text
+
+
 @pytest.mark.parametrize("written", ["1d!0t", "l.o.o.5", "g000d", "a b*1", "9|6"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
     def cost(path):
