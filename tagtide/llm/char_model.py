@@ -1,4 +1,4 @@
-"""A character language model of the words of a corpus, in a table of fixed size."""
+"""A character language model of the words of a corpus, in a table that grows with them."""
 
 import math
 import re
@@ -16,7 +16,6 @@ from tagtide.llm.arrays import flat_bytes, portions
 from tagtide.llm.columns import as_text
 
 ORDER = 5
-TABLE_BITS = 21
 BOUNDARY = " "
 
 _NO_LETTER = re.compile(r"[^\w ]|[\d_]")
@@ -24,6 +23,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _PRIOR_COUNT = 2.0
 _UNSEEN_LETTER = 1e-3
 _BYTES_PER_PORTION = 8 << 20
+_EMPTY = 2**64 - 1
 
 
 def letters_only(text: str) -> str:
@@ -33,9 +33,14 @@ def letters_only(text: str) -> str:
 
 @dataclass(frozen=True)
 class CharModel:
-    """How often each string of up to `order` characters occurs in a word, by its hash."""
+    """How often each string of up to `order` characters occurs in a word, by its 64-bit code.
 
+    A code's leading `bits` are its slot. If a lower code has that one, it takes the next free slot.
+    """
+
+    codes: np.ndarray
     counts: np.ndarray
+    bits: int
     n_chars: int
     order: int
 
@@ -58,7 +63,10 @@ class CharModel:
         code = 0
         for char in gram:
             code = (code + ord(char)) * _MULTIPLIER % 2**64
-        return self.counts.item(code * len(self.counts) >> 64)
+        slot = code >> 64 - self.bits
+        while (found := self.codes.item(slot)) < code:
+            slot += 1
+        return self.counts.item(slot) if found == code else 0.0
 
     def costs(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The `cost` of many strings, and whether each character was seen after its whole context.
@@ -82,39 +90,49 @@ class CharModel:
         return np.where(ended, 0.0, -np.log(probability)).sum(axis=0), known
 
     def _counts_of(self, codes: np.ndarray) -> np.ndarray:
-        return self.counts[codes >> np.uint64(65 - len(self.counts).bit_length())]
-
-
-def fit_char_model(docs: DataFrame, order: int = ORDER, table_bits: int = TABLE_BITS) -> CharModel:
-    """Count every lower-cased word of every `text`. Each task adds up its own counts first."""
+        wanted = codes.ravel()
+        slots = (wanted >> np.uint64(64 - self.bits)).view(np.int64)
+        found = self.codes.take(slots)
+        displaced = np.flatnonzero(found < wanted)
+        while len(displaced):
+            slots[displaced] += 1
+            found[displaced] = further = self.codes.take(slots[displaced])
+            displaced = displaced[further < wanted[displaced]]
+        return (self.counts.take(slots) * (found == wanted)).reshape(codes.shape)
+
+
+def fit_char_model(docs: DataFrame, order: int = ORDER) -> CharModel:
+    """Count every lower-cased word of every `text`. The table has 2 to 4 slots a distinct gram."""
     texts = docs.select(as_text("text").alias("text"))
-    counted = texts.mapInArrow(partial(_count_grams, order, table_bits), "slot INT, count DOUBLE")
-    totals = counted.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-    table = np.zeros(2**table_bits + 1, np.float32)
-    table[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-    return CharModel(table[:-1], int(table[-1]), order)
-
-
-def _count_grams(
-    order: int, table_bits: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The used slots of one task's table. An extra last slot counts the characters."""
-    table = np.zeros(2**table_bits + 1)
+    counted = texts.mapInArrow(partial(_count_grams, order), "code BIGINT, count DOUBLE")
+    totals = counted.groupBy("code").agg(F.sum("count").alias("count")).toArrow()
+    codes, counts = totals["code"].to_numpy().view(np.uint64), totals["count"].to_numpy()
+    rising, ranks = np.argsort(codes), np.arange(len(codes))
+    bits = len(codes).bit_length() + 1
+    homes = (codes[rising] >> np.uint64(64 - bits)).view(np.int64)
+    slots = np.maximum.accumulate(homes - ranks) + ranks
+    size = slots.max(initial=2**bits) + 2
+    slot_codes, slot_counts = np.full(size, _EMPTY, np.uint64), np.zeros(size, np.float32)
+    slot_codes[slots], slot_counts[slots] = codes[rising], counts[rising]
+    return CharModel(slot_codes, slot_counts, bits, int(counts[codes == 0].sum()), order)
+
+
+def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct grams of each portion of texts. Code 0, the empty gram, counts characters."""
     for batch in batches:
         for first, end in portions(flat_bytes(batch["text"])[1], _BYTES_PER_PORTION):
             chars, weights = _weighted_chars(batch["text"][first:end])
-            table[-1] += weights.sum()
+            yield pa.record_batch({"code": [0], "count": [weights.sum()]})
             codes, within_word = np.zeros(len(chars), np.uint64), np.ones(len(chars), bool)
             for before in range(min(order, len(chars))):
                 added = chars[before:]
                 codes = (codes[: len(added)] + added) * np.uint64(_MULTIPLIER)
                 within_word = within_word[: len(added)]
-                slots = (codes >> np.uint64(64 - table_bits)).view(np.int64)
-                np.add.at(table, slots, weights[before:] * within_word)
+                grams = pa.array(codes[within_word].view(np.int64)).dictionary_encode()
+                counts = np.bincount(grams.indices.to_numpy(), weights[before:][within_word])
+                yield pa.record_batch({"code": grams.dictionary, "count": counts.astype(float)})
                 if before:
                     within_word = within_word & (added != ord(BOUNDARY))
-    used = np.flatnonzero(table)
-    yield pa.record_batch({"slot": used.astype(np.int32), "count": table[used]})
 
 
 def _weighted_chars(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -36,6 +36,14 @@ def test_the_character_model_counts_every_word(spark):
     assert model.cost("a", "b") == pytest.approx(-math.log((3 + 2 * alone) / (4 + 2)))
 
 
+def test_grams_never_share_a_count_however_many_there_are(spark):
+    rng = random.Random(7)
+    letters = [chr(0x4E00 + n) for n in range(3000)]
+    words = list(dict.fromkeys("".join(rng.choices(letters, k=4)) for _ in range(40_000)))
+    model = fit_char_model(documents(spark, [(1, " ".join(words[1000:]))]))
+    assert [model.count(word) for word in words[:2000]] == [0] * 1000 + [1] * 1000
+
+
 @pytest.mark.parametrize(
     ("written", "meant"),
     [
