@@ -29,9 +29,7 @@ from tagtide.sources.scratch import materialize
 # The classifier is fitted on at most this many labelled documents, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
 
-# It weighs the terms that lean most to toxic ones, as many as fit in this many (row, term) pairs.
-_MAX_TERMS = 20_000
-_MAX_PAIRS = 2_000_000
+# It weighs every term that leans to toxic ones by at least this z-score.
 _MIN_LEANING = 2.5
 _STEM_LENGTHS = (4, 5, 7)
 _TYPICAL_CHARS = 300
@@ -89,7 +87,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 ) -> ToxicityModel:
-    """Fit the character model on all `docs`, and the classifier on a sample of labelled ones."""
+    """Fit the character model on all `docs`, and the classifier on a sample of labelled ones.
+
+    The classifier weighs all terms that lean to toxic documents. Their occurrences in the sample
+    are held in one process, so `training_rows` governs the memory of the fit.
+    """
     decoder = Decoder(fit_char_model(docs))
     verdicts = (
         labels.where(F.col("toxic").isNotNull())
@@ -127,7 +129,7 @@ def _all_terms(restored: str) -> list[str]:
 
 
 def _leaning_terms(examples: DataFrame, toxic_share: float) -> Terms:
-    """The terms whose documents are toxic most clearly above chance, by their z-score."""
+    """All terms whose documents are toxic clearly above chance, by falling z-score."""
     terms = each_value(_all_terms, F.col("text"), "ARRAY<STRING>")
     expected = F.col("n_docs") * toxic_share
     leaning = (F.col("n_toxic") - expected) / F.sqrt(expected * (1 - toxic_share))
@@ -138,11 +140,9 @@ def _leaning_terms(examples: DataFrame, toxic_share: float) -> Terms:
         .where(F.least("n_docs", "n_toxic") > 1)
         .where(leaning >= _MIN_LEANING)
         .orderBy(leaning.desc(), "term")
-        .limit(_MAX_TERMS)
         .toArrow()
     )
-    affordable = np.cumsum(best["n_docs"].to_numpy()) <= _MAX_PAIRS
-    return Terms(best["term"].filter(affordable).to_pylist())
+    return Terms(best["term"].to_pylist())
 
 
 def _sigmoid(logit):

@@ -113,6 +113,14 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert max(scores[2], scores[5]) < 0.1
 
 
+def test_a_rare_insult_is_learned_behind_very_many_stronger_terms(spark):
+    rant = prose("rant", 30_000)
+    texts = [rant] * 8 + ["you numbskull"] * 4 + ["you hero"] * 60
+    labels = frame(spark, LABELS, [(n, int(n < 12)) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    assert model.score("numbskull") > 0.5 > model.score("hero")
+
+
 def test_held_out_accuracy(spark, data_dir):
     labels = dict(rows_of(pq.read_table(f"{data_dir}/labels.parquet", columns=["doc_id", "toxic"])))
     rows = rows_of(toxicity_scores(spark, data_dir))
