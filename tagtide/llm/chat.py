@@ -156,6 +156,19 @@ def audit_turns(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     decoded where they are. SHA-256 is sequential, so a conversation then streams through one task,
     which never holds it whole.
     """
+    return _audit(formatted, template, "turn", ["role", "text"])
+
+
+def audit_conversations(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The digests of `audit_turns` for the output of `format_conversations`.
+
+    Parts are read in order, and their turns as they stand in the tokens, so a wrong splice shows.
+    """
+    return _audit(parts, template, "part", ["position"])
+
+
+def _audit(formatted: DataFrame, template: ChatTemplate, order: str, then: list[str]) -> DataFrame:
+    """Digest each conversation's turns by the `order` of their rows, `then` by their own fields."""
 
     def read_rows(input_ids: pa.Array, loss_masks: pa.Array) -> pa.Array:
         rows = zip(input_ids, loss_masks, strict=True)
@@ -164,10 +177,11 @@ def audit_turns(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     read = F.arrow_udf(read_rows, from_arrow_type(_READ_TURNS))("input_ids", "loss_mask")
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     return (
-        formatted.select("conv_id", "turn", read.alias("turns"))
-        .select("conv_id", "turn", F.inline_outer("turns"))
+        formatted.select("conv_id", order, read.alias("turns"))
+        .select("conv_id", order, F.posexplode_outer("turns").alias("position", "read"))
+        .select("conv_id", order, "position", "read.*")
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last(order), *then)
         .mapInArrow(partial(_digest_batches, to_arrow_schema(schema)), schema)
     )
 

@@ -10,6 +10,7 @@ from tagtide.llm.chat import (
     END,
     START,
     ChatTemplate,
+    audit_conversations,
     audit_turns,
     escape,
     format_conversations,
@@ -76,6 +77,16 @@ def test_digests_read_back_equal_those_of_the_input(spark, template):
         expected.append((conv_id, len(said), sha256(whole), len(learned), sha256(learned), size))
     assert rows_of(audit_turns(format_turns(turns, template), template)) == expected
     assert rows_of(audit_turns(format_turns(turns.limit(0), template), template)) == []
+    for some, digests in ((turns, expected), (turns.limit(0), [])):
+        parts = format_conversations(some, template, turns_per_part=2)
+        assert rows_of(audit_conversations(parts, template)) == digests
+
+
+def test_digests_of_parts_follow_the_order_of_their_tokens(spark, template):
+    turns = frame(spark, TURNS, [(1, n, "user", text) for n, text in enumerate("zyxw")][::-1])
+    parts = format_conversations(turns, template, turns_per_part=3)
+    (digests,) = audit_conversations(parts, template).collect()
+    assert digests.turns_sha256 == sha256("".join(f"user\n{text}\n" for text in "zyxw"))
 
 
 def test_a_long_conversation_comes_in_ordered_parts(spark, template):
