@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.mixing import mix
+from tagtide.llm.packing import pack, token_pieces
 from tagtide.llm.quality import keep_quality
-from tagtide.llm.queries import packing_layout, read_table
+from tagtide.llm.queries import read_table
 from tagtide.llm.secret_scan import redact_secrets
 from tagtide.llm.simhash import drop_near_duplicates
+from tagtide.llm.tokens import Vocabulary
 from tagtide.session import apply_defaults, default_settings
 from tagtide.sources.scratch import materialize
 
@@ -64,9 +66,12 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated ones too, in sequences of 2048. Null is empty."""
+    """Place the tokens of every row, repeated ones too, in sequences of 2048. Null is empty.
+
+    Each piece comes with its `ids` and their checksum; `packing.sequences` puts them end to end.
+    """
     apply_defaults(spark, SMALL_BATCHES)
-    return packing_layout(docs)
+    return pack(token_pieces(docs, Vocabulary()).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

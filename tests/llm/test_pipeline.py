@@ -1,10 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tagtide.llm.packing import END_ID, sequences
 from tagtide.sources.scratch import materialize
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
@@ -56,10 +58,19 @@ def test_each_stage_on_nulls_empty_texts_and_repeated_rows(spark, name, ids):
     assert [doc_id for (doc_id,) in rows_of(result.select("doc_id"))] == ids
 
 
+def test_the_last_stage_returns_the_tokens_of_its_sequences(spark, vocabulary):
+    texts = [prose(n, 30 + n) for n in range(3)]
+    packed = corpus_pipeline.best_fit_packing(spark, documents(spark, list(enumerate(texts))), "")
+    in_order = [texts[doc_id] for _, doc_id in rows_of(packed.select("offset", "doc_id"))]
+    expected = [n for text in in_order for n in [*vocabulary.tokenizer.encode(text).ids, END_ID]]
+    (sequence,) = sequences(packed).collect()
+    assert np.frombuffer(sequence.ids, "<i4").tolist() == expected
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == "doc_id piece start length ids_crc32 sequence_id offset".split()
+    assert packed.columns == "doc_id piece start length ids ids_crc32 sequence_id offset".split()
     assert rows_of(packed) == []
     assert [spark.conf.get(key, None) for key in corpus_pipeline.SMALL_BATCHES] == [None, None]
 
