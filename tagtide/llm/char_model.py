@@ -2,9 +2,9 @@
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,14 @@ _PRIOR_COUNT = 2.0
 _UNSEEN_LETTER = 1e-3
 _BYTES_PER_PORTION = 8 << 20
 _EMPTY = 2**64 - 1
+_ASCII_LETTERS_ONLY = _NO_LETTER.sub(BOUNDARY, "".join(map(chr, range(128))))
+_REMEMBERED_COUNTS = 1 << 16
+_REMEMBERED_COST = np.dtype([("code", "u8"), ("cost", "f4"), ("known", "?")], align=True)
 
 
 def letters_only(text: str) -> str:
     """`text` with a word boundary in place of each character that is no letter."""
-    return _NO_LETTER.sub(BOUNDARY, text)
+    return text.translate(_ASCII_LETTERS_ONLY) if text.isascii() else _NO_LETTER.sub(BOUNDARY, text)
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,7 @@ class CharModel:
 
         The estimate from each shorter context is the prior of the next longer one.
         """
-        probability = _UNSEEN_LETTER
-        for start in range(len(context), -1, -1):
-            seen = self.count(context[start:])
-            followed = min(self.count(context[start:] + char), seen)
-            probability = (followed + _PRIOR_COUNT * probability) / (seen + _PRIOR_COUNT)
-        return -math.log(probability)
+        return _cost(self.count, context, char)
 
     def count(self, gram: str) -> float:
         """How often a string occurs within a word, whose boundaries count as characters."""
@@ -101,6 +99,44 @@ class CharModel:
         return (self.counts.take(slots) * (found == wanted)).reshape(codes.shape)
 
 
+class CostCache:
+    """A model's `costs`, remembered for each string and context in a table of fixed size.
+
+    A slot keeps the last answer that fell on it. Whatever is not there is asked of the model. A
+    copy that is sent to a task starts empty.
+    """
+
+    def __init__(self, model: CharModel, bits: int = 20):
+        self.order = model.order
+        self._model, self._bits = model, bits
+        self._table = np.zeros(1 << bits, _REMEMBERED_COST)
+        self._count = lru_cache(_REMEMBERED_COUNTS)(model.count)
+
+    def __reduce__(self):
+        return type(self), (self._model, self._bits)
+
+    def cost(self, context: str, char: str) -> float:
+        """The same as `CharModel.cost`."""
+        return _cost(self._count, context, char)
+
+    def costs(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same as `CharModel.costs`."""
+        codes = np.ones(chars.shape[1], np.uint64)
+        for row in chars:
+            codes += row
+            codes *= np.uint64(_MULTIPLIER)
+        slots = (codes >> np.uint64(64 - self._bits)).view(np.int64)
+        found = self._table.take(slots)
+        missed = np.flatnonzero(found["code"] != codes)
+        if len(missed):
+            fresh = np.empty(len(missed), _REMEMBERED_COST)
+            fresh["code"] = codes.take(missed)
+            fresh["cost"], fresh["known"] = self._model.costs(chars.take(missed, axis=1))
+            found.put(missed, fresh)
+            self._table.put(slots.take(missed), fresh)
+        return found["cost"], found["known"]
+
+
 def fit_char_model(docs: DataFrame, order: int = ORDER) -> CharModel:
     """Count every lower-cased word of every `text`. The table has 2 to 4 slots a distinct gram."""
     texts = docs.select(as_text("text").alias("text"))
@@ -117,6 +153,15 @@ def fit_char_model(docs: DataFrame, order: int = ORDER) -> CharModel:
     return CharModel(slot_codes, slot_counts, bits, int(counts[codes == 0].sum()), order)
 
 
+def _cost(count: Callable[[str], float], context: str, char: str) -> float:
+    probability = _UNSEEN_LETTER
+    for start in range(len(context), -1, -1):
+        seen = count(context[start:])
+        followed = min(count(context[start:] + char), seen) if seen else 0.0
+        probability = (followed + _PRIOR_COUNT * probability) / (seen + _PRIOR_COUNT)
+    return -math.log(probability)
+
+
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct grams of each portion of texts. Code 0, the empty gram, counts characters."""
     for batch in batches:

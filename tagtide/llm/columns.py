@@ -1,6 +1,7 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -51,10 +52,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def each_value(function: Callable, values: Column, returns: str) -> Column:
     """`function` of every value of a column, which reaches Python in Arrow batches."""
+    return all_values(partial(map, function), values, returns)
+
+
+def all_values(function: Callable[[Iterable], Iterable], values: Column, returns: str) -> Column:
+    """`each_value` for a `function` that takes many values and yields one result for each."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in batch], arrow_type)
+        return pa.array(list(function(value.as_py() for value in batch)), arrow_type)
 
     return F.arrow_udf(apply, spark_type)(values)

@@ -10,11 +10,11 @@ around it within a word and prefers that reading to two words.
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice, product
 
 import numpy as np
 
-from tagtide.llm.char_model import BOUNDARY, CharModel, letters_only
+from tagtide.llm.char_model import BOUNDARY, CharModel, CostCache, letters_only
 
 # Leetspeak: symbols, and the letters that each may stand for.
 LOOK_ALIKES = {
@@ -63,7 +63,8 @@ _CLOSING_MARKS = ".-_*!|"
 # A double letter is a sign where its surroundings hold a single one this many times more often.
 _ODD_DOUBLE = 20
 _REMEMBERED = 200_000
-_GAPS_PER_STEP = 512
+_GAPS_PER_STEP = 1 << 14
+_CHARS_PER_STEP = 1 << 18
 
 # By code point, with the last entry for all higher ones.
 _IS_SEPARATOR = np.array([chr(code) in SEPARATORS for code in range(256)])
@@ -71,6 +72,7 @@ _FIRST_READING, _LAST_READING = (
     np.array([ord(LOOK_ALIKES.get(chr(code), "\0")[end]) for code in range(256)], np.uint32)
     for end in (0, -1)
 )
+_IS_GLYPH = np.array([chr(code).isalpha() for code in range(256)]) | (_FIRST_READING > 0)
 
 
 class Decoder:
@@ -78,6 +80,7 @@ class Decoder:
 
     def __init__(self, model: CharModel):
         self._model = model
+        self._costs = CostCache(model)
         self._steps: dict[tuple[str, str], tuple[str, float]] = {}
         self._decoded: dict[str, str] = {}
         self._doubles: dict[str, bool] = {}
@@ -86,15 +89,21 @@ class Decoder:
         """`text` in lower case, with the likeliest reading of each word that may be disguised."""
         text = text.lower()
         parts, done = [], 0
-        stretched = [run.span() for run in _REPEATED.finditer(text) if self._is_stretched(run)]
+        stretched = [run.span() for run in _repeats(text) if self._is_stretched(run)]
         marked = (sign.span() for sign in chain(_GLUED.finditer(text), _SPACED.finditer(text)))
-        split = (_split_words(self._model, text, stretched, doubled) for doubled in (False, True))
-        signs = chain(stretched, marked, *split)
+        signs = chain(stretched, marked, _split_words(self._costs, text, stretched))
         for start, end in _suspects(text, signs):
             parts += [text[done:start], self.decode(text[start:end])]
             done = end
         return "".join([*parts, text[done:]])
 
+    def restore_all(self, texts: Iterable[str]) -> Iterator[str]:
+        """`restore` for each text. No disguise spans two lines, so short texts go as one."""
+        for group in _groups(texts, _CHARS_PER_STEP):
+            lines = iter(self.restore("\n".join(group)).split("\n"))
+            for text in group:
+                yield "\n".join(islice(lines, text.count("\n") + 1))
+
     def decode(self, written: str) -> str:
         """The best path through the lattice of a lower-case word, in however many pieces."""
         if written not in self._decoded:
@@ -110,9 +119,9 @@ class Decoder:
         if known is None:
             if reading.isalpha():
                 after = (context + reading)[1 - self._model.order :]
-                known = after, self._model.cost(context, reading)
+                known = after, self._costs.cost(context, reading)
             elif reading and context != BOUNDARY:
-                known = BOUNDARY, self._model.cost(context, BOUNDARY)
+                known = BOUNDARY, self._costs.cost(context, BOUNDARY)
             else:
                 known = context, 0.0
             self._steps[context, reading] = known
@@ -132,12 +141,12 @@ class Decoder:
 
     def _viterbi(self, written: str) -> str:
         # Per state, the least cost and its path as a chain of (earlier path, reading).
-        paths = {BOUNDARY: (0.0, None)}
+        paths, known = {BOUNDARY: (0.0, None)}, self._steps.get
         for readings in lattice(written):
             following = {}
             for context, (so_far, path) in paths.items():
                 for reading, channel_cost in readings:
-                    after, model_cost = self.step(context, reading)
+                    after, model_cost = known((context, reading)) or self.step(context, reading)
                     cost = so_far + channel_cost + model_cost
                     if after not in following or cost < following[after][0]:
                         following[after] = cost, (path, reading)
@@ -163,6 +172,31 @@ def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
         yield readings
 
 
+def _groups(texts: Iterable[str], n_chars: int) -> Iterator[list[str]]:
+    """Runs of whole texts with about `n_chars` characters each."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text) + 1
+        if size >= n_chars:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+
+
+def _repeats(text: str) -> Iterator[re.Match]:
+    """Each run of one letter. The pattern is tried only where a run of equal characters starts."""
+    chars = _code_points(text)
+    equal = np.append(False, chars[1:] == chars[:-1])
+    starts = np.flatnonzero(equal[1:] & ~equal[:-1]).tolist()
+    return filter(None, (_REPEATED.match(text, start) for start in starts))
+
+
 def _separator_cost(written: str, at: int) -> float:
     if at and written[at - 1] in SEPARATORS:
         return _FURTHER_SEPARATOR_COST
@@ -170,70 +204,113 @@ def _separator_cost(written: str, at: int) -> float:
 
 
 def _split_words(
-    model: CharModel, text: str, stretched: list[tuple[int, int]], doubled: bool = False
+    model: CostCache, text: str, stretched: list[tuple[int, int]]
 ) -> Iterator[tuple[int, int]]:
     """The runs of separators that may lie within a word, each with the glyphs on both sides.
 
-    The word may also span the runs nearby, so it is tried with every start and end that the model
-    can tell apart. A stretched letter counts once. With `doubled` it counts twice, and only the
-    runs near such letters are weighed.
+    A stretched letter counts once. The runs near it are weighed again with the letter doubled.
     """
-    if doubled and not stretched:
-        return
-    chars = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+    chars = _code_points(text)
     separator = _IS_SEPARATOR.take(chars, mode="clip")
-    symbol = (_FIRST_READING.take(chars, mode="clip") > 0) & ~separator
-    glyph = np.char.isalpha(chars.view("<U1")) | symbol
-    barriers = np.cumsum(~glyph & ~separator)
-    for start, end in stretched:
-        glyph[start + 1 + doubled : end] = False
-    places = np.flatnonzero(glyph)
-    glyphs = chars[places]
-    # Whether a word has to end, or may end, before each glyph and after the last.
-    must_end, may_end = np.ones((2, len(places) + 1), bool)
-    must_end[1:-1] = np.diff(barriers[places]) > 0
-    may_end[1:-1] = must_end[1:-1] | (np.diff(np.cumsum(separator)[places]) > 0)
-    all_gaps = np.flatnonzero(may_end & ~must_end)
+    glyph = _IS_GLYPH.take(chars, mode="clip") & ~separator
+    high = np.flatnonzero(chars >= len(_IS_GLYPH))
+    glyph[high] = np.char.isalpha(chars[high].view("<U1"))
+    barriers, separators = np.flatnonzero(~glyph & ~separator), np.flatnonzero(separator)
+    for doubled in (False, True) if stretched else (False,):
+        counted = glyph.copy()
+        for start, end in stretched:
+            counted[start + 1 + doubled : end] = False
+        places, n_before = np.flatnonzero(counted), np.cumsum(counted, dtype=np.int32)
+        # Whether a word has to end, or may end, before each glyph and after the last.
+        must_end = np.zeros(len(places) + 1, bool)
+        must_end[[0, -1]] = must_end[n_before.take(barriers)] = True
+        may_end = must_end.copy()
+        may_end[n_before.take(separators)] = True
+        weighed = may_end & ~must_end
+        if doubled:
+            seconds = n_before.take([start for start, _ in stretched])
+            near = np.zeros_like(weighed)
+            near.put(seconds[:, None] + np.arange(2 - model.order, model.order), True, mode="clip")
+            weighed &= near
+        for found in _inner_gaps(model, chars.take(places), weighed, may_end, must_end):
+            yield from zip(places[found - 1].tolist(), (places[found] + 1).tolist(), strict=True)
+
+
+def _inner_gaps(
+    model: CostCache,
+    glyphs: np.ndarray,
+    weighed: np.ndarray,
+    may_end: np.ndarray,
+    must_end: np.ndarray,
+) -> Iterator[np.ndarray]:
+    """Those of the `weighed` gaps between glyphs that may lie within a word.
+
+    The word may also span the gaps nearby, so it is tried with every start and end that the model
+    can tell apart.
+    """
+    all_gaps = np.flatnonzero(weighed)
     reach = np.arange(1, model.order)[:, None]
     around = np.concatenate([-reach[::-1], reach - 1])
-    if doubled:
-        seconds = np.searchsorted(places, [start + 1 for start, _ in stretched])
-        all_gaps = np.intersect1d(all_gaps, seconds - around)
 
     def lengths(edges: np.ndarray) -> np.ndarray:
         possible = may_end.take(edges, mode="clip")
         possible[-1] = True
-        possible[1:] &= ~np.logical_or.accumulate(must_end.take(edges[:-1], mode="clip"))
+        for row, ends in enumerate(must_end.take(edges[:-1], mode="clip"), 1):
+            possible[row:] &= ~ends
         return possible
 
     for first in range(0, len(all_gaps), _GAPS_PER_STEP):
         gaps = all_gaps[first : first + _GAPS_PER_STEP]
-        left, right, which = np.nonzero(lengths(gaps - reach)[:, None] & lengths(gaps + reach))
-        windows = glyphs.take(gaps[which] + around, mode="clip")
-        windows[(around < -1 - left) | (around > right)] = ord(BOUNDARY)
+        whole = glyphs.take(gaps + around, mode="clip")
+        tried, windows = [], []
+        sides = enumerate(lengths(gaps - reach), 1), enumerate(lengths(gaps + reach), 1)
+        for (left, may_start), (right, may_stop) in product(*sides):
+            tried.append(np.flatnonzero(may_start & may_stop))
+            windows.append(window := whole.take(tried[-1], axis=1))
+            window[: len(reach) - left] = window[len(reach) + right :] = ord(BOUNDARY)
+        which = np.concatenate(tried)
         channel = np.where(may_end[gaps - 1] & may_end[gaps + 1], _SEPARATOR_COST, _SPLIT_COST)
-        found = gaps[which[_better_joined(model, windows, channel[which])]]
-        yield from zip(places[found - 1].tolist(), (places[found] + 1).tolist(), strict=True)
+        yield gaps[which[_better_joined(model, np.hstack(windows), channel[which])]]
 
 
-def _better_joined(model: CharModel, windows: np.ndarray, channel: np.ndarray) -> np.ndarray:
+def _better_joined(model: CostCache, windows: np.ndarray, channel: np.ndarray) -> np.ndarray:
     """The columns whose two halves, in some reading, are better one known word than two."""
-    width, columns = model.order - 1, np.arange(windows.shape[1])
-    first, last = (table.take(windows, mode="clip") for table in (_FIRST_READING, _LAST_READING))
-    has_letter = ((first == 0) & (windows != ord(BOUNDARY))).any(axis=0)
-    windows = np.where(first > 0, first, windows)
-    for row in np.flatnonzero((first != last).any(axis=1)):
-        ambiguous = (first[row] != last[row])[columns]
-        others = windows[:, ambiguous]
-        others[row] = last[row, columns[ambiguous]]
-        windows, columns = np.hstack([windows, others]), np.append(columns, columns[ambiguous])
-
-    joined, known = model.costs(windows)
-    tried = np.flatnonzero(known & has_letter[columns])
-    ending, starting = windows[: width + 1].take(tried, axis=1), windows.take(tried, axis=1)
+    width = model.order - 1
+    windows, columns = _readings(windows)
+    ending, starting = windows[: width + 1].copy(), windows.copy()
     ending[width] = starting[:width] = ord(BOUNDARY)
     apart = model.costs(ending)[0] + model.costs(starting)[0]
-    return columns[tried[joined[tried] + channel[columns[tried]] < apart]]
+
+    # No cost is negative, so a joined reading that has fallen behind cannot catch up.
+    channel = channel.take(columns)
+    ahead = np.flatnonzero(channel < apart)
+    joined = np.zeros(len(ahead), np.float32)
+    for start in range(width):
+        grams = windows[start : start + model.order].take(ahead, axis=1)
+        cost, known = model.costs(grams)
+        ended = grams[-2] == ord(BOUNDARY)
+        joined += cost * ~ended
+        kept = np.flatnonzero((known | ended) & (joined + channel.take(ahead) < apart.take(ahead)))
+        ahead, joined = ahead.take(kept), joined.take(kept)
+    return columns.take(ahead)
+
+
+def _readings(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that hold a letter, with look-alikes read as letters, and each one's column."""
+    plain = ((windows >= ord("a")) & (windows <= ord("z"))) | (windows == ord(BOUNDARY))
+    plain = plain.all(axis=0)
+    as_written, columns = np.flatnonzero(plain), np.flatnonzero(~plain)
+    read = windows.take(columns, axis=1)
+    first, last = (table.take(read, mode="clip") for table in (_FIRST_READING, _LAST_READING))
+    origins = np.flatnonzero(((first == 0) & (read != ord(BOUNDARY))).any(axis=0))
+    read = np.where(first > 0, first, read).take(origins, axis=1)
+    for row in np.flatnonzero((first != last).any(axis=1)):
+        ambiguous = (first[row] != last[row])[origins]
+        others = read.compress(ambiguous, axis=1)
+        others[row] = last[row, origins[ambiguous]]
+        read, origins = np.hstack([read, others]), np.append(origins, origins[ambiguous])
+    unchanged = windows.take(as_written, axis=1)
+    return np.hstack([unchanged, read]), np.append(as_written, columns[origins])
 
 
 def _suspects(text: str, signs: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:

@@ -12,7 +12,7 @@ table gives an empty result.
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import offsets_of
 from tagtide.llm.char_model import BOUNDARY, fit_char_model, letters_only
-from tagtide.llm.columns import as_text, each_value
+from tagtide.llm.columns import all_values, as_text, each_value
 from tagtide.llm.deobfuscation import Decoder
 from tagtide.sources.scratch import materialize
 
@@ -69,19 +69,25 @@ class ToxicityModel:
 
     def score(self, text: str) -> float:
         """The probability that one text is toxic."""
-        features = self.terms.features(self.decoder.restore(text))
-        evidence = sum(self.weights[number] * value for number, value in features)
-        return float(_sigmoid(self.bias + evidence))
+        return next(self.score_all([text]))
+
+    def score_all(self, texts: Iterable[str]) -> Iterator[float]:
+        """The `score` of each text, at less cost than one by one."""
+        for restored in self.decoder.restore_all(texts):
+            features = self.terms.features(restored)
+            evidence = sum(self.weights[number] * value for number, value in features)
+            yield float(_sigmoid(self.bias + evidence))
 
 
 def restore_texts(docs: DataFrame, decoder: Decoder) -> DataFrame:
     """All rows and columns, with `text` in lower case and without disguises."""
-    return docs.withColumn("text", each_value(decoder.restore, as_text("text"), "STRING"))
+    return docs.withColumn("text", all_values(decoder.restore_all, as_text("text"), "STRING"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: `doc_id`, and a `score` from 0 to 1."""
-    return docs.select("doc_id", each_value(model.score, as_text("text"), "DOUBLE").alias("score"))
+    scores = all_values(model.score_all, as_text("text"), "DOUBLE")
+    return docs.select("doc_id", scores.alias("score"))
 
 
 def fit_toxicity(

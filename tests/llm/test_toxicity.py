@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import pickle
 import random
 import zlib
 
@@ -9,8 +10,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tagtide.llm.char_model import fit_char_model
-from tagtide.llm.deobfuscation import lattice
+from tagtide.llm.char_model import CharModel, CostCache, fit_char_model
+from tagtide.llm.deobfuscation import Decoder, lattice
 from tagtide.llm.queries import toxicity_scores
 from tagtide.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, prose
@@ -101,6 +102,43 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
     assert model.decoder.decode(written) == "".join(reading for reading, _ in best)
 
 
+def test_the_model_is_not_asked_again_about_gaps_that_it_has_weighed(spark, monkeypatch):
+    text = prose("gaps", 400)
+    decoder = Decoder(fit_char_model(documents(spark, [(1, text)])))
+    asked, costs = [], CharModel.costs
+
+    def counted(self, chars):
+        asked.append(chars[self.order - 1 :].size)
+        return costs(self, chars)
+
+    monkeypatch.setattr(CharModel, "costs", counted)
+    restored = decoder.restore(text)
+    at_first = sum(asked)
+    assert [decoder.restore(f"{n}\n{text}") for n in "ab"] == [f"{n}\n{restored}" for n in "ab"]
+    assert sum(asked) < 1.1 * at_first
+
+
+@pytest.mark.parametrize("bits", [1, 8, 20])
+def test_remembered_costs_are_exact_however_often_slots_collide(spark, bits):
+    text = prose("costs", 500)
+    chars = fit_char_model(documents(spark, [(1, text[:1000])]))
+    cache = CostCache(chars, bits)
+    windows = np.lib.stride_tricks.sliding_window_view(np.array([*map(ord, text)], np.uint32), 8).T
+    for asked in (windows, windows[:5], windows[::-1], windows, windows[:, :0]):
+        np.testing.assert_equal(cache.costs(asked), chars.costs(asked))
+    assert cache.cost(text[:3], text[3]) == chars.cost(text[:3], text[3])
+    assert len(pickle.dumps(cache)) < len(pickle.dumps(chars)) + 1000
+
+
+def test_texts_restored_together_do_not_affect_each_other(model):
+    rng = random.Random(9)
+    pieces = ["stu", "pid", "i", "d", "1", "ot", "lo", "$er", "ooo", "ss", "İ", *"  .-*\t\n\r"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(600)]
+    texts += ["stu", "pid", "stu ", " pid", prose("long", 20_000), "", "1d10t"]
+    assert list(model.decoder.restore_all(texts)) == list(map(model.decoder.restore, texts))
+    assert list(model.decoder.restore_all([])) == []
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     filler, long = prose("new", 30), prose("long", 50_000)
     texts = [f"{filler} stupid idiot", f"{filler} 5TUUUPID i d 1 o t", filler, "", None, long]
