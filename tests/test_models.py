@@ -3,11 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.models import post_blocks
 from tagtide.models.accounts import suspect_accounts
 from tagtide.models.forecast import hashtag_count_forecast, with_forecast
 from tagtide.models.hotspots import find_hotspots, geo_hotspots
@@ -174,6 +176,56 @@ def test_held_posts_find_their_themes_without_another_shuffle(spark, capsys):
     assert not held.is_cached
 
 
+def loose_posts(n_posts, n_words):
+    """Posts without clear themes, on which a fit takes many steps."""
+    rng = random.Random(6)
+    words = [f"wörd{n}" for n in range(n_words)]
+    return [(post_id, rng.sample(words, rng.randint(3, 12))) for post_id in range(n_posts)]
+
+
+@pytest.mark.usefixtures("two_partitions")
+def test_a_long_fit_leaves_little_on_disk(spark, tmp_path):
+    posts = frame(spark, WORDS, loose_posts(3000, 300))
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = (Path(folder).glob("*/shuffle_*") for folder in manager.localDirsString())
+        return {file.name.split("_")[1] for found in files for file in found}
+
+    earlier = shuffles()
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        ThemeModel.fit(posts, n_themes=4)
+    finally:
+        spark.conf.unset("spark.checkpoint.dir")
+        spark.conf.unset("spark.sql.legacy.setCommandRejectsSparkCoreConfs")
+    # The idf, the blocks, four draws of seeds and the centres of the last two steps.
+    assert len(list(tmp_path.glob("tagtide/*"))) == 8
+    assert len(shuffles() - earlier) < 25
+
+
+@pytest.mark.usefixtures("two_partitions")
+def test_posts_in_many_blocks_get_the_themes_of_a_plain_computation(spark, monkeypatch):
+    monkeypatch.setattr(post_blocks, "WORDS_PER_BLOCK", 300)
+    monkeypatch.setattr(post_blocks, "SLOTS_PER_BLOCK", 25)
+    rows = loose_posts(120, 40)
+    model = ThemeModel.fit(frame(spark, WORDS, rows), n_themes=3, tolerance=1e-9)
+
+    words, sums = zip(*model.centres.sums.collect(), strict=True)
+    used = np.array([[word in said for word in words] for _, said in rows])
+    vectors = used * np.log(121 / used.sum(axis=0))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    themes = (vectors @ (sums / np.linalg.norm(sums, axis=0))).argmax(axis=1)
+    assert np.array(sums) == pytest.approx(vectors.T @ np.eye(3)[themes])
+
+    halves = [(post_id, half) for post_id, said in rows for half in (said[:2], [*said[2:], None])]
+    wordless = [(200, ["unknown"]), (201, []), (202, None), (203, [None]), (None, rows[0][1])]
+    assigned = Counter(rows_of(model.assign(frame(spark, WORDS, halves + wordless))))
+    expected = [(post_id, themes[post_id] + 1) for post_id, _ in halves]
+    assert assigned == Counter(expected + [(post_id, None) for post_id, _ in wordless])
+
+
 @pytest.mark.usefixtures("two_partitions")
 def test_posts_that_are_all_alike_share_one_theme(spark):
     posts = frame(spark, WORDS, enumerate([["a"]] * 3))
