@@ -7,7 +7,7 @@ period in which its last post arrived.
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions import layout, text
@@ -28,6 +28,7 @@ LOAD_SECONDS = 10 * MINUTE
 
 # No word holds a space, so these two can stand for all words and all hashtags of a window.
 _ALL_WORDS, _ALL_HASHTAGS = " ", " #"
+_REPORTS = ("words", "hashtags")
 _REPORT_AND_WINDOW = ("report", "window_end")
 _ANY_SIZE = 1 << 62
 
@@ -62,7 +63,7 @@ class BoundedLatenessTrends(StreamJob):
             windowing,
             lateness,
         )
-        entries = report_entries(counts, ["words", "hashtags"])
+        entries = report_entries(counts, _REPORTS)
         # A list has room for both stand-ins, and its own total always heads it.
         self._open = Leaderboard(self._path("top"), entries, "token", _REPORT_AND_WINDOW, k + 2)
         self._closed = self._log(
@@ -74,7 +75,7 @@ class BoundedLatenessTrends(StreamJob):
         self._late = self._log("late_posts", posts.schema, order="received_at")
         # One query carries counts and posts, so that both agree on what each load holds.
         whole = posts.select(F.struct("*").alias("post"))
-        both = entries.unionByName(whole, allowMissingColumns=True)
+        both = counts.unionByName(whole, allowMissingColumns=True)
         self._on_each_batch("counts", both, self._absorb)
 
     def result(self) -> DataFrame:
@@ -87,16 +88,25 @@ class BoundedLatenessTrends(StreamJob):
         return self._late.read()
 
     def _absorb(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            posts = rows.where(F.col("post").isNotNull()).select("post.*")
-            newest, load_start = posts.agg(
-                F.max(F.unix_seconds("ts")), F.max(period_start("received_at", LOAD_SECONDS))
-            ).first()
+        before = self._closed.notes.get("closed", -END_OF_TIME)
+        is_late_post = self._windowing.pane_end("post.ts") <= before
+        is_open_count = F.col("window_end") > before
+        # A punctual post matters only for these two times, so it is noted in passing and not kept.
+        load = Observation()
+        rows = rows.observe(
+            load,
+            F.max(F.unix_seconds("post.ts")).alias("newest"),
+            F.max(period_start("post.received_at", LOAD_SECONDS)).alias("start"),
+        )
+        with cached(rows.where(is_late_post | is_open_count)) as kept:
+            # Even an empty or replayed batch must be run in full, for Spark to save its state.
+            kept.write.format("noop").mode("append").save()
+            newest, load_start = load.get["newest"], load.get["start"]
             if newest is None or batch_id == self._closed.last_batch:
                 return
-            before = self._closed.notes.get("closed", -END_OF_TIME)
-            self._late.upsert(posts.where(self._windowing.pane_end("ts") <= before), batch_id)
-            self._open.absorb(rows.where(F.col("window_end") > before).drop("post"), batch_id)
+            self._late.upsert(kept.where(is_late_post).select("post.*"), batch_id)
+            counts = kept.where(is_open_count).drop("post")
+            self._open.absorb(report_entries(counts, _REPORTS), batch_id)
 
         closed = max(before, newest - self._lateness)
         closing = self._lists(before).where(F.col("window_end") <= closed)

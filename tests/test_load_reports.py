@@ -1,11 +1,16 @@
 """Jobs that report after every load. All posts are made up for the tests."""
 
+from contextlib import contextmanager
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tagtide.functions.clock import Windowing
 from tagtide.sources.tables import POSTS
+from tagtide.sources.upserted import UpsertedTable
+from tagtide.streaming.job import cached
 from tagtide.streaming.loads import BoundedLatenessTrends, LiveReports
-from tests.support import START, land, post, rows_of
+from tests.support import START, at, land, post, rows_of
 
 
 @pytest.fixture
@@ -44,6 +49,71 @@ def test_a_window_is_reported_once_and_then_forgotten(spark, load, folders):
     assert {word.strip(" #") for (word,) in rows_of(state.select("key.word"))} == {"", "z"}
 
 
+def test_a_load_caches_only_its_late_posts_and_open_counts(load, folders, monkeypatch):
+    posts, window_ends = [], []
+
+    @contextmanager
+    def watched(rows):
+        with cached(rows) as kept:
+            yield kept
+            posts.extend(rows_of(kept.where("post IS NOT NULL").select("post.*")))
+            window_ends.extend(rows_of(kept.where("post IS NULL").select("window_end")))
+
+    def run(*landing):
+        BoundedLatenessTrends(load(*landing), folders, windowing=Windowing(10, 10)).catch_up()
+
+    late = post(2, 0, "#late", received=600)
+    run(post(1, 100, "first"))
+    monkeypatch.setattr("tagtide.streaming.loads.cached", watched)
+    run(late, post(3, 600, "#punctual"))
+    assert posts == [late]
+    assert set(window_ends) == {(START + 110,), (START + 610,)}
+
+
+def test_nulls_copies_and_empty_texts_in_loads(load, folders):
+    def run(*posts):
+        return BoundedLatenessTrends(load(*posts), folders, windowing=Windowing(10, 10)).catch_up()
+
+    run(post(1, 0, "#a"), post(1, 0, "#a"), post(None, 1, ""))
+    # This load counts nothing and is not late, but it closes the first window.
+    run(post(2, 600, None))
+    run((3, None, at(1200), None, "#untimed", None, None, None))
+    late = [*[post(4, 5, "#b", received=1800)] * 2, post(5, 5, None, received=1800)]
+    job = run(*late)
+    assert rows_of(job.late_posts()) == late
+    assert rows_of(job.result()) == [
+        ("hashtags", START + 10, 1, "#a", 2, 2, START + 600),
+        ("words", START + 10, 1, "#a", 2, 3, START + 600),
+        ("words", START + 10, 2, "", 1, 3, START + 600),
+    ]
+
+
+@pytest.mark.parametrize("tables_written", [1, 3])
+def test_a_replayed_load_loses_and_doubles_nothing(load, folders, monkeypatch, tables_written):
+    upsert, written = UpsertedTable.upsert, []
+
+    def upsert_and_crash(table, rows, batch_id, **notes):
+        written.append(upsert(table, rows, batch_id, **notes))
+        if len(written) == tables_written:
+            raise RuntimeError("planned crash")
+
+    def run(*posts):
+        return BoundedLatenessTrends(load(*posts), folders, windowing=Windowing(10, 10)).catch_up()
+
+    late = post(2, 0, "late", received=600)
+    run(post(1, 100, "a"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
+        patch.setattr(UpsertedTable, "upsert", upsert_and_crash)
+        run(late, post(3, 100, "a", received=600), post(4, 600, "b"))
+    run()
+    job = run(post(5, 600, "b", received=1200))
+    assert rows_of(job.late_posts()) == [late]
+    assert rows_of(job.result()) == [
+        ("words", START + 110, 1, "a", 2, 2, START + 600),
+        ("words", START + 610, 1, "b", 2, 2, None),
+    ]
+
+
 def test_a_late_post_reissues_all_reports_that_it_changes(load, folders, caplog):
     shown = []
 
