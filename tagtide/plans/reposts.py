trace_reposts: stop rereading rows that a step does not use

Symptom: All stored posts were scanned four times, twice only to find the reposts, and every original was stored, read and shuffled again as a possible source.
Evidence: For 850,000 posts the query read 5,151,077 rows and shuffled 239 MB. It stored 753,141 sources for 82,472 reposts.
Fix: Give each step only its rows: store the posts partitioned into reposts and originals, and keep only the sources that a repost quotes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 271 s, shuffle 4.90 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 222 -> 202 MB; at 6 GB of input CPU 1648 -> 1231 s, shuffle 29.64 -> 16.14 GB, spill 0.00 -> 0.00 GB, read 23.22 -> 12.25 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 311 -> 268 MB; with hot keys, at 1 GB of input CPU 379 -> 354 s, shuffle 4.90 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.03 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 222 -> 202 MB.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.deliveries import first_deliveries
 from tagtide.operators.skew import lookup_join
-from tagtide.sources.scratch import materialize
+from tagtide.session import default_settings
+from tagtide.sources.scratch import materialize, new_folder, store
 from tagtide.sources.tables import POSTS
 
 REPOST_HEAD = r"\ART @[A-Za-z0-9_]+: "
@@ -13,6 +14,8 @@ ELLIPSIS = "…"
 
 # A beginning is looked up by its longest prefix that has one of these lengths.
 _ANCHOR_LENGTHS = (1, 8, 32)
+# If a task may open more files than there are kinds of post, it writes them apart without a sort.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 3}
 
 
 def trace_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,15 +24,11 @@ def trace_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     A repost starts with `RT @name: `. Its source is the earliest other post, not after it, with the
     rest as its text, or as its beginning if the rest ends in an ellipsis. Else all three are null.
     """
-    posts = materialize(first_deliveries(POSTS.read(spark, data_dir), "ts", "text"), "posts")
-    is_repost = F.col("text").rlike(REPOST_HEAD)
-    originals = posts.where(~is_repost).select("text", F.struct("ts", "post_id").alias("source"))
-    reposts = posts.where(is_repost).withColumn("text", F.regexp_replace("text", REPOST_HEAD, ""))
+    posts = _stored_by_kind(first_deliveries(POSTS.read(spark, data_dir), "ts", "text"))
+    reposts = posts.where("is_repost")
 
-    quotable = originals.where(~F.col("text").isin("", ELLIPSIS))
-    sources = quotable.union(_cut_like(reposts, originals)).groupBy("text")
     # Stored tables let adaptive execution split the joins on a post that went viral.
-    sources = materialize(sources.agg(F.min("source").alias("source")), "sources")
+    sources = materialize(_quoted_sources(posts), "sources")
     source = F.when(F.col("source.ts") <= F.col("ts"), F.col("source"))
     traced = reposts.join(sources, "text", "left").select(
         "post_id",
@@ -42,6 +41,38 @@ def trace_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(*traced.columns, "source_reposts")
 
 
+def _stored_by_kind(posts: DataFrame) -> DataFrame:
+    """`posts` stored by `is_repost`, so that reading one kind skips the other.
+
+    The `text` of a repost is what follows its head. A post with a null text is of neither kind.
+    """
+    spark = posts.sparkSession
+    body = F.when(F.col("is_repost"), F.regexp_replace("text", REPOST_HEAD, ""))
+    marked = (
+        posts.where(F.col("text").isNotNull())
+        .withColumn("is_repost", F.col("text").rlike(REPOST_HEAD))
+        .withColumn("text", body.otherwise(F.col("text")))
+    )
+    with default_settings(spark, _UNSORTED_WRITE):
+        return store(marked, new_folder(spark, "posts"), partition_by="is_repost")
+
+
+def _quoted_sources(posts: DataFrame) -> DataFrame:
+    """Each `text` of a repost that an original fits, with the earliest of them as its `source`."""
+    is_repost = F.col("is_repost")
+    source = F.when(~is_repost, F.struct("ts", "post_id"))
+    texts = posts.select("text", source.alias("source"), "is_repost")
+    cut_off = _cut_like(texts.where(is_repost), texts.where(~is_repost))
+    return (
+        texts.where(~F.col("text").isin("", ELLIPSIS))
+        .unionByName(cut_off, allowMissingColumns=True)
+        .groupBy("text")
+        .agg(F.min("source").alias("source"), F.bool_or(is_repost).alias("quoted"))
+        .where(F.col("quoted") & F.col("source").isNotNull())
+        .drop("quoted")
+    )
+
+
 def _cut_like(reposts: DataFrame, originals: DataFrame) -> DataFrame:
     """Each original cut off at every length at which a repost that begins alike is.
 
