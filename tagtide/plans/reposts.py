trace_reposts: look up only the text that a cut-off repost can match

Symptom: Every original entered the lookup of cut-off reposts up to three times with its full text. Once that lookup outgrows a broadcast, all those copies are shuffled and sorted.
Evidence: 746,278 originals became 2,231,498 rows before the join, of which 10,219 matched.
Fix: Note the longest cut for each anchor length while the cuts are stored, and look up only those beginnings of each original.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 271 s, shuffle 4.90 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 222 -> 202 MB; at 6 GB of input CPU 1648 -> 1231 s, shuffle 29.64 -> 16.14 GB, spill 0.00 -> 0.00 GB, read 23.22 -> 12.25 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 311 -> 268 MB; with hot keys, at 1 GB of input CPU 379 -> 354 s, shuffle 4.90 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.03 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 222 -> 202 MB.

@@ -1,6 +1,6 @@
 """Which posts spread, and how fast."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.deliveries import first_deliveries
@@ -79,16 +79,34 @@ def _cut_like(reposts: DataFrame, originals: DataFrame) -> DataFrame:
     This turns the search for beginnings into a join on equal texts, and never pairs up posts.
     """
     length = F.length("text") - 1
-    anchor_length = F.greatest(*(F.when(length >= n, n) for n in _ANCHOR_LENGTHS))
     cuts = (
         reposts.where(F.col("text").endswith(ELLIPSIS) & (length > 0))
-        .select(F.xxhash64(F.left("text", anchor_length)).alias("anchor"), length.alias("length"))
+        .select(_anchor(length).alias("anchor"), length.alias("length"))
         .distinct()
     )
-    anchors = F.array(*(F.xxhash64(F.left("text", F.lit(n))) for n in _ANCHOR_LENGTHS))
-    anchored = originals.withColumn("anchor", F.explode(F.array_distinct(anchors)))
+    cuts, longest = _stored_with_longest(cuts)
+    # A large lookup is a shuffle, so an original takes along only the text that some cut can use.
+    beginnings = F.array(*(F.left("text", F.lit(n)) for n in longest)).cast("array<string>")
+    anchored = originals.withColumn("text", F.explode(F.array_distinct(beginnings)))
     return (
-        lookup_join(anchored, materialize(cuts, "cuts"), ["anchor"])
+        lookup_join(anchored.withColumn("anchor", _anchor(F.length("text"))), cuts, ["anchor"])
         .where(F.length("text") >= F.col("length"))
         .select(F.concat(F.left("text", "length"), F.lit(ELLIPSIS)).alias("text"), "source")
     )
+
+
+def _stored_with_longest(cuts: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Store `cuts`, noting on the way the greatest `length` for each anchor length in use."""
+    seen, length = Observation(), F.col("length")
+    longest = (F.max(F.when(_anchor_length(length) == n, length)) for n in _ANCHOR_LENGTHS)
+    stored = materialize(cuts.observe(seen, F.array(*longest).alias("longest")), "cuts")
+    return stored, [n for n in seen.get["longest"] if n is not None]
+
+
+def _anchor(length: Column) -> Column:
+    """The key by which the first `length` characters of `text` are looked up."""
+    return F.xxhash64(F.left("text", _anchor_length(length)))
+
+
+def _anchor_length(length: Column) -> Column:
+    return F.greatest(*(F.when(length >= n, n) for n in _ANCHOR_LENGTHS))

@@ -6,8 +6,9 @@ import pytest
 
 from tagtide.operators.skew import MAX_BROADCAST_BYTES, lookup_join
 from tagtide.plans import reposts
+from tagtide.plans.reposts_sql import TRACE_REPOSTS
 from tagtide.sources.scratch import materialize
-from tests.support import at, land, post, rows_of
+from tests.support import at, duckdb_result, land, post, rows_of
 
 
 @pytest.fixture
@@ -45,6 +46,28 @@ def test_the_steps_over_reposts_skip_the_originals(steps, capsys):
         assert any(line.startswith("PartitionFilters") and "is_repost" in line for line in plan)
 
 
+def test_an_original_enters_the_lookup_only_with_text_that_a_cut_can_use(trace, monkeypatch):
+    looked_up = []
+
+    def noted(rows, *others):
+        looked_up.extend(rows_of(rows.select("text")))
+        return lookup_join(rows, *others)
+
+    monkeypatch.setattr(reposts, "lookup_join", noted)
+    text = "0123456789" * 10
+    trace(post(0, 0, text), *(post(n, 1, f"RT @a: {text[:n]}…") for n in (2, 3, 35, 40)))
+    assert looked_up == [(text[:3],), (text[:40],)]
+
+
+@pytest.mark.parametrize("cuts", [range(41), (1, 8, 32), (7, 31), (33, 40)])
+def test_originals_of_any_length_meet_cuts_of_any_length(trace, tmp_path, cuts):
+    text = "😀é…3456789" * 4
+    # The shorter an original is, the earlier it was written.
+    posts = [post(n, n, text[:n]) for n in range(41)]
+    posts += [post(100 + n, 50, f"RT @a: {text[:n]}…") for n in cuts]
+    assert trace(*posts) == rows_of(duckdb_result(tmp_path, TRACE_REPOSTS))
+
+
 @pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
 def test_nulls_and_repeated_ids(trace, monkeypatch, max_bytes):
     def untimed(post_id, text):
